@@ -43,14 +43,14 @@ def _least_per_order(versions: DataFrame, columns: Sequence[str], *counts: Colum
     return least.select("order_id", *(f"least.{name}" for name in details), *least.columns[2:])
 
 
-def deduplicate(orders: DataFrame) -> DataFrame:
-    """One row per order among the rows that have both ids.
+def deduplicate(orders: DataFrame, *counts: Column) -> DataFrame:
+    """One row per order among the rows that have both ids, plus any aggregates in ``counts``.
 
     Nothing in the data says which of two conflicting versions is newer. To be repeatable the
     least whole row is kept, comparing column by column with nulls last. Copies collapse before
     the shuffle, however many there are.
     """
-    return _least_per_order(orders.where(has_ids()), orders.columns)
+    return _least_per_order(orders.where(has_ids()), orders.columns, *counts)
 
 
 def deduplicate_counting(orders: DataFrame) -> DataFrame:

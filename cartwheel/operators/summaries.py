@@ -74,3 +74,12 @@ def summarize_sellers(sales: Sales, reviews: DataFrame) -> DataFrame:
         )
     )
     return with_seller_place(figures, sales)
+
+
+def standard_summaries(sales: Sales, reviews: DataFrame) -> dict[str, DataFrame]:
+    """All three summaries, by the names under which they are published."""
+    return {
+        "customer_summary": summarize_customers(sales, reviews),
+        "product_summary": summarize_categories(sales),
+        "seller_summary": summarize_sellers(sales, reviews),
+    }

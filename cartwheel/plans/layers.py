@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.payments import summarize_payments
 from cartwheel.operators.sales import Sales, StoredSales, consolidate_sources
-from cartwheel.operators.summaries import (
-    summarize_categories,
-    summarize_customers,
-    summarize_sellers,
-)
+from cartwheel.operators.summaries import standard_summaries
 from cartwheel.sources.csv_files import read_csv
 from cartwheel.sources.schemas import LOAD_TIME, SOURCES
 from cartwheel.sources.warehouse import Warehouse
@@ -96,11 +92,7 @@ def refresh_silver(warehouse: Warehouse) -> dict[str, int]:
 
 def store_summaries(warehouse: Warehouse, sales: Sales, reviews: DataFrame) -> dict[str, int]:
     """Store the customer, category and seller summaries of ``sales``."""
-    tables = {
-        "customer_summary": summarize_customers(sales, reviews),
-        "product_summary": summarize_categories(sales),
-        "seller_summary": summarize_sellers(sales, reviews),
-    }
+    tables = standard_summaries(sales, reviews)
     return _store(warehouse, "gold", tables, tables.get)
 
 

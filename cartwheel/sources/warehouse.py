@@ -34,6 +34,10 @@ class Warehouse:
     def gold(self, name: str) -> Table:
         return self.table("gold", name)
 
+    def current(self, name: str) -> Table:
+        """A table kept current batch by batch, apart from those that a full refresh replaces."""
+        return self.table("current", name)
+
     def quarantine(self, name: str) -> Table:
         """Rows that were set aside, with the reason."""
         return self.table("quarantine", name)
