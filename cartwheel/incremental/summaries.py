@@ -2,51 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import ratio
+from cartwheel.incremental.folding import accumulate
 from cartwheel.incremental.updates import merge_updates, sources_for
 from cartwheel.operators.reviews import pair_totals, reviews_per_order, weigh_by_reviews
 from cartwheel.operators.sales import RawSales, Sales
 from cartwheel.operators.summaries import BUYER_AND_PLACE, customer_totals, with_seller_place
 from cartwheel.skew.joins import lookup
-from cartwheel.sources.tables import Table
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import materialize
 
 _PAIR_TOTALS = ("pair_revenue", "pair_score_sum", "pair_score_count")
 
 
-def accumulate(
-    table: Table,
-    increments: DataFrame,
-    key: Sequence[str],
-    batch: str,
-    combine: Callable[[str], Column] = F.sum,
-) -> DataFrame:
-    """Fold ``increments``, one row per key, into the stored rows; return the rows that changed.
-
-    Every column outside the key is combined with its stored value. The increments are written out
-    first, so that Spark knows their size and filters the table by their keys without shuffling it
-    whenever they are few.
-    """
-    if not table.has_batch(batch):
-        if table.exists():
-            increments = materialize(increments, "increments")
-            stored = lookup(table.read(), increments.select(*key), key, "left_semi")
-            totals = (
-                combine(field.name).cast(field.dataType).alias(field.name)
-                for field in stored.schema
-                if field.name not in key
-            )
-            increments = stored.unionByName(increments).groupBy(*key).agg(*totals)
-        table.merge(increments, key, batch)
-    return table.read_batch(batch)
-
-
 class CurrentCustomerSummary:
     """The customer summary, following order changes.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import month_of
+from cartwheel.incremental.folding import meet_stored
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.schemas import LONG, ORDERS, TIME
 from cartwheel.sources.tables import Table
@@ -59,14 +60,13 @@ def merge_updates(orders: Table, updates: DataFrame, batch: str) -> DataFrame:
     Repeated and outdated updates lose the comparison, so any split or order of the batches gives
     the same table. Files of the initial load hold no versions and are skipped by their statistics.
     """
-    offered = latest_updates(updates)
-    held = orders.read(like=offered).where(F.isnotnull("last_update_id"))
-    newer = (
-        offered.join(held.select("order_id", _version().alias("held")), "order_id", "left")
-        .where(F.isnull("held") | (_version() > F.col("held")))
-        .drop("held")
-    )
-    orders.merge(newer, ["order_id"], batch)
+    if not orders.has_batch(batch):
+        offered, stored = meet_stored(orders, latest_updates(updates), ["order_id"])
+        held = stored.where(F.isnotnull("last_update_id")).select("order_id", _version().alias("held"))
+        newer = offered.join(held, "order_id", "left").where(
+            F.isnull("held") | (_version() > F.col("held"))
+        )
+        orders.merge(newer.drop("held"), ["order_id"], batch)
     return orders.read_batch(batch)
 
 

@@ -51,7 +51,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue, orders and freight per product category."""
-    return summarize_categories(RawSales(RawTables(spark, data_dir).source))
+    return summarize_categories(RawSales.in_folder(spark, data_dir))
 
 
 def seller_summary(spark: SparkSession, data_dir: str) -> DataFrame:

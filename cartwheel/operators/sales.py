@@ -5,12 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import line_revenue
 from cartwheel.operators.orders import clean_orders, leading_columns
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.raw import RawTables
 from cartwheel.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, SELLERS
 
 # The category reported for products that have none, and for unknown products.
@@ -119,6 +120,11 @@ class RawSales(Sales):
     def __init__(self, source: Callable[[str], DataFrame]):
         self._source = source
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, data_dir: str) -> RawSales:
+        """The sales in a folder of raw extracts."""
+        return cls(RawTables(spark, data_dir).source)
+
     def lines(self, *columns: str) -> DataFrame:
         placed = self._with_customer(self._orders(columns))
         return lookup(self._items(columns), placed, "order_id", "inner").select(*_select(columns))
