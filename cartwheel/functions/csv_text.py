@@ -14,10 +14,10 @@ _QUOTED = r'"[^"]*+"'
 _LONE_RETURN = r"\r(?!\n)"
 _FIELD = rf'(?:(?:{_QUOTED})++|(?:[^",\r\n]++|{_LONE_RETURN})*+)'
 
-_WELL_QUOTED_TEXT = rf"\A﻿?+{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-_RECORD = rf'(?!\A﻿)(?:{_QUOTED}|[^"\r\n]++|{_LONE_RETURN})++'
+_WELL_QUOTED_TEXT = rf"\A\uFEFF?+{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
+_RECORD = rf'(?!\A\uFEFF)(?:{_QUOTED}|[^"\r\n]++|{_LONE_RETURN})++'
 _FIELD_AND_COMMA = rf'((?:{_QUOTED})++|[^",]*+),'
-_FIRST_LINE = rf"\A﻿?+(?:\r?\n)*+((?:[^\r\n]++|{_LONE_RETURN})*+)"
+_FIRST_LINE = rf"\A\uFEFF?+(?:\r?\n)*+((?:[^\r\n]++|{_LONE_RETURN})*+)"
 
 
 def is_well_quoted(text: Column) -> Column:

@@ -2,63 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from cartwheel.incremental.updates import merge_updates, never_updated, sources_for
-from cartwheel.operators.orders import deduplicate, keep_fulfilled
+from cartwheel.incremental.updates import merge_updates, never_updated, sold_versions, sources_for
+from cartwheel.operators.orders import deduplicate
 from cartwheel.operators.sales import consolidate
+from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
 
 
-def _sold(orders: DataFrame) -> DataFrame:
-    return keep_fulfilled(orders).drop("last_updated_at")
-
-
 class CurrentOrders:
     """Every order of any status in its latest version, as raw text."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, source: Source):
         self.table = warehouse.current("orders")
+        self._source = source
 
-    def load(self, raw_orders: DataFrame) -> None:
-        self.table.replace(never_updated(deduplicate(raw_orders)))
+    def load(self) -> None:
+        """Store the orders as they stood before the first update."""
+        self.table.replace(never_updated(deduplicate(self._source("orders"))))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Replace the orders that have a newer update, and insert new ones."""
         merge_updates(self.table, updates, batch)
 
 
-class CurrentCleanOrders:
-    """The delivered and shipped orders.
-
-    Versions are remembered apart from the table, also for orders that have left it, so that an old
-    update arriving late cannot bring a canceled order back.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.current("orders_clean")
-        self._versions = warehouse.state("orders_clean", "versions")
-
-    def load(self, raw_orders: DataFrame) -> None:
-        self.table.replace(_sold(never_updated(deduplicate(raw_orders))))
-
-    def apply(self, updates: DataFrame, batch: str) -> None:
-        """Insert, replace or remove the orders that have a newer update."""
-        changed = merge_updates(self._versions, updates, batch)
-        self.table.merge(_sold(changed), ["order_id"], batch, remove=changed)
-
-
 class CurrentLines:
     """The item-level table, with the id of the update that each order's lines stem from."""
 
-    def __init__(self, warehouse: Warehouse, source: Callable[[str], DataFrame]):
+    def __init__(self, warehouse: Warehouse, source: Source):
         self.table = warehouse.current("orders_consolidated")
         self._versions = warehouse.state("orders_consolidated", "versions")
         self._source = source
 
     def load(self) -> None:
+        """Store the lines as they stood before the first update."""
         orders = never_updated(deduplicate(self._source("orders")))
         self.table.replace(self._lines(orders, self._source))
 
@@ -69,6 +47,6 @@ class CurrentLines:
         self.table.merge(lines, ["order_id"], batch, remove=changed)
 
     @staticmethod
-    def _lines(orders: DataFrame, source: Callable[[str], DataFrame]) -> DataFrame:
+    def _lines(orders: DataFrame, source: Source) -> DataFrame:
         others = map(source, ("order_items", "customers", "products", "sellers"))
-        return consolidate(_sold(orders), *others)
+        return consolidate(sold_versions(orders), *others)

@@ -32,8 +32,9 @@ def _month_by_month(apply: Callable[[DataFrame, str], None], updates: DataFrame)
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deduplicated orders and merge the changes in month by month."""
-    raw, orders = RawTables(spark, data_dir), CurrentOrders(Warehouse.scratch(spark))
-    orders.load(raw.orders)
+    raw = RawTables(spark, data_dir)
+    orders = CurrentOrders(Warehouse.scratch(spark), raw.source)
+    orders.load()
     _month_by_month(orders.apply, raw.order_updates)
     return orders.table.read()
 
@@ -83,8 +84,12 @@ def seller_summary_incremental(
     raw = RawTables(spark, data_dir)
     answered = F.col("review_answer_timestamp")
     batch_no = F.zeroifnull(sum((answered >= midnight(day)).cast("int") for day in batch_starts))
-    summary = CurrentSellerSummary(Warehouse.scratch(spark), RawSales(raw.source))
-    summary.load(raw.reviews.where(batch_no == 0))
+
+    def early(name: str) -> DataFrame:
+        return raw.reviews.where(batch_no == 0) if name == "reviews" else raw.source(name)
+
+    summary = CurrentSellerSummary(Warehouse.scratch(spark), early)
+    summary.load()
     initial = summary.table.read().select(
         "seller_id",
         F.col("total_revenue").alias("initial_revenue"),

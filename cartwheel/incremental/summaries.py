@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,10 @@ from cartwheel.functions.money import ratio
 from cartwheel.incremental.folding import accumulate
 from cartwheel.incremental.updates import merge_updates, sources_for
 from cartwheel.operators.reviews import pair_totals, reviews_per_order, weigh_by_reviews
-from cartwheel.operators.sales import RawSales, Sales
+from cartwheel.operators.sales import RawSales
 from cartwheel.operators.summaries import BUYER_AND_PLACE, customer_totals, with_seller_place
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import materialize
 
@@ -27,17 +26,19 @@ class CurrentCustomerSummary:
     orders and sums up again only the buyers that had or now have one of them.
     """
 
-    def __init__(self, warehouse: Warehouse, source: Callable[[str], DataFrame]):
+    def __init__(self, warehouse: Warehouse, source: Source):
         self.table = warehouse.current("customer_summary")
         self._versions = warehouse.state("customer_summary", "versions")
         self._orders = warehouse.state("customer_summary", "orders")
         self._source = source
 
     def load(self) -> None:
+        """Store the summary as it stood before the first update."""
         self._orders.replace(self._contributions(self._source))
         self.table.replace(customer_totals(self._orders.read()))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
+        """Recompute the former and new buyers of changed orders; emptied groups disappear."""
         changed = merge_updates(self._versions, updates, batch)
         contributions = self._contributions(sources_for(changed, self._source))
         self._orders.merge(contributions, ["order_id"], batch, remove=changed)
@@ -50,7 +51,7 @@ class CurrentCustomerSummary:
         self.table.merge(totals, key, batch, remove=buyers.toDF(*key))
 
     @staticmethod
-    def _contributions(source: Callable[[str], DataFrame]) -> DataFrame:
+    def _contributions(source: Source) -> DataFrame:
         orders = weigh_by_reviews(RawSales(source).per_order(*BUYER_AND_PLACE), source("reviews"))
         return orders.select("order_id", *BUYER_AND_PLACE, *_PAIR_TOTALS)
 
@@ -62,15 +63,16 @@ class CurrentSellerSummary:
     a seller with millions of orders as for a seller with one.
     """
 
-    def __init__(self, warehouse: Warehouse, sales: Sales):
+    def __init__(self, warehouse: Warehouse, source: Source):
         self.table = warehouse.current("seller_summary")
         self._shipments = warehouse.state("seller_summary", "shipments")
         self._reviewed = warehouse.state("seller_summary", "reviewed_orders")
         self._totals = warehouse.state("seller_summary", "totals")
-        self._sales = sales
+        self._source, self._sales = source, RawSales(source)
 
-    def load(self, reviews: DataFrame) -> None:
-        shipments = self._sales.per_order("seller_id")
+    def load(self) -> None:
+        """Store the summary of the reviews that the source holds now."""
+        shipments, reviews = self._sales.per_order("seller_id"), self._source("reviews")
         self._shipments.replace(shipments.select("order_id", "seller_id", "line_count", "revenue"))
         self._reviewed.replace(reviews_per_order(reviews))
         self._totals.replace(self._per_seller(weigh_by_reviews(self._shipments.read(), reviews), 1))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import month_of
 from cartwheel.incremental.folding import meet_stored
+from cartwheel.operators.orders import keep_fulfilled
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.raw import Source
 from cartwheel.sources.schemas import LONG, ORDERS, TIME
 from cartwheel.sources.tables import Table
 
@@ -33,6 +33,11 @@ def never_updated(orders: DataFrame) -> DataFrame:
     )
 
 
+def sold_versions(orders: DataFrame) -> DataFrame:
+    """Of orders with version columns, the clean ones, each with the id of its last update."""
+    return keep_fulfilled(orders).drop("last_updated_at")
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each updated order as its latest update left it, with that update's id and time."""
     details = ORDERS.names[1:]
@@ -70,7 +75,7 @@ def merge_updates(orders: Table, updates: DataFrame, batch: str) -> DataFrame:
     return orders.read_batch(batch)
 
 
-def sources_for(orders: DataFrame, source: Callable[[str], DataFrame]) -> Callable[[str], DataFrame]:
+def sources_for(orders: DataFrame, source: Source) -> Source:
     """The source tables as if ``orders`` were the only orders.
 
     Other orders' rows are dropped at the scan when ``orders`` is small enough to broadcast, so the

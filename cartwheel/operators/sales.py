@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.money import line_revenue
 from cartwheel.operators.orders import clean_orders, leading_columns
 from cartwheel.skew.joins import lookup
-from cartwheel.sources.raw import RawTables
+from cartwheel.sources.raw import RawTables, Source
 from cartwheel.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, SELLERS
 
 # The category reported for products that have none, and for unknown products.
@@ -117,7 +117,7 @@ class RawSales(Sales):
     they meet the orders, so an order with very many items shrinks before any shuffle.
     """
 
-    def __init__(self, source: Callable[[str], DataFrame]):
+    def __init__(self, source: Source):
         self._source = source
 
     @classmethod
@@ -159,7 +159,7 @@ class RawSales(Sales):
         return items
 
 
-def consolidate_sources(source: Callable[[str], DataFrame]) -> DataFrame:
+def consolidate_sources(source: Source) -> DataFrame:
     """Clean the raw orders and `consolidate` them with the other source tables."""
     return consolidate(
         clean_orders(source("orders")),

@@ -16,6 +16,7 @@ from cartwheel.operators.payments import summarize_payments
 from cartwheel.operators.sales import Sales, StoredSales, consolidate_sources
 from cartwheel.operators.summaries import standard_summaries
 from cartwheel.sources.csv_files import read_csv
+from cartwheel.sources.raw import Source
 from cartwheel.sources.schemas import LOAD_TIME, SOURCES
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import concurrently
@@ -36,7 +37,7 @@ def csv_source(
     folder: str,
     file_names: Mapping[str, str] | None = None,
     infer_schema: bool = False,
-) -> Callable[[str], DataFrame]:
+) -> Source:
     """Source tables read from ``<folder>/<table>.csv``, or from the given ``file_names``."""
 
     def read(name: str) -> DataFrame:
@@ -46,7 +47,7 @@ def csv_source(
     return read
 
 
-def bronze_source(warehouse: Warehouse) -> Callable[[str], DataFrame]:
+def bronze_source(warehouse: Warehouse) -> Source:
     """Source tables read from the raw layer, without their load time."""
     return lambda name: warehouse.bronze(name).read().drop(LOAD_TIME)
 
@@ -65,7 +66,7 @@ def _store(
 
 def refresh_bronze(
     warehouse: Warehouse,
-    source: Callable[[str], DataFrame],
+    source: Source,
     names: Iterable[str] = LAYER_TABLES["bronze"],
 ) -> dict[str, int]:
     """Store the source tables as they are, stamped with the load time.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwheel.plans.inventory import take_inventory
 from cartwheel.plans.layers import refresh_bronze, refresh_gold, refresh_silver
 from cartwheel.sources.files import Files
+from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
 
 SUCCESS = "SUCCESS"
@@ -69,7 +70,7 @@ def _attempt(name: str, stage: Callable[[], dict[str, int]]) -> StageOutcome:
     return StageOutcome(status, seconds, records, error)
 
 
-def refresh_all(warehouse: Warehouse, source: Callable[[str], DataFrame]) -> RefreshOutcome:
+def refresh_all(warehouse: Warehouse, source: Source) -> RefreshOutcome:
     """Rebuild bronze, silver and gold in turn, and file the outcome under ``<warehouse>/runs``.
 
     A failed stage does not stop later ones: they work on the last complete version of their

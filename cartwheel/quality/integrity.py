@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.sources.raw import Source
+
 # For each parent table, its key and the tables that point to it.
 RELATIONS = {
     "customers": ("customer_id", ["orders"]),
@@ -51,7 +53,7 @@ def check_relations(
     return counts.agg(F.array(*map(figures, children)).alias("found")).select(F.inline("found"))
 
 
-def check_integrity(source: Callable[[str], DataFrame]) -> DataFrame:
+def check_integrity(source: Source) -> DataFrame:
     """`check_relations` for every relation between the source tables."""
     results = (
         check_relations(

@@ -19,7 +19,7 @@ from cartwheel.quality.reconciliation import (
     reconcile_layers,
     reconcile_payments,
 )
-from cartwheel.quality.rules import PublishBlocked, check_raw_layer, publish
+from cartwheel.quality.rules import PublishBlocked, publish, store_rule_report
 from cartwheel.quality.spellings import map_city_spellings
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.schemas import SOURCES
@@ -43,9 +43,7 @@ def order_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the violations of every declared rule; return that table."""
-    table = Warehouse.scratch(spark).table("quality", "rule_report")
-    table.replace(check_raw_layer(RawTables(spark, data_dir).source))
-    return table.read()
+    return store_rule_report(Warehouse.scratch(spark), RawTables(spark, data_dir).source)
 
 
 def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:

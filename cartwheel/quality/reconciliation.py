@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
 
@@ -13,8 +13,11 @@ from cartwheel.functions.money import line_revenue, ratio, total_or_zero
 from cartwheel.operators.orders import clean_orders, deduplicate, leading_columns
 from cartwheel.operators.reviews import review_factor, weigh_by_reviews
 from cartwheel.operators.sales import Sales, StoredSales
+from cartwheel.plans.layers import LAYER_TABLES, bronze_source
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.raw import Source
 from cartwheel.sources.schemas import PUBLISHED, require_schema
+from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import materialize
 
 # Payments may differ from an order's value by this much and still match.
@@ -51,7 +54,7 @@ def _measure(rows: DataFrame, *checkpoints: Column) -> DataFrame:
     return rows.agg(F.array(*checkpoints).alias("steps"))
 
 
-def _measure_sources(source: Callable[[str], DataFrame]) -> DataFrame:
+def _measure_sources(source: Source) -> DataFrame:
     orders = clean_orders(leading_columns(source("orders")))
     known = source("customers").select("customer_id", F.lit(True).alias("is_known"))
     items = StoredSales(source("order_items")).per_order()
@@ -70,7 +73,7 @@ def _measure_sources(source: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def reconcile_layers(
-    source: Callable[[str], DataFrame], tables: Mapping[str, DataFrame]
+    source: Source, tables: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Rows and revenue at each of the `CHECKPOINTS`, showing what each join drops or multiplies.
 
@@ -110,6 +113,13 @@ def reconcile_layers(
     return report
 
 
+def reconcile_warehouse(warehouse: Warehouse) -> DataFrame:
+    """`reconcile_layers` on the stored tables, which also exposes a layer that is out of date."""
+    tables = {name: warehouse.gold(name).read() for name in LAYER_TABLES["gold"]}
+    tables["orders_consolidated"] = warehouse.silver("orders_consolidated").read()
+    return reconcile_layers(bronze_source(warehouse), tables)
+
+
 def _require_balance(steps: Mapping[str, Row]) -> None:
     problems = [
         f"revenue changes by {steps[name].revenue_change:.2f} in {name}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import ratio
+from cartwheel.sources.raw import Source
 from cartwheel.sources.tables import Table
+from cartwheel.sources.warehouse import Warehouse
 
 # Every status that an order can have.
 ORDER_STATUSES = (
@@ -96,12 +98,19 @@ def check_rules(table_name: str, rows: DataFrame, rules: Sequence[Rule]) -> Data
     )
 
 
-def check_raw_layer(source: Callable[[str], DataFrame]) -> DataFrame:
+def check_raw_layer(source: Source) -> DataFrame:
     """The result of every rule in `RAW_RULES`."""
     results = (check_rules(f"raw_{name}", source(name), rules) for name, rules in RAW_RULES.items())
     return reduce(DataFrame.unionByName, results)
 
 
+def store_rule_report(warehouse: Warehouse, source: Source) -> DataFrame:
+    """Replace ``quality/rule_report`` by the result of `check_raw_layer`, and return it."""
+    table = warehouse.table("quality", "rule_report")
+    table.replace(check_raw_layer(source))
+    return table.read()
+
+
 @dataclass(frozen=True)
 class GateResult:
     """``violations`` counts rows that break any hard rule; ``broken_rules`` counts per rule."""

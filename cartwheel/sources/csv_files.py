@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.functions.csv_text import is_well_quoted, split_fields
+from cartwheel.sources.csv_records import read_records, spans_lines
 from cartwheel.sources.files import Files
 
+# Source files up to this size are read by one task each; larger ones are split.
+MAX_UNSPLIT_BYTES = 256 << 20
 # Exports up to this size are joined into one file unless the caller decides otherwise.
 MAX_SINGLE_FILE_BYTES = 4 << 30
 
@@ -20,19 +24,44 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
+) -> DataFrame:
     """Read a CSV file, or a folder of them, with headers. Empty fields become null.
 
     With a ``schema``, other header names, a wrong number of fields or a value that does not fit
     its type fail the read instead of losing data. Without one, Spark infers the types in an extra
     pass, which drops leading zeros from codes.
+
+    Quoted line breaks are kept. With a ``schema``, a file of any size is read in parallel.
     """
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True)
+    files = Files(spark, path)
+    is_large = files.size(path) > max_unsplit_bytes and files.largest_file(path) > max_unsplit_bytes
+    multi_line = not is_large or spans_lines(spark, path)
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=multi_line)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     texts = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
-    records = reader.csv(path, schema=texts, enforceSchema=False, mode="FAILFAST")
-    return records.select(*(_convert(field) for field in schema))
+    if is_large and multi_line:
+        fields = _split_records(read_records(spark, path), texts)
+    else:
+        fields = reader.csv(path, schema=texts, enforceSchema=False, mode="FAILFAST")
+    return fields.select(*(_convert(field) for field in schema))
+
+
+def _split_records(records: DataFrame, texts: T.StructType) -> DataFrame:
+    """The fields of the rows from `read_records`, as strictly as Spark's reader takes them."""
+    text, fields, is_header = F.col("text"), F.col("fields"), F.col("is_header")
+    unmarked = F.when(is_header, F.ltrim(text, F.lit("\ufeff"))).otherwise(text)
+    fits = F.when(is_header, fields == F.lit(texts.names)).otherwise(F.size(fields) == len(texts))
+    complaint = F.raise_error(F.concat(F.lit(f"Expected {','.join(texts.names)} in: "), text))
+    values = (F.nullif(fields[at], F.lit("")).alias(name) for at, name in enumerate(texts.names))
+    is_sound = fits & (~text.contains('"') | is_well_quoted(text))
+    row = F.when(~is_sound, complaint).when(~is_header, F.array(F.struct(*values)))
+    return records.withColumn("fields", split_fields(unmarked)).select(F.inline(row))
 
 
 def _convert(field: T.StructField) -> Column:

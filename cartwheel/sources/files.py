@@ -16,6 +16,7 @@ class Files:
     """Hadoop's view of the file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._jvm = spark.sparkContext._jvm
         self._gateway = spark.sparkContext._gateway
         self._path = self._hadoop("fs.Path")
@@ -41,6 +42,13 @@ class Files:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def largest_file(self, path: str) -> int:
+        """Bytes in a file, or in the largest file that Spark would read from a folder."""
+        if self.is_file(path):
+            return self.size(path)
+        listing = self._spark.read.format("binaryFile").load(path)
+        return listing.agg({"length": "max"}).first()[0] or 0
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

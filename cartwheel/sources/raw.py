@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from cartwheel.sources import schemas
 
+# Returns one of the seven source tables by its name, wherever they are kept.
+Source = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class RawTables:

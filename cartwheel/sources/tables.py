@@ -79,13 +79,13 @@ class Table:
         """Bytes in the files that make up the table now."""
         return sum(self._files.size(commit.folder) for commit in _current(self.history()))
 
-    def obsolete_folders(self) -> list[str]:
+    def obsolete(self) -> list[str]:
         """Folders whose Parquet files no new reader needs; removing them is left to the owner."""
         history = self.history()
         return [commit.folder for commit in history[: len(history) - len(_current(history))]]
 
     def has_batch(self, batch: str) -> bool:
-        """Whether the batch with this label has been appended or merged."""
+        """Whether the batch with this label has been written."""
         return any(commit.batch == batch for commit in self.history())
 
     def read(
@@ -124,16 +124,15 @@ class Table:
         return rows.select(*commits[-1].schema.names)
 
     def read_batch(self, batch: str) -> DataFrame:
-        """Only the rows that one batch wrote."""
-        commits = [c for c in self.history() if c.batch == batch]
-        if not commits:
-            raise TableNotFound(f"Batch {batch} was not written to {self.path}")
-        return self._scan(commits).where(~F.col("_gone")).select(*commits[0].schema.names)
+        """Only the rows that one batch appended or merged."""
+        commit = self._commit_of(batch)
+        return self._scan([commit]).where(~F.col("_gone")).select(*commit.schema.names)
 
     def replace(
         self,
         rows: DataFrame,
         *,
+        batch: str | None = None,
         allow_schema_change: bool = False,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> int:
@@ -141,9 +140,13 @@ class Table:
 
         Other column names or types raise `SchemaMismatch` unless the change is allowed. ``audit``
         gets the written rows before anyone else can see them and may refuse them by raising. In
-        both cases the table stays as it was.
+        both cases the table stays as it was. A ``batch`` that has been written before is skipped.
         """
-        return self._write(rows, "replace", allow_schema_change=allow_schema_change, audit=audit)
+        if batch and self.has_batch(batch):
+            return self._commit_of(batch).row_count
+        return self._write(
+            rows, "replace", batch=batch, allow_schema_change=allow_schema_change, audit=audit
+        )
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch with this label has been written before."""
@@ -151,12 +154,17 @@ class Table:
             self._write(rows.withColumn("_gone", F.lit(False)), "append", batch=batch)
 
     def merge(
-        self, rows: DataFrame, key: Sequence[str], batch: str, remove: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        batch: str,
+        remove: DataFrame | Column | None = None,
     ) -> None:
         """Insert ``rows`` in place of all stored rows with the same ``key``, null being a key too.
 
-        Keys in ``remove`` lose their stored rows even if ``rows`` has no new ones. Only the batch
-        is written, never the table; a label that has been written before is skipped.
+        ``remove`` names keys that lose their stored rows without needing new ones: as a DataFrame,
+        or as a condition on ``rows``. Only the batch is written, never the table; a label that has
+        been written before is skipped.
         """
         history = self.history()
         if any(commit.batch == batch for commit in history):
@@ -164,8 +172,8 @@ class Table:
         pending = [c for c in _current(history) if c.kind == "merge"]
         if len(pending) >= MAX_PENDING_MERGES or any(c.key != list(key) for c in pending):
             self.compact()
-        changes = rows.withColumn("_gone", F.lit(False))
-        if remove is not None:
+        changes = rows.withColumn("_gone", remove if isinstance(remove, Column) else F.lit(False))
+        if isinstance(remove, DataFrame):
             removals = remove.select(*key, F.lit(True).alias("_gone"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, "merge", batch=batch, key=key)
@@ -183,6 +191,12 @@ class Table:
         rows = self.read().withColumns(dict(folders)) if folders else self.read()
         return self._write(arrange(rows), "replace", partition_by=list(folders or ()))
 
+    def _commit_of(self, batch: str) -> Commit:
+        for commit in self.history():
+            if commit.batch == batch:
+                return commit
+        raise TableNotFound(f"Batch {batch} was not written to {self.path}")
+
     def _scan(self, batches: Sequence[Commit]) -> DataFrame:
         schema = T.StructType([*batches[-1].schema, *_BATCH_FIELDS])
         return self.spark.read.schema(schema).parquet(*(c.folder for c in batches))

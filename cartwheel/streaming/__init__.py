@@ -1,5 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No row is ever dropped for arriving late, so these jobs keep their state in tables rather than
-behind a watermark. Each has an ``apply(rows, batch)`` that `runner.start` calls per micro-batch.
+No row is ever dropped for arriving late, so no job sets a watermark. Figures per order live in
+Spark's state store, where a batch costs only its own orders. Jobs that have to recognize copies
+look them up in a table instead: unlike a streaming ``dropDuplicates``, that collapses a flood of
+copies before the shuffle.
 """

@@ -10,21 +10,14 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import time_slot
 from cartwheel.incremental.folding import append_unseen
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.streaming.runner import StreamJob
 from cartwheel.workspace import materialize
 
 _DELIVERY = ("update_id", "order_id", "delivered_at")
 _REVIEW = ("review_id", "review_score", "review_answer_timestamp")
 
 
-def delivery_and_review_events(updates: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Both streams as one, so that a single checkpoint records how far each has been read."""
-    deliveries = updates.where(F.col("order_status") == "delivered")
-    deliveries = deliveries.withColumnRenamed("updated_at", "delivered_at").select(*_DELIVERY)
-    answered = reviews.dropna(subset=["order_id", "review_answer_timestamp"])
-    return deliveries.unionByName(answered.select("order_id", *_REVIEW), allowMissingColumns=True)
-
-
-class DeliveryReviews:
+class DeliveryReviews(StreamJob):
     """Each delivery with the reviews of its order that were answered ``within`` a time after it.
 
     A delivery without one has a row with null review columns, which is withdrawn if a matching
@@ -32,13 +25,21 @@ class DeliveryReviews:
     """
 
     def __init__(self, warehouse: Warehouse, within: timedelta = timedelta(days=14)):
+        super().__init__(warehouse, "delivery_reviews")
         self.table = warehouse.current("delivery_reviews")
         self._deliveries = warehouse.state("delivery_reviews", "deliveries")
         self._reviews = warehouse.state("delivery_reviews", "reviews")
         self._within = within
 
+    def plan(self, updates: DataFrame, reviews: DataFrame) -> DataFrame:
+        """Both streams as one, so that a single checkpoint records how far each has been read."""
+        deliveries = updates.where(F.col("order_status") == "delivered")
+        deliveries = deliveries.withColumnRenamed("updated_at", "delivered_at").select(*_DELIVERY)
+        answered = reviews.dropna(subset=["order_id", "review_answer_timestamp"])
+        answered = answered.select("order_id", *_REVIEW)
+        return deliveries.unionByName(answered, allowMissingColumns=True)
+
     def apply(self, events: DataFrame, batch: str) -> None:
-        """Take in a batch of `delivery_and_review_events`."""
         deliveries = events.where(F.isnotnull("update_id")).select(*_DELIVERY)
         reviews = events.where(F.isnull("update_id")).select("order_id", *_REVIEW)
         deliveries = append_unseen(self._deliveries, deliveries, ["update_id"], batch)

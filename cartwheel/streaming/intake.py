@@ -20,26 +20,29 @@ from cartwheel.landing.records import (
 from cartwheel.sources.schemas import LOAD_TIME, SOURCES
 from cartwheel.sources.tables import Table
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.streaming.runner import StreamJob
 from cartwheel.workspace import concurrently
 
 # The table for records of sources that have no declared columns.
 OTHER_SOURCES = "other"
 
 
-class UpdateLog:
+class UpdateLog(StreamJob):
     """The order change log, holding each change once however often it is delivered."""
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "order_updates")
         self.table = warehouse.bronze("order_updates")
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         append_unseen(self.table, updates, ["update_id"], batch)
 
 
-class LandedText:
+class LandedText(StreamJob):
     """Arriving CSV files, as text records in one table per source: ``bronze/<source>_text``."""
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "landed_text")
         self.tables = {name: warehouse.bronze(f"{name}_text") for name in (*SOURCES, OTHER_SOURCES)}
         self.files = warehouse.bronze("landed_files")
         self.quarantine = warehouse.quarantine("landed_text")

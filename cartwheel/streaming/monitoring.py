@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cartwheel.incremental.folding import accumulate, append_unseen
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.streaming.runner import StatefulJob, StreamJob
 
 # Statuses after which an approved order no longer waits to be shipped.
 RESOLVING_STATUSES = ("shipped", "delivered", "canceled", "unavailable")
 
 
-class StatusWindows:
+class StatusWindows(StreamJob):
     """Updates per status in sliding windows of event time.
 
     Lateness is judged per update, from its own two timestamps. A watermark would judge it by what
@@ -28,6 +29,7 @@ class StatusWindows:
         slide: str = "6 hours",
         max_delay: timedelta = timedelta(hours=48),
     ):
+        super().__init__(warehouse, "status_windows")
         self.table = warehouse.current("status_windows")
         self.late = warehouse.quarantine("late_updates")
         self._seen = warehouse.state("status_windows", "updates")
@@ -49,44 +51,42 @@ class StatusWindows:
         accumulate(self.table, counts, ["order_status", "window_start", "window_end"], batch)
 
 
-class StalledOrders:
+class StalledOrders(StatefulJob):
     """Alerts for orders that were approved but not resolved within ``allowance``.
 
-    Time is the greatest ``updated_at`` seen so far, so an order that stays silent alerts as soon as
-    any other order's update passes its deadline. A late update corrects or withdraws an alert.
+    Time is the greatest ``updated_at`` seen so far. Unresolved orders wait in a table of their own,
+    so one that stays silent alerts as soon as any other order's update passes its deadline. A late
+    update corrects or withdraws an alert. A batch costs its own orders and those that are waiting,
+    which were all approved within the last ``allowance``.
     """
 
     def __init__(self, warehouse: Warehouse, allowance: timedelta = timedelta(days=7)):
+        super().__init__(warehouse, "stalled_orders", warehouse.state("stalled_orders", "changes"))
         self.table = warehouse.current("stalled_orders")
-        self._milestones = warehouse.state("stalled_orders", "milestones")
-        self._clock = warehouse.state("stalled_orders", "clock")
+        self._waiting = warehouse.state("stalled_orders", "waiting")
         self._allowance = allowance
 
-    def apply(self, updates: DataFrame, batch: str) -> None:
+    def plan(self, updates: DataFrame) -> DataFrame:
+        """Each order's milestones. The total row, which has no ``order_id``, tells the time."""
+
         def first_time(*statuses: str) -> Column:
             return F.min(F.when(F.col("order_status").isin(*statuses), F.col("updated_at")))
 
-        milestones = (
-            updates.where(F.col("order_status").isin("approved", *RESOLVING_STATUSES))
-            .groupBy("order_id")
-            .agg(
-                first_time("approved").alias("approved_at"),
-                first_time(*RESOLVING_STATUSES).alias("resolved_at"),
-            )
+        return updates.rollup("order_id").agg(
+            first_time("approved").alias("approved_at"),
+            (first_time("approved") + F.lit(self._allowance)).alias("deadline"),
+            first_time(*RESOLVING_STATUSES).alias("resolved_at"),
+            F.max("updated_at").alias("last_update"),
         )
-        changed = accumulate(self._milestones, milestones, ["order_id"], batch, combine=F.least)
 
-        tick = updates.agg(F.max("updated_at").alias("now"))
-        self._clock.append(tick, batch)
-        now = self._clock.read().agg(F.max("now")).scalar()
-        before = self._clock.read(before=batch, like=tick).agg(F.max("now")).scalar()
-
-        deadline = F.col("approved_at") + F.lit(self._allowance)
+    def apply(self, milestones: DataFrame, batch: str) -> None:
+        self._intake.replace(milestones, batch=batch)
+        milestones = self._intake.read()
+        now = milestones.agg(F.max("last_update")).scalar()
+        changed = milestones.where(F.isnotnull("order_id")).drop("last_update")
+        silent = self._waiting.read(before=batch, like=changed).join(changed, "order_id", "anti")
+        deadline = F.col("deadline")
         unresolved = F.isnull("resolved_at") | (F.col("resolved_at") > deadline)
-        alerts = (
-            changed.union(self._milestones.read().where(deadline >= before))
-            .where(unresolved & (deadline < now))
-            .select("order_id", "approved_at", deadline.alias("deadline"), "resolved_at")
-            .distinct()
-        )
-        self.table.merge(alerts, ["order_id"], batch, remove=changed)
+        at_risk = silent.union(changed.where(unresolved))
+        self.table.merge(at_risk.where(deadline < now), ["order_id"], batch, remove=changed)
+        self._waiting.replace(at_risk.where(deadline >= now), batch=batch)

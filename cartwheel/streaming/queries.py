@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.incremental.orders import CurrentCleanOrders
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.warehouse import Warehouse
-from cartwheel.streaming.delivery_reviews import DeliveryReviews, delivery_and_review_events
+from cartwheel.streaming.backfill import Backlog, backfill
+from cartwheel.streaming.delivery_reviews import DeliveryReviews
 from cartwheel.streaming.intake import LandedText, UpdateLog
 from cartwheel.streaming.monitoring import StalledOrders, StatusWindows
-from cartwheel.streaming.runner import Backlog, backfill
+from cartwheel.streaming.orders import CurrentCleanOrders
 from cartwheel.streaming.sessions import BuyerSessions
 from cartwheel.streaming.summaries import CurrentCategorySummary, CurrentPaymentSummary
 
@@ -18,50 +18,50 @@ from cartwheel.streaming.summaries import CurrentCategorySummary, CurrentPayment
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving CSV files into the raw layer; return files and records per source."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job, files = LandedText(warehouse), Backlog.by_time(raw.landing_files, "arrived_at")
-    backfill(files.stream, job.apply, warehouse.progress("landed_text"), files)
+    job = LandedText(warehouse)
+    backfill(job, Backlog.by_time(raw.landing_files, "arrived_at"))
     return job.counts()
 
 
 def stream_updates_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the change stream, dropping redelivered changes; return the stored log."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job, updates = UpdateLog(warehouse), Backlog.by_time(raw.order_updates, "received_at")
-    backfill(updates.stream, job.apply, warehouse.progress("order_updates"), updates)
+    job = UpdateLog(warehouse)
+    backfill(job, Backlog.by_time(raw.order_updates, "received_at"))
     return job.table.read()
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean orders current from the change stream; return that table."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job, updates = CurrentCleanOrders(warehouse), Backlog.by_time(raw.order_updates, "received_at")
+    job = CurrentCleanOrders(warehouse)
     job.load(raw.orders)
-    backfill(updates.stream, job.apply, warehouse.progress("orders_clean"), updates)
+    backfill(job, Backlog.by_time(raw.order_updates, "received_at"))
     return job.table.read()
 
 
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count timely and late changes per status in sliding 24-hour windows."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job, updates = StatusWindows(warehouse), Backlog.by_time(raw.order_updates, "received_at")
-    backfill(updates.stream, job.apply, warehouse.progress("status_windows"), updates)
+    job = StatusWindows(warehouse)
+    backfill(job, Backlog.by_time(raw.order_updates, "received_at"))
     return job.table.read()
 
 
 def stream_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category summary current as order items stream in."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job, items = CurrentCategorySummary(warehouse, raw.source), Backlog.evenly(raw.order_items)
+    job = CurrentCategorySummary(warehouse, raw.source)
     job.load()
-    backfill(items.stream, job.apply, warehouse.progress("product_summary"), items)
+    backfill(job, Backlog.evenly(raw.order_items))
     return job.table.read()
 
 
 def stream_payments_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the payment roll-up current as payments stream in."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job, payments = CurrentPaymentSummary(warehouse), Backlog.evenly(raw.payments)
-    backfill(payments.stream, job.apply, warehouse.progress("payments_summary"), payments)
+    job = CurrentPaymentSummary(warehouse)
+    backfill(job, Backlog.evenly(raw.payments))
     return job.table.read()
 
 
@@ -70,22 +70,22 @@ def stream_delivery_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     updates = Backlog.by_time(raw.order_updates, "received_at")
     reviews = Backlog.by_time(raw.reviews, "review_answer_timestamp")
-    job, events = DeliveryReviews(warehouse), delivery_and_review_events(updates.stream, reviews.stream)
-    backfill(events, job.apply, warehouse.progress("delivery_reviews"), updates, reviews)
+    job = DeliveryReviews(warehouse)
+    backfill(job, updates, reviews)
     return job.table.read()
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on orders that were not shipped within seven days of approval."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job, updates = StalledOrders(warehouse), Backlog.by_time(raw.order_updates, "received_at")
-    backfill(updates.stream, job.apply, warehouse.progress("stalled_orders"), updates)
+    job = StalledOrders(warehouse)
+    backfill(job, Backlog.by_time(raw.order_updates, "received_at"))
     return job.table.read()
 
 
 def stream_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each buyer's streaming orders into shopping sessions."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job, orders = BuyerSessions(warehouse, raw.customers), Backlog.evenly(raw.orders)
-    backfill(orders.stream, job.apply, warehouse.progress("buyer_sessions"), orders)
+    job = BuyerSessions(warehouse, raw.customers)
+    backfill(job, Backlog.evenly(raw.orders))
     return job.table.read()

@@ -1,80 +1,78 @@
-"""Connecting a stream to a job, and feeding a job from stored history."""
+"""Connecting a stream of files to a job that stores its results exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
-from cartwheel.functions.dates import time_slot
-from cartwheel.sources.files import Files
-from cartwheel.workspace import new_folder
+from cartwheel.sources.tables import Table
+from cartwheel.sources.warehouse import Warehouse
 
-Apply = Callable[[DataFrame, str], None]
+# A backlog is worked off in micro-batches of about this size, so a failure repeats no more.
+MAX_BATCH_BYTES = 256 << 30
 
-BACKFILL_PORTIONS = 3
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes each arriving file once."""
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
-def start(stream: DataFrame, apply: Apply, progress: str, every: str | None = None) -> StreamingQuery:
-    """Hand each micro-batch to ``apply``, resuming from the checkpoint folder ``progress``.
 
-    With an interval such as '5 minutes' the query runs until it is stopped; without one it stops
-    once it has caught up. After a crash Spark repeats the unfinished batch under the same label,
-    which the tables recognize, so every row takes effect exactly once.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"stream-{number}"))
-        .option("checkpointLocation", progress)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-class Backlog:
-    """Stored rows that are let into a file stream one portion at a time."""
-
-    def __init__(self, rows: DataFrame, portion: Column):
-        spark = rows.sparkSession
-        folder = new_folder(spark, "backlog")
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        self._files = Files(spark, folder)
-        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(self._waiting)
-        found = self._files.find(self._waiting, "portion=*")
-        self.portions = sorted(int(path.rpartition("=")[2]) for path in found)
-        if not self.portions:
-            # An empty batch still lets a job create its tables.
-            rows.write.parquet(f"{self._waiting}/portion=0")
-            self.portions = [0]
-        self._files.make_folder(self._inbox)
-        reader = spark.readStream.schema(rows.schema)
-        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
-
-    @classmethod
-    def by_time(cls, rows: DataFrame, column: str, portions: int = BACKFILL_PORTIONS) -> Backlog:
-        """Equal spans of a timestamp column, oldest first. Rows without a time come first."""
-        second = time_slot(F.col(column), 1)
-        first, last = rows.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-        return cls(rows, F.zeroifnull(F.floor((second - first) * portions / (last - first + 1))))
-
-    @classmethod
-    def evenly(cls, rows: DataFrame, portions: int = BACKFILL_PORTIONS) -> Backlog:
-        """Portions of about equal size, for rows that carry no time of arrival."""
-        return cls(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(portions)))
-
-    def release(self, portion: int) -> None:
-        if portion in self.portions:
-            self._files.move(f"{self._waiting}/portion={portion}", f"{self._inbox}/{portion}")
-
-
-def backfill(stream: DataFrame, apply: Apply, progress: str, *backlogs: Backlog) -> None:
-    """Work off the ``backlogs`` behind ``stream`` as a periodic job would.
-
-    For each portion the query starts from its saved progress, catches up and stops.
+def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The stream of Parquet files that arrive anywhere below ``folder``."""
+    return file_stream(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+class StreamJob(ABC):
+    """A streaming plan, and the table writes that follow each of its micro-batches."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.progress = warehouse.progress(name)
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        """The streaming part. An aggregation here emits the groups that a batch has touched."""
+        return stream
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        """Store one micro-batch of the `plan`. Repeating a ``batch`` must change nothing."""
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run the job, resuming from its saved progress.
+
+        With an interval such as '5 minutes' the query runs until it is stopped; without one it
+        stops once it has caught up. After a crash Spark repeats the unfinished batch under the same
+        label, which the tables recognize, so every row takes effect exactly once.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.plan(*streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda rows, number: self._store(rows, f"stream-{number}"))
+            .option("checkpointLocation", self.progress)
+            .trigger(**trigger)
+            .start()
+        )
+
+    def _store(self, rows: DataFrame, batch: str) -> None:
+        self.apply(rows, batch)
+
+
+class StatefulJob(StreamJob):
+    """A job whose `plan` keeps state in Spark's state store.
+
+    Computing a batch advances that state, so `apply` must read its rows once and in full. It does
+    so by writing them to ``intake``.
     """
-    for portion in sorted({portion for backlog in backlogs for portion in backlog.portions}):
-        for backlog in backlogs:
-            backlog.release(portion)
-        start(stream, apply, progress).awaitTermination()
+
+    def __init__(self, warehouse: Warehouse, name: str, intake: Table):
+        super().__init__(warehouse, name)
+        self._intake = intake
+
+    def _store(self, rows: DataFrame, batch: str) -> None:
+        if self._intake.has_batch(batch):
+            # The table skips a repeated batch, but Spark insists on its state being computed.
+            rows.write.format("noop").mode("overwrite").save()
+        self.apply(rows, batch)

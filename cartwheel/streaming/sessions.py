@@ -13,6 +13,7 @@ from cartwheel.operators.sales import describe
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.schemas import PURCHASED_AT
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.streaming.runner import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -45,13 +46,14 @@ def find_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
 
 
-class BuyerSessions:
+class BuyerSessions(StreamJob):
     """The sessions of all buyers over a stream of raw orders of any status.
 
-    A batch redoes the sessions of its own buyers, so a late purchase extends a session or joins two.
+    A batch redoes the sessions of its own buyers, so a late purchase extends one or joins two.
     """
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, gap: timedelta = SESSION_GAP):
+        super().__init__(warehouse, "buyer_sessions")
         self.table = warehouse.current("buyer_sessions")
         self._purchases = warehouse.state("buyer_sessions", "purchases")
         self._customers, self._gap = customers, gap

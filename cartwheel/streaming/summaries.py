@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.incremental.folding import accumulate, append_unseen
 from cartwheel.operators.orders import clean_orders, leading_columns
-from cartwheel.operators.payments import paid_per_method, summarize_methods
 from cartwheel.operators.sales import StoredSales, describe
 from cartwheel.operators.summaries import category_measures
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.streaming.runner import StatefulJob, StreamJob
 from cartwheel.workspace import materialize
 
 
-class CurrentCategorySummary:
+class CurrentCategorySummary(StreamJob):
     """The category summary over a stream of order items; the other tables are static.
 
     The orders seen per category are remembered, so an order whose items span batches counts once.
     """
 
-    def __init__(self, warehouse: Warehouse, source: Callable[[str], DataFrame]):
+    def __init__(self, warehouse: Warehouse, source: Source):
+        super().__init__(warehouse, "product_summary")
         self.table = warehouse.current("product_summary")
         self._sold = warehouse.state("product_summary", "sold_orders")
         self._counted = warehouse.state("product_summary", "counted_orders")
@@ -56,15 +56,22 @@ class CurrentCategorySummary:
         self.table.merge(summary, ["product_category_name"], batch)
 
 
-class CurrentPaymentSummary:
-    """The per-order payment roll-up over a stream of payments."""
+class CurrentPaymentSummary(StatefulJob):
+    """The per-order payment roll-up over a stream of payments.
+
+    An order's state is its published row, so it is never larger than the result has to be.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.current("payments_summary")
-        self._methods = warehouse.state("payments_summary", "methods")
+        super().__init__(warehouse, "payments_summary", intake=self.table)
+
+    def plan(self, payments: DataFrame) -> DataFrame:
+        return payments.groupBy("order_id").agg(
+            F.sum("payment_value").cast("double").alias("total_payment_value"),
+            F.count("payment_sequential").alias("payment_count"),
+            F.sort_array(F.collect_list("payment_type")).alias("payment_types"),
+        )
 
-    def apply(self, payments: DataFrame, batch: str) -> None:
-        key = ["order_id", "payment_type"]
-        changed = accumulate(self._methods, paid_per_method(payments), key, batch)
-        methods = self._methods.read().join(changed, "order_id", "left_semi")
-        self.table.merge(summarize_methods(methods), ["order_id"], batch)
+    def apply(self, orders: DataFrame, batch: str) -> None:
+        self.table.merge(orders, ["order_id"], batch)
