@@ -1,168 +1,152 @@
-"""Exact counts of the orders that two products share, whatever the size of those orders.
+"""Exact figures on the orders that two products share, whatever the size of those orders.
 
-Pairing the products of a basket is affordable only while the basket is small. A *bulk* basket is
-therefore never paired. Products that lie in exactly the same bulk baskets are interchangeable as
-far as those go, so they form a *bundle*, and shared bulk baskets are counted between bundles. One
-order with a million products is one bundle, not a trillion pairs.
+Pairing the products of a basket is affordable only while the basket is small. Larger ones are
+handled, just as exactly, by `BulkBaskets`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.baskets.bulk import BulkBaskets, best_pairs
 from cartwheel.operators.sales import Sales
-from cartwheel.skew.expansion import spread
 from cartwheel.skew.joins import lookup
 from cartwheel.workspace import materialize, materialize_measured
 
 # Baskets with more distinct products are bulk. No line ever gives rise to more pairs than this.
 MAX_PAIRED_BASKET = 128
-# The bundles of one bulk basket are compared in this many tasks.
-_BUNDLE_TILES = 32
+
+_PAIR = ("product_id", "partner_id")
 
 
 class CoPurchases:
     """The baskets in ``members``, which has one row per distinct ``order_id`` and ``product_id``."""
 
     def __init__(self, members: DataFrame, max_paired_basket: int = MAX_PAIRED_BASKET):
-        self.members = materialize(members.select("order_id", "product_id").dropna(), "baskets")
+        self.members = materialize(members.dropna(subset=["order_id", "product_id"]), "baskets")
+        is_bulk = F.col("size") > max_paired_basket
         self.sizes, extent = materialize_measured(
             self.members.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")),
             "basket-sizes",
             baskets=F.count(F.lit(1)),
-            bulk_baskets=F.count_if(F.col("size") > max_paired_basket),
+            bulk_baskets=F.count_if(is_bulk),
         )
         self.basket_count = extent["baskets"]
-        self._ordinary = self.members
-        self._bundles = self._bundle_pairs = None
+        self._max_paired_basket = max_paired_basket
+        self._ordinary, self._bulk = self.members.select("order_id", "product_id"), None
         if extent["bulk_baskets"]:
-            bulk = self.sizes.where(F.col("size") > max_paired_basket).select("order_id")
-            bulk = materialize(bulk, "bulk-baskets")
-            self._ordinary = lookup(self.members, bulk, "order_id", "left_anti")
-            bulk_members = lookup(self.members, bulk, "order_id", "left_semi")
-            self._bundles = _form_bundles(bulk_members)
-            self._bundle_pairs = _pair_bundles(bulk_members, self._bundles)
+            bulk = materialize(self.sizes.where(is_bulk), "bulk-baskets")
+            self._bulk = BulkBaskets(
+                materialize(lookup(self._ordinary, bulk, "order_id", "inner"), "bulk-members")
+            )
+            self._ordinary = lookup(self._ordinary, bulk, "order_id", "left_anti")
 
     @classmethod
     def of(cls, sales: Sales) -> CoPurchases:
-        return cls(sales.per_order("product_id"))
+        """The baskets of all orders that were sold."""
+        return cls(sales.per_order("product_id").select("order_id", "product_id"))
 
     def baskets_per_product(self) -> DataFrame:
         """``product_id`` and the number of ``baskets`` that hold it."""
         return self.members.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
 
     def partner_counts(self, min_orders: int) -> DataFrame:
-        """For products that have any: the ``partners`` sharing at least ``min_orders`` with them."""
+        """For products that have any: the ``partners`` that share ``min_orders`` with them."""
         found = self._listed_pairs(min_orders).where(F.col("bulk_orders") < min_orders)
         found = found.select("product_id", F.lit(1).alias("partners"))
-        if self._bundles is not None:
-            itself = (F.col("bundle") == F.col("partner_bundle")).cast("int")
-            per_bundle = (
-                self._linked_bundles(min_orders)
-                .groupBy("bundle")
-                .agg(F.sum(F.col("partner_bundle_size") - itself).alias("partners"))
-            )
-            found = found.union(lookup(self._bundles, per_bundle, "bundle").select(*found.columns))
+        if self._bulk:
+            found = found.union(self._bulk.partner_counts(min_orders))
         counts = found.groupBy("product_id").agg(F.sum("partners").alias("partners"))
         return counts.where(F.col("partners") > 0)
 
     def top_partners(self, min_orders: int, count: int) -> DataFrame:
         """Each product's ``count`` partners with the most ``pair_orders``, ties to the least id."""
-        best = _best(self._listed_pairs(min_orders).drop("bulk_orders"), "product_id", count)
-        if self._bundles is None:
+        best = best_pairs(self._listed_pairs(min_orders).drop("bulk_orders"), "product_id", count)
+        if not self._bulk:
             return best
-        # A bundle's products tie, so only its first few can be anyone's best partners. One spare
-        # covers the product itself being among them.
-        firsts = self._bundles.select(
-            F.col("bundle").alias("partner_bundle"),
-            F.col("product_id").alias("partner_id"),
-            F.lit(0).alias("pair_orders"),
-        )
-        firsts = _best(firsts, "partner_bundle", count + 1).select("partner_bundle", "partner_id")
-        offers = self._linked_bundles(min_orders).withColumnRenamed("bulk_orders", "pair_orders")
-        offers = _best(lookup(offers, firsts, "partner_bundle", "inner"), "bundle", count + 1)
-        through_bulk = lookup(self._bundles, offers, "bundle", "inner").select(*best.columns)
-        candidates = (
-            best.union(through_bulk.where(F.col("product_id") != F.col("partner_id")))
-            .groupBy("product_id", "partner_id")
-            .agg(F.max("pair_orders").alias("pair_orders"))
-        )
-        return _best(candidates, "product_id", count)
+        candidates = best.drop("rank").union(self._bulk.best_partners(min_orders, count))
+        candidates = candidates.groupBy(*_PAIR).agg(F.max("pair_orders").alias("pair_orders"))
+        return best_pairs(candidates, "product_id", count)
 
     def spanning_links(self, min_orders: int) -> DataFrame:
         """Enough pairs to connect all products that share at least ``min_orders``."""
-        links = self._listed_pairs(min_orders).select("product_id", "partner_id")
-        if self._bundles is None:
-            return links
-        between = self._linked_bundles(min_orders).select("bundle", "partner_bundle")
-        cohesive = between.where(F.col("bundle") == F.col("partner_bundle")).select("bundle")
-        within = lookup(self._bundles, cohesive, "bundle", "left_semi")
-        return links.union(between).union(within.select("product_id", "bundle"))
-
-    def _linked_bundles(self, min_orders: int) -> DataFrame:
-        return self._bundle_pairs.where(F.col("bulk_orders") >= min_orders)
-
-    def _listed_pairs(self, min_orders: int) -> DataFrame:
-        """Pairs that share an ordinary basket: all their ``pair_orders``, and the bulk ones."""
-        pairs = (
+        links = self._listed_pairs(min_orders).select(*_PAIR)
+        return links.union(self._bulk.spanning_links(min_orders)) if self._bulk else links
+
+    def neighbour_sum(self) -> Callable[[DataFrame], DataFrame]:
+        """A function that passes each product's ``value`` to the others, once per shared order.
+
+        It takes rows of ``product_id`` and ``value``, and returns such rows, still to be summed. A
+        bulk basket adds up its values once, and hands each member the total less its own.
+        """
+        pairs = materialize(self._ordinary_pairs().drop("attention"), "pairs")
+
+        def pass_on(values: DataFrame) -> DataFrame:
+            value = F.col("value")
+            passed = lookup(pairs, values, "product_id", "inner")
+            passed = passed.select("partner_id", F.col("orders") * value)
+            if self._bulk:
+                members = lookup(self._bulk.members, values, "product_id", "inner")
+                totals = members.groupBy("order_id").agg(F.sum(value).alias("total"))
+                members = lookup(members, totals, "order_id", "inner")
+                passed = passed.union(members.select("product_id", F.col("total") - value))
+            return passed.toDF("product_id", "value")
+
+        return pass_on
+
+    def companions(self, min_share: float, lone_baskets: int) -> DataFrame:
+        """Every pair in which the partner has at least ``min_share`` of the product's company.
+
+        ``share`` is the chance to reach the partner by picking one of the product's baskets and then
+        another product in it, if the product had also been bought alone ``lone_baskets`` times. A
+        product's shares add up to less than 1, so few partners can qualify. Bulk baskets give so
+        little that they need only be searched for pairs that are close already.
+        """
+        from_bulk = 1 / self._max_paired_basket
+        if min_share <= from_bulk:
+            raise ValueError(f"min_share must exceed {from_bulk}, which bulk orders alone can give")
+        share = (F.col("attention") / (F.col("baskets") + lone_baskets)).cast("double")
+        pairs = lookup(self._ordinary_pairs().drop("orders"), self.baskets_per_product(), _PAIR[0])
+        if self._bulk:
+            close, members = pairs.where(share >= min_share - from_bulk), self._bulk.members
+            partners = members.select("order_id", F.col("product_id").alias("partner_id"))
+            together = lookup(members, close, "product_id", "inner")
+            together = lookup(together, partners, partners.columns, "left_semi")
+            together = together.withColumn("attention", _attention(F.col("size")))
+            pairs = close.union(together.select(*close.columns)).groupBy(*_PAIR, "baskets")
+            pairs = pairs.agg(F.sum("attention").alias("attention"))
+        return pairs.where(share >= min_share).select(*_PAIR, share.alias("share"))
+
+    def _ordinary_pairs(self) -> DataFrame:
+        """Both directions of the pairs in ordinary baskets, with their ``orders`` there."""
+        return (
             self._ordinary.groupBy("order_id")
             .agg(F.collect_list("product_id").alias("basket"))
-            .select(F.explode("basket").alias("product_id"), "basket")
-            .select("product_id", F.explode("basket").alias("partner_id"))
+            .withColumn("size", F.size("basket"))
+            .withColumn("product_id", F.explode("basket"))
+            .withColumn("partner_id", F.explode("basket"))
             .where(F.col("product_id") != F.col("partner_id"))
-            .groupBy("product_id", "partner_id")
-            .count()
+            .groupBy(*_PAIR)
+            .agg(
+                F.count(F.lit(1)).alias("orders"),
+                F.sum(_attention(F.col("size"))).alias("attention"),
+            )
         )
-        if self._bundles is None:
-            pairs = pairs.withColumn("bulk_orders", F.lit(0))
+
+    def _listed_pairs(self, min_orders: int) -> DataFrame:
+        """Pairs that share an ordinary basket: all their ``pair_orders``, and the bulk ones."""
+        pairs = self._ordinary_pairs()
+        if self._bulk:
+            pairs = self._bulk.with_shared_orders(pairs)
         else:
-            bundles = self._bundles.select("product_id", "bundle")
-            pairs = lookup(pairs, bundles, "product_id")
-            pairs = lookup(pairs, bundles.toDF("partner_id", "partner_bundle"), "partner_id")
-            pairs = lookup(pairs, self._bundle_pairs, ["bundle", "partner_bundle"])
-        in_bulk = F.zeroifnull("bulk_orders")
-        return pairs.select(
-            "product_id",
-            "partner_id",
-            (F.col("count") + in_bulk).alias("pair_orders"),
-            in_bulk.alias("bulk_orders"),
-        ).where(F.col("pair_orders") >= min_orders)
-
-
-def _best(pairs: DataFrame, owner: str, count: int) -> DataFrame:
-    """Spark applies this limit before the shuffle too, so a hub's partners never pile up."""
-    ranking = Window.partitionBy(owner).orderBy(F.desc("pair_orders"), "partner_id")
-    return pairs.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= count)
-
-
-def _form_bundles(bulk_members: DataFrame) -> DataFrame:
-    """Each product's ``bundle``, named after its least product, and the ``bundle_size``.
-
-    Sets of baskets are compared by a 192-bit fingerprint, so they never have to be collected.
-    """
-    digests = {
-        f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(3)
-    }
-    products = bulk_members.groupBy("product_id").agg(*(d.alias(name) for name, d in digests.items()))
-    bundles = products.groupBy(*digests).agg(
-        F.min("product_id").alias("bundle"), F.count(F.lit(1)).alias("bundle_size")
-    )
-    return materialize(lookup(products, bundles, list(digests)).drop(*digests), "bundles")
-
-
-def _pair_bundles(bulk_members: DataFrame, bundles: DataFrame) -> DataFrame:
-    """The ``bulk_orders`` that two bundles share; a bundle is also paired with itself."""
-    namesakes = bundles.where(F.col("product_id") == F.col("bundle"))
-    present = lookup(bulk_members, namesakes, "product_id", "inner").drop("product_id")
-    left = present.select("order_id", "bundle", F.pmod(F.hash("bundle"), _BUNDLE_TILES).alias("tile"))
-    right = present.toDF("order_id", "partner_bundle", "partner_bundle_size").withColumn(
-        "tile", F.explode(F.lit(list(range(_BUNDLE_TILES))))
-    )
-    return materialize(
-        spread(left, "order_id", "tile")
-        .join(right, ["order_id", "tile"])
-        .groupBy("bundle", "partner_bundle", "partner_bundle_size")
-        .agg(F.count(F.lit(1)).alias("bulk_orders")),
-        "bundle-pairs",
-    )
+            pairs = pairs.withColumn("bulk_orders", F.lit(0))
+        total = (F.col("orders") + F.col("bulk_orders")).alias("pair_orders")
+        return pairs.select(*_PAIR, total, "bulk_orders").where(F.col("pair_orders") >= min_orders)
+
+
+def _attention(size: Column) -> Column:
+    """One basket shared among a product's companions; decimal, so that sums are repeatable."""
+    return (1 / (size - 1)).cast("decimal(13,12)")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from cartwheel.baskets.copurchases import CoPurchases
 from cartwheel.functions.money import ratio
 from cartwheel.skew.joins import lookup
 from cartwheel.solvers.components import connected_components
-from cartwheel.solvers.linear import solve_grouped_system
+from cartwheel.solvers.linear import solve_system
 from cartwheel.workspace import materialize
 
 # One shared order may be chance; from this many on, two products belong together.
@@ -62,30 +60,22 @@ def score_centrality(
     """Weighted PageRank with mean 1; the weight of two products is the orders they share.
 
     With S the products' strengths and W the weights, centrality is ``S x`` for the solution of
-    ``(S - damping W) x = 1 - damping``. W is B'B, for the basket memberships B, less its diagonal,
-    so the solver works on baskets and never on pairs. The inverse of that matrix has no negative
-    entry: if every equation is met to within some share of its right-hand side, every centrality
-    is within that share of its true value.
+    ``(S / damping - W) x = 1 / damping - 1``. The inverse of that matrix has no negative entry: if
+    every equation is met to within some share of its right-hand side, every centrality is within
+    that share of its true value.
     """
     shared = purchases.sizes.where(F.col("size") > 1)
-    memberships = materialize(
-        lookup(purchases.members, shared, "order_id", "inner").toDF("group", "id", "size"),
-        "shared-baskets",
-    )
-    products = memberships.groupBy("id").agg(
-        F.sum(F.col("size") - 1).alias("strength"), F.count(F.lit(1)).alias("baskets")
-    )
-    equations = products.withColumns(
-        {
-            "own": F.col("strength") + damping * F.col("baskets"),
-            "diagonal": F.col("strength"),
-            "target": F.lit(1 - damping),
-        }
+    products = materialize(
+        lookup(purchases.members, shared, "order_id", "inner")
+        .groupBy(F.col("product_id").alias("id"))
+        .agg(F.sum(F.col("size") - 1).alias("strength")),
+        "strengths",
     )
-    solved = solve_grouped_system(
-        equations,
-        memberships.withColumn("weight", F.lit(math.sqrt(damping))),
-        tolerance=(1 - damping) * max_relative_error,
+    target, pass_on = 1 / damping - 1, purchases.neighbour_sum()
+    solved = solve_system(
+        products.withColumns({"diagonal": F.col("strength") / damping, "target": F.lit(target)}),
+        lambda values: pass_on(values.toDF("product_id", "value")),
+        tolerance=target * max_relative_error,
     )
     scored = products.join(solved, "id").withColumnRenamed("id", "product_id")
     return scored.join(purchases.partner_counts(1), "product_id").select(

@@ -22,7 +22,7 @@ from cartwheel.models.regression import (
 from cartwheel.operators.sales import Sales
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.schemas import DELIVERED_AT, DISPATCHED_AT, PROMISED_AT, PURCHASED_AT
-from cartwheel.workspace import concurrently, materialize
+from cartwheel.workspace import materialize
 
 # Each track record: the columns that it is kept by, and the duration that it follows.
 _TRACK_RECORDS = {
@@ -32,6 +32,7 @@ _TRACK_RECORDS = {
     "season": (["month"], "actual_days"),
     "seller": (["seller_id"], "handling_days"),
 }
+_RECORD_COLUMNS = "key array<string>, usual double, total double, orders bigint, name string"
 # A record counts as if it also held this many average orders, which damps short ones.
 _PRIOR_ORDERS = 3
 # Durations are read as at most this long, so that a mistyped year cannot bend the fit.
@@ -73,25 +74,44 @@ def _log_days(column: str) -> Column:
     return F.when(F.isnotnull(column), F.log1p(F.least(column, F.lit(_LONGEST_DAYS))))
 
 
+def _records(folder: str) -> str:
+    return f"{folder}/track_records"
+
+
+def _record_key(name: str) -> Column:
+    """The values that a track record is kept by, in one type for all records."""
+    return F.array(F.lit(name), *(F.col(key).cast("string") for key in _TRACK_RECORDS[name][0]))
+
+
 def _store_track_records(history: DataFrame, folder: str) -> None:
-    def store(name: str) -> None:
-        key, duration = _TRACK_RECORDS[name]
-        usual = history.agg(F.avg(_log_days(duration))).scalar()
-        record = history.groupBy(*key).agg(
-            F.sum(_log_days(duration)).alias("total"), F.count(duration).alias("orders")
+    """All records from one pass: per ``key`` its ``orders``, their ``total`` and the ``usual``."""
+    durations = sorted({duration for _, duration in _TRACK_RECORDS.values()})
+    usual = history.agg(*(F.avg(_log_days(name)).alias(name) for name in durations)).first()
+    entries = (
+        F.struct(
+            _record_key(name).alias("key"),
+            _log_days(duration).alias("days"),
+            F.lit(usual[duration] or 0.0).alias("usual"),
         )
-        record.withColumn("usual", usual).write.parquet(f"{folder}/{name}")
-
-    concurrently(history.sparkSession, store, _TRACK_RECORDS)
+        for name, (_, duration) in _TRACK_RECORDS.items()
+    )
+    records = (
+        history.select(F.inline(F.array(*entries)))
+        .groupBy("key", "usual")
+        .agg(F.sum("days").alias("total"), F.count("days").alias("orders"))
+    )
+    # A folder per record shows Spark which ones are small enough to broadcast.
+    records.withColumn("name", F.col("key")[0]).write.partitionBy("name").parquet(_records(folder))
 
 
 def _with_features(orders: DataFrame, folder: str, in_training: bool) -> DataFrame:
-    """A training order is taken out of its own track records, or they would give its outcome away."""
+    """A training order is taken out of its own track records, which would give its outcome away."""
     values = [_log_days("promised_days"), F.isnull("promised_days"), F.col("interstate")]
-    for name, (key, duration) in _TRACK_RECORDS.items():
-        record = orders.sparkSession.read.parquet(f"{folder}/{name}")
-        record = record.select(*key, F.struct("total", "orders", "usual").alias(name))
-        orders = lookup(orders, record, key)
+    records = orders.sparkSession.read.schema(_RECORD_COLUMNS).parquet(_records(folder))
+    for name, (_, duration) in _TRACK_RECORDS.items():
+        record = records.where(F.col("name") == name)
+        record = record.select("key", F.struct("total", "orders", "usual").alias(name))
+        orders = orders.withColumn("key", _record_key(name)).join(record, "key", "left").drop("key")
         total, count = F.col(f"{name}.total"), F.col(f"{name}.orders")
         if in_training:
             total -= F.zeroifnull(_log_days(duration))
@@ -121,8 +141,9 @@ def train_delivery_time(history: DataFrame, folder: str) -> None:
 
 
 def estimate_delivery_time(orders: DataFrame, folder: str) -> DataFrame:
-    """Add ``predicted_days``."""
+    """Add ``predicted_days``. Without any delivery to learn from, that is the promised time."""
     described = _with_features(orders, folder, in_training=False)
-    days = F.greatest(F.least(F.expm1("log_days"), F.lit(_LONGEST_DAYS)), F.lit(0.0))
+    estimate = F.coalesce(F.expm1("log_days"), "promised_days")
+    days = F.greatest(F.least(estimate, F.lit(_LONGEST_DAYS)), F.lit(0.0))
     scored = with_value(described, f"{folder}/regression", "log_days")
     return scored.select(*orders.columns, days.alias("predicted_days"))

@@ -9,11 +9,13 @@ from cartwheel.analytics.buyers import BUYER
 from cartwheel.baskets.copurchases import CoPurchases
 from cartwheel.skew.expansion import count_up
 from cartwheel.skew.joins import lookup
-from cartwheel.skew.running import group_sum, in_order, row_number
+from cartwheel.skew.running import in_order, row_number
 from cartwheel.workspace import materialize
 
+# "Who buys this also buys that" is a rule from this confidence on.
+MIN_CONFIDENCE = 0.02
 # A product counts as if it had also been bought alone this often, which damps chance pairs.
-_PRIOR_BASKETS = 3
+_LONE_BASKETS = 3
 
 
 def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
@@ -23,37 +25,39 @@ def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
         [],
         [F.desc("count"), "product_id"],
         position=row_number(),
-        total=group_sum(F.col("count")),
-    ).select("position", "product_id", (F.col("count") / F.col("total")).alias("score"))
-    positions = count_up(owned.groupBy(BUYER).count(), F.col("count") + count, "position")
-    return lookup(positions, ranking, "position", "inner").select(BUYER, "product_id", "score")
-
-
-def _companions(owned: DataFrame, baskets: CoPurchases, neighbours: int) -> DataFrame:
-    """For each product of a buyer, its closest partners and how often they come with it."""
-    partners = lookup(baskets.top_partners(1, neighbours), baskets.baskets_per_product(), "product_id")
-    score = F.col("pair_orders") / (F.col("baskets") + _PRIOR_BASKETS)
-    partners = partners.select("product_id", "partner_id", score.alias("score"))
-    return lookup(owned, partners, "product_id", "inner").select(
-        BUYER, F.col("partner_id").alias("product_id"), "score"
     )
+    positions = count_up(owned.groupBy(BUYER).count(), F.col("count") + count, "position")
+    return lookup(positions.drop("count"), ranking.drop("count"), "position", "inner")
 
 
-def recommend(purchases: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(
+    purchases: DataFrame, count: int = 10, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """The ``count`` best products for every buyer among those that they have not bought.
 
-    ``purchases`` has one row per order and product, with the buyer. This is item-based nearest
-    neighbours: a product scores by how often it is in one order with each of the buyer's products.
-    Best sellers add their share of all purchases, and fill up the lists that would stay short.
+    ``purchases`` has one row per order and product, with the buyer. A product scores the summed
+    confidence of all association rules that lead to it from the buyer's products. Products without
+    such a rule follow in the order of their popularity, with scores below ``min_confidence``. The
+    lists are the exact top of that ranking over the whole catalogue.
     """
-    purchases = materialize(purchases.select("order_id", BUYER, "product_id").dropna(), "purchases")
-    owned = materialize(purchases.select(BUYER, "product_id").distinct(), "owned")
-    offers = _companions(owned, CoPurchases(purchases), neighbours).union(_best_sellers(owned, count))
+    baskets = CoPurchases(purchases.select("order_id", BUYER, "product_id"))
+    owned = materialize(baskets.members.select(BUYER, "product_id").distinct(), "owned")
+    rules = baskets.companions(min_confidence, _LONE_BASKETS)
+    by_rule = lookup(owned, rules, "product_id", "inner").select(
+        BUYER, F.col("partner_id").alias("product_id"), F.col("share").cast("decimal(8,7)")
+    )
+    # Owned products ride along in the aggregation, which drops them without another join.
+    offers = (
+        owned.withColumn("is_owned", F.lit(True))
+        .unionByName(by_rule, allowMissingColumns=True)
+        .unionByName(_best_sellers(owned, count), allowMissingColumns=True)
+    )
+    score = F.coalesce(F.sum("share").cast("double"), min_confidence / (F.min("position") + 1))
     ranking = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
     return (
         offers.groupBy(BUYER, "product_id")
-        .agg(F.sum(F.col("score").cast("decimal(28,15)")).cast("double").alias("score"))
-        .join(owned, [BUYER, "product_id"], "left_anti")
+        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
+        .where(F.col("owned") == 0)
         .select(BUYER, F.row_number().over(ranking).alias("rank"), "product_id", "score")
         .where(F.col("rank") <= count)
     )

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.sources.files import Files
 from cartwheel.workspace import materialize_measured
 
+# Stands in for a model that had nothing to learn from, which a mistyped path must not look like.
+_UNTRAINED = "_untrained"
 
-class NothingToLearn(ValueError):
-    """There are no training rows."""
+log = logging.getLogger(__name__)
 
 
 def feature_vector(*values: Column) -> Column:
@@ -20,30 +25,40 @@ def feature_vector(*values: Column) -> Column:
     return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in values)))
 
 
-def _examples(rows: DataFrame, label: Column) -> DataFrame:
+def _fit(estimator: Estimator, rows: DataFrame, label: Column, path: str) -> None:
     labelled = rows.select("features", label.cast("double").alias("label")).dropna(subset="label")
     examples, found = materialize_measured(labelled, "examples", rows=F.count(F.lit(1)))
-    if not found["rows"]:
-        raise NothingToLearn("No row before the cutoff has a known outcome to learn from.")
-    return examples
+    if found["rows"]:
+        estimator.fit(examples).save(path)
+    else:
+        log.warning("No row has a known outcome, so the model at %s stays untrained", path)
+        Files(rows.sparkSession, path).write_text(f"{path}/{_UNTRAINED}", "")
+
+
+def _is_untrained(rows: DataFrame, path: str) -> bool:
+    return Files(rows.sparkSession, path).is_file(f"{path}/{_UNTRAINED}")
 
 
 def fit_probability(rows: DataFrame, outcome: Column, path: str, penalty: float = 1e-3) -> None:
     """Store a logistic regression for a boolean ``outcome``; rows where it is null are skipped."""
-    LogisticRegression(regParam=penalty, tol=1e-5).fit(_examples(rows, outcome)).save(path)
+    _fit(LogisticRegression(regParam=penalty, tol=1e-5), rows, outcome, path)
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Add the probability that the model at ``path`` gives the outcome."""
+    """Add the probability that the model at ``path`` gives the outcome; 0.5 if it is untrained."""
+    if _is_untrained(rows, path):
+        return rows.withColumn(name, F.lit(0.5))
     scored = LogisticRegressionModel.load(path).transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
 def fit_value(rows: DataFrame, target: Column, path: str, penalty: float = 1e-3) -> None:
     """Store a ridge regression for ``target``; rows where it is null are skipped."""
-    LinearRegression(regParam=penalty, solver="normal").fit(_examples(rows, target)).save(path)
+    _fit(LinearRegression(regParam=penalty, solver="normal"), rows, target, path)
 
 
 def with_value(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Add the value that the model at ``path`` predicts."""
+    """Add the value that the model at ``path`` predicts; null if it is untrained."""
+    if _is_untrained(rows, path):
+        return rows.withColumn(name, F.lit(None).cast("double"))
     return LinearRegressionModel.load(path).setPredictionCol(name).transform(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.reviews import reviews_per_order
 from cartwheel.operators.sales import Sales
 from cartwheel.skew.joins import lookup
-from cartwheel.solvers.linear import solve_grouped_system
+from cartwheel.solvers.linear import solve_system
 from cartwheel.workspace import materialize_measured
 
 
@@ -39,15 +39,17 @@ def adjust_seller_ratings(
     surplus = F.col("points") - seen * mean
     seller_alone = (F.col("seller_points") - F.col("seller_seen") * mean) / damped
     equations = cells.groupBy("id").agg(
-        (F.sum(seen) + penalty).alias("own"),
         (F.sum(seen * (1 - seen / damped)) + penalty).alias("diagonal"),
         F.sum(surplus - seen * seller_alone).alias("target"),
     )
-    memberships = cells.select(
-        F.col("seller_id").alias("group"), "id", (seen / F.sqrt(damped)).alias("weight")
-    )
+    weighted = seen * F.col("value")
+    through_seller = seen * (F.sum(weighted).over(seller) - weighted) / damped
+
+    def coupling(effects: DataFrame) -> DataFrame:
+        return lookup(cells, effects, "id", "inner").select("id", through_seller)
+
     # Each diagonal entry outweighs the rest of its row by the penalty, which bounds the error.
-    effects = solve_grouped_system(equations, memberships, tolerance=max_error * penalty)
+    effects = solve_system(equations, coupling, tolerance=max_error * penalty)
     own_effect = F.sum(surplus - seen * F.col("solution")) / (F.sum(seen) + penalty)
     return (
         lookup(cells, effects, "id")

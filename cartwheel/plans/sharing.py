@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.report import headline_figures
 from cartwheel.plans.layers import LAYER_TABLES
-from cartwheel.sources.csv_files import MAX_SINGLE_FILE_BYTES, export_csv, read_export
+from cartwheel.sources.csv_files import export_csv, read_export
 from cartwheel.sources.schemas import PUBLISHED
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import concurrently
 
+# A summary whose stored files are at most this large is exported as one file.
+MAX_SINGLE_FILE_BYTES = 256 << 20
+
 # What each summary calls the thing it describes and that thing's place.
 _COMMON_NAMES = {
     "customer_id": "entity",
@@ -36,13 +39,14 @@ def export_name(table: str) -> str:
 
 
 def export_summaries(
-    warehouse: Warehouse, folder: str, max_file_bytes: float = MAX_SINGLE_FILE_BYTES
+    warehouse: Warehouse, folder: str, max_single_file_bytes: int = MAX_SINGLE_FILE_BYTES
 ) -> dict[str, str]:
     """Export each summary as CSV into ``folder``, replacing earlier exports; return the paths."""
 
     def export(name: str) -> str:
-        rows = warehouse.gold(name).read()
-        location = export_csv(rows, f"{folder}/{export_name(name)}", max_file_bytes)
+        table = warehouse.gold(name)
+        single_file = table.size() <= max_single_file_bytes
+        location = export_csv(table.read(), f"{folder}/{export_name(name)}", single_file)
         log.info("Exported gold/%s to %s", name, location)
         return location
 

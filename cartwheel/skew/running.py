@@ -102,14 +102,16 @@ def in_order(
     sliced, extent = materialize_measured(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}),
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_position", F.monotonically_increasing_id()),
         "slices",
         last_slice=F.max("_slice"),
     )
     window = Window.partitionBy("_slice", *group).orderBy("_position")
     values = {name: measure.inside(window) for name, measure in measures.items()}
     if extent["last_slice"]:
-        sliced = lookup(sliced, _corrections(sliced, group, measures), ["_slice", *group])
+        one_per_task = sliced.repartitionById(extent["last_slice"] + 1, "_slice")
+        sliced = lookup(one_per_task, _corrections(sliced, group, measures), ["_slice", *group])
         values = {
             name: measure.combine(values[name], F.col(f"_carried_{name}"))
             for name, measure in measures.items()
@@ -126,8 +128,9 @@ def _corrections(
     rows per slice, whatever the number of rows or groups.
     """
     if group:
-        last_groups = sliced.groupBy("_slice").agg(F.max_by(F.struct(*group), "_position").alias("g"))
-        sliced = lookup(sliced, F.broadcast(last_groups.select("g.*")), group, "left_semi")
+        last_group = F.max_by(F.struct(*group), "_position").alias("last_group")
+        cut_groups = sliced.groupBy("_slice").agg(last_group).select("last_group.*")
+        sliced = lookup(sliced, F.broadcast(cut_groups), group, "left_semi")
     summaries = sliced.groupBy("_slice", *group).agg(
         *(measure.summary.alias(name) for name, measure in measures.items())
     )

@@ -1,73 +1,59 @@
-"""Large linear systems in which unknowns interact through the groups that they belong to."""
+"""Large, sparse linear systems whose matrix is known only by what it does to a vector."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.skew.joins import lookup
 from cartwheel.solvers import NotConverged
 from cartwheel.workspace import materialize_measured
 
 
-def solve_grouped_system(
-    unknowns: DataFrame, memberships: DataFrame, tolerance: float, max_iterations: int = 500
+def solve_system(
+    equations: DataFrame,
+    coupling: Callable[[DataFrame], DataFrame],
+    tolerance: float,
+    max_iterations: int = 500,
 ) -> DataFrame:
-    """Solve the positive definite system ``(D - B'B) x = t``; return ``id`` and ``solution``.
+    """Solve the positive definite system ``(D - C) x = t``; return ``id`` and ``solution``.
 
-    ``unknowns`` has one row per ``id``, with its entry of D as ``own``, its entry of t as
-    ``target``, and the system's ``diagonal`` for preconditioning. ``memberships`` holds B as rows
-    of ``group``, ``id`` and ``weight``, and should be stored since every iteration reads it.
+    ``equations`` has one row per ``id``, with its entry of the ``diagonal`` D and its ``target`` t.
+    ``coupling`` multiplies by the symmetric C: it takes rows of ``id`` and ``value``, and returns
+    rows of an id and a term, which are summed here.
 
-    B'B would pair all members of every group, so it is never formed: values are summed per group
-    and handed back to the members. The method is conjugate gradients in the form of Chronopoulos
-    and Gear (1989), which needs one Spark action per iteration. It stops when no equation is off by
-    more than ``tolerance``.
+    The method is preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989),
+    which needs one Spark action per iteration. It stops when no equation is off by more than
+    ``tolerance``.
     """
-    residual, image = F.col("residual"), F.col("image")
-    guess = residual / F.col("diagonal")
-    state = unknowns.select("id", "own", "diagonal", F.col("target").alias("residual")).withColumns(
+    diagonal, residual, image = F.col("diagonal"), F.col("residual"), F.col("image")
+    solution, direction, direction_image = map(F.col, ("solution", "direction", "direction_image"))
+    guess = residual / diagonal
+    state = equations.select("id", "diagonal", F.col("target").alias("residual")).withColumns(
         dict.fromkeys(("solution", "direction", "direction_image"), F.lit(0.0))
     )
+    names = state.columns
+    # An unknown's own row and the terms sent to it meet in one aggregation, which saves a join.
+    gathered = [F.max(name).alias(name) for name in names[1:]]
+    gathered.append((F.max(residual) - F.zeroifnull(F.sum("term"))).alias("image"))
+    progress = {
+        "size": F.sum(residual * guess),
+        "curvature": F.sum(image * guess),
+        "worst": F.zeroifnull(F.max(F.abs(residual))),
+    }
     step = previous_size = None
     for _ in range(max_iterations):
-        state, measured = materialize_measured(
-            _with_image(state.withColumn("value", guess), memberships).drop("value"),
-            "iteration",
-            size=F.sum(residual * guess),
-            curvature=F.sum(image * guess),
-            worst=F.zeroifnull(F.max(F.abs(residual))),
-        )
+        terms = coupling(state.select("id", guess.alias("value"))).toDF("id", "term")
+        state = state.unionByName(terms, allowMissingColumns=True).groupBy("id").agg(*gathered)
+        state, measured = materialize_measured(state, "iteration", **progress)
         if measured["worst"] <= tolerance:
             return state.select("id", "solution")
         size, curvature = measured["size"], measured["curvature"]
         carry = size / previous_size if step else 0.0
         step = size / (curvature - carry * size / step if step else curvature)
         previous_size = size
-        direction = guess + carry * F.col("direction")
-        direction_image = image + carry * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "solution": F.col("solution") + step * direction,
-                "residual": residual - step * direction_image,
-            }
-        )
+        turned, turned_image = guess + carry * direction, image + carry * direction_image
+        moved = [residual - step * turned_image, solution + step * turned, turned, turned_image]
+        state = state.select("id", diagonal, *moved).toDF(*names)
     raise NotConverged(f"An equation is still off by more than {tolerance}")
-
-
-def _with_image(state: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Set ``image`` to the system's matrix times the column ``value``."""
-    totals = (
-        lookup(memberships, state.select("id", "value"), "id", "inner")
-        .groupBy("group")
-        .agg(F.sum(F.col("weight") * F.col("value")).alias("total"))
-    )
-    shared = (
-        lookup(memberships, totals, "group", "inner")
-        .groupBy("id")
-        .agg(F.sum(F.col("weight") * F.col("total")).alias("shared"))
-    )
-    image = F.col("own") * F.col("value") - F.zeroifnull("shared")
-    return lookup(state, shared, "id").withColumn("image", image).drop("shared")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +14,6 @@ from cartwheel.sources.files import Files
 
 # Source files up to this size are read by one task each; larger ones are split.
 MAX_UNSPLIT_BYTES = 256 << 20
-# Exports up to this size are joined into one file unless the caller decides otherwise.
-MAX_SINGLE_FILE_BYTES = 4 << 30
 
 # RFC 4180: a quote inside a field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -38,20 +34,25 @@ def read_csv(
 
     Quoted line breaks are kept. With a ``schema``, a file of any size is read in parallel.
     """
-    files = Files(spark, path)
-    is_large = files.size(path) > max_unsplit_bytes and files.largest_file(path) > max_unsplit_bytes
-    multi_line = not is_large or spans_lines(spark, path)
+    needs_care = _defeats_multi_line_reader(Files(spark, path), path, max_unsplit_bytes)
+    multi_line = not needs_care or spans_lines(spark, path)
     reader = spark.read.options(**_DIALECT, header=True, multiLine=multi_line)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     texts = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
-    if is_large and multi_line:
+    if needs_care and multi_line:
         fields = _split_records(read_records(spark, path), texts)
     else:
         fields = reader.csv(path, schema=texts, enforceSchema=False, mode="FAILFAST")
     return fields.select(*(_convert(field) for field in schema))
 
 
+def _defeats_multi_line_reader(files: Files, path: str, max_bytes: int) -> bool:
+    """Spark's reader never splits a file, and in a file with CRLF it turns quoted CRLF into LF."""
+    is_large = files.size(path) > max_bytes and files.largest_file(path) > max_bytes
+    return is_large or files.first_line(path).endswith(b"\r")
+
+
 def _split_records(records: DataFrame, texts: T.StructType) -> DataFrame:
     """The fields of the rows from `read_records`, as strictly as Spark's reader takes them."""
     text, fields, is_header = F.col("text"), F.col("fields"), F.col("is_header")
@@ -79,29 +80,27 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_WRITING, header=True).csv(folder)
 
 
-def export_csv(rows: DataFrame, path: str, max_file_bytes: float = MAX_SINGLE_FILE_BYTES) -> str:
+def export_csv(rows: DataFrame, path: str, single_file: bool = True) -> str:
     """Publish ``rows`` as CSV under the stable name ``path``, and return where they now lie.
 
-    Records are formatted in parallel. Up to ``max_file_bytes`` the parts are then joined into the
-    single file ``path``, which replaces the earlier export in one step. One file can only be
-    written serially, so a larger export stays in parts: ``path`` is then a folder whose
-    highest-numbered subfolder holds the current ``part-*.csv`` files, and ``_header.csv``.
+    A single file replaces the earlier export in one step. It is written by one task, so ask for it
+    only if the rows are known to be few enough. Otherwise ``path`` becomes a folder, and the parts
+    are written in parallel to its next numbered subfolder, which appears once it is complete.
 
     Null is written as an empty field and empty text as ``""``.
     """
     files = Files(rows.sparkSession, path)
+    if not single_file and files.is_file(path):
+        raise FileExistsError(f"The export has outgrown the single file {path}; move that away")
     folder, _, name = path.rpartition("/")
     with files.draft(f"{folder or '.'}/_{name}", keep=False) as draft:
         parts = f"{draft}/parts"
-        rows.write.options(**_WRITING).csv(parts)
-        header = f"{parts}/_header.csv"
-        files.write_text(header, _header_line(rows.columns))
-        if files.size(parts) <= max_file_bytes and not files.is_folder(path):
-            files.concatenate([header, *files.find(parts, "part-*")], f"{draft}/{name}")
-            files.publish(f"{draft}/{name}", path)
+        if single_file and not files.is_folder(path):
+            write_csv(rows.coalesce(1), parts)
+            (part,) = files.find(parts, "part-*")
+            files.publish(part, path)
             return path
-        if files.is_file(path):
-            raise FileExistsError(f"The export has outgrown the single file {path}; move it away")
+        write_csv(rows, parts)
         editions = [int(found.rpartition("/")[2]) for found in files.find(path, "[0-9]" * 6)]
         edition = f"{path}/{max(editions, default=0) + 1:06d}"
         files.make_folder(path)
@@ -109,15 +108,8 @@ def export_csv(rows: DataFrame, path: str, max_file_bytes: float = MAX_SINGLE_FI
         return edition
 
 
-def _header_line(names: list[str]) -> str:
-    line = io.StringIO()
-    csv.writer(line, lineterminator="\n").writerow(names)
-    return line.getvalue()
-
-
 def read_export(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read back what `export_csv` wrote to ``location``, keeping null and empty text apart."""
     # Spark reads empty fields as the null marker, and "" too unless the marker is something else.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    has_header = Files(spark, location).is_file(location)
-    return reader.csv(location, schema=schema, header=has_header, mode="FAILFAST")
+    return reader.csv(location, schema=schema, header=True, mode="FAILFAST")

@@ -28,7 +28,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def spans_lines(spark: SparkSession, path: str) -> bool:
     """Whether any record takes more than one line. The scan ends at the first that does."""
-    return not _lines(spark, path).where(F.col("flips") == 1).isEmpty()
+    has_break = (F.col("flips") == 1) | F.col("text").rlike(r"\r(?!\z)")
+    return not _lines(spark, path).where(has_break).isEmpty()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
+_LONGEST_HEADER_BYTES = 4_096
 
 
 class Files:
@@ -40,6 +40,8 @@ class Files:
 
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
+        if not self._fs.exists(self._path(path)):
+            raise FileNotFoundError(f"{path} does not exist")
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def largest_file(self, path: str) -> int:
@@ -49,22 +51,26 @@ class Files:
         listing = self._spark.read.format("binaryFile").load(path)
         return listing.agg({"length": "max"}).first()[0] or 0
 
+    def first_line(self, path: str) -> bytes:
+        """What comes before the first line feed of a file, or of any data file in a folder."""
+        listing = self._fs.listFiles(self._path(path), False)
+        while listing.hasNext():
+            file = listing.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                with closing(self._fs.open(file)) as stream:
+                    return bytes(stream.readNBytes(_LONGEST_HEADER_BYTES)).partition(b"\n")[0]
+        return b""
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
         draft = f"{path}.draft"
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.move(draft, path)
 
     def make_folder(self, path: str) -> None:
@@ -79,7 +85,9 @@ class Files:
         """Make the file ``source`` the new content of ``target`` in one step."""
         if self.is_folder(target):
             raise IsADirectoryError(f"Cannot publish a file as {target}, which is a folder")
-        if self._fs.rename(self._path(source), self._path(target)):
+        # Locally, Hadoop would bring a hidden checksum file along.
+        fs = self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+        if fs.rename(self._path(source), self._path(target)):
             return
         # HDFS and object stores rename onto an existing file only when asked to.
         rename = self._hadoop("fs.Options$Rename")
@@ -88,20 +96,6 @@ class Files:
         context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._settings)
         context.rename(self._path(source), self._path(target), options)
 
-    def concatenate(self, sources: Sequence[str], target: str) -> None:
-        """Stream the bytes of ``sources``, in order, into a new file without a checksum file."""
-        fs = self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
-        output = fs.create(self._path(target), False)
-        try:
-            for source in sources:
-                stream = self._fs.open(self._path(source))
-                try:
-                    self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
-                finally:
-                    stream.close()
-        finally:
-            output.close()
-
     @contextmanager
     def draft(self, prefix: str, keep: bool) -> Iterator[str]:
         """Create a folder with a new, unique name for output in progress.

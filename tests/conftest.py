@@ -4,8 +4,9 @@ import pytest
 
 from cartwheel.session import build_session
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.workspace import concurrently
 from tests.odd_data import odd_tables, write_tables
-from tests.support import sample_folder
+from tests.support import assert_matches_sql, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests are over before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes any zoneless timestamp that passes through it.
         "spark.sql.session.timeZone": "America/New_York",
@@ -66,3 +69,19 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def on_all_data(spark, sample_dir, odd_dir, empty_dir):
+    """Run a check of a data folder on the sample, the odd and the empty extracts."""
+    return lambda check: concurrently(spark, check, [sample_dir, odd_dir, empty_dir])
+
+
+@pytest.fixture
+def assert_query_matches(spark, on_all_data):
+    """Hold a query to a SQL statement on all three sets of extracts."""
+
+    def compare(query, sql: str) -> None:
+        on_all_data(lambda folder: assert_matches_sql(query(spark, folder), sql, folder))
+
+    return compare

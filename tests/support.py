@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cartwheel.sources.schemas import SOURCES
+from cartwheel.statements import with_statements
 
 
 def sample_folder(scale: str) -> str:
@@ -16,6 +24,23 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame_of(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
+    """Rows given by the values that matter; their other columns are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def source_of(spark: SparkSession, **tables: list[dict]):
+    """The seven source tables from hand-written rows; those not named are empty."""
+    return lambda name: frame_of(spark, SOURCES[name], *tables.get(name, []))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as Spark explains it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def records(frame: DataFrame) -> list[dict]:
     """All rows as dictionaries. Arrow keeps zoneless timestamps clear of the local time zone."""
     return frame.toArrow().to_pylist()
@@ -62,16 +87,27 @@ def assert_rows(frame: DataFrame, expected: Sequence[tuple], tolerance: float =
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def connect(data_dir: str):
+    """A DuckDB connection with a view for each extract in ``data_dir``."""
+    database = duckdb.connect()
+    for extract in Path(data_dir).glob("*.parquet"):
+        files = f"{extract}/*.parquet" if extract.is_dir() else extract
+        database.execute(f"CREATE VIEW {extract.stem} AS FROM '{files}'")
+    return database
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the extracts in ``data_dir``."""
-    with duckdb.connect() as database:
-        for extract in Path(data_dir).glob("*.parquet"):
-            files = f"{extract}/*.parquet" if extract.is_dir() else extract
-            database.execute(f"CREATE VIEW {extract.stem} AS FROM '{files}'")
+    with connect(data_dir) as database:
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
 
+def select(sql: str, data_dir: str, *statements: str) -> list[tuple]:
+    """The rows of a query over the extracts, ``lines`` and the other named statements."""
+    return run_sql(with_statements(sql, "lines", *statements), data_dir)[1]
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns and rows that the SQL statement returns."""
     columns, rows = run_sql(sql, data_dir)
