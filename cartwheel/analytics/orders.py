@@ -21,21 +21,17 @@ def build_order_facts(sales: Sales, payments: DataFrame, reviews: DataFrame) ->
     Each is summed per order before the join, so no amount is multiplied.
     """
     described = ["customer_unique_id", "customer_state", PURCHASED_AT]
-    return (
-        sales.per_order(*described)
-        .join(paid_per_order(payments), "order_id", "left")
-        .join(reviews_per_order(reviews), "order_id", "left")
-        .select(
-            "order_id",
-            *described,
-            "line_count",
-            "seller_count",
-            F.col("revenue").cast("double"),
-            F.col("paid").cast("double").alias("total_payment_value"),
-            F.zeroifnull("payment_count").alias("payment_count"),
-            F.zeroifnull("review_count").alias("review_count"),
-            F.col("order_score").alias("avg_review_score"),
-        )
+    totals = [paid_per_order(payments), reviews_per_order(reviews)]
+    return sales.per_order(*described, attach=totals).select(
+        "order_id",
+        *described,
+        "line_count",
+        "seller_count",
+        F.col("revenue").cast("double"),
+        F.col("paid").cast("double").alias("total_payment_value"),
+        F.zeroifnull("payment_count").alias("payment_count"),
+        F.zeroifnull("review_count").alias("review_count"),
+        F.col("order_score").alias("avg_review_score"),
     )
 
 

@@ -21,8 +21,7 @@ def summarize_buyers_once(sales: Sales, reviews: DataFrame) -> DataFrame:
     latest = F.max(F.struct(PURCHASED_AT, "order_id", "customer_city", "customer_state"))
     order_count, revenue = F.count(F.lit(1)), F.sum("revenue")
     return (
-        sales.per_order(*BUYER_AND_PLACE, PURCHASED_AT)
-        .join(reviews_per_order(reviews), "order_id", "left")
+        sales.per_order(*BUYER_AND_PLACE, PURCHASED_AT, attach=[reviews_per_order(reviews)])
         .groupBy(F.col("customer_unique_id").alias("customer_id"))
         .agg(
             latest["customer_city"].alias("customer_city"),
@@ -38,7 +37,7 @@ def summarize_buyers_once(sales: Sales, reviews: DataFrame) -> DataFrame:
 def summarize_sellers_once(sales: Sales, reviews: DataFrame) -> DataFrame:
     """One row per seller; each line counts once, and each order's mean score weighs the same."""
     figures = (
-        lookup(sales.per_order("seller_id"), reviews_per_order(reviews), "order_id")
+        sales.per_order("seller_id", attach=[reviews_per_order(reviews)])
         .groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("total_orders"),

@@ -52,7 +52,8 @@ class BulkBaskets:
         bundles = products.groupBy(*digests).agg(
             F.min("product_id").alias("bundle"), F.count(F.lit(1)).alias("bundle_size")
         )
-        return materialize(lookup(products, bundles, list(digests)).drop(*digests), "bundles")
+        bundled = lookup(products, materialize(bundles, "bundles"), list(digests))
+        return materialize(bundled.drop(*digests), "bundled-products")
 
     @cached_property
     def _meetings(self) -> DataFrame:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from cartwheel.functions.money import ratio
 from cartwheel.incremental.folding import accumulate
 from cartwheel.incremental.updates import merge_updates, sources_for
-from cartwheel.operators.reviews import pair_totals, reviews_per_order, weigh_by_reviews
+from cartwheel.operators.reviews import (
+    pair_totals,
+    review_factor,
+    reviews_per_order,
+    weigh_by_reviews,
+)
 from cartwheel.operators.sales import RawSales
 from cartwheel.operators.summaries import BUYER_AND_PLACE, customer_totals, with_seller_place
 from cartwheel.skew.joins import lookup
@@ -52,7 +57,7 @@ class CurrentCustomerSummary:
 
     @staticmethod
     def _contributions(source: Source) -> DataFrame:
-        orders = weigh_by_reviews(RawSales(source).per_order(*BUYER_AND_PLACE), source("reviews"))
+        orders = weigh_by_reviews(RawSales(source), source("reviews"), *BUYER_AND_PLACE)
         return orders.select("order_id", *BUYER_AND_PLACE, *_PAIR_TOTALS)
 
 
@@ -75,7 +80,9 @@ class CurrentSellerSummary:
         shipments, reviews = self._sales.per_order("seller_id"), self._source("reviews")
         self._shipments.replace(shipments.select("order_id", "seller_id", "line_count", "revenue"))
         self._reviewed.replace(reviews_per_order(reviews))
-        self._totals.replace(self._per_seller(weigh_by_reviews(self._shipments.read(), reviews), 1))
+        reviewed = lookup(self._shipments.read(), self._reviewed.read(), "order_id")
+        weighed = reviewed.withColumns(pair_totals(review_factor()))
+        self._totals.replace(self._per_seller(weighed, orders_each=1))
         self.table.replace(self._summary(self._totals.read()))
 
     def apply(self, reviews: DataFrame, batch: str) -> None:
@@ -87,7 +94,8 @@ class CurrentSellerSummary:
         arrived = arrived.join(earlier, "order_id", "left")
         extra_counts = F.col("review_count") - F.isnull("reviewed_before").cast("int")
         shipments = lookup(self._shipments.read(), arrived, "order_id", "inner")
-        increments = self._per_seller(shipments.withColumns(pair_totals(extra_counts)), 0)
+        weighed = shipments.withColumns(pair_totals(extra_counts))
+        increments = self._per_seller(weighed, orders_each=0)
         changed = accumulate(self._totals, increments, ["seller_id"], batch)
         self.table.merge(self._summary(changed), ["seller_id"], batch)
 

@@ -33,8 +33,7 @@ def _describe(sales: Sales, payments: DataFrame) -> DataFrame:
     value = F.col("revenue")
     approval = seconds_between(F.col(PURCHASED_AT), F.col(APPROVED_AT))
     return (
-        sales.per_order("customer_unique_id", PURCHASED_AT, APPROVED_AT)
-        .join(paying, "order_id", "left")
+        sales.per_order("customer_unique_id", PURCHASED_AT, APPROVED_AT, attach=[paying])
         .withColumns(
             {
                 "order_value": value.cast("double"),

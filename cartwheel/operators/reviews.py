@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.money import line_revenue, ratio
 from cartwheel.operators.sales import Sales
-from cartwheel.skew.joins import lookup
 
 
 def reviews_per_order(reviews: DataFrame) -> DataFrame:
@@ -43,9 +42,9 @@ def pair_totals(factor: Column) -> dict[str, Column]:
     }
 
 
-def weigh_by_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add review figures and `pair_totals` to rows from `Sales.per_order`."""
-    reviewed = lookup(orders, reviews_per_order(reviews), "order_id")
+def weigh_by_reviews(sales: Sales, reviews: DataFrame, *columns: str) -> DataFrame:
+    """`Sales.per_order` with the figures of `reviews_per_order` and `pair_totals`."""
+    reviewed = sales.per_order(*columns, attach=[reviews_per_order(reviews)])
     return reviewed.withColumns(pair_totals(review_factor()))
 
 

@@ -80,13 +80,14 @@ class Sales(ABC):
         """One row per line, with these columns."""
 
     @abstractmethod
-    def per_order(self, *columns: str) -> DataFrame:
+    def per_order(self, *columns: str, attach: Sequence[DataFrame] = ()) -> DataFrame:
         """One row per ``order_id`` and distinct values of these columns.
 
         Counting the rows therefore counts distinct orders. Each row sums up its lines in
         ``line_count``, ``unit_count`` (lines with a position), ``revenue``, ``freight_total``,
         ``freight_count``, ``first_deadline`` and ``seller_count``; Spark computes only those that
-        are used.
+        are used. The tables in ``attach`` have at most one row per ``order_id`` and add their
+        columns, null for other orders.
         """
 
     @abstractmethod
@@ -103,8 +104,11 @@ class StoredSales(Sales):
     def lines(self, *columns: str) -> DataFrame:
         return self._lines.select(*_select(columns))
 
-    def per_order(self, *columns: str) -> DataFrame:
-        return _roll_up(self._lines, columns)
+    def per_order(self, *columns: str, attach: Sequence[DataFrame] = ()) -> DataFrame:
+        totals = _roll_up(self._lines, columns)
+        for table in attach:
+            totals = lookup(totals, table, "order_id")
+        return totals
 
     def seller_places(self) -> DataFrame:
         return self._lines.select("seller_id", "seller_city", "seller_state").distinct()
@@ -129,17 +133,20 @@ class RawSales(Sales):
         placed = self._with_customer(self._orders(columns))
         return lookup(self._items(columns), placed, "order_id", "inner").select(*_select(columns))
 
-    def per_order(self, *columns: str) -> DataFrame:
+    def per_order(self, *columns: str, attach: Sequence[DataFrame] = ()) -> DataFrame:
         item_columns = [name for name in columns if name not in _ORDER_FACTS]
         totals = _roll_up(self._items(item_columns), item_columns)
+        # Whatever has one row per order is already partitioned by it, and joins without a shuffle.
         orders = self._orders(columns)
+        for table in attach:
+            orders = orders.join(table, "order_id", "left")
         if item_columns:
             joined = lookup(totals, self._with_customer(orders), "order_id", "inner")
         else:
-            # Both sides have one row per order and are already partitioned by it.
             joined = self._with_customer(totals.join(orders, "order_id"))
-        measures = totals.columns[1 + len(item_columns) :]
-        return joined.select("order_id", *columns, *measures)
+        key = ["order_id", *columns]
+        figures = (name for table in (totals, *attach) for name in table.columns if name not in key)
+        return joined.select(*key, *figures)
 
     def seller_places(self) -> DataFrame:
         return self._source("sellers").select("seller_id", "seller_city", "seller_state")

@@ -19,7 +19,7 @@ def summarize_customers(sales: Sales, reviews: DataFrame) -> DataFrame:
 
     Each line counts once per review of its order. The buyer is returned as ``customer_id``.
     """
-    return customer_totals(weigh_by_reviews(sales.per_order(*BUYER_AND_PLACE), reviews))
+    return customer_totals(weigh_by_reviews(sales, reviews, *BUYER_AND_PLACE))
 
 
 def customer_totals(orders: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def with_seller_place(figures: DataFrame, sales: Sales) -> DataFrame:
 def summarize_sellers(sales: Sales, reviews: DataFrame) -> DataFrame:
     """Orders, revenue and review score per seller; each line counts once per review."""
     figures = (
-        weigh_by_reviews(sales.per_order("seller_id"), reviews)
+        weigh_by_reviews(sales, reviews, "seller_id")
         .groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("total_orders"),

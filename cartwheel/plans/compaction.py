@@ -15,6 +15,8 @@ from cartwheel.sources.schemas import PURCHASED_AT
 from cartwheel.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 << 20
+# A table too small to give every core a full file is still shared out, down to this size.
+_MIN_TASK_BYTES = 1 << 20
 
 
 def compact_lines(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -26,7 +28,8 @@ def compact_lines(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> i
     state or order is cut into files like any other. Readers see the old files until the rewrite is
     complete.
     """
-    tasks = max(math.ceil(table.size() / target_file_bytes), 1)
+    size, cores = table.size(), table.spark.sparkContext.defaultParallelism
+    tasks = math.ceil(max(size / target_file_bytes, min(size / _MIN_TASK_BYTES, cores)))
     order = ["purchase_month", "customer_state", PURCHASED_AT]
 
     def arrange(lines: DataFrame) -> DataFrame:

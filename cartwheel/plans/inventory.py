@@ -5,41 +5,37 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.money import line_revenue
 from cartwheel.plans.layers import LAYER_TABLES
 from cartwheel.sources.warehouse import Warehouse
 
-_COLUMNS = (
-    "layer string, table_name string, row_count bigint, column_count int, order_count bigint, "
-    "total_amount double"
+_TABLE = ("layer", "table_name", "column_count")
+_ENTRY = (
+    "layer string, table_name string, column_count int, rows int, order_id string, "
+    "total_orders bigint, amount decimal(28,2)"
 )
-
-
-def _order_count(columns: list[str]) -> Column:
-    if "total_orders" in columns:
-        return F.sum("total_orders")
-    return F.count_distinct("order_id") if "order_id" in columns else F.lit(None).cast("bigint")
-
-
-def _amount(columns: list[str]) -> Column:
-    if "price" in columns:
-        return line_revenue()
-    totals = {"payment_value", "total_payment_value", "total_revenue"}.intersection(columns)
-    return F.col(totals.pop()) if totals else F.lit(None)
-
-
-def _control_totals(layer: str, name: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(
-        F.lit(layer).alias("layer"),
-        F.lit(name).alias("table_name"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.lit(len(rows.columns)).alias("column_count"),
-        _order_count(rows.columns).alias("order_count"),
-        F.sum(_amount(rows.columns).cast("decimal(28,2)")).cast("double").alias("total_amount"),
-    )
+# The money in a row, by a column that tells the kind of table.
+_AMOUNTS = {
+    "price": "price + freight_value",
+    "payment_value": "payment_value",
+    "total_payment_value": "total_payment_value",
+    "total_revenue": "total_revenue",
+}
+
+
+def _entries(layer: str, name: str, rows: DataFrame) -> list[DataFrame]:
+    """What each row adds to its table's totals, and a blank entry that lists an empty table."""
+    table = [f"'{layer}'", f"'{name}'", str(len(rows.columns))]
+    amount = next((_AMOUNTS[column] for column in rows.columns if column in _AMOUNTS), "NULL")
+    orders = [key if key in rows.columns else "NULL" for key in ("order_id", "total_orders")]
+    no_orders = "0" if "order_id" in rows.columns else "NULL"
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return [
+        rows.selectExpr(*table, "1", *orders, f"CAST({amount} AS decimal(28,2))"),
+        one_row.selectExpr(*table, "0", "NULL", no_orders, "NULL"),
+    ]
 
 
 def take_inventory(warehouse: Warehouse, layers: Iterable[str] = tuple(LAYER_TABLES)) -> DataFrame:
@@ -48,12 +44,18 @@ def take_inventory(warehouse: Warehouse, layers: Iterable[str] = tuple(LAYER_TAB
     ``order_count`` counts distinct orders, or sums a summary's ``total_orders``. ``total_amount``
     sums line revenue, payments or a summary's revenue. Both are null where they do not apply.
     """
-    totals = [
-        _control_totals(layer, name, table.read())
-        for layer in layers
-        for name in LAYER_TABLES[layer]
-        if (table := warehouse.table(layer, name)).exists()
-    ]
-    if not totals:
-        return warehouse.spark.createDataFrame([], _COLUMNS)
-    return reduce(DataFrame.unionByName, totals)
+    entries = [warehouse.spark.createDataFrame([], _ENTRY).limit(0)]
+    for layer in layers:
+        for name in LAYER_TABLES[layer]:
+            if (table := warehouse.table(layer, name)).exists():
+                entries += _entries(layer, name, table.read())
+    totals = (
+        reduce(DataFrame.union, entries)
+        .groupBy(*_TABLE)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            (F.count_distinct("order_id") + F.sum("total_orders")).alias("order_count"),
+            F.sum("amount").cast("double").alias("total_amount"),
+        )
+    )
+    return totals.select(*_TABLE[:2], "row_count", "column_count", "order_count", "total_amount")

@@ -82,13 +82,13 @@ def reconcile_layers(
     """
     for name in RECONCILED_TABLES:
         require_schema(name, PUBLISHED[name], tables[name].schema)
-    orders = StoredSales(tables["orders_consolidated"]).per_order()
+    sales, lines = StoredSales(tables["orders_consolidated"]), F.col("line_count")
     measured = [
         _measure_sources(source),
         _measure(
-            weigh_by_reviews(orders, source("reviews")),
-            _checkpoint("orders_consolidated", F.col("line_count"), F.col("revenue")),
-            _checkpoint("review_join", F.col("line_count") * review_factor(), F.col("pair_revenue")),
+            weigh_by_reviews(sales, source("reviews")),
+            _checkpoint("orders_consolidated", lines, F.col("revenue")),
+            _checkpoint("review_join", lines * review_factor(), F.col("pair_revenue")),
         ),
         *(
             _measure(tables[name], _checkpoint(name, F.lit(1), F.col("total_revenue")))
@@ -137,7 +137,7 @@ def measure_review_inflation(sales: Sales, reviews: DataFrame) -> DataFrame:
     """For sellers with a repeatedly reviewed order: how much the summary overstates revenue."""
     true_revenue, reported_revenue = total_or_zero("revenue"), total_or_zero("pair_revenue")
     return (
-        weigh_by_reviews(sales.per_order("seller_id"), reviews)
+        weigh_by_reviews(sales, reviews, "seller_id")
         .groupBy("seller_id")
         .agg(
             F.sum("line_count").alias("line_count"),
