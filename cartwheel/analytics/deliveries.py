@@ -7,11 +7,30 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import SECONDS_PER_DAY, day_of, seconds_between
+from cartwheel.functions.dates import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    day_of,
+    month_of,
+    seconds_between,
+)
 from cartwheel.functions.money import ratio
 from cartwheel.operators.sales import Sales, describe
-from cartwheel.skew.quantiles import distribution, percentile
-from cartwheel.sources.schemas import DELIVERED_AT, PROMISED_AT, PURCHASED_AT
+from cartwheel.skew.quantiles import distribution, mean, percentile
+from cartwheel.sources.schemas import (
+    APPROVED_AT,
+    DELIVERED_AT,
+    DISPATCHED_AT,
+    PROMISED_AT,
+    PURCHASED_AT,
+)
+
+# The stages of an order, from one of its dates to the next.
+STAGES = {
+    "approval": (PURCHASED_AT, APPROVED_AT),
+    "handling": (APPROVED_AT, DISPATCHED_AT),
+    "transit": (DISPATCHED_AT, DELIVERED_AT),
+}
 
 
 def delivery_seconds() -> Column:
@@ -42,7 +61,7 @@ def lane_performance(sales: Sales) -> DataFrame:
     order_count, day = F.sum("occurrences"), F.lit(SECONDS_PER_DAY)
     return durations.groupBy(*lane).agg(
         order_count.alias("order_count"),
-        ratio(F.sum(F.col("seconds") * F.col("occurrences")), order_count * day).alias("avg_days"),
+        ratio(mean("seconds"), day).alias("avg_days"),
         ratio(percentile("seconds", 50), day).alias("median_days"),
         ratio(percentile("seconds", 90), day).alias("p90_days"),
         F.sum("late").alias("late_orders"),
@@ -50,6 +69,26 @@ def lane_performance(sales: Sales) -> DataFrame:
     )
 
 
+def stage_times(orders: DataFrame) -> DataFrame:
+    """Per purchase month, the hours that clean orders spend in each of the `STAGES`.
+
+    This tells whether a slow month is due to payments, sellers or carriers. A stage with an unknown
+    date, or with its dates out of sequence, is left out.
+    """
+    stages = orders.select(
+        month_of(PURCHASED_AT).alias("purchase_month"),
+        *(seconds_between(*map(F.col, dates)).alias(name) for name, dates in STAGES.items()),
+    ).unpivot("purchase_month", list(STAGES), "stage", "seconds")
+    group, order_count, hour = stages.columns[:2], F.sum("occurrences"), F.lit(SECONDS_PER_HOUR)
+    durations = distribution(stages.where(F.col("seconds") >= 0), group, "seconds")
+    return durations.groupBy(*group).agg(
+        order_count.alias("order_count"),
+        ratio(mean("seconds"), hour).alias("avg_hours"),
+        ratio(percentile("seconds", 50), hour).alias("median_hours"),
+        ratio(percentile("seconds", 90), hour).alias("p90_hours"),
+    )
+
+
 def daily_backlog(orders: DataFrame, customers: DataFrame, first: date, last: date) -> DataFrame:
     """Per customer state and day from ``first`` to ``last``: new, open and overdue clean orders.
 
@@ -57,7 +96,8 @@ def daily_backlog(orders: DataFrame, customers: DataFrame, first: date, last: da
     daily figures are running sums of those steps, so no order is repeated for each day it is open.
     """
     bought, arrived = day_of(PURCHASED_AT), day_of(DELIVERED_AT)
-    overdue = F.when(F.isnotnull(PROMISED_AT), F.greatest(bought, F.date_add(day_of(PROMISED_AT), 1)))
+    day_after_promise = F.date_add(day_of(PROMISED_AT), 1)
+    overdue = F.when(F.isnotnull(PROMISED_AT), F.greatest(bought, day_after_promise))
     spans = {
         "new_orders": (bought, F.date_add(bought, 1)),
         "open_orders": (bought, arrived),
@@ -84,5 +124,6 @@ def daily_backlog(orders: DataFrame, customers: DataFrame, first: date, last: da
         .agg(*(F.sum(name).alias(name) for name in spans))
         .withColumns({name: F.sum(name).over(timeline) for name in spans})
         .withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(timeline), 1), F.lit(last)))
-        .select("customer_state", F.explode(F.sequence("day", "until")).alias("report_date"), *spans)
+        .withColumn("report_date", F.explode(F.sequence("day", "until")))
+        .select("customer_state", "report_date", *spans)
     )

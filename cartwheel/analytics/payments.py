@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import month_of
 from cartwheel.functions.money import cents, ratio, total_or_zero
 from cartwheel.operators.orders import clean_orders, leading_columns
-from cartwheel.operators.payments import paid_per_order
+from cartwheel.operators.payments import PAYMENT_METHODS, paid_per_order
 from cartwheel.operators.sales import Sales
 from cartwheel.skew.joins import lookup
 from cartwheel.skew.running import group_sum, in_order, row_number
 from cartwheel.sources.schemas import PURCHASED_AT
 from cartwheel.workspace import materialize
 
-# The payment types that get a column of their own.
-PAYMENT_METHODS = ("credit_card", "bank_slip", "debit_card", "voucher")
-
 
 def monthly_payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per purchase month: the value paid by each method, split payments and card installments."""

@@ -21,6 +21,7 @@ from cartwheel.analytics import (
 from cartwheel.operators.orders import clean_orders
 from cartwheel.operators.sales import RawSales
 from cartwheel.operators.summaries import summarize_sellers
+from cartwheel.quality.spellings import map_city_spellings
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.warehouse import Warehouse
 
@@ -44,6 +45,13 @@ def seller_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summarize_sellers_once(RawSales(raw.source), raw.reviews)
 
 
+def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, orders and revenue per customer city, with its variant spellings merged."""
+    raw = RawTables(spark, data_dir)
+    spellings = map_city_spellings(raw.customers, raw.sellers)
+    return summaries.summarize_cities(RawSales(raw.source), spellings)
+
+
 def product_summary_translated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category summary under English names."""
     raw = RawTables(spark, data_dir)
@@ -134,6 +142,11 @@ def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lane_performance(RawSales.in_folder(spark, data_dir))
 
 
+def fulfillment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the hours that orders spend in approval, handling and transit."""
+    return deliveries.stage_times(clean_orders(RawTables(spark, data_dir).orders))
+
+
 def open_orders_daily(
     spark: SparkSession,
     data_dir: str,

@@ -58,11 +58,13 @@ def _first_visits() -> dict[int, Column]:
     """Per cube level: whether a buyer's cell is their first within its group at that level."""
     flags = {}
     for order in _SORT_ORDERS:
-        before = F.lag(F.struct(*order)).over(Window.partitionBy("customer_unique_id").orderBy(*order))
+        cells_of_buyer = Window.partitionBy("customer_unique_id").orderBy(*order)
+        before = F.lag(F.struct(*order)).over(cells_of_buyer)
         level, is_first = sum(_DIMENSIONS.values()), before.isNull()
         flags.setdefault(level, is_first)
         for name in order:
-            level, is_first = level - _DIMENSIONS[name], is_first | ~before[name].eqNullSafe(F.col(name))
+            level -= _DIMENSIONS[name]
+            is_first |= ~before[name].eqNullSafe(F.col(name))
             flags[level] = is_first
     return flags
 
@@ -88,7 +90,8 @@ def build_cube(sales: Sales) -> DataFrame:
         .groupBy("customer_unique_id", *_DIMENSIONS)
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
-    firsts = {f"buyers_{level}": flag.cast("int") for level, flag in sorted(_first_visits().items())}
+    flags = _first_visits()
+    firsts = {f"buyers_{level}": flags[level].cast("int") for level in sorted(flags)}
     cells = (
         visits.withColumns(firsts)
         .groupBy(*_DIMENSIONS)

@@ -1,4 +1,4 @@
-"""Estimates from small summaries that merge, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small summaries that merge, where the exact answer needs a big shuffle."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def sketch_audiences(sales: Sales) -> DataFrame:
 
 
 def estimate_audiences(sketches: DataFrame) -> DataFrame:
-    """Distinct buyers and orders per state and month and in all their totals, from sketches alone."""
+    """Distinct buyers and orders per state and month and in all totals, from sketches alone."""
     estimates = sketches.cube("customer_state", "purchase_month").agg(
         F.sum("line_count").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
@@ -99,7 +99,11 @@ def category_overlap(sales: Sales) -> DataFrame:
     audience = F.theta_sketch_agg(F.xxhash64("customer_unique_id"), THETA_PRECISION)
     sketches = sales.per_order("customer_unique_id", "category").groupBy("category")
     numbered = in_order(
-        sketches.agg(audience.alias("audience")), [], ["category"], position=row_number(), last=group_size()
+        sketches.agg(audience.alias("audience")),
+        [],
+        ["category"],
+        position=row_number(),
+        last=group_size(),
     )
     later = F.explode(F.sequence(F.col("position") + 1, "last"))
     firsts = spread(numbered.where(F.col("position") < F.col("last")), "position").select(

@@ -3,7 +3,7 @@
 WITH valued AS (
     SELECT order_status,
            CASE WHEN regexp_full_match(order_purchase_timestamp, (FROM readable_date))
-                THEN date_trunc('month', try_cast(trim(order_purchase_timestamp) AS TIMESTAMP))::DATE
+                THEN date_trunc('month', try_cast(trim(order_purchase_timestamp) AS DATE))::DATE
            END AS purchase_month,
            (SELECT sum(price + freight_value) FROM raw_order_items i WHERE i.order_id = o.order_id)
                AS items,

@@ -1,7 +1,7 @@
 -- The three categories with the most revenue in each customer state.
 -- uses: lines
 SELECT customer_state,
-       (row_number() OVER (PARTITION BY customer_state ORDER BY sum(amount) DESC, category))::INTEGER
+       (row_number() OVER (PARTITION BY customer_state ORDER BY sum(amount) DESC, category))::INT
            AS rank,
        category,
        sum(amount)::DOUBLE AS revenue,

@@ -1,4 +1,4 @@
-"""Variants of the standard summaries: without the review inflation, and in English."""
+"""Variants of the standard summaries: without the review inflation, by city and in English."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from cartwheel.operators.sales import Sales
 from cartwheel.operators.summaries import BUYER_AND_PLACE, category_measures, with_seller_place
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.schemas import PURCHASED_AT
+from cartwheel.workspace import materialize
 
 
 def summarize_buyers_once(sales: Sales, reviews: DataFrame) -> DataFrame:
@@ -49,6 +50,21 @@ def summarize_sellers_once(sales: Sales, reviews: DataFrame) -> DataFrame:
     return with_seller_place(figures, sales)
 
 
+def summarize_cities(sales: Sales, spellings: DataFrame) -> DataFrame:
+    """Buyers, orders and revenue per customer city, under its name in `map_city_spellings`."""
+    place = BUYER_AND_PLACE[1:]
+    names = spellings.select("city", "state", "canonical_city").toDF(*place, "name")
+    return (
+        lookup(sales.per_order(*BUYER_AND_PLACE), materialize(names, "city-names"), place)
+        .groupBy("customer_state", F.col("name").alias("customer_city"))
+        .agg(
+            F.count_distinct("customer_unique_id").alias("buyers"),
+            F.count(F.lit(1)).alias("total_orders"),
+            F.sum("revenue").cast("double").alias("total_revenue"),
+        )
+    )
+
+
 def summarize_in_english(sales: Sales, translations: DataFrame) -> DataFrame:
     """The category summary under English names; a category without one keeps its own name.
 

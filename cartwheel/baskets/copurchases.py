@@ -23,7 +23,7 @@ _PAIR = ("product_id", "partner_id")
 
 
 class CoPurchases:
-    """The baskets in ``members``, which has one row per distinct ``order_id`` and ``product_id``."""
+    """The baskets in ``members``, which has one row per ``order_id`` and ``product_id``."""
 
     def __init__(self, members: DataFrame, max_paired_basket: int = MAX_PAIRED_BASKET):
         self.members = materialize(members.dropna(subset=["order_id", "product_id"]), "baskets")
@@ -100,7 +100,7 @@ class CoPurchases:
     def companions(self, min_share: float, lone_baskets: int) -> DataFrame:
         """Every pair in which the partner has at least ``min_share`` of the product's company.
 
-        ``share`` is the chance to reach the partner by picking one of the product's baskets and then
+        ``share`` is the chance to reach the partner by picking one of the product's baskets, then
         another product in it, if the product had also been bought alone ``lone_baskets`` times. A
         product's shares add up to less than 1, so few partners can qualify. Bulk baskets give so
         little that they need only be searched for pairs that are close already.

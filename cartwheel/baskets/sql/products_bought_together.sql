@@ -2,7 +2,7 @@
 -- uses: shared_orders
 WITH holding AS (SELECT product_id, count(*) AS baskets FROM basket_members GROUP BY ALL)
 SELECT s.product_id,
-       (row_number() OVER (PARTITION BY s.product_id ORDER BY pair_orders DESC, partner_id))::INTEGER
+       (row_number() OVER (PARTITION BY s.product_id ORDER BY pair_orders DESC, partner_id))::INT
            AS rank,
        partner_id, pair_orders, pair_orders / own.baskets AS confidence,
        confidence * (SELECT count(DISTINCT order_id) FROM basket_members) / other.baskets AS lift

@@ -21,6 +21,7 @@ from cartwheel.session import build_session
 from cartwheel.sources.raw import RawTables, Source
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.jobs import STREAM_JOBS, start_job
+from cartwheel.workspace import temporary_work
 
 Options = argparse.Namespace
 
@@ -169,4 +170,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartwheel").setLevel(logging.INFO)
-    options.run(options)
+    with temporary_work():
+        options.run(options)

@@ -94,15 +94,16 @@ def weekly_status_counts(
     rows per week when it reaches the window, and orders are never repeated per snapshot.
     """
 
-    def first_week_after(column: str) -> Column:
-        days = F.datediff(day_of(column), F.lit(first_snapshot))
-        return F.greatest(F.floor(days / 7) + 1, F.lit(0)).cast("int").alias("week")
+    def sighting(time: str, known: Column, actual: Column) -> Column:
+        days = F.datediff(day_of(time), F.lit(first_snapshot))
+        next_week = F.greatest(F.floor(days / 7) + 1, F.lit(0)).cast("int")
+        return F.struct(next_week.alias("week"), known.alias("known"), actual.alias("actual"))
 
     version = F.struct("updated_at", "update_id", "order_status")
     no_version = F.when(F.lit(False), version)
     sightings = F.array(
-        F.struct(first_week_after("received_at"), version.alias("known"), no_version.alias("actual")),
-        F.struct(first_week_after("updated_at"), no_version.alias("known"), version.alias("actual")),
+        sighting("received_at", known=version, actual=no_version),
+        sighting("updated_at", known=no_version, actual=version),
     )
     changes = usable_updates(updates).select("order_id", F.inline(sightings))
     # Null sorts first, so every update beats the initial row.
@@ -133,18 +134,14 @@ def weekly_status_counts(
         .groupBy("sense", "order_status", "week", "last_week")
         .count()
     )
+    counts = {sense: F.when(F.col("sense") == sense, F.col("count")) for sense in senses}
     return (
         spans.withColumn("week", F.explode(F.sequence("week", "last_week")))
         .groupBy(
             F.date_add(F.lit(first_snapshot), F.col("week") * 7).alias("snapshot_date"),
             "order_status",
         )
-        .agg(
-            *(
-                total_or_zero(F.when(F.col("sense") == sense, F.col("count"))).alias(f"{sense}_orders")
-                for sense in senses
-            )
-        )
+        .agg(*(total_or_zero(counts[sense]).alias(f"{sense}_orders") for sense in senses))
     )
 
 

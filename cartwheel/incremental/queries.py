@@ -18,7 +18,6 @@ from cartwheel.incremental.history import (
 from cartwheel.incremental.orders import CurrentLines, CurrentOrders
 from cartwheel.incremental.summaries import CurrentCustomerSummary, CurrentSellerSummary
 from cartwheel.incremental.updates import monthly_batches
-from cartwheel.operators.sales import RawSales
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.schemas import DELIVERED_AT, PURCHASED_AT

@@ -67,7 +67,8 @@ def merge_updates(orders: Table, updates: DataFrame, batch: str) -> DataFrame:
     """
     if not orders.has_batch(batch):
         offered, stored = meet_stored(orders, latest_updates(updates), ["order_id"])
-        held = stored.where(F.isnotnull("last_update_id")).select("order_id", _version().alias("held"))
+        updated = stored.where(F.isnotnull("last_update_id"))
+        held = updated.select("order_id", _version().alias("held"))
         newer = offered.join(held, "order_id", "left").where(
             F.isnull("held") | (_version() > F.col("held"))
         )

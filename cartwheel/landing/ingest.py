@@ -61,7 +61,7 @@ def read_items(files: DataFrame) -> DataFrame:
 
 
 def read_reviews(files: DataFrame) -> DataFrame:
-    """Review records. The text is worth keeping, so a misspelled score or time just becomes null."""
+    """Review records. The text is worth keeping, so a misspelled score or time becomes null."""
     return _typed_records(files, "reviews", _REVIEW_READERS)
 
 
@@ -72,7 +72,8 @@ def store_records(
 
     Returns both tables. Storing a ``batch`` a second time changes nothing.
     """
-    bronze, quarantine = warehouse.bronze(f"landed_{source}"), warehouse.quarantine(f"landed_{source}")
+    name = f"landed_{source}"
+    bronze, quarantine = warehouse.bronze(name), warehouse.quarantine(name)
     rows = {
         bronze: records.where(is_accepted()).select("file_name", *SOURCES[source].names),
         quarantine: rejections(records),

@@ -24,7 +24,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     texts are read once and compared by SHA-256, so they are never shuffled.
     """
     no_names = F.array().cast("array<string>")
-    known = F.create_map(*(F.lit(x) for name, schema in SOURCES.items() for x in (name, schema.names)))
+    known = F.map_from_arrays(F.lit([*SOURCES]), F.lit([table.names for table in SOURCES.values()]))
     names = F.transform(F.split(first_line(F.col("csv_text")), ","), strip_quotes)
     header, expected = F.col("header"), F.col("expected")
     status = (

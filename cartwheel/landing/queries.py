@@ -23,7 +23,8 @@ def csv_reviews_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_items_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order item files; return stored and quarantined records with their verdict."""
     records = read_items(RawTables(spark, data_dir).landing_files)
-    bronze, quarantine = store_records(Warehouse.scratch(spark), "order_items", records, batch="all")
+    warehouse = Warehouse.scratch(spark)
+    bronze, quarantine = store_records(warehouse, "order_items", records, batch="all")
     accepted = bronze.read().select("file_name", F.lit(OK).alias("verdict"), *ORDER_ITEMS.names)
     rejected = quarantine.read().select("file_name", F.col("reason").alias("verdict"))
     return accepted.unionByName(rejected, allowMissingColumns=True)

@@ -1,5 +1,5 @@
 """Predictions and statistical models.
 
-A ``train_*`` function writes its model to a new folder, and the matching scoring function needs only
+A ``train_*`` function writes its model to a new folder. The matching scoring function needs only
 that folder, so training and scoring can be separate jobs.
 """

@@ -56,7 +56,7 @@ def _bin(signal: str) -> Column:
 def score_anomalies(sales: Sales, payments: DataFrame) -> DataFrame:
     """Score every order by how far its `SIGNALS` lie in the tails of all orders.
 
-    A signal's surprise is the negative logarithm of the share of orders that are at least as extreme
+    A signal's surprise is the negative logarithm of the share of orders at least as extreme
     in its direction (Li et al., ECOD, 2022). ``anomaly_score`` sums the surprises, so several
     mildly odd signals count as much as one striking one; ratios among the signals expose an odd mix
     of ordinary amounts. ``main_reason`` names the most surprising signal, and ``queue_position``

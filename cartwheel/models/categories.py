@@ -66,7 +66,8 @@ def predict_categories(products: DataFrame, folder: str) -> DataFrame:
     def misfit(profile: Column) -> Column:
         cost = -2 * F.log(profile["products"])
         for name in MEASURES:
-            gap = _logarithm(name) - F.coalesce(profile[name]["mean"], F.lit(overall[f"mean_{name}"]))
+            usual = F.coalesce(profile[name]["mean"], F.lit(overall[f"mean_{name}"]))
+            gap = _logarithm(name) - usual
             cost += F.zeroifnull(F.pow(gap, 2) / max(overall[f"variance_{name}"], _MIN_VARIANCE))
         return F.struct(cost, profile["category"].alias("category"))
 

@@ -24,7 +24,9 @@ SHARE_HALF_LIFE_WEEKS = 12
 def _trend(totals: dict[int, int]) -> tuple[float, float]:
     """Level at week 0 and weekly growth, by Theil and Sen's medians, which ignore sales peaks."""
     series = [(week, totals.get(week, 0)) for week in range(min(totals, default=-1), 0)]
-    slopes = [(later - early) / (end - start) for (start, early), (end, later) in combinations(series, 2)]
+    slopes = [
+        (later - early) / (end - start) for (start, early), (end, later) in combinations(series, 2)
+    ]
     growth = median(slopes) if slopes else 0.0
     return median(units - growth * week for week, units in series[-LEVEL_WEEKS:]), growth
 

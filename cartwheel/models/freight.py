@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.sales import Sales
 
+_LANE = ("seller_state", "customer_state")
 _PARCEL = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 _FACTORS = ("per_kg", "per_litre", "interstate")
 # Factors whose correlation matrix has a smaller determinant are collinear: no fit is the best.
@@ -43,7 +44,7 @@ def fit_freight(sales: Sales, min_products: int = 5) -> DataFrame:
         "freight": F.col("freight_value").cast("double"),
     }
     moments = (
-        sales.lines(category, "product_id", "seller_state", "customer_state", "freight_value", *_PARCEL)
+        sales.lines(category, "product_id", *_LANE, "freight_value", *_PARCEL)
         .dropna()
         .where(F.least("freight_value", *_PARCEL) > 0)
         .withColumns(variables)
@@ -68,7 +69,8 @@ def fit_freight(sales: Sales, min_products: int = 5) -> DataFrame:
         )
         for name in _FACTORS
     }
-    intercept = F.col("mean_freight") - sum(F.col(name) * F.col(f"mean_{name}") for name in _FACTORS)
+    at_the_means = sum(F.col(name) * F.col(f"mean_{name}") for name in _FACTORS)
+    intercept = F.col("mean_freight") - at_the_means
     explained = sum(F.col(name) * F.col(_covariance(name, "freight")) for name in _FACTORS)
     unexplained = F.greatest(F.col(_covariance("freight", "freight")) - explained, F.lit(0.0))
     return (

@@ -53,7 +53,8 @@ def delivery_time_estimate(
     orders = delivery.describe_orders(RawSales.in_folder(spark, data_dir))
     history = orders.where(F.isnotnull("actual_days") & _before(DELIVERED_AT, cutoff))
     delivery.train_delivery_time(history, model_dir)
-    scored = delivery.estimate_delivery_time(orders.where(~_before(PURCHASED_AT, cutoff)), model_dir)
+    later = orders.where(~_before(PURCHASED_AT, cutoff))
+    scored = delivery.estimate_delivery_time(later, model_dir)
     return scored.select("order_id", "actual_days", "predicted_days")
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The payment types that the marketplace offers. The data holds other spellings too.
+PAYMENT_METHODS = ("credit_card", "bank_slip", "debit_card", "voucher")
+
 
 def _totals() -> list[Column]:
     return [
@@ -18,31 +21,21 @@ def paid_per_order(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(*_totals())
 
 
-def paid_per_method(payments: DataFrame) -> DataFrame:
-    """The same per order and payment type, with the number of rows in ``uses``."""
-    return payments.groupBy("order_id", "payment_type").agg(
-        *_totals(), F.count(F.lit(1)).alias("uses")
-    )
-
+def summarize_payments(payments: DataFrame) -> DataFrame:
+    """Per order: the total paid, the number of payments and the sorted list of their types.
 
-def summarize_methods(methods: DataFrame) -> DataFrame:
-    """Fold the rows of `paid_per_method` into the payment summary."""
-    method = F.when(F.col("payment_type").isNotNull(), F.struct("payment_type", "uses"))
+    Payments are counted per type first, and the list is spelled out only in the finished row. An
+    order with very many payments sends a handful of counts to its task, not its rows.
+    """
+    methods = payments.groupBy("order_id", "payment_type").agg(
+        *_totals(), F.count("payment_type").cast("int").alias("uses")
+    )
     repeated = F.transform(
-        F.sort_array(F.collect_list(method)),
-        lambda used: F.array_repeat(used["payment_type"], used["uses"].cast("int")),
+        F.sort_array(F.collect_list(F.struct("payment_type", "uses"))),
+        lambda method: F.array_repeat(method["payment_type"], method["uses"]),
     )
     return methods.groupBy("order_id").agg(
         F.sum("paid").cast("double").alias("total_payment_value"),
         F.sum("payment_count").alias("payment_count"),
         F.flatten(repeated).alias("payment_types"),
     )
-
-
-def summarize_payments(payments: DataFrame) -> DataFrame:
-    """Per order: the total paid, the number of payments and the sorted list of their types.
-
-    Payments are counted per type first, and the list is spelled out only in the finished row. An
-    order with very many payments sends a handful of counts to its task, not its rows.
-    """
-    return summarize_methods(paid_per_method(payments))

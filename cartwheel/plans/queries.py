@@ -52,7 +52,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all layers from Parquet extracts; return rows, columns, orders and money per table."""
+    """Refresh all layers from Parquet extracts; return the control totals of every table."""
     warehouse = Warehouse.scratch(spark)
     refresh_all(warehouse, RawTables(spark, data_dir).source).raise_if_failed()
     return take_inventory(warehouse)

@@ -63,7 +63,7 @@ def rejected_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) -
 
 
 def audit_dates(orders: DataFrame) -> DataFrame:
-    """Per date column of the raw orders: missing, readable, unreadable and out-of-sequence values."""
+    """Per date column of raw orders: missing, readable, unreadable and out-of-sequence values."""
 
     def parsed(name: str) -> Column:
         return F.col(f"parsed_{name}")
@@ -80,5 +80,6 @@ def audit_dates(orders: DataFrame) -> DataFrame:
             F.max(parsed(name)).alias("latest"),
         )
 
-    dated = orders.withColumns({f"parsed_{name}": read_timestamp(F.col(name)) for name in ORDER_DATES})
+    times = {f"parsed_{name}": read_timestamp(F.col(name)) for name in ORDER_DATES}
+    dated = orders.withColumns(times)
     return dated.agg(F.array(*map(figures, ORDER_DATES)).alias("audit")).select(F.inline("audit"))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 
 def _cell(position: int, field: T.StructField) -> Column:
-    """A value in the slot for its type, so that cells of all columns sort as their own type does."""
+    """A value in the slot for its type, so that cells of all columns sort as their type does."""
     slots = {"whole": "bigint", "amount": "double", "moment": "timestamp_ntz", "text": "string"}
     if isinstance(field.dataType, T.IntegralType):
         slot = "whole"

@@ -19,6 +19,7 @@ from cartwheel.quality.reconciliation import (
     reconcile_layers,
     reconcile_payments,
 )
+from cartwheel.quality.repeats import measure_repeats
 from cartwheel.quality.rules import PublishBlocked, publish, store_rule_report
 from cartwheel.quality.spellings import map_city_spellings
 from cartwheel.sources.raw import RawTables
@@ -79,7 +80,8 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, cardinality, range and most frequent value of every raw column."""
     raw = RawTables(spark, data_dir)
-    return profile_columns({f"raw_{name}": raw.source(name) for name in SOURCES}).drop("total_chars")
+    tables = {f"raw_{name}": raw.source(name) for name in SOURCES}
+    return profile_columns(tables).drop("total_chars")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +98,11 @@ def review_fanout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_review_inflation(RawSales(raw.source), raw.reviews)
 
 
+def repeated_rows_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much exact repeats of items and payments add to the reported money."""
+    return measure_repeats(RawTables(spark, data_dir).source)
+
+
 def city_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a city with the usual one in its state."""
     raw = RawTables(spark, data_dir)

@@ -53,7 +53,7 @@ class Unique:
 Rule = Holds | Unique
 
 ORDER_ID_PRESENT = Holds("order_id_null", "order_id IS NOT NULL")
-PAYMENT_NOT_NEGATIVE = Holds("payment_value_negative", "payment_value IS NULL OR payment_value >= 0")
+PAYMENT_NOT_NEGATIVE = Holds("payment_value_negative", "coalesce(payment_value, 0) >= 0")
 
 RAW_RULES: dict[str, list[Rule]] = {
     "orders": [

@@ -14,7 +14,8 @@ WITH results (rule, table_name, rows_checked, violations) AS (
     FROM raw_orders
     UNION ALL
     SELECT 'item_amount_invalid', 'raw_order_items', count(*),
-           count(*) FILTER (price IS NULL OR price < 0 OR freight_value IS NULL OR freight_value < 0)
+           count(*) FILTER (price IS NULL OR price < 0
+                            OR freight_value IS NULL OR freight_value < 0)
     FROM raw_order_items
     UNION ALL
     SELECT 'item_key_repeated', 'raw_order_items', count(*),

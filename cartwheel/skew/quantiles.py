@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.money import ratio
 from cartwheel.skew.running import group_sum, in_order, running_sum
 
 
@@ -36,6 +37,11 @@ def distribution(
     )
 
 
+def mean(value: str) -> Column:
+    """Over a `distribution`: the mean of the rows."""
+    return ratio(F.sum(F.col(value) * F.col("occurrences")), F.sum("occurrences"))
+
+
 def _least_where(value: str, reached: Callable[[Column, Column], Column]) -> Column:
     return F.min(F.when(reached(F.col("at_or_below"), F.col("population")), F.col(value)))
 

@@ -1,4 +1,4 @@
-"""Iterative algorithms on DataFrames. Every iteration is stored, so a lost executor costs one step."""
+"""Iterative algorithms on DataFrames. Every step is stored, so a lost executor costs only one."""
 
 
 class NotConverged(RuntimeError):

@@ -72,10 +72,11 @@ class LandedText(StreamJob):
 
     def counts(self) -> DataFrame:
         """Per source: files seen and broken, records loaded and rejected, as stored."""
+        loaded = filter(Table.exists, self.tables.values())
         entries = [
             self.files.read().select("source_name", F.lit("file").alias("kind")),
             self.quarantine.read().select("source_name", "reason"),
-            *(t.read().select("source_name", F.lit(OK)) for t in self.tables.values() if t.exists()),
+            *(table.read().select("source_name", F.lit(OK)) for table in loaded),
         ]
         kinds = {
             "file_count": "file",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartwheel.sources.tables import Table
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.workspace import temporary_work
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats no more.
 MAX_BATCH_BYTES = 256 << 30
@@ -57,7 +58,8 @@ class StreamJob(ABC):
         )
 
     def _store(self, rows: DataFrame, batch: str) -> None:
-        self.apply(rows, batch)
+        with temporary_work():
+            self.apply(rows, batch)
 
 
 class StatefulJob(StreamJob):
@@ -75,4 +77,4 @@ class StatefulJob(StreamJob):
         if self._intake.has_batch(batch):
             # The table skips a repeated batch, but Spark insists on its state being computed.
             rows.write.format("noop").mode("overwrite").save()
-        self.apply(rows, batch)
+        super()._store(rows, batch)

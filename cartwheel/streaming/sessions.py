@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import read_timestamp, time_slot
-from cartwheel.incremental.folding import append_unseen
 from cartwheel.operators.sales import describe
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.schemas import PURCHASED_AT
@@ -25,6 +24,7 @@ def find_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 
     Purchases in one slot of that length always share a session. The window therefore compares
     slots, of which the calendar allows only so many, however many purchases one buyer has.
+    Repeated purchases change nothing.
     """
     slotted = purchases.withColumn("slot", time_slot(F.col("bought_at"), int(gap.total_seconds())))
     timeline = Window.partitionBy(_BUYER).orderBy("slot")
@@ -64,7 +64,7 @@ class BuyerSessions(StreamJob):
             .select(_BUYER, "order_id", read_timestamp(F.col(PURCHASED_AT)).alias("bought_at"))
             .dropna(subset=["order_id", "bought_at"])
         )
-        new = append_unseen(self._purchases, purchases, purchases.columns, batch)
-        buyers = new.select(_BUYER).distinct()
+        self._purchases.append(purchases.distinct(), batch)
+        buyers = self._purchases.read_batch(batch).select(_BUYER).distinct()
         theirs = lookup(self._purchases.read(), buyers, _BUYER, "left_semi")
         self.table.merge(find_sessions(theirs, self._gap), [_BUYER], batch)

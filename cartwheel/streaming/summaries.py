@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.incremental.folding import accumulate, append_unseen
 from cartwheel.operators.orders import clean_orders, leading_columns
+from cartwheel.operators.payments import PAYMENT_METHODS
 from cartwheel.operators.sales import StoredSales, describe
 from cartwheel.operators.summaries import category_measures
 from cartwheel.skew.joins import lookup
@@ -41,7 +42,8 @@ class CurrentCategorySummary(StreamJob):
         lines = describe(sold, self._source("products"), "product_id")
         key = ["order_id", "category"]
         amounts = ["unit_count", "revenue", "freight_total", "freight_count"]
-        orders = materialize(StoredSales(lines).per_order("category").select(*key, *amounts), "batch")
+        orders = StoredSales(lines).per_order("category").select(*key, *amounts)
+        orders = materialize(orders, "batch")
         first_seen = append_unseen(self._counted, orders.select(*key), key, batch)
         increments = (
             orders.unionByName(first_seen.withColumn("orders", F.lit(1)), allowMissingColumns=True)
@@ -59,7 +61,8 @@ class CurrentCategorySummary(StreamJob):
 class CurrentPaymentSummary(StatefulJob):
     """The per-order payment roll-up over a stream of payments.
 
-    An order's state is its published row, so it is never larger than the result has to be.
+    An order's state counts its payments by method, and lists only those of any other type. It is
+    therefore small even for an order with very many payments, and never larger than its result.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -67,10 +70,15 @@ class CurrentPaymentSummary(StatefulJob):
         super().__init__(warehouse, "payments_summary", intake=self.table)
 
     def plan(self, payments: DataFrame) -> DataFrame:
+        kind = F.col("payment_type")
+        types = F.concat(
+            *(F.array_repeat(F.lit(m), F.count_if(kind == m).cast("int")) for m in PAYMENT_METHODS),
+            F.collect_list(F.when(~kind.isin(*PAYMENT_METHODS), kind)),
+        )
         return payments.groupBy("order_id").agg(
             F.sum("payment_value").cast("double").alias("total_payment_value"),
             F.count("payment_sequential").alias("payment_count"),
-            F.sort_array(F.collect_list("payment_type")).alias("payment_types"),
+            F.sort_array(types).alias("payment_types"),
         )
 
     def apply(self, orders: DataFrame, batch: str) -> None:

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cartwheel.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -31,8 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder."""
-    return f"{shared_folder(spark)}/cartwheel/{label}-{uuid.uuid4().hex}"
+    """An unused path below the shared folder. It stays, unless made under `temporary_work`."""
+    prefix, cleanup = f"{shared_folder(spark)}/cartwheel/{label}", _cleanup.get()
+    if cleanup is None:
+        return f"{prefix}-{uuid.uuid4().hex}"
+    return f"{cleanup.enter_context(Files(spark, prefix).draft(prefix, keep=False))}/data"
+
+
+@contextmanager
+def temporary_work() -> Iterator[None]:
+    """Remove the working folders that this block makes, once it has stored its results."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -66,6 +83,7 @@ def concurrently(
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}

@@ -42,16 +42,23 @@ AWKWARD_TEXTS = [
     "tab\there",
     "#hash",
     "null",
-    "no break",
-    "～",
+    "no\u00a0break",
+    "\uff5e",
     "\U0001f4e6",
 ]
-CITIES = ["são brás", "São Brás", "sao  bras ", "são brás", "\tSAO BRAS", "vila", "Vila"]
+CITIES = ["são brás", "São Brás", "sao  bras ", "sa\u0303o bra\u0301s", "\tSAO BRAS"]
+CITIES += ["vila", "Vila"]
 STATES = ["QR", "QR", "XE", "ZN", "qr", ""]
 CATEGORIES = ["velas", "velas", "redes", "piões", "VELAS", "velas ", "uncategorized", "cestos"]
-STATUSES = ["delivered"] * 8 + ["shipped", "shipped", "canceled", "approved", "Delivered", "shipped "]
-UNREADABLE_DATES = ["", "sem data", "2023-02-30 10:00:00", "0000-00-00 00:00:00", "05/03/2023 10:00"]
-WORDS = ["ótimo", "ÓTIMO", "ótimo", "otimo", "péssimo", "não", "veio", "de", "quebrado", "a1b2"]
+STATUSES = ["delivered"] * 8 + ["shipped"] * 2 + ["canceled", "approved", "Delivered", "shipped "]
+UNREADABLE_DATES = [
+    "",
+    "sem data",
+    "2023-02-30 10:00:00",
+    "0000-00-00 00:00:00",
+    "05/03/2023 10:00",
+]
+WORDS = "ótimo ÓTIMO o\u0301timo otimo péssimo não veio de quebrado a1b2".split()
 
 # Deliberately damaged CSV files.
 _ITEM_HEADER = ",".join(schemas.ORDER_ITEMS.names)
@@ -60,20 +67,26 @@ _ITEM = "o1,1,p1,s1,2024-03-10 02:30:00,10.50,-1.5"
 LANDING_FILES = [
     ("order_items", f"{_ITEM_HEADER}\n{_ITEM}\n{_ITEM}\n"),
     ("order_items", f"{_ITEM_HEADER}\n{_ITEM}\n{_ITEM}\n"),
-    ("order_items", f"﻿\r\n\n{_ITEM_HEADER}\r\n\r\n{_ITEM}\r\n,,,,,,\r\n{_ITEM}"),
+    ("order_items", f"\ufeff\r\n\n{_ITEM_HEADER}\r\n\r\n{_ITEM}\r\n,,,,,,\r\n{_ITEM}"),
     ("order_items", f'{_ITEM_HEADER}\n{_ITEM},more\no1,1\n \n""\n"o2","","","","","",""\n'),
-    ("order_items", 'price,order_item_id\n"1,50",1\n1.505,1\n 1,1\n1.,1\n1,-1\n1,um\n"1\n",1\n1,٣\n'),
+    (
+        "order_items",
+        'price,order_item_id\n"1,50",1\n1.505,1\n 1,1\n1.,1\n1,-1\n1,um\n"1\n",1\n1,\u0663\n',
+    ),
     ("order_items", "price,order_item_id\n9999999999.99,999999999\n12345678901,1\n1,1234567890\n"),
     ("order_items", "shipping_limit_date\n2024-02-30 00:00:00\n2024-02-29 24:00:00\n2024-02-29\n"),
-    ("order_items", '﻿"price",extra,price\n1,007,x\n'),
+    ("order_items", '\ufeff"price",extra,price\n1,007,x\n'),
     ("order_items", f'{_ITEM_HEADER}\n{_ITEM}\n"cut off'),
     ("order_items", f'{_ITEM_HEADER}\no"1",1,,,,,\n'),
     ("order_items", f'{_ITEM_HEADER}\n"o1"x,1,,,,,\n'),
     ("order_items", _ITEM_HEADER),
     ("order_items", ""),
-    ("order_items", "﻿\n\r\n"),
+    ("order_items", "\ufeff\n\r\n"),
     ("reviews", f'{_REVIEW_HEADER}\nr1,o1,5,"""","a,b\r\n\n""c"" \\",2024-03-01 00:00:00,soon\n'),
-    ("reviews", f"{_REVIEW_HEADER}\nr2,o1,-3, x ,lone\rreturn,2024-03-01T00:00:00,\nr3,o1, 5,,,,\n"),
+    (
+        "reviews",
+        f"{_REVIEW_HEADER}\nr2,o1,-3, x ,lone\rreturn,2024-03-01T00:00:00,\nr3,o1, 5,,,,\n",
+    ),
     ("reviews", f'{_REVIEW_HEADER}\nr4,o2,1,,"' + 'long, ""text""\n' * 5_000 + '",,\nr5,o2\n'),
     ("reviews", ",".join(reversed(schemas.REVIEWS.names)) + "\n,,text,,4,o3,r6\n"),
     ("reviews", f'{_REVIEW_HEADER}\nr7,o1,5,,"never closed\n'),
@@ -94,7 +107,8 @@ class _Dice(random.Random):
         return values[0] if self.random() < 1 / 3 else self.choice(values)
 
     def money(self):
-        return self.pick([Decimal(cents) / 100 for cents in (1000, 1000, 1001, 3000, 9999, 1, 0, -250)])
+        amounts = (1000, 1000, 1001, 3000, 9999, 1, 0, -250)
+        return self.pick([Decimal(cents) / 100 for cents in amounts])
 
     def moment(self, *starts: str) -> datetime:
         days, minutes = self.choice([0, 0, 1, 2, 7, 14, 30]), self.choice([0, 0, 30, 31, 60, 150])
@@ -122,7 +136,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     dice = _Dice(seed)
 
     def ids(letter: str, count: int) -> list[str]:
-        return [f"{letter}{n}" for n in range(count)] + ["", f" {letter}1", "～", "\U0001f4e6"]
+        return [f"{letter}{n}" for n in range(count)] + ["", f" {letter}1", "\uff5e", "\U0001f4e6"]
 
     orders, customers, buyers = ids("o", 240), ids("c", 90), ids("b", 30)
     products, sellers = ids("p", 30), ids("s", 8)
@@ -135,11 +149,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         statuses = ["approved", "approved", "delivered", "delivered", *STATUSES[7:], "unavailable"]
         order = dice.order(dice.hot(orders[:40] + orders[-60:]), customers, statuses, "2024-01-01")
         changed = dice.moment("2023-12-30", "2024-01-08", "2024-02-05", "2024-03-10")
-        delay = timedelta(hours=dice.choice([-1, 0, 1, 24, 48, 400]), microseconds=dice.choice([0, 1]))
+        delay = timedelta(hours=dice.choice([-1, 0, 1, 24, 48, 400]))
+        delay += timedelta(microseconds=dice.choice([0, 1]))
         return number, *order, changed, changed + delay
 
     def item() -> tuple:
-        limit = dice.maybe(dice.moment(*history) + timedelta(microseconds=dice.choice([0, 999_999])))
+        limit = dice.maybe(dice.moment(*history).replace(microsecond=dice.choice([0, 999_999])))
         sold = dice.maybe(dice.hot(products)), dice.maybe(dice.hot(sellers))
         return dice.hot(orders), dice.pick([1, 2, 10]), *sold, limit, dice.money(), dice.money()
 
@@ -155,7 +170,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return f"r{number // 2}", order, score, *texts, dice.maybe(asked), dice.maybe(asked)
 
     raw_orders = [dice.order(o, customers, STATUSES, *history) for o in orders[1:200] + orders[-4:]]
-    raw_orders += [dice.order(dice.pick(orders[1:60]), customers, STATUSES, *history) for _ in range(40)]
+    for _ in range(40):
+        raw_orders.append(dice.order(dice.pick(orders[1:60]), customers, STATUSES, *history))
     raw_orders.append((orders[0], customers[1], "delivered", *["2023-03-12 02:30:00"] * 5))
     measures = [0, 1, 7, 30, 200, 5_000]
     return {
@@ -190,5 +206,6 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, schema in EXTRACTS.items():
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -42,7 +42,8 @@ def test_groups_that_span_tasks_give_the_same_rows(spark, odd_dir, many_partitio
 
 def test_distinct_buyers_and_orders_are_within_five_percent(spark, on_all_data):
     sql = """
-        SELECT ['state_month', 'state', 'month', 'all'][grouping(customer_state, purchase_month) + 1],
+        SELECT ['state_month', 'state', 'month', 'all']
+                   [grouping(customer_state, purchase_month) + 1],
                customer_state, purchase_month,
                count(*), count(DISTINCT customer_unique_id), count(DISTINCT order_id)
         FROM lines GROUP BY CUBE (customer_state, purchase_month) HAVING count(*) > 0
@@ -135,7 +136,8 @@ def test_the_audit_sample_takes_a_fair_twentieth_of_each_state(spark, odd_dir, l
         strata = Counter(state for state, _ in orders.values())
         draws = {state: math.ceil(size / 20) for state, size in strata.items()}
         sample = keyed(queries.order_audit_sample(spark, folder), "order_id")
-        assert Counter((row["customer_state"], row["draw_no"]) for row in sample.values()) == Counter(
+        numbers = Counter((row["customer_state"], row["draw_no"]) for row in sample.values())
+        assert numbers == Counter(
             (state, number + 1) for state in draws for number in range(draws[state])
         )
         for order, row in sample.items():
@@ -145,7 +147,8 @@ def test_the_audit_sample_takes_a_fair_twentieth_of_each_state(spark, odd_dir, l
         drawn, expected = Counter(orders[order][1] for order in sample), Counter()
         for state, month in orders.values():
             expected[month] += draws[state] / strata[state]
-        assert all(abs(drawn[month] - mean) <= 4 * mean**0.5 + 2 for month, mean in expected.items())
+        for month, mean in expected.items():
+            assert abs(drawn[month] - mean) <= 4 * mean**0.5 + 2
 
 
 def test_the_audit_sample_does_not_depend_on_row_order(spark, sample_dir, many_partitions):

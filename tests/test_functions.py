@@ -44,7 +44,7 @@ def test_a_day_with_a_clock_change_has_24_hours(evaluate):
 @pytest.mark.parametrize("form", ["NFC", "NFD"])
 def test_normal_forms_agree_with_the_unicode_standard(evaluate, form):
     every_letter = " ".join(map(chr, range(0x20, 0x2200)))
-    texts = [*AWKWARD_TEXTS, *CITIES, every_letter, "ạ́", "한 한"]
+    texts = [*AWKWARD_TEXTS, *CITIES, every_letter, "a\u0301\u0323", "\u1112\u1161\u11ab \ud55c"]
     expected = {text: unicodedata.normalize(form, text) for text in texts} | {None: None}
     assert evaluate(lambda text: normalize(text, form), expected) == expected
 
@@ -54,5 +54,5 @@ def test_all_spellings_of_a_city_share_a_key(evaluate):
 
 
 def test_terms_come_from_the_whole_text(evaluate):
-    text = "de a1b2 NÃO,veio " + "x " * 50_000 + "fim"
+    text = "de a1b2 NA\u0303O,veio " + "x " * 50_000 + "fim"
     assert evaluate(terms, [text]) == {text: ["não", "veio", "fim"]}

@@ -19,7 +19,7 @@ from tests.support import assert_rows, frame_of, run_sql, tuples
 def parse(text: str) -> list[list[str]] | None:
     """The records of a file, header first; None if its quoting is broken."""
     records, fields, state = [], [""], "new line"
-    for symbol in re.findall(r"\r\n|.", text.removeprefix("﻿"), re.DOTALL) + ["\n"]:
+    for symbol in re.findall(r"\r\n|.", text.removeprefix("\ufeff"), re.DOTALL) + ["\n"]:
         if state == "quoted":
             state = "closed" if symbol == '"' else state
             fields[-1] += symbol.strip('"')
@@ -83,7 +83,7 @@ def texts_and_values(names, header, fields) -> tuple[list, list]:
 
 def test_random_text_is_split_like_the_simple_parser_does(spark):
     # Made-up fragments, so that every mix of quotes, commas and line ends occurs.
-    pieces = ["a", " ", ",", ",", '"', '""', '"b,\n"', "\n", "\n", "\r\n", "\r", "\\", "﻿"]
+    pieces = ["a", " ", ",", ",", '"', '""', '"b,\n"', "\n", "\n", "\r\n", "\r", "\\", "\ufeff"]
     dice = random.Random(0)
     texts = {"".join(dice.choices(pieces, k=dice.randrange(10))) for _ in range(5_000)}
     files = frame_of(spark, LANDING_FILES, *({"file_name": t, "csv_text": t} for t in texts))
@@ -156,8 +156,9 @@ def test_types_are_inferred_from_all_values(spark, on_all_data):
 
 def test_headers_and_repeated_deliveries_are_reported(spark, on_all_data):
     def drift(source, text):
-        lines = [line for line in re.split(r"\r?\n", text.removeprefix("﻿")) if line]
-        header = [re.sub(r'^"(.*)"$', r"\1", name) for line in lines[:1] for name in line.split(",")]
+        lines = [line for line in re.split(r"\r?\n", text.removeprefix("\ufeff")) if line]
+        names = lines[0].split(",") if lines else []
+        header = [re.sub(r'^"(.*)"$', r"\1", name) for name in names]
         wanted = SOURCES[source].names if source in SOURCES else []
         verdicts = {
             "empty": not header,

@@ -29,7 +29,8 @@ def area_under_curve(frame, outcome: str, probability: str) -> float:
 def test_freight_coefficients_are_the_least_squares_fit(spark, on_all_data):
     sql = """
         SELECT product_category_name, list([
-            1, product_weight_g / 1e3, product_length_cm / 1e3 * product_height_cm * product_width_cm,
+            1, product_weight_g / 1e3,
+            product_length_cm / 1e3 * product_height_cm * product_width_cm,
             (seller_state <> customer_state)::INTEGER, freight_value]::DOUBLE[])
         FROM lines
         WHERE COLUMNS('category_name|_state') IS NOT NULL AND COLUMNS('freight|_g$|_cm$') > 0
@@ -128,7 +129,9 @@ def test_every_row_gets_a_valid_prediction(spark, on_all_data, name):
     on_all_data(check)
 
 
-@pytest.mark.parametrize("name", ["late_delivery_risk", "delivery_time_estimate", "review_sentiment"])
+@pytest.mark.parametrize(
+    "name", ["late_delivery_risk", "delivery_time_estimate", "review_sentiment"]
+)
 def test_a_model_without_history_still_answers(spark, odd_dir, name):
     found = getattr(queries, name)(spark, odd_dir, cutoff=date(2000, 1, 1))
     assert tuples(found.selectExpr(PREDICTIONS[name][1]).distinct()) == [(True,)]
@@ -166,7 +169,8 @@ def other_future_dir(tmp_path_factory):
     ],
 )
 def test_predictions_do_not_see_the_future(spark, odd_dir, other_future_dir, name, key_length):
-    rows, other_rows = (tuples(getattr(queries, name)(spark, d)) for d in (odd_dir, other_future_dir))
+    query = getattr(queries, name)
+    rows, other_rows = tuples(query(spark, odd_dir)), tuples(query(spark, other_future_dir))
     assert [row[:-1] for row in rows] != [row[:-1] for row in other_rows]
     others = {row[:key_length]: row[-1] for row in other_rows}
     assert [others[row[:key_length]] for row in rows] == pytest.approx([row[-1] for row in rows])
@@ -199,9 +203,10 @@ def test_the_stored_sentiment_model_scores_new_text_in_any_spelling(spark, sampl
     scored = queries.review_sentiment(spark, sample_dir, model_dir=str(tmp_path))
     assert area_under_curve(scored, "is_negative", "negative_probability") >= 0.85
     # Made-up messages that differ only in letter case and in how the accent is encoded.
-    spellings = ["não recomendo", "NãO Recomendo"]
+    spellings = ["não recomendo", "Na\u0303O Recomendo"]
     fresh = frame_of(spark, REVIEWS, *({review_text.MESSAGE: text} for text in spellings))
-    first, second = tuples(review_text.score_sentiment(fresh, str(tmp_path)), "negative_probability")
+    scored = review_text.score_sentiment(fresh, str(tmp_path))
+    first, second = tuples(scored, "negative_probability")
     assert first == second
 
 

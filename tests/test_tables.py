@@ -94,6 +94,19 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, rows
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_temporary_work_removes_its_own_folders_and_no_others(spark, rows):
+    def store(label):
+        name = workspace.materialize(rows(("a", 1)), label).inputFiles()[0]
+        return Path(name.removeprefix("file://"))
+
+    before = store("before")
+    with workspace.temporary_work():
+        inside = workspace.concurrently(spark, store, ["one", "two"]).values()
+        assert all(path.exists() for path in inside)
+    assert before.exists() and store("after").exists()
+    assert not any(path.exists() for path in inside)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
