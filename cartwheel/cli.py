@@ -7,16 +7,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cartwheel.catalog import PACKAGES, all_queries, queries_of
 from cartwheel.incremental.jobs import INCREMENTAL_JOBS, apply_changes
+from cartwheel.landing.jobs import load_delivery
 from cartwheel.plans import layers
 from cartwheel.plans.compaction import compact_lines
 from cartwheel.plans.refresh import refresh_all
 from cartwheel.plans.sharing import export_summaries, report_headlines
 from cartwheel.quality.reconciliation import reconcile_warehouse
-from cartwheel.quality.rules import store_rule_report
+from cartwheel.quality.rules import publish, store_rule_report
 from cartwheel.session import build_session
 from cartwheel.sources.raw import RawTables, Source
 from cartwheel.sources.warehouse import Warehouse
@@ -81,14 +82,27 @@ def _check(options: Options) -> None:
     reconcile_warehouse(warehouse).show(truncate=False)
 
 
+def _publish(options: Options) -> None:
+    """Copy a table to the published layer, unless it breaks a hard rule."""
+    warehouse, (layer, name) = _warehouse(options), options.table.split("/", 1)
+    rows = publish(warehouse.table("published", name), warehouse.table(layer, name).read())
+    log.info("Published %d rows as published/%s", rows, name)
+
+
 def _compact(options: Options) -> None:
     """Rewrite a table into fewer, larger files."""
-    layer, _, name = options.table.partition("/")
+    layer, name = options.table.split("/", 1)
     table = _warehouse(options).table(layer, name)
     rows = compact_lines(table) if name == "orders_consolidated" else table.compact()
     log.info("Rewrote %d rows. No longer needed: the Parquet files in %s", rows, table.obsolete())
 
 
+def _land(options: Options) -> None:
+    """Check a delivery of CSV files, load its items and reviews, and quarantine bad records."""
+    headers = load_delivery(_warehouse(options), options.delivery, options.batch)
+    headers.groupBy("source_name", "header_status").count().show(truncate=False)
+
+
 def _apply(options: Options) -> None:
     """Fold one batch of changes into a table."""
     apply_changes(options.job, _warehouse(options), options.changes, options.batch)
@@ -101,7 +115,8 @@ def _stream(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Run one query on a folder of Parquet extracts."""
-    rows: DataFrame = all_queries()[options.name](_spark(options), options.data)
+    model = {"model_dir": options.model_dir} if options.model_dir else {}
+    rows = all_queries()[options.name](_spark(options), options.data, **model)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -145,7 +160,12 @@ def build_parser() -> argparse.ArgumentParser:
     for run in (_silver, _gold, _report, _check):
         command(run)
     command(_export).add_argument("--output", required=True, help="folder for the CSV files")
-    command(_compact).add_argument("table", help="for example silver/orders_consolidated")
+    for run in (_publish, _compact):
+        command(run).add_argument("table", help="for example silver/orders_consolidated")
+
+    landing = command(_land)
+    landing.add_argument("--delivery", required=True, help="folder that holds <source>/*.csv")
+    landing.add_argument("--batch", required=True, help="label; a repeated one is skipped")
 
     applying = command(_apply)
     applying.add_argument("job", choices=INCREMENTAL_JOBS)
@@ -161,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
     querying.add_argument("--data", required=True, help="folder that holds raw_<table>.parquet")
     querying.add_argument("--output", help="new folder for the result; by default show some rows")
+    querying.add_argument("--model-dir", help="new folder where a trained model is to be kept")
     command(_list, warehouse=False)
     return parser
 

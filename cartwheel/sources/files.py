@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _LONGEST_HEADER_BYTES = 4_096
@@ -85,8 +86,10 @@ class Files:
         """Make the file ``source`` the new content of ``target`` in one step."""
         if self.is_folder(target):
             raise IsADirectoryError(f"Cannot publish a file as {target}, which is a folder")
-        # Locally, Hadoop would bring a hidden checksum file along.
-        fs = self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+        fs = self._fs
+        if is_instance_of(self._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # Leave Hadoop's hidden checksum file behind.
+            fs = fs.getRawFileSystem()
         if fs.rename(self._path(source), self._path(target)):
             return
         # HDFS and object stores rename onto an existing file only when asked to.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import time_slot
 from cartwheel.incremental.folding import append_unseen
+from cartwheel.skew.joins import lookup
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.runner import StreamJob
-from cartwheel.workspace import materialize
 
 _DELIVERY = ("update_id", "order_id", "delivered_at")
 _REVIEW = ("review_id", "review_score", "review_answer_timestamp")
@@ -27,8 +27,7 @@ class DeliveryReviews(StreamJob):
     def __init__(self, warehouse: Warehouse, within: timedelta = timedelta(days=14)):
         super().__init__(warehouse, "delivery_reviews")
         self.table = warehouse.current("delivery_reviews")
-        self._deliveries = warehouse.state("delivery_reviews", "deliveries")
-        self._reviews = warehouse.state("delivery_reviews", "reviews")
+        self._events = warehouse.state("delivery_reviews", "events")
         self._within = within
 
     def plan(self, updates: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -40,31 +39,29 @@ class DeliveryReviews(StreamJob):
         return deliveries.unionByName(answered, allowMissingColumns=True)
 
     def apply(self, events: DataFrame, batch: str) -> None:
-        deliveries = events.where(F.isnotnull("update_id")).select(*_DELIVERY)
-        reviews = events.where(F.isnull("update_id")).select("order_id", *_REVIEW)
-        deliveries = append_unseen(self._deliveries, deliveries, ["update_id"], batch)
-        reviews = append_unseen(self._reviews, reviews, reviews.columns, batch)
+        """Match new deliveries with all reviews, and earlier deliveries with new reviews."""
+        new = append_unseen(self._events, events, events.columns, batch)
+        orders = new.select("order_id").distinct()
+        earlier = lookup(self._events.read(before=batch, like=new), orders, "order_id", "left_semi")
+        fresh = self._match(new, earlier.union(new), "left")
+        belated = self._match(earlier, new, "inner")
+        waited = belated.withColumns(dict.fromkeys(_REVIEW, F.lit(None)))
+        self.table.merge(fresh.union(belated), ["update_id", *_REVIEW], batch, remove=waited)
 
-        earlier = self._deliveries.read(before=batch, like=deliveries)
-        matches = self._match(deliveries, self._reviews.read()).union(self._match(earlier, reviews))
-        matches = materialize(matches, "matches")
-        reviewed = matches.select("update_id").distinct()
-        waiting = deliveries.join(reviewed, "update_id", "left_anti")
-        self.table.merge(
-            matches.unionByName(waiting, allowMissingColumns=True),
-            ["update_id", *_REVIEW],
-            batch,
-            remove=reviewed.withColumns(dict.fromkeys(_REVIEW, F.lit(None))),
-        )
-
-    def _match(self, deliveries: DataFrame, reviews: DataFrame) -> DataFrame:
+    def _match(self, deliveries: DataFrame, reviews: DataFrame, how: str) -> DataFrame:
         """Join on order and time slot, so a delivery never meets reviews that are far away."""
         delivered, answered = F.col("delivered_at"), F.col("review_answer_timestamp")
         width = int(self._within.total_seconds()) + 1
-        slot = time_slot(delivered, width)
-        return (
-            deliveries.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-            .join(reviews.withColumn("slot", time_slot(answered, width)), ["order_id", "slot"])
-            .where(answered.between(delivered, delivered + F.lit(self._within)))
-            .select(*_DELIVERY, *_REVIEW)
+        slot = time_slot(answered, width)
+        reviews = reviews.where(answered.isNotNull()).select(
+            *_REVIEW,
+            F.col("order_id").alias("reviewed_order"),
+            F.explode(F.array(slot - 1, slot)).alias("slot"),
         )
+        is_match = [
+            F.col("order_id") == F.col("reviewed_order"),
+            time_slot(delivered, width) == F.col("slot"),
+            answered.between(delivered, delivered + F.lit(self._within)),
+        ]
+        deliveries = deliveries.where(F.isnotnull("update_id")).select(*_DELIVERY)
+        return deliveries.join(reviews, is_match, how).select(*_DELIVERY, *_REVIEW)

@@ -55,7 +55,7 @@ class LandedText(StreamJob):
         arrived = self.files.read_batch(batch).select(target).distinct().take(len(self.tables))
         rows = {self.quarantine: rejections(split_files(files))}
         for (name,) in arrived:
-            rows[self.tables[name]] = self._records(files.where(target == name), name)
+            rows[self.tables[name]] = self._records(files, name)
 
         def append(table: Table) -> None:
             table.append(rows[table].withColumn(LOAD_TIME, F.current_timestamp()), batch)
@@ -65,8 +65,10 @@ class LandedText(StreamJob):
     @staticmethod
     def _records(files: DataFrame, name: str) -> DataFrame:
         if name == OTHER_SOURCES:
+            files = files.where(~F.col("source_name").isin(*SOURCES))
             values = ["header", "fields"]
         else:
+            files = files.where(F.col("source_name") == name)
             values = [field_named(column).alias(column) for column in SOURCES[name].names]
         return split_files(files).where(is_accepted()).select("source_name", "file_name", *values)
 

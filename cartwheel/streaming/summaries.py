@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.incremental.folding import accumulate, append_unseen
+from cartwheel.incremental.folding import accumulate, meet_stored
 from cartwheel.operators.orders import clean_orders, leading_columns
 from cartwheel.operators.payments import PAYMENT_METHODS
 from cartwheel.operators.sales import StoredSales, describe
@@ -14,7 +14,8 @@ from cartwheel.skew.joins import lookup
 from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.runner import StatefulJob, StreamJob
-from cartwheel.workspace import materialize
+
+_AMOUNTS = ("unit_count", "revenue", "freight_total", "freight_count")
 
 
 class CurrentCategorySummary(StreamJob):
@@ -38,25 +39,31 @@ class CurrentCategorySummary(StreamJob):
         self._sold.replace(known.select("order_id"))
 
     def apply(self, items: DataFrame, batch: str) -> None:
-        sold = lookup(items, self._sold.read(), "order_id", "inner")
-        lines = describe(sold, self._source("products"), "product_id")
-        key = ["order_id", "category"]
-        amounts = ["unit_count", "revenue", "freight_total", "freight_count"]
-        orders = StoredSales(lines).per_order("category").select(*key, *amounts)
-        orders = materialize(orders, "batch")
-        first_seen = append_unseen(self._counted, orders.select(*key), key, batch)
+        """Add the items to their categories' exact totals, and publish the changed categories."""
+        self._counted.append(self._orders_per_category(items), batch)
         increments = (
-            orders.unionByName(first_seen.withColumn("orders", F.lit(1)), allowMissingColumns=True)
+            self._counted.read_batch(batch)
             .groupBy("category")
-            .agg(*(F.sum(name).alias(name) for name in (*amounts, "orders")))
+            .agg(*(F.sum(name).alias(name) for name in (*_AMOUNTS, "new_orders")))
         )
         summary = (
             accumulate(self._totals, increments, ["category"], batch)
             .groupBy(F.col("category").alias("product_category_name"))
-            .agg(*category_measures(F.sum("orders")))
+            .agg(*category_measures(F.sum("new_orders")))
         )
         self.table.merge(summary, ["product_category_name"], batch)
 
+    def _orders_per_category(self, items: DataFrame) -> DataFrame:
+        """The items' amounts per order and category; ``new_orders`` is 0 if it was seen before."""
+        sold = lookup(items, self._sold.read(), "order_id", "inner")
+        lines = StoredSales(describe(sold, self._source("products"), "product_id"))
+        key = ["order_id", "category"]
+        orders = lines.per_order("category").select(*key, *_AMOUNTS, F.lit(1).alias("new_orders"))
+        orders, stored = meet_stored(self._counted, orders, key)
+        counted = stored.where(F.col("new_orders") == 1).select(*key, F.lit(True).alias("counted"))
+        is_new = F.isnull("counted").cast("int")
+        return lookup(orders, counted, key).withColumn("new_orders", is_new).drop("counted")
+
 
 class CurrentPaymentSummary(StatefulJob):
     """The per-order payment roll-up over a stream of payments.

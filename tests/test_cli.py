@@ -11,8 +11,11 @@ import pytest
 
 from cartwheel.catalog import all_queries
 from cartwheel.cli import main
+from cartwheel.models.categories import predict_categories
 from cartwheel.plans.layers import LAYER_TABLES
 from cartwheel.plans.sharing import export_name
+from cartwheel.quality.rules import PublishBlocked
+from cartwheel.sources.raw import RawTables
 from cartwheel.sources.schemas import SOURCES
 from cartwheel.statements import statement
 from tests.support import assert_matches_sql, assert_rows, connect, run_sql, tuples
@@ -83,6 +86,30 @@ def test_csv_files_are_landed_as_they_arrive(run, warehouse, tmp_path):
     assert tuples(warehouse.quarantine("landed_text").read(), "file_name") == [("c.csv",)]
 
 
+def test_a_delivery_is_checked_loaded_and_gated(run, warehouse, tmp_path):
+    # Made-up files, one with a misspelled price and one without order ids.
+    delivery = {"order_items": "order_id,price\no1,2.50\no2,dois\n", "reviews": "review_id\nr1\n"}
+    for source, text in delivery.items():
+        (tmp_path / "delivery" / source).mkdir(parents=True)
+        (tmp_path / "delivery" / source / f"{source}.csv").write_text(text)
+    run("land", "--delivery", tmp_path / "delivery", "--batch", "monday")
+    headers = warehouse.table("quality", "landed_headers").read()
+    assert tuples(headers, "header_status") == [("changed",)] * 2
+    assert tuples(warehouse.quarantine("landed_order_items").read(), "raw_text") == [("o2,dois",)]
+
+    run("publish", "bronze/landed_order_items")
+    published = warehouse.table("published", "landed_order_items").read()
+    assert tuples(published, "order_id", "price") == [("o1", 2.5)]
+    with pytest.raises(PublishBlocked, match="order_id_null"):
+        run("publish", "bronze/landed_reviews")
+
+
+def test_a_trained_model_outlives_its_command(spark, odd_dir, tmp_path):
+    main(["query", "category_imputation", "--data", odd_dir, "--model-dir", str(tmp_path)])
+    scored = predict_categories(RawTables(spark, odd_dir).products, str(tmp_path))
+    assert scored.where("predicted_category IS NULL").isEmpty()
+
+
 def test_a_query_result_can_be_stored(spark, odd_dir, tmp_path):
     main(["query", "product_summary", "--data", odd_dir, "--output", f"{tmp_path}/result"])
     _, expected = run_sql(statement("product_summary"), odd_dir)
