@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import month_of
 from cartwheel.operators.sales import Sales
 from cartwheel.skew.expansion import spread
+from cartwheel.skew.joins import lookup
 from cartwheel.skew.running import group_size, in_order, row_number
 from cartwheel.sources.schemas import PURCHASED_AT
 
@@ -114,7 +115,7 @@ def category_overlap(sales: Sales) -> DataFrame:
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return firsts.join(seconds, "position").select(
+    return lookup(firsts, seconds, "position").select(
         "category_a",
         "category_b",
         F.least(both, either).alias("approx_both"),

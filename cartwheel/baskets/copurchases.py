@@ -76,24 +76,29 @@ class CoPurchases:
         links = self._listed_pairs(min_orders).select(*_PAIR)
         return links.union(self._bulk.spanning_links(min_orders)) if self._bulk else links
 
-    def neighbour_sum(self) -> Callable[[DataFrame], DataFrame]:
+    def neighbour_sum(self, numbers: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """A function that passes each product's ``value`` to the others, once per shared order.
 
-        It takes rows of ``product_id`` and ``value``, and returns such rows, still to be summed. A
-        bulk basket adds up its values once, and hands each member the total less its own.
+        ``numbers`` gives each ``product_id`` a numeric ``id``, which is far cheaper to shuffle in
+        every iteration. The function takes rows of ``id`` and ``value``, and returns such rows,
+        still to be summed. A bulk basket adds up its values once, and hands each member the total
+        less its own.
         """
-        pairs = materialize(self._ordinary_pairs().drop("attention"), "pairs")
+        numbers = numbers.select("product_id", "id")
+        pairs = lookup(self._ordinary_pairs(), numbers, "product_id")
+        pairs = lookup(pairs, numbers.toDF("partner_id", "receiver"), "partner_id")
+        pairs = materialize(pairs.select("id", "receiver", "orders"), "pairs")
+        bulk = self._bulk and materialize(lookup(self._bulk.members, numbers, "product_id"), "bulk")
+        value = F.col("value")
 
         def pass_on(values: DataFrame) -> DataFrame:
-            value = F.col("value")
-            passed = lookup(pairs, values, "product_id", "inner")
-            passed = passed.select("partner_id", F.col("orders") * value)
+            passed = pairs.join(values, "id").select("receiver", F.col("orders") * value)
             if self._bulk:
-                members = lookup(self._bulk.members, values, "product_id", "inner")
+                members = bulk.join(values, "id")
                 totals = members.groupBy("order_id").agg(F.sum(value).alias("total"))
                 members = lookup(members, totals, "order_id", "inner")
-                passed = passed.union(members.select("product_id", F.col("total") - value))
-            return passed.toDF("product_id", "value")
+                passed = passed.union(members.select("id", F.col("total") - value))
+            return passed.toDF("id", "value")
 
         return pass_on
 

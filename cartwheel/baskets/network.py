@@ -67,17 +67,18 @@ def score_centrality(
     shared = purchases.sizes.where(F.col("size") > 1)
     products = materialize(
         lookup(purchases.members, shared, "order_id", "inner")
-        .groupBy(F.col("product_id").alias("id"))
-        .agg(F.sum(F.col("size") - 1).alias("strength")),
+        .groupBy("product_id")
+        .agg(F.sum(F.col("size") - 1).alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id()),
         "strengths",
     )
-    target, pass_on = 1 / damping - 1, purchases.neighbour_sum()
+    target = 1 / damping - 1
     solved = solve_system(
         products.withColumns({"diagonal": F.col("strength") / damping, "target": F.lit(target)}),
-        lambda values: pass_on(values.toDF("product_id", "value")),
+        purchases.neighbour_sum(products),
         tolerance=target * max_relative_error,
     )
-    scored = products.join(solved, "id").withColumnRenamed("id", "product_id")
+    scored = products.join(solved, "id")
     return scored.join(purchases.partner_counts(1), "product_id").select(
         "product_id",
         F.col("partners").alias("neighbours"),

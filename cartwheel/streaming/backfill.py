@@ -11,6 +11,8 @@ from cartwheel.streaming.runner import StreamJob, read_inbox
 from cartwheel.workspace import new_folder
 
 BACKFILL_PORTIONS = 3
+# The job's state gets a partition for each this many bytes of history, and one per core at least.
+_BYTES_PER_PARTITION = 256 << 20
 
 
 class Backlog:
@@ -28,6 +30,7 @@ class Backlog:
             # An empty batch still lets a job create its tables.
             rows.write.parquet(f"{self._waiting}/portion=0")
             self.portions = [0]
+        self.size = self._files.size(self._waiting)
         self._files.make_folder(self._inbox)
         self.stream = read_inbox(spark, self._inbox, rows.schema)
 
@@ -54,7 +57,10 @@ def backfill(job: StreamJob, *backlogs: Backlog) -> None:
 
     For each portion the query starts from its saved progress, catches up and stops.
     """
+    streams = [backlog.stream for backlog in backlogs]
+    cores = streams[0].sparkSession.sparkContext.defaultParallelism
+    partitions = max(sum(backlog.size for backlog in backlogs) // _BYTES_PER_PARTITION, cores)
     for portion in sorted({portion for backlog in backlogs for portion in backlog.portions}):
         for backlog in backlogs:
             backlog.release(portion)
-        job.start(*(backlog.stream for backlog in backlogs)).awaitTermination()
+        job.start(*streams, partitions=partitions).awaitTermination()

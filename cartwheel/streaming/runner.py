@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartwheel.sources.tables import Table
@@ -15,6 +16,9 @@ from cartwheel.workspace import temporary_work
 # A backlog is worked off in micro-batches of about this size, so a failure repeats no more.
 MAX_BATCH_BYTES = 256 << 30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes each arriving file once."""
@@ -26,6 +30,17 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return file_stream(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int) -> StreamingQuery:
+    """A stream can be sized only through the session, whose settings it copies as it starts."""
+    with _starting:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+
+
 class StreamJob(ABC):
     """A streaming plan, and the table writes that follow each of its micro-batches."""
 
@@ -40,22 +55,27 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Store one micro-batch of the `plan`. Repeating a ``batch`` must change nothing."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Run the job, resuming from its saved progress.
 
         With an interval such as '5 minutes' the query runs until it is stopped; without one it
         stops once it has caught up. After a crash Spark repeats the unfinished batch under the same
         label, which the tables recognize, so every row takes effect exactly once.
+
+        The first start fixes the number of ``partitions`` of the job's state for good. By default
+        it is the session's number of shuffle partitions.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.plan(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(lambda rows, number: self._store(rows, f"stream-{number}"))
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)
-            .start()
         )
+        return _start(streams[0].sparkSession, writer, partitions) if partitions else writer.start()
 
     def _store(self, rows: DataFrame, batch: str) -> None:
         with temporary_work():

@@ -94,12 +94,13 @@ def test_spanning_links_connect_what_all_links_connect(purchases, shared):
 
 
 def test_values_pass_through_bulk_baskets(spark, purchases, shared):
-    values = {product: float(product[1:]) for product, _ in shared}
+    numbers = {product: int(product[1:]) for product, _ in shared}
     expected = Counter()
     for (product, partner), orders in shared.items():
-        expected[partner] += orders * values[product]
-    given = spark.createDataFrame(list(values.items()), ["product_id", "value"])
-    assert_rows(purchases.neighbour_sum()(given).groupBy("product_id").sum(), expected.items())
+        expected[numbers[partner]] += orders * numbers[product] / 2
+    given = spark.createDataFrame(list(numbers.items()), ["product_id", "id"])
+    passed = purchases.neighbour_sum(given)(given.selectExpr("id", "id / 2 AS value"))
+    assert_rows(passed.groupBy("id").sum("value"), expected.items())
 
 
 def test_companions_get_their_share_of_bulk_baskets(purchases, baskets):

@@ -20,6 +20,8 @@ from cartwheel.sources.schemas import SOURCES
 from cartwheel.statements import statement
 from tests.support import assert_matches_sql, assert_rows, connect, run_sql, tuples
 
+PROJECT = Path(__file__).parent.parent
+
 
 @pytest.fixture
 def run(warehouse):
@@ -116,16 +118,18 @@ def test_a_query_result_can_be_stored(spark, odd_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
-def test_every_query_is_listed(capsys):
+def test_every_query_is_listed_and_documented(capsys):
     main(["list"])
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
+    documented = (PROJECT / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(all_queries()) <= set(documented.split("`"))
 
 
 def test_a_failed_refresh_ends_the_process_with_an_error(tmp_path):
     command = ["--master", "local[1]", "refresh", "--source", tmp_path, "--warehouse", tmp_path]
     ended = subprocess.run(
         [sys.executable, "-m", "cartwheel", *command],
-        cwd=Path(__file__).parent.parent,
+        cwd=PROJECT,
         capture_output=True,
         text=True,
         timeout=300,
