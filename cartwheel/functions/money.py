@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LINE_REVENUE = "price + freight_value"
+
 
 def line_revenue() -> Column:
     """What the buyer pays for one unit: price plus freight, null if either is unknown."""
-    return F.col("price") + F.col("freight_value")
+    return F.expr(LINE_REVENUE)
 
 
 def total_or_zero(amount: Column | str) -> Column:

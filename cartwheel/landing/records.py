@@ -60,6 +60,7 @@ def field_named(name: str) -> Column:
 
 
 def is_accepted() -> Column:
+    """Whether nothing was found wrong with a record."""
     return F.col("verdict") == OK
 
 

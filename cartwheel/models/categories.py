@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.sales import UNCATEGORIZED
 from cartwheel.sources.schemas import PRODUCTS
+from cartwheel.workspace import materialize
 
 MEASURES = PRODUCTS.names[2:]
-# Every task holds the profiles of all categories, about 200 bytes each.
-MAX_CATEGORIES = 50_000
+# Every task holds this many category profiles of about 200 bytes; more take further passes.
+CATEGORIES_PER_PASS = 10_000
 # Keeps a measure that never varies within a category from dividing by zero.
 _MIN_VARIANCE = 1e-4
 
@@ -60,8 +61,6 @@ def predict_categories(products: DataFrame, folder: str) -> DataFrame:
 
     figures = (pooled(name, figure) for name in MEASURES for figure in ("mean", "variance"))
     overall = profiles.agg(F.count(F.lit(1)).alias("categories"), *figures).first()
-    if overall.categories > MAX_CATEGORIES:
-        raise ValueError(f"{overall.categories} categories are too many to be a product taxonomy")
 
     def misfit(profile: Column) -> Column:
         cost = -2 * F.log(profile["products"])
@@ -69,10 +68,15 @@ def predict_categories(products: DataFrame, folder: str) -> DataFrame:
             usual = F.coalesce(profile[name]["mean"], F.lit(overall[f"mean_{name}"]))
             gap = _logarithm(name) - usual
             cost += F.zeroifnull(F.pow(gap, 2) / max(overall[f"variance_{name}"], _MIN_VARIANCE))
-        return F.struct(cost, profile["category"].alias("category"))
-
-    candidates = profiles.agg(F.collect_list(F.struct("*"))).scalar()
-    best = F.array_min(F.transform("candidates", misfit))["category"]
-    return products.withColumn("candidates", candidates).select(
-        *products.columns, best.alias("predicted_category")
-    )
+        return F.struct(cost.alias("cost"), profile["category"].alias("category"))
+
+    passes = overall.categories // CATEGORIES_PER_PASS + 1
+    best = F.least("best", F.array_min(F.transform("candidates", misfit)))
+    scored = products.withColumn("best", F.lit(None).cast("struct<cost:double, category:string>"))
+    for number in range(passes):
+        if number:
+            scored = materialize(scored, "best-categories")
+        share = profiles.where(F.pmod(F.xxhash64("category"), passes) == number)
+        scored = scored.withColumn("candidates", share.agg(F.collect_list(F.struct("*"))).scalar())
+        scored = scored.select(*products.columns, best.alias("best"))
+    return scored.select(*products.columns, F.col("best.category").alias("predicted_category"))

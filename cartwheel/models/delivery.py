@@ -45,12 +45,10 @@ def describe_orders(sales: Sales) -> DataFrame:
     The seller of the first item stands for the order.
     """
     dates = (PURCHASED_AT, DISPATCHED_AT, DELIVERED_AT, PROMISED_AT)
-    first_item = F.min(F.struct(F.isnull("order_item_id"), "order_item_id", "seller_id"))
     orders = (
-        sales.lines("order_id", "customer_state", *dates, "order_item_id", "seller_id")
+        sales.per_order("customer_state", *dates)
         .where(F.isnotnull(PURCHASED_AT))
-        .groupBy("order_id", "customer_state", *dates)
-        .agg(first_item["seller_id"].alias("seller_id"))
+        .select("order_id", "customer_state", *dates, F.col("first_seller").alias("seller_id"))
     )
 
     def days_until(column: str) -> Column:

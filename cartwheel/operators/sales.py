@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.money import line_revenue
+from cartwheel.functions.money import LINE_REVENUE
 from cartwheel.operators.orders import clean_orders, leading_columns
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.raw import RawTables, Source
@@ -17,6 +17,18 @@ from cartwheel.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, SELLERS
 # The category reported for products that have none, and for unknown products.
 UNCATEGORIZED = "uncategorized"
 
+# How the lines of an order are summed up. Spark computes only the measures that are used.
+LINE_MEASURES = {
+    "line_count": "count(*)",
+    "unit_count": "count(order_item_id)",
+    "revenue": f"sum({LINE_REVENUE})",
+    "freight_total": "sum(freight_value)",
+    "freight_count": "count(freight_value)",
+    "first_deadline": "min(shipping_limit_date)",
+    "first_seller": "min(struct(order_item_id IS NULL, order_item_id, seller_id)).seller_id",
+    "seller_count": "count(DISTINCT seller_id)",
+}
+
 _LINE_IDS = ("seller_id", "product_id", "customer_id", "order_id")
 _ORDER_FACTS = {*ORDERS.names, *CUSTOMERS.names}
 _PRODUCT_FACTS = {*PRODUCTS.names, "category"} - {"product_id"}
@@ -58,15 +70,8 @@ def _select(names: Sequence[str]) -> list[Column | str]:
 
 
 def _roll_up(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return lines.groupBy("order_id", *_select(columns)).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count("order_item_id").alias("unit_count"),
-        F.sum(line_revenue()).alias("revenue"),
-        F.sum("freight_value").alias("freight_total"),
-        F.count("freight_value").alias("freight_count"),
-        F.min("shipping_limit_date").alias("first_deadline"),
-        F.count_distinct("seller_id").alias("seller_count"),
-    )
+    measures = (F.expr(f"{measure} AS {name}") for name, measure in LINE_MEASURES.items())
+    return lines.groupBy("order_id", *_select(columns)).agg(*measures)
 
 
 class Sales(ABC):
@@ -83,11 +88,9 @@ class Sales(ABC):
     def per_order(self, *columns: str, attach: Sequence[DataFrame] = ()) -> DataFrame:
         """One row per ``order_id`` and distinct values of these columns.
 
-        Counting the rows therefore counts distinct orders. Each row sums up its lines in
-        ``line_count``, ``unit_count`` (lines with a position), ``revenue``, ``freight_total``,
-        ``freight_count``, ``first_deadline`` and ``seller_count``; Spark computes only those that
-        are used. The tables in ``attach`` have at most one row per ``order_id`` and add their
-        columns, null for other orders.
+        Counting the rows therefore counts distinct orders. Each row has the `LINE_MEASURES` of its
+        lines. The tables in ``attach`` have at most one row per ``order_id`` and add their columns,
+        null for other orders.
         """
 
     @abstractmethod

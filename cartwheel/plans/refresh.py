@@ -52,6 +52,7 @@ class RefreshOutcome:
         return all(stage.status == SUCCESS for stage in self.stages.values())
 
     def raise_if_failed(self) -> None:
+        """Raise `RefreshFailed` with the error of every failed stage."""
         errors = [f"{name}: {stage.error}" for name, stage in self.stages.items() if stage.error]
         if errors:
             raise RefreshFailed("; ".join(errors))

@@ -73,6 +73,7 @@ class Table:
         return sorted((self._markers[marker] for marker in markers), key=lambda c: c.number)
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return bool(self.history())
 
     def size(self) -> int:

@@ -35,6 +35,7 @@ class UpdateLog(StreamJob):
         self.table = warehouse.bronze("order_updates")
 
     def apply(self, updates: DataFrame, batch: str) -> None:
+        """Append the changes that have not been seen before."""
         append_unseen(self.table, updates, ["update_id"], batch)
 
 

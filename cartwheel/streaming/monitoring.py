@@ -36,6 +36,7 @@ class StatusWindows(StreamJob):
         self._length, self._slide, self._max_delay = length, slide, max_delay
 
     def apply(self, updates: DataFrame, batch: str) -> None:
+        """Count new updates into their windows, and keep the late ones in a side table."""
         new = append_unseen(self._seen, updates, ["update_id"], batch)
         too_late = F.col("received_at") - F.col("updated_at") > F.lit(self._max_delay)
         self.late.append(new.where(too_late), batch)
@@ -80,6 +81,7 @@ class StalledOrders(StatefulJob):
         )
 
     def apply(self, milestones: DataFrame, batch: str) -> None:
+        """Judge the changed and the waiting orders by the time that has been reached."""
         self._intake.replace(milestones, batch=batch)
         milestones = self._intake.read()
         now = milestones.agg(F.max("last_update")).scalar()

@@ -26,6 +26,7 @@ class CurrentCleanOrders(StatefulJob):
         self.table.replace(sold_versions(never_updated(deduplicate(raw_orders))))
 
     def plan(self, updates: DataFrame) -> DataFrame:
+        """Each order as its latest update so far left it."""
         return latest_updates(updates)
 
     def apply(self, orders: DataFrame, batch: str) -> None:

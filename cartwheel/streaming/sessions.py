@@ -13,6 +13,7 @@ from cartwheel.skew.joins import lookup
 from cartwheel.sources.schemas import PURCHASED_AT
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.runner import StreamJob
+from cartwheel.workspace import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -49,7 +50,8 @@ def find_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 class BuyerSessions(StreamJob):
     """The sessions of all buyers over a stream of raw orders of any status.
 
-    A batch redoes the sessions of its own buyers, so a late purchase extends one or joins two.
+    A batch redoes its buyers' sessions from the first one that it can reach, so a late purchase
+    extends a session or joins two, and the long past of a busy buyer is left alone.
     """
 
     def __init__(self, warehouse: Warehouse, customers: DataFrame, gap: timedelta = SESSION_GAP):
@@ -59,12 +61,22 @@ class BuyerSessions(StreamJob):
         self._customers, self._gap = customers, gap
 
     def apply(self, orders: DataFrame, batch: str) -> None:
+        """Record the purchases, and replace the sessions that they may change."""
         purchases = (
             describe(orders, self._customers, "customer_id", "inner")
             .select(_BUYER, "order_id", read_timestamp(F.col(PURCHASED_AT)).alias("bought_at"))
             .dropna(subset=["order_id", "bought_at"])
         )
         self._purchases.append(purchases.distinct(), batch)
-        buyers = self._purchases.read_batch(batch).select(_BUYER).distinct()
-        theirs = lookup(self._purchases.read(), buyers, _BUYER, "left_semi")
-        self.table.merge(find_sessions(theirs, self._gap), [_BUYER], batch)
+        starts = materialize(self._open_starts(self._purchases.read_batch(batch)), "open-sessions")
+        earliest = starts.groupBy(_BUYER).agg(F.min("session_start").alias("since"))
+        recent = lookup(self._purchases.read(), earliest, _BUYER, "inner")
+        sessions = find_sessions(recent.where(F.col("bought_at") >= F.col("since")), self._gap)
+        self.table.merge(sessions, [_BUYER, "session_start"], batch, remove=starts)
+
+    def _open_starts(self, new: DataFrame) -> DataFrame:
+        """Each buyer's first new purchase, and the start of their sessions not over by then."""
+        firsts = new.groupBy(_BUYER).agg(F.min("bought_at").alias("first"))
+        stored = lookup(self.table.read(like=find_sessions(new)), firsts, _BUYER, "inner")
+        reached = stored.where(F.col("last_purchase") + F.lit(self._gap) >= F.col("first"))
+        return reached.select(_BUYER, "session_start").union(firsts)

@@ -77,6 +77,7 @@ class CurrentPaymentSummary(StatefulJob):
         super().__init__(warehouse, "payments_summary", intake=self.table)
 
     def plan(self, payments: DataFrame) -> DataFrame:
+        """Each order's roll-up over all its payments so far."""
         kind = F.col("payment_type")
         types = F.concat(
             *(F.array_repeat(F.lit(m), F.count_if(kind == m).cast("int")) for m in PAYMENT_METHODS),
@@ -89,4 +90,5 @@ class CurrentPaymentSummary(StatefulJob):
         )
 
     def apply(self, orders: DataFrame, batch: str) -> None:
+        """Insert or replace the orders that got a payment."""
         self.table.merge(orders, ["order_id"], batch)

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.models import queries, review_text
+from cartwheel.models import categories, queries, review_text
 from cartwheel.models.regression import feature_vector, fit_probability, with_probability
 from cartwheel.sources.schemas import REVIEWS
 from tests.odd_data import odd_tables, write_tables
@@ -216,6 +216,12 @@ def test_proposed_categories_beat_the_most_frequent_one(spark, large_sample_dir)
     assert (rows.actual_category == rows.predicted_category).mean() >= most_frequent + 0.25
 
 
+def test_categories_can_be_compared_in_several_passes(spark, sample_dir, monkeypatch):
+    expected = tuples(queries.category_imputation(spark, sample_dir))
+    monkeypatch.setattr(categories, "CATEGORIES_PER_PASS", 20)
+    assert tuples(queries.category_imputation(spark, sample_dir)) == expected
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, large_sample_dir):
     sql = """
         SELECT category, count(*) FROM lines

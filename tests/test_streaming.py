@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from cartwheel.incremental import folding
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.schemas import CUSTOMERS, ORDER_UPDATES, ORDERS, PURCHASED_AT, REVIEWS
 from cartwheel.statements import statement
@@ -54,7 +55,8 @@ JOBS_AND_INPUTS = {
 
 
 @pytest.mark.parametrize("name", JOBS_AND_INPUTS)
-def test_rows_in_any_order_count_once_despite_crashes(spark, warehouse, odd_dir, name):
+def test_rows_in_any_order_count_once_despite_crashes(spark, warehouse, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(folding, "SMALL_TABLE_BYTES", 0)
     job, *inputs = JOBS_AND_INPUTS[name](warehouse, RawTables(spark, odd_dir))
     backlogs = [Backlog.evenly(rows, portions=2) for rows in inputs]
     streams = [backlog.stream for backlog in backlogs]
@@ -129,7 +131,7 @@ def test_a_waiting_delivery_gives_way_to_its_review(warehouse, send):
     assert tuples(matched, "update_id", "review_id") == [(1, "last")]
 
 
-def test_a_late_purchase_joins_two_sessions(spark, warehouse, send):
+def test_a_purchase_joins_the_sessions_around_it_and_leaves_earlier_ones(spark, warehouse, send):
     def purchase(time):
         return {"order_id": time, "customer_id": "c1", PURCHASED_AT: f"2024-01-01 {time}:00"}
 
@@ -139,3 +141,6 @@ def test_a_late_purchase_joins_two_sessions(spark, warehouse, send):
     assert tuples(apart, "order_count") == [(1,), (1,)]
     joined = send(job, (ORDERS, purchase("00:30"), purchase("01:00")))
     assert tuples(joined) == [("b1", day(0), day(1 / 24), 3)]
+    later = send(job, (ORDERS, purchase("06:00")))
+    assert tuples(later, "order_count") == [(1,), (3,)]
+    assert tuples(job.table.read_batch("stream-2"), "session_start") == [(day(0.25),)]

@@ -40,8 +40,9 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(table, rows):
 
 def test_a_failed_write_leaves_the_earlier_rows_and_no_files(table, rows):
     table.replace(rows(("a", 1)))
+    failing = rows(("b", 2)).withColumn("value", F.raise_error("disk on fire").cast("int"))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(rows(("b", 2)).withColumn("value", F.raise_error("disk on fire").cast("int")))
+        table.replace(failing.coalesce(1))
     assert_rows(table.read(), [("a", 1)])
     assert len(list(Path(table.path).iterdir())) == 1
 
