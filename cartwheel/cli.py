@@ -8,13 +8,15 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.catalog import PACKAGES, all_queries, queries_of
 from cartwheel.incremental.jobs import INCREMENTAL_JOBS, apply_changes
 from cartwheel.landing.jobs import load_delivery
 from cartwheel.plans import layers
 from cartwheel.plans.compaction import compact_lines
-from cartwheel.plans.refresh import refresh_all
+from cartwheel.plans.inventory import take_inventory
+from cartwheel.plans.refresh import describe_run, refresh_all
 from cartwheel.plans.sharing import export_summaries, report_headlines
 from cartwheel.quality.reconciliation import reconcile_warehouse
 from cartwheel.quality.rules import publish, store_rule_report
@@ -47,7 +49,10 @@ def _source(options: Options) -> Source:
 
 def _refresh(options: Options) -> None:
     """Rebuild all three layers from the source files."""
-    refresh_all(_warehouse(options), _source(options)).raise_if_failed()
+    warehouse = _warehouse(options)
+    outcome = refresh_all(warehouse, _source(options))
+    describe_run(warehouse, outcome).withColumn("seconds", F.round("seconds", 1)).show(truncate=80)
+    outcome.raise_if_failed()
 
 
 def _bronze(options: Options) -> None:
@@ -72,12 +77,14 @@ def _export(options: Options) -> None:
 
 def _report(options: Options) -> None:
     """Print the headline figures."""
-    report_headlines(_warehouse(options)).show(truncate=False)
+    figures = report_headlines(_warehouse(options))
+    figures.withColumn("value", F.expr("format_number(value, '#,##0.##')")).show(truncate=False)
 
 
 def _check(options: Options) -> None:
-    """Report on the quality rules, and fail if the layers do not add up."""
+    """Show the tables and the quality rules, and fail if the layers do not add up."""
     warehouse = _warehouse(options)
+    take_inventory(warehouse).show(truncate=False)
     store_rule_report(warehouse, layers.bronze_source(warehouse)).show(truncate=False)
     reconcile_warehouse(warehouse).show(truncate=False)
 
@@ -110,13 +117,18 @@ def _apply(options: Options) -> None:
 
 def _stream(options: Options) -> None:
     """Keep a table current from arriving files."""
-    start_job(options.job, _warehouse(options), options.inbox, options.every).awaitTermination()
+    warehouse = _warehouse(options)
+    running = start_job(options.job, warehouse, options.inbox, options.every, options.partitions)
+    running.awaitTermination()
 
 
 def _query(options: Options) -> None:
     """Run one query on a folder of Parquet extracts."""
+    query = all_queries()[options.name]
     model = {"model_dir": options.model_dir} if options.model_dir else {}
-    rows = all_queries()[options.name](_spark(options), options.data, **model)
+    if model and "model_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} has no model to keep")
+    rows = query(_spark(options), options.data, **model)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -176,6 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--inbox", required=True, help="files arrive in <inbox>/<table>")
     streaming.add_argument("--every", help="such as '5 minutes'; by default stop when caught up")
+    streaming.add_argument("--partitions", type=int, help="of the state, fixed at the first start")
 
     querying = command(_query, warehouse=False)
     querying.add_argument("name", choices=all_queries(), metavar="NAME")

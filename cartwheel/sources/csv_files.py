@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.csv_text import is_well_quoted, split_fields
+from cartwheel.functions.csv_text import is_well_quoted
 from cartwheel.sources.csv_records import read_records, spans_lines
 from cartwheel.sources.files import Files
 
 # Source files up to this size are read by one task each; larger ones are split.
-MAX_UNSPLIT_BYTES = 256 << 20
+MAX_UNSPLIT_BYTES = 512 << 20
 
 # RFC 4180: a quote inside a field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -54,15 +54,22 @@ def _defeats_multi_line_reader(files: Files, path: str, max_bytes: int) -> bool:
 
 
 def _split_records(records: DataFrame, texts: T.StructType) -> DataFrame:
-    """The fields of the rows from `read_records`, as strictly as Spark's reader takes them."""
-    text, fields, is_header = F.col("text"), F.col("fields"), F.col("is_header")
-    unmarked = F.when(is_header, F.ltrim(text, F.lit("\ufeff"))).otherwise(text)
-    fits = F.when(is_header, fields == F.lit(texts.names)).otherwise(F.size(fields) == len(texts))
+    """The fields of the rows from `read_records`. A stray quote, which joins records, fails."""
+
+    def fields(record: Column) -> Column:
+        return F.from_csv(record, texts.toDDL(), {**_DIALECT, "mode": "FAILFAST"})
+
+    text, is_header = F.col("text"), F.col("is_header")
+    declared = F.struct(*(F.lit(name).alias(name) for name in texts.names))
     complaint = F.raise_error(F.concat(F.lit(f"Expected {','.join(texts.names)} in: "), text))
-    values = (F.nullif(fields[at], F.lit("")).alias(name) for at, name in enumerate(texts.names))
-    is_sound = fits & (~text.contains('"') | is_well_quoted(text))
-    row = F.when(~is_sound, complaint).when(~is_header, F.array(F.struct(*values)))
-    return records.withColumn("fields", split_fields(unmarked)).select(F.inline(row))
+    without_byte_order_mark = F.regexp_replace(text, r"\A\x{FEFF}", "")
+    is_data = (
+        F.when((is_header | text.contains("\n")) & ~is_well_quoted(text), complaint)
+        .when(~is_header, True)
+        .when(fields(without_byte_order_mark) == declared, False)
+        .otherwise(complaint)
+    )
+    return records.where(is_data).select(fields(text).alias("fields")).select("fields.*")
 
 
 def _convert(field: T.StructField) -> Column:

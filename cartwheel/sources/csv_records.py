@@ -2,15 +2,22 @@
 
 A quoted field may hold line breaks, so Spark reads such a file from start to end in a single task.
 But a line break lies inside a field exactly if an odd number of quotes comes before it, and quotes
-can be counted block by block, in parallel.
+can be counted block by block, in parallel. Each task then joins up the lines of its own block. Only
+the record that straddles two blocks, if there is one, passes through a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_BLOCK = ("file", "block")
+_BLOCK = ["file", "block"]
+_HEADER = -1
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,37 +35,63 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def spans_lines(spark: SparkSession, path: str) -> bool:
     """Whether any record takes more than one line. The scan ends at the first that does."""
-    has_break = (F.col("flips") == 1) | F.col("text").rlike(r"\r(?!\z)")
+    has_break = (F.col("flips") == 1) | F.rtrim("text", F.lit("\r")).contains("\r")
     return not _lines(spark, path).where(has_break).isEmpty()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``text`` of every record, and whether it ``is_header``, the first line of its file."""
-    lines = _lines(spark, path)
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(*earlier)
-    earlier_lines = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(*earlier)
+    lines, text = _mark_edges(_lines(spark, path)), F.col("text")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    at_edges = (
+        lines.where(F.isnotnull("edge"))
+        .groupBy("file", "edge")
+        .agg(F.array_join(pieces["text"], "\n").alias("text"))
+        .select("text", (F.col("edge") == _HEADER).alias("is_header"))
+    )
+    within = _join_lines(lines.where(F.isnull("edge"))).withColumn("is_header", F.lit(False))
+    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return within.union(at_edges).withColumn("text", unended).where(text != "")
+
+
+def _mark_edges(lines: DataFrame) -> DataFrame:
+    """Give the header, and the lines of each record that straddles blocks, an ``edge`` number.
+
+    The broadcast keeps the lines in order. It has one row per block: under a million for 100 TB.
+    """
+    line, before, after = F.col("line"), F.col("flips_before"), F.col("flips_after")
+    flipping = F.when(F.col("flips") == 1, line)
     blocks = (
         lines.groupBy(*_BLOCK)
-        .agg(F.sum("flips").alias("flips"))
-        .select(*_BLOCK, F.sum("flips").over(earlier_blocks).alias("in_blocks"))
+        .agg(
+            F.sum("flips").alias("flips"),
+            F.min(line).alias("first_line"),
+            F.coalesce(F.min(flipping), F.max(line)).alias("head_end"),
+            F.max(flipping).alias("tail_start"),
+        )
+        .withColumn("flips_after", F.sum("flips").over(Window.partitionBy("file").orderBy("block")))
+        .withColumn("flips_before", after - F.col("flips"))
     )
-    placed = (
-        lines.withColumn("in_lines", F.sum("flips").over(earlier_lines))
-        .join(blocks, list(_BLOCK))
-        .withColumn("before", F.zeroifnull("in_blocks") + F.zeroifnull("in_lines"))
-        .withColumn("is_header", F.isnull("in_blocks") & F.isnull("in_lines"))
+    edge = (
+        F.when((F.col("block") == 0) & (line == F.col("first_line")), _HEADER)
+        .when((before % 2 == 1) & (line <= F.col("head_end")), before)
+        .when((after % 2 == 1) & (line >= F.col("tail_start")), after)
     )
-    is_whole = (F.col("before") % 2 == 0) & (F.col("flips") == 0)
-    # The lines of a file's n-th broken-up record have 2n or 2n + 1 flips before them.
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
-    text = F.when(F.sum("flips") == 2, F.array_join(pieces["text"], "\n")).otherwise(unclosed)
-    joined = (
-        placed.where(~is_whole)
-        .groupBy("file", F.floor(F.col("before") / 2))
-        .agg(text.alias("text"), F.bool_or("is_header").alias("is_header"))
-    )
-    columns = [F.regexp_replace("text", r"\r\z", "").alias("text"), "is_header"]
-    records = placed.where(is_whole).select(*columns).union(joined.select(*columns))
-    return records.where(F.col("text") != "")
+    return lines.join(F.broadcast(blocks.drop("flips")), _BLOCK, "left").withColumn("edge", edge)
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The ``text`` of the records, from partitions that hold the lines of whole records."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            ends = np.flatnonzero(batch["flips"].to_numpy().cumsum() % 2 == 0) + 1
+            bounds = np.append(0, ends)
+            records = pa.LargeListArray.from_arrays(bounds, batch["text"])
+            line_break = pa.scalar("\n", batch["text"].type)
+            yield pa.record_batch({"text": pc.binary_join(records, line_break)})
+            unfinished = [batch.slice(bounds[-1])]
+
+    return lines.select("text", "flips").mapInArrow(join, "text string")

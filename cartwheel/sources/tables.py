@@ -114,7 +114,7 @@ class Table:
             rows = self._scan(batches)
         else:
             rows = self.spark.read.schema(whole.schema).parquet(whole.folder)
-            if whole.partitioned and partitions is not None:
+            if whole.partitioned and whole.row_count and partitions is not None:
                 rows = rows.where(partitions)
             if batches:
                 rows = rows.withColumns({"_commit": F.lit(whole.number), "_gone": F.lit(False)})

@@ -53,7 +53,11 @@ STREAM_JOBS: dict[str, tuple[Callable[[Warehouse], StreamJob], list[str]]] = {
 
 
 def start_job(
-    name: str, warehouse: Warehouse, inbox: str, every: str | None = None
+    name: str,
+    warehouse: Warehouse,
+    inbox: str,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start one of the `STREAM_JOBS`; see `StreamJob.start`.
 
@@ -67,4 +71,4 @@ def start_job(
         return read_inbox(warehouse.spark, folder, SOURCES.get(table, ORDER_UPDATES))
 
     set_up, tables = STREAM_JOBS[name]
-    return set_up(warehouse).start(*map(stream, tables), every=every)
+    return set_up(warehouse).start(*map(stream, tables), every=every, partitions=partitions)

@@ -1,5 +1,9 @@
+"""The session, the data and the comparisons that all tests share."""
+
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartwheel.session import build_session
@@ -85,3 +89,24 @@ def assert_query_matches(spark, on_all_data):
         on_all_data(lambda folder: assert_matches_sql(query(spark, folder), sql, folder))
 
     return compare
+
+
+_OUTCOME = pytest.StashKey()
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Run a check on the parameters of a test, together with the test's other selected cases.
+
+    Jobs on small data mostly wait, so the first case runs them all; each reports its own outcome.
+    """
+
+    def run(check) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

@@ -31,13 +31,21 @@ SLICED = [
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_statement(name, assert_query_matches):
-    assert_query_matches(getattr(queries, name), statement(name))
+def test_query_matches_its_statement(name, assert_query_matches, side_by_side):
+    def check(name):
+        assert_query_matches(getattr(queries, name), statement(name))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", SLICED)
-def test_groups_that_span_tasks_give_the_same_rows(spark, odd_dir, many_partitions, name):
-    assert_matches_sql(getattr(queries, name)(spark, odd_dir), statement(name), odd_dir)
+def test_groups_that_span_tasks_give_the_same_rows(
+    spark, odd_dir, many_partitions, name, side_by_side
+):
+    def check(name):
+        assert_matches_sql(getattr(queries, name)(spark, odd_dir), statement(name), odd_dir)
+
+    side_by_side(check)
 
 
 def test_distinct_buyers_and_orders_are_within_five_percent(spark, on_all_data):

@@ -22,8 +22,11 @@ BULK_ABOVE = 6
 @pytest.mark.parametrize(
     "name", ["products_bought_together", "product_families", "frequent_category_sets"]
 )
-def test_query_matches_its_statement(name, assert_query_matches):
-    assert_query_matches(getattr(queries, name), statement(name))
+def test_query_matches_its_statement(name, assert_query_matches, side_by_side):
+    def check(name):
+        assert_query_matches(getattr(queries, name), statement(name))
+
+    side_by_side(check)
 
 
 def test_centrality_solves_the_pagerank_equations(spark, on_all_data):

@@ -16,6 +16,8 @@ SCHEMA = T.StructType().add("title", "string").add("score", "integer").add("mess
 TEXTS = [*AWKWARD_TEXTS, None, "01001", "very long\n" * 400]
 ROWS = [(title, score, message) for score, (title, message) in enumerate(product(TEXTS, TEXTS))]
 WHOLE, SPLIT = 1 << 30, 0
+# The wording depends on which task meets the damage first.
+REFUSAL = "FAILED_READ|MALFORMED_RECORD|Expected title|score is not int"
 
 
 def without_empty_text(rows):
@@ -24,7 +26,15 @@ def without_empty_text(rows):
 
 @pytest.fixture
 def small_blocks(configure):
-    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"})
+    """Blocks and Arrow batches so small that many records straddle them."""
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "3000",
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+            "spark.sql.execution.arrow.maxBytesPerBatch": "200",
+        }
+    )
 
 
 @pytest.mark.parametrize("unsplit_bytes", [WHOLE, SPLIT])
@@ -35,7 +45,7 @@ def test_every_text_survives_writing_and_reading(spark, tmp_path, small_blocks,
 
 
 @pytest.mark.parametrize("unsplit_bytes", [WHOLE, SPLIT])
-@pytest.mark.parametrize("message", ['one, "line"', "two\nlines", "two\r\nlines"])
+@pytest.mark.parametrize("message", ['one, "line"', "two\nlines", "two\r\nlines", "two\rlines"])
 def test_a_spreadsheet_file_is_read(spark, tmp_path, small_blocks, unsplit_bytes, message):
     rows = [("title", score, message) for score in range(500)]
     path = tmp_path / "reviews.csv"
@@ -69,10 +79,20 @@ def test_one_large_file_is_read_by_many_tasks(
 def test_a_file_that_does_not_fit_its_schema_fails(spark, tmp_path, unsplit_bytes, text):
     path = tmp_path / "reviews.csv"
     path.write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|Expected title|score is not int"):
+    with pytest.raises(Exception, match=REFUSAL):
         read_csv(spark, str(path), SCHEMA, unsplit_bytes).collect()
 
 
+@pytest.mark.parametrize(
+    "damage", ['message\na,1,5" disk\nb,2,3" disk', 'message\na,1,"never closed', '"message']
+)
+def test_a_stray_quote_never_swallows_records(spark, tmp_path, small_blocks, damage):
+    path = tmp_path / "reviews.csv"
+    path.write_text(f"title,score,{damage}\n" + "c,3,fine\n" * 1_000)
+    with pytest.raises(Exception, match=REFUSAL):
+        read_csv(spark, str(path), SCHEMA, SPLIT).collect()
+
+
 def test_types_can_be_inferred(spark, tmp_path):
     path = tmp_path / "reviews.csv"
     path.write_text('zip,price,message\n01001,1.5,"two\nlines"\n')

@@ -26,8 +26,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(name, assert_query_matches):
-    assert_query_matches(getattr(queries, name), statement(STATEMENTS[name]))
+def test_query_matches_its_statement(name, assert_query_matches, side_by_side):
+    def check(name):
+        assert_query_matches(getattr(queries, name), statement(STATEMENTS[name]))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(

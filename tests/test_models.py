@@ -118,23 +118,25 @@ PREDICTIONS = {
 
 
 @pytest.mark.parametrize("name", PREDICTIONS)
-def test_every_row_gets_a_valid_prediction(spark, on_all_data, name):
-    sql, is_valid = PREDICTIONS[name]
-
-    def check(folder):
+def test_every_row_gets_a_valid_prediction(spark, on_all_data, name, side_by_side):
+    def check(name, folder):
+        sql, is_valid = PREDICTIONS[name]
         found = getattr(queries, name)(spark, folder)
         judged = found.select(*found.columns[:-1], F.expr(is_valid))
         assert_rows(judged, [(*row, True) for row in select(sql, folder)])
 
-    on_all_data(check)
+    side_by_side(lambda name: on_all_data(lambda folder: check(name, folder)))
 
 
 @pytest.mark.parametrize(
     "name", ["late_delivery_risk", "delivery_time_estimate", "review_sentiment"]
 )
-def test_a_model_without_history_still_answers(spark, odd_dir, name):
-    found = getattr(queries, name)(spark, odd_dir, cutoff=date(2000, 1, 1))
-    assert tuples(found.selectExpr(PREDICTIONS[name][1]).distinct()) == [(True,)]
+def test_a_model_without_history_still_answers(spark, odd_dir, name, side_by_side):
+    def check(name):
+        found = getattr(queries, name)(spark, odd_dir, cutoff=date(2000, 1, 1))
+        assert tuples(found.selectExpr(PREDICTIONS[name][1]).distinct()) == [(True,)]
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("outcome", [False, True])
@@ -168,12 +170,18 @@ def other_future_dir(tmp_path_factory):
         ("category_demand_forecast", 2),
     ],
 )
-def test_predictions_do_not_see_the_future(spark, odd_dir, other_future_dir, name, key_length):
-    query = getattr(queries, name)
-    rows, other_rows = tuples(query(spark, odd_dir)), tuples(query(spark, other_future_dir))
-    assert [row[:-1] for row in rows] != [row[:-1] for row in other_rows]
-    others = {row[:key_length]: row[-1] for row in other_rows}
-    assert [others[row[:key_length]] for row in rows] == pytest.approx([row[-1] for row in rows])
+def test_predictions_do_not_see_the_future(
+    spark, odd_dir, other_future_dir, name, key_length, side_by_side
+):
+    def check(name, key_length):
+        query = getattr(queries, name)
+        rows, other_rows = tuples(query(spark, odd_dir)), tuples(query(spark, other_future_dir))
+        assert [row[:-1] for row in rows] != [row[:-1] for row in other_rows]
+        others = {row[:key_length]: row[-1] for row in other_rows}
+        for row in rows:
+            assert others[row[:key_length]] == pytest.approx(row[-1])
+
+    side_by_side(check)
 
 
 def test_late_orders_are_told_apart(spark, large_sample_dir):

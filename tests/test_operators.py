@@ -33,8 +33,11 @@ CUSTOMER = {"customer_id": "c1", "customer_unique_id": "b1"}
 
 
 @pytest.mark.parametrize("name", queries_of("operators"))
-def test_query_matches_its_statement(name, assert_query_matches):
-    assert_query_matches(getattr(queries, name), statement(name))
+def test_query_matches_its_statement(name, assert_query_matches, side_by_side):
+    def check(name):
+        assert_query_matches(getattr(queries, name), statement(name))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", PUBLISHED)

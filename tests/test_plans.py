@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.queries import orders_consolidated
 from cartwheel.plans import queries
-from cartwheel.plans.compaction import compact_lines, read_purchases
+from cartwheel.plans.compaction import compact_lines, read_purchases, totals_by_month_and_state
 from cartwheel.plans.layers import LAYER_TABLES, csv_source, refresh_bronze, refresh_gold
 from cartwheel.plans.refresh import FAILED, SUCCESS, RefreshFailed, refresh_all
 from cartwheel.sources.csv_files import write_csv
@@ -30,8 +30,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(name, assert_query_matches):
-    assert_query_matches(getattr(queries, name), statement(STATEMENTS[name]))
+def test_query_matches_its_statement(name, assert_query_matches, side_by_side):
+    def check(name):
+        assert_query_matches(getattr(queries, name), statement(STATEMENTS[name]))
+
+    side_by_side(check)
 
 
 def test_the_raw_layer_holds_the_csv_files_unchanged(spark, warehouse, odd_dir, tmp_path):
@@ -86,6 +89,8 @@ def test_compaction_keeps_every_row_and_lets_reads_skip_data(spark, warehouse, o
     scattered = table.read()
     assert compact_lines(table) == scattered.count()
     assert_rows(table.read(), tuples(scattered))
+    totals = totals_by_month_and_state(table.read())
+    assert_rows(totals, tuples(totals_by_month_and_state(scattered)))
     assert len(table.read().inputFiles()) < len(scattered.inputFiles()) / 2
 
     march = read_purchases(table, date(2023, 3, 12), date(2023, 3, 20), ["QR", "XE"])
@@ -95,3 +100,10 @@ def test_compaction_keeps_every_row_and_lets_reads_skip_data(spark, warehouse, o
     assert_rows(march, expected)
     assert "PartitionFilters: [isnotnull(purchase_month" in plan_of(march)
     assert "In(customer_state" in plan_of(march)
+
+
+def test_an_empty_table_can_be_compacted_and_filtered(spark, warehouse, empty_dir):
+    table = warehouse.silver("orders_consolidated")
+    table.replace(orders_consolidated(spark, empty_dir))
+    assert compact_lines(table) == 0
+    assert_rows(read_purchases(table, date(2023, 3, 12), date(2023, 3, 20)), [])

@@ -23,8 +23,11 @@ from tests.support import frame_of, tuples
 
 
 @pytest.mark.parametrize("name", queries_of("quality"))
-def test_query_matches_its_statement(name, assert_query_matches):
-    assert_query_matches(getattr(queries, name), statement(name))
+def test_query_matches_its_statement(name, assert_query_matches, side_by_side):
+    def check(name):
+        assert_query_matches(getattr(queries, name), statement(name))
+
+    side_by_side(check)
 
 
 def test_a_blocked_table_names_its_rules_and_keeps_its_earlier_version(spark, warehouse):

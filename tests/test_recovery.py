@@ -40,9 +40,12 @@ def unreliable_executors(spark):
 
 @pytest.mark.parametrize("name", ["order_status_history", "frequent_category_sets", "buyer_rfm"])
 def test_results_are_whole_despite_losses(
-    spark, sample_dir, many_partitions, unreliable_executors, name
+    spark, sample_dir, many_partitions, unreliable_executors, name, side_by_side
 ):
-    result = all_queries()[name](spark, sample_dir)
-    for _ in range(2):
-        assert_matches_sql(result, statement(name), sample_dir)
-        lose_executor(spark)
+    def check(name):
+        result = all_queries()[name](spark, sample_dir)
+        for _ in range(2):
+            assert_matches_sql(result, statement(name), sample_dir)
+            lose_executor(spark)
+
+    side_by_side(check)
