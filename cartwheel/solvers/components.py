@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from cartwheel.skew.joins import lookup
 from cartwheel.workspace import materialize, materialize_measured
 
+_PASSES_BY_ID = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` that is linked to another: a ``component`` label that it shares with them.
 
-    ``links`` has two columns of node ids. Each pass merges every node into the neighbour that a
-    fresh hash puts first. That removes a constant share of the nodes on average, so even one long
-    chain takes only a logarithmic number of passes, each smaller than the last. A hub's neighbours
-    are only ever aggregated, never gathered.
+    ``links`` has two columns of node ids. Each pass merges every node into its first neighbour.
+    The opening passes go by id, which is enough for stars and cliques. Later ones go by a fresh
+    hash. That removes a constant share of the nodes on average, so even one long chain takes only a
+    logarithmic number of passes, each smaller than the last. A hub's neighbours are only ever
+    aggregated, never gathered.
     """
     links = links.toDF("a", "b")
     labels = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
@@ -38,6 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _choose_hosts(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in the order given by ``seed``."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
+    places = [F.lit(0) if seed < _PASSES_BY_ID else F.xxhash64(F.lit(seed), end) for end in "ab"]
+    ends = [F.struct(place, F.col(end).alias("id")) for place, end in zip(places, "ab")]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
     return materialize(offers.groupBy("node").agg(F.min("first")["id"].alias("host")), "hosts")

@@ -33,6 +33,10 @@ class Files:
         matches = self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
@@ -69,9 +73,13 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = f"{path}.draft"
         with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, path)
 
     def make_folder(self, path: str) -> None:
