@@ -32,7 +32,9 @@ def tokenizer_file(name: str) -> str:
 def prose(seed: int, words: int) -> str:
     """Words that no other seed repeats in the same order."""
     dice = random.Random(f"prose {seed}")
-    return " ".join("".join(dice.choices("abcdeilmnorstu", k=dice.randint(2, 8))) for _ in range(words))
+    return " ".join(
+        "".join(dice.choices("abcdeilmnorstu", k=dice.randint(2, 8))) for _ in range(words)
+    )
 
 
 def table_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
@@ -42,7 +44,9 @@ def table_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFr
 
 
 def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    return table_of(spark, "doc_id long, text string, source string, lang string, n_chars long", rows)
+    return table_of(
+        spark, "doc_id long, text string, source string, lang string, n_chars long", rows
+    )
 
 
 def awkward_rows(first_id: int = 9_000) -> list[tuple]:

@@ -38,7 +38,9 @@ def test_words_are_found_and_told_apart(texts):
 
 
 def test_a_portion_exceeds_its_limit_only_as_a_single_row():
-    assert list(portions([2, 3, 9, 0, 5, 1], 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    assert list(portions([2, 3, 9, 0, 5, 1], 5)) == [
+        slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)
+    ]
 
 
 @given(small_numbers, some.integers(1, 7))

@@ -32,7 +32,9 @@ def library(vocabulary):
 def test_any_text_is_encoded_like_the_library_and_decoded_back(vocabulary, library, texts):
     encoded = byte_bpe.encode_texts([text.encode() for text in texts], vocabulary)
     assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
-    assert byte_bpe.decode_lists(encoded, vocabulary).to_pylist() == [text.encode() for text in texts]
+    assert byte_bpe.decode_lists(encoded, vocabulary).to_pylist() == [
+        text.encode() for text in texts
+    ]
 
 
 @settings(max_examples=500)
@@ -63,5 +65,7 @@ def test_unknown_ids_decode_to_null(vocabulary, library):
 def test_tables_make_the_round_trip(spark, vocabulary, library, rows):
     encoded = byte_bpe.encode(with_clashes(documents_of(spark, rows), "token_ids"), vocabulary)
     decoded = byte_bpe.decode(spark, F.col("token_ids"), vocabulary)
-    expected = [(at, library.encode_ordinary(text or ""), (text or "").encode()) for at, text in rows]
+    expected = [
+        (at, library.encode_ordinary(text or ""), (text or "").encode()) for at, text in rows
+    ]
     assert_rows(encoded.select("doc_id", "token_ids", decoded), expected)

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from cartwheel.llm import queries
 from cartwheel.llm.boosting import Boosting, fit_trees
 from cartwheel.llm.corpus import read_table
-from cartwheel.llm.language import Training, identify_languages, identify_texts, train_language_model
+from cartwheel.llm.language import (
+    Training,
+    identify_languages,
+    identify_texts,
+    train_language_model,
+)
 from cartwheel.llm.quality_classifier import (
     STATISTICS,
     keep_good,
@@ -34,7 +39,9 @@ def language_model(documents):
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir, documents):
-    answers = queries.document_languages(spark, sample_dir).where("held_out").join(documents, "doc_id")
+    answers = queries.document_languages(spark, sample_dir).where("held_out").join(
+        documents, "doc_id"
+    )
     right = [row["lang_pred"] == row["lang"] for row in records(answers.drop("text"))]
     assert len(right) > 200 and np.mean(right) > 0.98
 
@@ -56,7 +63,9 @@ def test_an_unknown_script_is_rejected(language_model):
 
 def test_the_end_of_a_text_counts_as_much_as_its_start(documents, language_model):
     long_texts = documents.where("n_chars > 2000")
-    german, french = (long_texts.where(F.col("lang") == lang).first()["text"] for lang in ("de", "fr"))
+    german, french = (
+        long_texts.where(F.col("lang") == lang).first()["text"] for lang in ("de", "fr")
+    )
     text = german[:2_000] * 50 + french[:2_000] * 200
     assert identify_texts([text.encode()], language_model)["lang_pred"].tolist() == ["fr"]
 
@@ -115,7 +124,9 @@ def test_held_out_quality_is_predicted(spark, large_sample_dir):
 def test_awkward_rows_and_labels_get_a_score(spark):
     taught = [(at, prose(at, 80).replace(" ", " " if at % 2 else "### ")) for at in range(60)]
     rows = with_clashes(documents_of(spark, [*taught, *awkward_rows()]), "score", "quality")
-    labels = [(at, at % 2) for at in range(40)] + [(1, 1), (2, None), (None, 1), (777, 0), (8_999, 1)]
+    labels = [(at, at % 2) for at in range(40)] + [
+        (1, 1), (2, None), (None, 1), (777, 0), (8_999, 1)
+    ]
     model = train_quality_model(rows, table_of(spark, LABELS, labels), max_training_rows=35)
     scored = records(score_quality(rows, model))
     assert len(scored) == rows.count() and all(0 <= row["score"] <= 1 for row in scored)

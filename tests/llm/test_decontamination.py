@@ -44,13 +44,21 @@ def test_hits_equal_brute_force(spark, window):
     items += [(100, " ".join(passage)), (100, " ".join(passage)), (101, "ÉCOLE"), (102, "ha ha ha")]
     items += [(None, "twice spaced"), (103, None), (104, "?!")]
     texts = [babble(dice.randint(0, 200)) for _ in range(60)]
-    texts += [f"{prose(2, 247)} {'-'.join(passage[3 : 3 + size]).upper()}" for size in (5, 12, 13, 30)]
-    texts += [f"{' '.join(passage[:13])} {prose(3, 248)}", " ".join(passage[:7]), " ".join(passage[7:13])]
+    texts += [
+        f"{prose(2, 247)} {'-'.join(passage[3 : 3 + size]).upper()}" for size in (5, 12, 13, 30)
+    ]
+    texts += [
+        f"{' '.join(passage[:13])} {prose(3, 248)}", " ".join(passage[:7]), " ".join(passage[7:13])
+    ]
     rows = [*enumerate(texts), *awkward_rows(), (0, texts[0]), (None, texts[1])]
     documents = with_clashes(documents_of(spark, rows), "item_id", "n_words", "prints")
-    found = find_contamination(documents, with_clashes(table_of(spark, ITEMS, items), "doc_id"), window)
+    found = find_contamination(
+        documents, with_clashes(table_of(spark, ITEMS, items), "doc_id"), window
+    )
     columns = ("doc_id", "n_words", "n_hit", "spans.start", "spans.end", "item_ids", "contaminated")
-    assert_rows(found.select(*columns), [(at, *brute_force(text, items, window)) for at, text in rows])
+    assert_rows(
+        found.select(*columns), [(at, *brute_force(text, items, window)) for at, text in rows]
+    )
 
 
 def test_winnowing_keeps_a_minority_of_the_grams():
@@ -61,7 +69,9 @@ def test_winnowing_keeps_a_minority_of_the_grams():
 
 def test_only_contaminated_rows_go(spark):
     passage = prose(1, 20)
-    rows = [(1, passage), (1, "clean"), (None, passage), (None, None), (2, f"{passage} {prose(2, 500)}")]
+    rows = [
+        (1, passage), (1, "clean"), (None, passage), (None, None), (2, f"{passage} {prose(2, 500)}")
+    ]
     documents = with_clashes(documents_of(spark, rows), "contaminated")
     kept = drop_contaminated(documents, table_of(spark, ITEMS, [(1, passage)]))
     assert kept.columns == documents.columns

@@ -18,7 +18,9 @@ COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
 def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     texts = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(w[at : at + size]) for at in range(max(len(w) - size + 1, bool(w)))} for w in texts]
+    sets = [
+        {tuple(w[at : at + size]) for at in range(max(len(w) - size + 1, bool(w)))} for w in texts
+    ]
     groups = list(range(len(rows)))
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         common = len(a & b)
@@ -28,7 +30,9 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     for group, (doc_id, _) in zip(groups, rows):
         ids[group] += [] if doc_id is None else [doc_id]
     least = [min(ids[group], default=None) for group in groups]
-    return [(row[0], len(found), first, row[0] == first) for row, found, first in zip(rows, sets, least)]
+    return [
+        (row[0], len(found), first, row[0] == first) for row, found, first in zip(rows, sets, least)
+    ]
 
 
 def edited(text: str, edits: int, dice: random.Random) -> str:
@@ -59,8 +63,8 @@ def test_groups_equal_brute_force(spark, many_partitions, size, slice_weight):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (8, other), (8, other + " x")]
-    rows += [(10, None), (11, None), (12, " ")]
+    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text)]
+    rows += [(8, other), (8, other + " x"), (10, None), (11, None), (12, " ")]
     documents = with_clashes(documents_of(spark, rows), "group", "kept")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
@@ -72,7 +76,9 @@ def test_no_documents_give_no_rows(spark):
 
 
 def signature_pairs(minhash: MinHash, common: int, own: int, count: int):
-    values = np.random.default_rng(0).integers(2**63, size=(count, common + 2 * own), dtype=np.uint64)
+    values = np.random.default_rng(0).integers(
+        2**63, size=(count, common + 2 * own), dtype=np.uint64
+    )
     signatures = [minhash.signature(part) for row in values for part in (row[own:], row[:-own])]
     return np.array(signatures), np.arange(2 * count).reshape(-1, 2)
 

@@ -18,10 +18,14 @@ def brute_force(text: str) -> tuple:
     lines = [line for line in text.encode().split(b"\n") if line.strip()]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeats = {at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+    repeats = {
+        at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)
+    }
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(
+        repeats
+    ), failed
 
 
 def test_statistics_equal_brute_force(spark):
@@ -30,27 +34,38 @@ def test_statistics_equal_brute_force(spark):
     rows = [(at, "".join(dice.choices(signs, k=at))) for at in range(120)] + awkward_rows()
     documents = with_clashes(documents_of(spark, rows), "words", "host", "lines", "n_words", "kept")
     found = apply_quality_rules(documents)
-    assert_rows(found.select("doc_id", *STATISTICS), [(at, *brute_force(t or "")) for at, t in rows])
+    assert_rows(
+        found.select("doc_id", *STATISTICS), [(at, *brute_force(t or "")) for at, t in rows]
+    )
 
 
 def test_lines_go_where_their_host_repeats_them(spark):
     banner = prose(0, 70)
-    rows = [(at, f"Page {at} of  9\n{prose(at, 60)}\n\nPAGE 0 OF 1\r", "busy") for at in range(1, 5)]
+    rows = [
+        (at, f"Page {at} of  9\n{prose(at, 60)}\n\nPAGE 0 OF 1\r", "busy") for at in range(1, 5)
+    ]
     rows += [(at, f"Page 1 of 9\n{prose(at, 60)}", "calm") for at in (11, 12, 13, 13, 13)]
-    rows += [(at, f"{banner}\n{prose(at, own)}", None) for at, own in enumerate([0, 69, 70, 200], 21)]
+    rows += [
+        (at, f"{banner}\n{prose(at, own)}", None) for at, own in enumerate([0, 69, 70, 200], 21)
+    ]
     judged = apply_quality_rules(documents_of(spark, rows))
     assert judged.count() == len(rows)
     found = keyed(judged.distinct(), "doc_id")
     assert found[1]["clean_text"] == f"{prose(1, 60)}\n"
-    assert (found[1]["removed_lines"], found[1]["removed_words"], found[1]["kept"]) == ([0, 3], 8, True)
+    assert (found[1]["removed_lines"], found[1]["removed_words"], found[1]["kept"]) == (
+        [0, 3], 8, True
+    )
     assert found[13]["clean_text"] == f"Page 1 of 9\n{prose(13, 60)}"
     assert [found[at]["kept"] for at in (21, 22, 23, 24)] == [False, False, True, True]
 
 
 def test_the_limit_follows_the_size_of_the_host(spark):
-    rows = [(at, "in five" if at < 5 else "in six" if at < 11 else prose(at, 3), "a") for at in range(50)]
+    texts = ["in five"] * 5 + ["in six"] * 6 + [prose(at, 3) for at in range(39)]
+    rows = [(at, text, "a") for at, text in enumerate(texts)]
     rows += [(at, "in nine" if at < 109 else prose(at, 3), "b") for at in range(100, 300)]
-    judged = apply_quality_rules(documents_of(spark, rows), limits=Limits(line_percent=10, never_allowed=8))
+    judged = apply_quality_rules(
+        documents_of(spark, rows), limits=Limits(line_percent=10, never_allowed=8)
+    )
     expected = [(at,) for at in (*range(5, 11), *range(100, 109))]
     assert tuples(judged.where("depleted"), "doc_id") == expected
 

@@ -16,7 +16,14 @@ from cartwheel.llm import queries
 from cartwheel.llm.corpus import read_table
 from cartwheel.llm.secret_scan import MASK
 from cartwheel.statements import statement
-from tests.llm.corpora import awkward_rows, documents_of, prose, table_of, tokenizer_file, with_clashes
+from tests.llm.corpora import (
+    awkward_rows,
+    documents_of,
+    prose,
+    table_of,
+    tokenizer_file,
+    with_clashes,
+)
 from tests.support import assert_matches_sql, assert_rows, records, tuples
 
 
@@ -24,7 +31,9 @@ from tests.support import assert_matches_sql, assert_rows, records, tuples
 def library():
     vocabulary = queries.multilingual_vocabulary()
     ranks = vocabulary.ranks()
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.mark.parametrize(
@@ -56,8 +65,11 @@ def test_round_trip_digests_match_the_library(spark, sample_dir, library):
 def test_stored_tokens_match_the_library(spark, sample_dir):
     doc_ids, texts = zip(*tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u4") for text in texts]
-    expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
+    ids = [np.array([*encoding.ids, 2], "<u4") for encoding in encodings]
+    expected = zip(
+        doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids)
+    )
     assert_rows(queries.stored_tokens(spark, sample_dir), list(expected))
 
 

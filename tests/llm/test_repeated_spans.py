@@ -15,7 +15,9 @@ from cartwheel.llm.run_length_index import RunLengthIndex
 from tests.llm.corpora import awkward_rows, documents_of, prose, with_clashes
 from tests.support import assert_rows
 
-strings = some.lists(some.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9]), max_size=12).map(b"".join)
+fragments = some.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9])
+strings = some.lists(fragments, max_size=12).map(b"".join)
+texts_and_pattern = some.tuples(some.lists(strings, min_size=1, max_size=4), strings)
 
 
 def as_rows(collections: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -26,7 +28,7 @@ def as_rows(collections: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.
 
 
 @settings(max_examples=300)
-@given(some.lists(some.tuples(some.lists(strings, min_size=1, max_size=4), strings), min_size=1, max_size=3))
+@given(some.lists(texts_and_pattern, min_size=1, max_size=3))
 def test_matching_statistics_equal_brute_force(cases):
     index = RunLengthIndex(*as_rows([texts for texts, _ in cases]))
     found = index.matching_statistics(*as_rows([[pattern] for _, pattern in cases]))
@@ -54,7 +56,9 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
                 removed[start : start + size] = [True] * size
         runs = [list(run) for gone, run in groupby(range(len(text)), removed.__getitem__) if gone]
         kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
-        results.append((doc_id, len(text), [run[0] for run in runs], [run[-1] + 1 for run in runs], kept))
+        results.append(
+            (doc_id, len(text), [run[0] for run in runs], [run[-1] + 1 for run in runs], kept)
+        )
     return results
 
 
@@ -70,7 +74,9 @@ def test_removal_equals_brute_force(spark, size, block_bytes, common_from):
 
     texts = [patchwork() for _ in range(150)] + [source] * 40
     texts += ["".join(dice.choices("ab", [9, 1], k=150)) for _ in range(30)]
-    texts += ["a" * 49, "a" * 50, "a" * 300, "\0" * 60, "\0" * 50, prose(-1, 40_000)[70_001:140_000]]
+    texts += [
+        "a" * 49, "a" * 50, "a" * 300, "\0" * 60, "\0" * 50, prose(-1, 40_000)[70_001:140_000]
+    ]
     dice.shuffle(texts)
     rows = [*enumerate(texts, -20), *awkward_rows(), (None, source)]
     documents = with_clashes(documents_of(spark, rows), "block", "kept", "to")

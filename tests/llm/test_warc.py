@@ -21,7 +21,8 @@ from tests.support import assert_rows, plan_of, tuples
 
 PAGES = "page_id long, url string, html string"
 FOREIGN_RECORDS = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\nNote: one\r\n two\r\n\r\ninfo\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n"
+    b"Note: one\r\n two\r\n\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nwarc-type: request\r\nWARC-Target-URI: http://a.example/\r\n"
     b"Content-Type: application/http\r\nContent-Length: 18\r\n\r\nGET / HTTP/1.1\r\n\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\n"
@@ -48,7 +49,9 @@ def read_directly(path, columns: str, *filters: api.Filter, partition_bytes: int
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_pages_come_back_with_revisits(spark, tmp_path, min_revisit_bytes):
     distinct = [*AWKWARD_TEXTS[2:], prose(1, 300_000), b"".join(FOREIGN_RECORDS).decode()]
-    pages = [(100 + at, "http://a.example/\r\nWARC-Type: x", html) for at, html in enumerate(distinct)]
+    pages = [
+        (100 + at, "http://a.example/\r\nWARC-Type: x", html) for at, html in enumerate(distinct)
+    ]
     pages += [(1, None, "same"), (None, "u", "same"), (7, "u", "same"), (7, "u", "same")]
     pages += [(2, "u", None), (3, "v", "")]
     rows = with_clashes(table_of(spark, PAGES, pages), "payload", "sha1", "original", "record_type")
@@ -69,7 +72,9 @@ def test_no_pages_give_no_records(spark, tmp_path):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_files_are_split_at_records(spark, tmp_path, compression):
     payloads = [os.urandom(size) + FOREIGN_RECORDS[0] for size in range(0, 3_000, 100)]
-    rows = table_of(spark, "record_type string, payload binary", [("resource", p) for p in payloads])
+    rows = table_of(
+        spark, "record_type string, payload binary", [("resource", p) for p in payloads]
+    )
     write_warc(rows.coalesce(1), str(tmp_path), compression=compression, fileBytes=30_000)
     assert len(list(tmp_path.glob("*.offsets"))) == 2
     (tmp_path / "lost-task.warc.draft").write_bytes(FOREIGN_RECORDS[0])
@@ -84,7 +89,9 @@ def test_foreign_archives_are_read(spark, tmp_path):
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN_RECORDS)))
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN_RECORDS)))
     (tmp_path / "empty.warc").touch()
-    [rows] = read_directly(tmp_path, "record_type string, note string, http_status int, payload binary")
+    [rows] = read_directly(
+        tmp_path, "record_type string, note string, http_status int, payload binary"
+    )
     assert rows == 3 * [
         ("warcinfo", "one two", None, b"info"),
         ("request", None, None, b""),
@@ -108,7 +115,9 @@ def test_foreign_archives_are_read(spark, tmp_path):
 def test_only_wanted_payloads_are_read(spark, tmp_path, monkeypatch, condition, kinds):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN_RECORDS))
     decoded = []
-    monkeypatch.setattr(Record, "read_rest", lambda r: decoded.append(r.headers["warc-type"]) or b"")
+    monkeypatch.setattr(
+        Record, "read_rest", lambda r: decoded.append(r.headers["warc-type"]) or b""
+    )
     [rows] = read_directly(tmp_path, "record_type string, note string", condition)
     assert ([row[0] for row in rows], decoded) == (kinds, [])
     read_directly(tmp_path, "note string, payload binary", condition)
