@@ -3,11 +3,13 @@
 Two reductions keep this exact without listing the pairs. Products that lie in exactly the same bulk
 baskets are interchangeable, so they form one *bundle*. And a bundle never looks for partners in its
 largest basket, its *home*: whoever it would meet only there shares just that one order with it. An
-order with a million products is therefore never paired at all.
+order with a million products is therefore never paired at all. The remaining comparisons run in
+tiles, which pass on only counts, best partners or spanning links.
 """
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.skew.expansion import spread
 from cartwheel.skew.joins import lookup
+from cartwheel.solvers.components import spanning_forests
 from cartwheel.workspace import materialize
 
-# The bundles of one bulk basket are compared in this many tasks.
-_TILES = 32
+# A tile pairs about this many bundles of a basket with as many others, or fewer.
+_SLICE_BUNDLES = 512
+_TILE = ("row", "column")
 
 
 def best_pairs(pairs: DataFrame, owner: str, count: int) -> DataFrame:
@@ -47,6 +51,7 @@ class BulkBaskets:
         products = self.members.groupBy("product_id").agg(
             home["order_id"].alias("home"),
             home["size"].alias("home_size"),
+            F.count(F.lit(1)).alias("baskets"),
             *(F.bit_xor(digest).alias(name) for name, digest in digests.items()),
         )
         bundles = products.groupBy(*digests).agg(
@@ -56,40 +61,68 @@ class BulkBaskets:
         return materialize(bundled.drop(*digests), "bundled-products")
 
     @cached_property
-    def _meetings(self) -> DataFrame:
-        """The partners that a bundle meets ``away`` from home, and if they are ``at_home`` too."""
+    def _tiles(self) -> DataFrame:
+        """The ``visitors`` and ``members`` that each tile needs of each basket.
+
+        Bundles are hashed into slices, and a tile pairs the visitors of one slice with the members
+        of another. It also gets the members of its visitors' homes.
+        """
         namesakes = self._bundles.where(F.col("product_id") == F.col("bundle"))
         present = lookup(self.members, namesakes, "product_id", "inner")
-        visitors = present.where(F.col("order_id") != F.col("home")).select(
-            "order_id", "bundle", "home", F.pmod(F.hash("bundle"), _TILES).alias("tile")
-        )
-        hosts = present.select(
-            "order_id",
-            F.col("bundle").alias("partner_bundle"),
-            F.col("bundle_size").alias("partner_size"),
-            F.explode(F.lit(list(range(_TILES)))).alias("tile"),
-        )
-        met = (
-            spread(visitors, "order_id", "tile")
-            .join(hosts, ["order_id", "tile"])
-            .groupBy("bundle", "home", "partner_bundle", "partner_size")
+        present = present.select("order_id", "bundle", "bundle_size", "home")
+        present = materialize(present, "present-bundles")
+        most_bundles = present.groupBy("order_id").count().agg(F.max("count")).first()[0]
+        own_slice = F.pmod(F.hash("bundle"), math.ceil(most_bundles / _SLICE_BUNDLES))
+        members = present.withColumn("column", own_slice)
+        visitors = present.where(F.col("order_id") != F.col("home")).withColumn("row", own_slice)
+        columns = members.groupBy("order_id").agg(F.collect_set("column").alias("columns"))
+        needs = visitors.select(F.explode(F.array("order_id", "home")).alias("order_id"), "row")
+        rows = needs.groupBy("order_id").agg(F.collect_set("row").alias("rows"))
+        visitors = lookup(visitors, columns, "order_id").withColumn("column", F.explode("columns"))
+        members = lookup(members, rows, "order_id").withColumn("row", F.explode("rows"))
+        entries = visitors.select(*_TILE, "order_id", F.struct("bundle", "home").alias("visitor"))
+        partner = F.expr("struct(bundle AS partner_bundle, bundle_size AS partner_size) AS member")
+        entries = entries.unionByName(members.select(*_TILE, "order_id", partner), True)
+        lists = (F.collect_list(name).alias(f"{name}s") for name in ("visitor", "member"))
+        return spread(entries, *_TILE).groupBy(*_TILE, "order_id").agg(*lists)
+
+    def _meetings(self) -> DataFrame:
+        """The partners that a bundle meets ``away`` from home, and if they are ``at_home`` too.
+
+        These pairs exist only inside the task of their tile, and are reduced before they leave it.
+        """
+        # A visitor without a bundle stands for the basket itself, and so marks who lives there.
+        host = F.struct(F.lit(None).alias("bundle"), F.col("order_id").alias("home"))
+        same_home = Window.partitionBy(*_TILE, "home", "partner_bundle")
+        return (
+            self._tiles.select(*_TILE, "members", F.inline(F.array_append("visitors", host)))
+            .select(*_TILE, "bundle", "home", F.inline("members"))
+            .groupBy(*_TILE, "bundle", "home", "partner_bundle", "partner_size")
             .agg(F.count(F.lit(1)).alias("away"))
+            .withColumn("at_home", F.max(F.isnull("bundle").cast("int")).over(same_home))
+            .where(F.isnotnull("bundle"))
         )
-        return materialize(self._with_at_home(met, "partner_bundle").drop("home"), "meetings")
 
     def with_shared_orders(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``bulk_orders`` that hold both ``product_id`` and ``partner_id``."""
-        bundles = self._bundles.select("product_id", "bundle", "home")
-        rows = lookup(pairs, bundles, "product_id")
-        rows = lookup(rows, bundles.drop("home").toDF("partner_id", "partner_bundle"), "partner_id")
-        rows = lookup(rows, self._meetings.drop("at_home"), ["bundle", "partner_bundle"])
-        shared = (F.zeroifnull("away") + F.col("at_home")).alias("bulk_orders")
-        return self._with_at_home(rows, "partner_id").select(*pairs.columns, shared)
+        """Add the ``bulk_orders`` that hold both ``product_id`` and ``partner_id``.
+
+        The baskets of whichever product is in fewer are searched for the other.
+        """
+        pair, members = ["product_id", "partner_id"], self.members.select("order_id", "product_id")
+        baskets, asked = members.groupBy("product_id").count(), pairs.select(*pair)
+        for end in pair:
+            asked = lookup(asked, baskets.toDF(end, f"{end}_baskets"), end, "inner")
+        ends = [F.expr(f"struct({end}_baskets AS baskets, {end} AS id)") for end in pair]
+        asked = asked.withColumns({"rare": F.least(*ends)["id"], "other": F.greatest(*ends)["id"]})
+        found = lookup(asked, members.toDF("order_id", "rare"), "rare", "inner")
+        found = lookup(found, members.toDF("order_id", "other"), ["order_id", "other"], "left_semi")
+        shared = found.groupBy(*pair).agg(F.count(F.lit(1)).alias("bulk_orders"))
+        return pairs.join(shared, pair, "left").fillna({"bulk_orders": 0})
 
     def partner_counts(self, min_orders: int) -> DataFrame:
         """Each product's number of ``partners`` that share ``min_orders`` bulk baskets with it."""
         if min_orders == 1:
-            housemates, others = F.col("home_size") - 1, self._meetings.where("at_home = 0")
+            housemates, others = F.col("home_size") - 1, self._meetings().where("at_home = 0")
         else:
             housemates, others = F.lit(0), self._linked(min_orders)
         itself = (F.col("bundle") == F.col("partner_bundle")).cast("int")
@@ -104,7 +137,9 @@ class BulkBaskets:
         firsts = self._bundles.select("bundle", "product_id").toDF("partner_bundle", "partner_id")
         firsts = best_pairs(firsts.withColumn("pair_orders", F.lit(0)), "partner_bundle", count + 1)
         firsts = firsts.select("partner_bundle", "partner_id")
-        offers = lookup(self._linked(min_orders), firsts, "partner_bundle", "inner")
+        linked = self._linked(min_orders).withColumn("partner_id", F.col("partner_bundle"))
+        closest = best_pairs(linked, "bundle", count + 1).drop("partner_id")
+        offers = lookup(closest, firsts, "partner_bundle", "inner")
         return (
             lookup(self._bundles, best_pairs(offers, "bundle", count + 1), "bundle", "inner")
             .where(F.col("product_id") != F.col("partner_id"))
@@ -113,18 +148,12 @@ class BulkBaskets:
 
     def spanning_links(self, min_orders: int) -> DataFrame:
         """Enough pairs to connect all products that share ``min_orders`` bulk baskets."""
-        between = self._linked(min_orders).select("bundle", "partner_bundle")
-        cohesive = between.where(F.col("bundle") == F.col("partner_bundle")).select("bundle")
-        within = lookup(self._bundles, cohesive, "bundle", "left_semi")
+        between = spanning_forests(self._linked(min_orders).select("bundle", "partner_bundle"))
+        within = self._bundles.where(F.col("baskets") >= min_orders)
         return between.union(within.select("product_id", "bundle"))
 
     def _linked(self, min_orders: int) -> DataFrame:
         if min_orders < 2:
             raise ValueError("Pairs that share a single bulk order can be counted, not listed.")
-        linked = self._meetings.withColumn("pair_orders", F.col("away") + F.col("at_home"))
+        linked = self._meetings().withColumn("pair_orders", F.col("away") + F.col("at_home"))
         return linked.where(F.col("pair_orders") >= min_orders)
-
-    def _with_at_home(self, rows: DataFrame, partner: str) -> DataFrame:
-        residents = self.members.select("order_id", "product_id", F.lit(1))
-        found = lookup(rows, residents.toDF("home", partner, "at_home"), ["home", partner])
-        return found.fillna({"at_home": 0})

@@ -6,7 +6,9 @@ handled, just as exactly, by `BulkBaskets`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +87,7 @@ class CoPurchases:
         less its own.
         """
         numbers = numbers.select("product_id", "id")
-        pairs = lookup(self._ordinary_pairs(), numbers, "product_id")
+        pairs = lookup(self._ordinary_pairs, numbers, "product_id")
         pairs = lookup(pairs, numbers.toDF("partner_id", "receiver"), "partner_id")
         pairs = materialize(pairs.select("id", "receiver", "orders"), "pairs")
         bulk = self._bulk and materialize(lookup(self._bulk.members, numbers, "product_id"), "bulk")
@@ -112,9 +114,11 @@ class CoPurchases:
         """
         from_bulk = 1 / self._max_paired_basket
         if min_share <= from_bulk:
-            raise ValueError(f"min_share must exceed {from_bulk}, which bulk orders alone can give")
+            # Bulk baskets alone could give that share, so larger baskets must count as ordinary.
+            wider = CoPurchases(self.members, math.ceil(2 / min_share))
+            return wider.companions(min_share, lone_baskets)
         share = (F.col("attention") / (F.col("baskets") + lone_baskets)).cast("double")
-        pairs = lookup(self._ordinary_pairs().drop("orders"), self.baskets_per_product(), _PAIR[0])
+        pairs = lookup(self._ordinary_pairs.drop("orders"), self.baskets_per_product(), _PAIR[0])
         if self._bulk:
             close, members = pairs.where(share >= min_share - from_bulk), self._bulk.members
             partners = members.select("order_id", F.col("product_id").alias("partner_id"))
@@ -125,9 +129,10 @@ class CoPurchases:
             pairs = pairs.agg(F.sum("attention").alias("attention"))
         return pairs.where(share >= min_share).select(*_PAIR, share.alias("share"))
 
+    @cached_property
     def _ordinary_pairs(self) -> DataFrame:
         """Both directions of the pairs in ordinary baskets, with their ``orders`` there."""
-        return (
+        pairs = (
             self._ordinary.groupBy("order_id")
             .agg(F.collect_list("product_id").alias("basket"))
             .withColumn("size", F.size("basket"))
@@ -140,10 +145,11 @@ class CoPurchases:
                 F.sum(_attention(F.col("size"))).alias("attention"),
             )
         )
+        return materialize(pairs, "ordinary-pairs")
 
     def _listed_pairs(self, min_orders: int) -> DataFrame:
         """Pairs that share an ordinary basket: all their ``pair_orders``, and the bulk ones."""
-        pairs = self._ordinary_pairs()
+        pairs = self._ordinary_pairs
         if self._bulk:
             pairs = self._bulk.with_shared_orders(pairs)
         else:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +49,33 @@ def _choose_hosts(links: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(place, F.col(end).alias("id")) for place, end in zip(places, "ab")]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
     return materialize(offers.groupBy("node").agg(F.min("first")["id"].alias("host")), "hosts")
+
+
+def spanning_forests(links: DataFrame) -> DataFrame:
+    """Thin out each partition's links to one per node, without a shuffle or a lost connection."""
+
+    def stars(dense: pa.Table) -> pa.Table:
+        """A link from each node to one chosen node of its component."""
+        ends = pa.chunked_array([*dense[0].chunks, *dense[1].chunks], dense[0].type)
+        coded = ends.combine_chunks().dictionary_encode()
+        pairs, nodes = coded.indices.to_numpy().reshape(2, -1), np.arange(len(coded.dictionary))
+        roots = nodes.copy()
+        while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            pairs = roots[pairs]
+        columns = [coded.dictionary.take(side[roots != nodes]) for side in (nodes, roots)]
+        return pa.table(columns, schema=dense.schema)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, forest_size, size = [], 0, 0
+        for batch in batches:
+            held.append(pa.Table.from_batches([batch]))
+            if (size := size + len(batch)) > 2 * forest_size:
+                held = [stars(pa.concat_tables(held))]
+                size = forest_size = len(held[0])
+        if held:
+            yield from stars(pa.concat_tables(held)).to_batches()
+
+    return links.mapInArrow(thin, links.schema)

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import groupby, permutations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,14 +107,15 @@ def test_values_pass_through_bulk_baskets(spark, purchases, shared):
     assert_rows(passed.groupBy("id").sum("value"), expected.items())
 
 
-def test_companions_get_their_share_of_bulk_baskets(purchases, baskets):
+@pytest.mark.parametrize("least", [0.1675, 0.0313])
+def test_companions_get_their_share_of_bulk_baskets(purchases, baskets, least):
     holding, shares = Counter(name for basket in baskets for name in basket), Counter()
     for basket in baskets:
         for product, partner in permutations(basket, 2):
             shares[product, partner] += 1 / (len(basket) - 1) / holding[product]
-    expected = [(*pair, share) for pair, share in shares.items() if share >= 0.1675]
+    expected = [(*pair, share) for pair, share in shares.items() if share >= least]
     assert len(expected) > 10
-    assert_rows(purchases.companions(0.1675, lone_baskets=0), expected)
+    assert_rows(purchases.companions(least, lone_baskets=0), expected)
 
 
 def test_two_orders_of_the_whole_catalogue_are_not_paired(spark):
@@ -122,3 +124,25 @@ def test_two_orders_of_the_whole_catalogue_are_not_paired(spark):
     families = find_families(purchases).drop("product_id").distinct()
     assert tuples(families) == [("p000000", 100_000, 99_999)]
     assert cross_selling_partners(purchases).count() == 500_000
+
+
+def test_overlapping_bulk_orders_are_compared_without_storing_pairs(spark, tmp_path, monkeypatch):
+    holds = (np.arange(1, 2_048)[:, None] >> np.arange(11)) & 1
+    members = [(f"o{order}", f"p{at:04d}") for at, order in np.argwhere(holds)]
+    shared = holds @ holds.T * ~np.eye(len(holds), dtype=bool)
+    monkeypatch.setattr("cartwheel.workspace.shared_folder", lambda _: str(tmp_path))
+
+    purchases = CoPurchases(spark.createDataFrame(members, ["order_id", "product_id"]))
+    best = [
+        (f"p{at:04d}", f"p{partner:04d}", row[partner], rank)
+        for at, row in enumerate(shared)
+        for rank, partner in enumerate(np.argsort(-row, kind="stable")[:5], start=1)
+        if row[partner] >= 2
+    ]
+    assert_rows(purchases.top_partners(2, 5), best)
+    neighbours, links = ((shared >= least).sum(axis=1) for least in (1, 2))
+    assert_rows(purchases.partner_counts(1), [(f"p{at:04d}", n) for at, n in enumerate(neighbours)])
+    families = [(f"p{at:04d}", (links > 0).sum() if n else 1, n) for at, n in enumerate(links)]
+    assert_rows(find_families(purchases).drop("family_id"), families)
+    stored = tmp_path.rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < 6 * len(members)
