@@ -35,8 +35,6 @@ _TRACK_RECORDS = {
 _RECORD_COLUMNS = "key array<string>, usual double, total double, orders bigint, name string"
 # A record counts as if it also held this many average orders, which damps short ones.
 _PRIOR_ORDERS = 3
-# Durations are read as at most this long, so that a mistyped year cannot bend the fit.
-_LONGEST_DAYS = 120.0
 
 
 def describe_orders(sales: Sales) -> DataFrame:
@@ -69,7 +67,8 @@ def describe_orders(sales: Sales) -> DataFrame:
 
 
 def _log_days(column: str) -> Column:
-    return F.when(F.isnotnull(column), F.log1p(F.least(column, F.lit(_LONGEST_DAYS))))
+    """On this scale, a duration with a mistyped year has little say in the fit."""
+    return F.log1p(column)
 
 
 def _records(folder: str) -> str:
@@ -142,6 +141,6 @@ def estimate_delivery_time(orders: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_days``. Without any delivery to learn from, that is the promised time."""
     described = _with_features(orders, folder, in_training=False)
     estimate = F.coalesce(F.expm1("log_days"), "promised_days")
-    days = F.greatest(F.least(estimate, F.lit(_LONGEST_DAYS)), F.lit(0.0))
+    days = F.greatest(estimate, F.lit(0.0))
     scored = with_value(described, f"{folder}/regression", "log_days")
     return scored.select(*orders.columns, days.alias("predicted_days"))

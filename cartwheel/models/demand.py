@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +13,32 @@ from cartwheel.operators.sales import Sales
 from cartwheel.sources.schemas import PURCHASED_AT
 from cartwheel.workspace import materialize
 
-# The weeks that the marketplace's growth is measured over, and those that set its present level.
-TREND_WEEKS = 78
-LEVEL_WEEKS = 13
-# A week's say in a category's share of the marketplace halves over this many weeks.
+# A week's say halves over this many weeks: in the marketplace's growth, in its present level, and
+# in a category's share of it.
+GROWTH_HALF_LIFE_WEEKS = 52
+LEVEL_HALF_LIFE_WEEKS = 6
 SHARE_HALF_LIFE_WEEKS = 12
 
 
-def _trend(totals: dict[int, int]) -> tuple[float, float]:
-    """Level at week 0 and weekly growth, by Theil and Sen's medians, which ignore sales peaks."""
-    series = [(week, totals.get(week, 0)) for week in range(min(totals, default=-1), 0)]
-    slopes = [
-        (later - early) / (end - start) for (start, early), (end, later) in combinations(series, 2)
-    ]
-    growth = median(slopes) if slopes else 0.0
-    return median(units - growth * week for week, units in series[-LEVEL_WEEKS:]), growth
+def _weighted_median(values: np.ndarray, weeks: np.ndarray, half_life: int) -> float:
+    order = np.argsort(values)
+    weights = np.cumsum(2 ** ((weeks[order] - weeks.max()) / half_life))
+    return float(values[order][np.searchsorted(weights, weights[-1] / 2)])
+
+
+def _trend(totals: list[tuple[int, int]]) -> tuple[float, float]:
+    """Level at week 0 and weekly growth of the weeks with sales, by medians, which ignore peaks.
+
+    As Theil proposed, each week of the earlier half is paired with one of the later half.
+    """
+    if not totals:
+        return 0.0, 0.0
+    (weeks, units), half = np.array(sorted(totals), float).T, len(totals) // 2
+    growth = 0.0
+    if half:
+        slopes = (units[half:] - units[:-half]) / (weeks[half:] - weeks[:-half])
+        growth = _weighted_median(slopes, weeks[half:], GROWTH_HALF_LIFE_WEEKS)
+    return _weighted_median(units - growth * weeks, weeks, LEVEL_HALF_LIFE_WEEKS), growth
 
 
 def forecast_demand(sales: Sales, first_week: date, weeks: int = 8) -> DataFrame:
@@ -46,8 +56,8 @@ def forecast_demand(sales: Sales, first_week: date, weeks: int = 8) -> DataFrame
         "weekly-units",
     )
     past = sold.where(F.col("week") < 0)
-    recent = past.where(F.col("week") >= -TREND_WEEKS).groupBy("week").sum("units")
-    level, growth = _trend(dict(recent.take(TREND_WEEKS)))
+    # One row per week, of which the calendar allows only so many.
+    level, growth = _trend(past.groupBy("week").sum("units").collect())
 
     weight = F.sum(F.col("units") * F.pow(2.0, F.col("week") / SHARE_HALF_LIFE_WEEKS))
     share = F.zeroifnull(F.try_divide("weight", past.agg(weight).scalar()))

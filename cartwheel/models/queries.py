@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.analytics.buyers import dated_orders
 from cartwheel.functions.dates import midnight
-from cartwheel.models import buyers, categories, delivery, review_text
+from cartwheel.models import buyers, categories, delivery, review_text, themes
 from cartwheel.models.anomalies import score_anomalies
 from cartwheel.models.demand import forecast_demand
 from cartwheel.models.freight import fit_freight
@@ -74,7 +74,7 @@ def review_sentiment(
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of review messages, with each theme's share and score per product category."""
     raw = RawTables(spark, data_dir)
-    return review_text.discover_themes(RawSales(raw.source), raw.reviews)
+    return themes.discover_themes(RawSales(raw.source), raw.reviews)
 
 
 def category_imputation(

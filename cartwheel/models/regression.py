@@ -53,8 +53,12 @@ def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
 
 
 def fit_value(rows: DataFrame, target: Column, path: str, penalty: float = 1e-3) -> None:
-    """Store a ridge regression for ``target``; rows where it is null are skipped."""
-    _fit(LinearRegression(regParam=penalty, solver="normal"), rows, target, path)
+    """Store a ridge regression for ``target``; rows where it is null are skipped.
+
+    Features keep their scales, so the penalty silences one that barely varies.
+    """
+    regression = LinearRegression(regParam=penalty, solver="normal", standardization=False)
+    _fit(regression, rows, target, path)
 
 
 def with_value(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from itertools import islice
@@ -11,9 +12,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.models import categories, queries, review_text
+from cartwheel.models import categories, delivery, queries, review_text
 from cartwheel.models.regression import feature_vector, fit_probability, with_probability
-from cartwheel.sources.schemas import REVIEWS
+from cartwheel.models.themes import discover_themes
+from cartwheel.operators.sales import StoredSales
+from cartwheel.sources.schemas import PUBLISHED, REVIEWS
 from tests.odd_data import odd_tables, write_tables
 from tests.support import assert_rows, frame_of, keyed, records, select, tuples
 
@@ -312,6 +315,45 @@ def test_themes_separate_praise_from_complaints_without_seeing_scores(spark, sam
     assert max(scores) - min(scores) > 1
 
 
+def test_planted_themes_come_apart_without_filler_in_their_labels(spark):
+    planted = {
+        "late": "atrasou demora semanas esperando transportadora".split(),
+        "broken": "quebrado trincado amassado riscado defeito".split(),
+        "wrong": "errado trocado diferente outro modelo".split(),
+    }
+    filler, dice = "que com para muito não produto entrega loja".split(), random.Random(0)
+    orders = [(f"o{at}", kind) for at, kind in enumerate(list(planted) * 300)]
+    # Made-up messages, in which filler outnumbers the words of their theme.
+    texts = [dice.sample(planted[kind], 2) + dice.sample(filler, 4) for _, kind in orders]
+    reviews = [
+        {"order_id": order, review_text.MESSAGE: " ".join(words)}
+        for (order, _), words in zip(orders, texts)
+    ]
+    lines = [{"order_id": order, "product_category_name": kind} for order, kind in orders]
+    sales = StoredSales(frame_of(spark, PUBLISHED["orders_consolidated"], *lines))
+    found = keyed(discover_themes(sales, frame_of(spark, REVIEWS, *reviews), themes=3), "category")
+    for kind, words in planted.items():
+        assert found[kind]["reviews"] == 300
+        assert sorted(found[kind]["top_terms"].split(", ")) == sorted(words)
+
+
+def test_a_slow_lane_is_predicted_as_slow_as_it_is(spark, tmp_path):
+    history = spark.range(200).selectExpr(
+        "'s' AS seller_id",
+        "'QR' AS seller_state",
+        "if(id % 2 = 0, 'QR', 'far') AS customer_state",
+        "id % 2 = 1 AS interstate",
+        "1 AS month",
+        "30d AS promised_days",
+        "2d AS handling_days",
+        "if(id % 2 = 0, 8d, 150d) AS actual_days",
+    )
+    delivery.train_delivery_time(history, str(tmp_path))
+    estimates = delivery.estimate_delivery_time(history, str(tmp_path))
+    found = tuples(estimates.select("actual_days", "predicted_days").distinct())
+    assert [predicted for _, predicted in found] == pytest.approx([8, 150], rel=0.05)
+
+
 def test_a_planted_oddity_heads_the_review_queue(spark, sample_dir, tmp_path):
     names = ("raw_orders", "raw_order_items", "raw_customers", "raw_payments")
     tables = {name: select(f"FROM {name}", sample_dir) for name in names}
