@@ -6,15 +6,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.catalog import PACKAGES, all_queries, queries_of
 from cartwheel.incremental.jobs import INCREMENTAL_JOBS, apply_changes
+from cartwheel.incremental.layers import IncrementalLayers
 from cartwheel.landing.jobs import load_delivery
+from cartwheel.landing.records import read_delivery
 from cartwheel.plans import layers
 from cartwheel.plans.compaction import compact_lines
+from cartwheel.plans.erasure import erase_inactive_buyers
 from cartwheel.plans.inventory import take_inventory
 from cartwheel.plans.refresh import describe_run, refresh_all
 from cartwheel.plans.sharing import export_summaries, report_headlines
@@ -37,20 +41,25 @@ def _spark(options: Options) -> SparkSession:
 
 
 def _warehouse(options: Options) -> Warehouse:
-    return Warehouse(_spark(options), options.warehouse)
+    return Warehouse(_spark(options), options.warehouse, options.buckets)
 
 
 def _source(options: Options) -> Source:
     spark = _spark(options)
     if options.parquet:
         return RawTables(spark, options.source).source
+    if options.quarantine:
+        records = layers.checked_csv_records(spark, options.source, dict(options.file))
+        return layers.quarantining(_warehouse(options), records)
     return layers.csv_source(spark, options.source, dict(options.file), options.infer_schema)
 
 
 def _refresh(options: Options) -> None:
     """Rebuild all three layers from the source files."""
     warehouse = _warehouse(options)
-    outcome = refresh_all(warehouse, _source(options))
+    outcome = refresh_all(
+        warehouse, _source(options), gate=options.gate, repeated_customers=options.quarantine
+    )
     describe_run(warehouse, outcome).withColumn("seconds", F.round("seconds", 1)).show(truncate=80)
     outcome.raise_if_failed()
 
@@ -62,7 +71,7 @@ def _bronze(options: Options) -> None:
 
 def _silver(options: Options) -> None:
     """Rebuild the cleaned layer from the raw layer."""
-    layers.refresh_silver(_warehouse(options))
+    layers.refresh_silver(_warehouse(options), options.repeated_customers)
 
 
 def _gold(options: Options) -> None:
@@ -72,7 +81,7 @@ def _gold(options: Options) -> None:
 
 def _export(options: Options) -> None:
     """Export the summaries as CSV."""
-    export_summaries(_warehouse(options), options.output)
+    export_summaries(_warehouse(options), options.output, single_file=not options.parts)
 
 
 def _report(options: Options) -> None:
@@ -101,7 +110,12 @@ def _compact(options: Options) -> None:
     layer, name = options.table.split("/", 1)
     table = _warehouse(options).table(layer, name)
     rows = compact_lines(table) if name == "orders_consolidated" else table.compact()
-    log.info("Rewrote %d rows. No longer needed: the Parquet files in %s", rows, table.obsolete())
+    log.info("Rewrote %d rows", rows)
+
+
+def _erase(options: Options) -> None:
+    """Erase the buyers whose last purchase lies before a day from all three layers."""
+    erase_inactive_buyers(_warehouse(options), options.before)
 
 
 def _land(options: Options) -> None:
@@ -115,6 +129,15 @@ def _apply(options: Options) -> None:
     apply_changes(options.job, _warehouse(options), options.changes, options.batch)
 
 
+def _update(options: Options) -> None:
+    """Carry a delivery of CSV files through all three layers, loading those first if new."""
+    warehouse = _warehouse(options)
+    tables = IncrementalLayers(warehouse)
+    if not tables.is_loaded():
+        tables.load(_source(options))
+    tables.apply(read_delivery(warehouse.spark, options.delivery), options.batch)
+
+
 def _stream(options: Options) -> None:
     """Keep a table current from arriving files."""
     warehouse = _warehouse(options)
@@ -147,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands; ``run`` in its result is the function to call."""
     parser = argparse.ArgumentParser("cartwheel", description="Marketplace analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
+    parser.add_argument("--buckets", type=int, help="of new tables that change batch by batch")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable[[Options], None], warehouse: bool = True) -> argparse.ArgumentParser:
@@ -156,7 +180,9 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument("--warehouse", required=True, help="folder of the stored tables")
         return added
 
-    for loading in (command(_refresh), command(_bronze)):
+    refreshing, updating = command(_refresh), command(_update)
+    refreshing.add_argument("--gate", action="store_true", help="stop if a hard rule is broken")
+    for loading in (refreshing, updating, command(_bronze)):
         loading.add_argument("--source", required=True, help="folder that holds <table>.csv")
         loading.add_argument(
             "--file",
@@ -166,18 +192,26 @@ def build_parser() -> argparse.ArgumentParser:
             metavar=("TABLE", "NAME"),
             help="read a table from a file with another name",
         )
-        loading.add_argument("--infer-schema", action="store_true", help="guess the column types")
-        loading.add_argument("--parquet", action="store_true", help="read raw_<table>.parquet")
-
-    for run in (_silver, _gold, _report, _check):
+        reading = loading.add_mutually_exclusive_group()
+        reading.add_argument("--infer-schema", action="store_true", help="guess the column types")
+        reading.add_argument("--quarantine", action="store_true", help="set bad records aside")
+        reading.add_argument("--parquet", action="store_true", help="read raw_<table>.parquet")
+
+    command(_silver).add_argument(
+        "--repeated-customers", action="store_true", help="use one row of each customer id"
+    )
+    for run in (_gold, _report, _check):
         command(run)
-    command(_export).add_argument("--output", required=True, help="folder for the CSV files")
+    exporting = command(_export)
+    exporting.add_argument("--output", required=True, help="folder for the CSV files")
+    exporting.add_argument("--parts", action="store_true", help="a folder of files per summary")
+    command(_erase).add_argument("--before", required=True, type=date.fromisoformat)
     for run in (_publish, _compact):
         command(run).add_argument("table", help="for example silver/orders_consolidated")
 
-    landing = command(_land)
-    landing.add_argument("--delivery", required=True, help="folder that holds <source>/*.csv")
-    landing.add_argument("--batch", required=True, help="label; a repeated one is skipped")
+    for landing in (command(_land), updating):
+        landing.add_argument("--delivery", required=True, help="folder that holds <source>/*.csv")
+        landing.add_argument("--batch", required=True, help="label; a repeated one is skipped")
 
     applying = command(_apply)
     applying.add_argument("job", choices=INCREMENTAL_JOBS)

@@ -1,33 +1,28 @@
-"""Folding a batch into a stored table: by adding to its totals, or by appending what is new."""
+"""Folding a batch into a stored table: by adding to its totals, or by adding what is new."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.skew.joins import lookup
-from cartwheel.sources.tables import Table
-from cartwheel.workspace import materialize_measured
+from cartwheel.sources.keyed_tables import KeyedTable
 
-# Up to this size, joining a whole table costs less than writing a batch out to narrow it first.
-SMALL_TABLE_BYTES = 64 << 20
 
+class UnfinishedBatch(RuntimeError):
+    """An earlier batch has reached some of a job's tables, but not all."""
 
-def meet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """A batch with one row per key, and stored rows that include all with those keys.
 
-    For a large table the batch is written out first. Its range of keys then skips files, and its
-    true size lets Spark broadcast a small batch, so the table is filtered without being shuffled.
-    """
-    stored = table.read(like=rows)
-    if table.size() <= SMALL_TABLE_BYTES:
-        return rows, stored
-    leading = F.col(key[0])
-    rows, span = materialize_measured(rows, "batch", low=F.min(leading), high=F.max(leading))
-    in_span = leading.isNull() | leading.between(F.lit(span["low"]), F.lit(span["high"]))
-    return rows, lookup(stored.where(in_span), rows.select(*key), key, "left_semi")
+def is_due(batch: str, first: KeyedTable, last: KeyedTable) -> bool:
+    """Whether a job that writes its tables from ``first`` to ``last`` has yet to apply a batch."""
+    if last.has_batch(batch):
+        return False
+    begun = first.last_batch()
+    if begun not in (None, batch) and not last.has_batch(begun):
+        raise UnfinishedBatch(f"Batch {begun} was interrupted; apply it again before {batch}")
+    return True
 
 
 def add_known(stored: Column, increment: Column) -> Column:
@@ -36,33 +31,33 @@ def add_known(stored: Column, increment: Column) -> Column:
 
 
 def accumulate(
-    table: Table,
-    increments: DataFrame,
-    key: Sequence[str],
-    batch: str,
-    combine: Callable[[Column, Column], Column] = add_known,
+    table: KeyedTable, increments: DataFrame, batch: str, subkey: Sequence[str] = ()
 ) -> DataFrame:
-    """Combine ``increments``, one row per key, with the stored values; return the changed rows."""
+    """Add ``increments``, one row per key and ``subkey``, to the stored values; return the sums."""
     if not table.has_batch(batch):
-        increments, stored = meet_stored(table, increments, key)
+        key = [table.key, *subkey]
+        increments, stored = table.meet(increments)
         values = [field for field in stored.schema if field.name not in key]
         held = stored.select(*key, F.struct(*(field.name for field in values)).alias("held"))
-        combined = {
-            field.name: combine(F.col(f"held.{field.name}"), F.col(field.name)).cast(field.dataType)
+        sums = {
+            field.name: add_known(F.col("held")[field.name], F.col(field.name)).cast(field.dataType)
             for field in values
         }
-        rows = lookup(increments, held, key).withColumns(combined).select(*stored.columns)
-        table.merge(rows, key, batch)
+        rows = lookup(increments, held, key).withColumns(sums).select(*stored.columns)
+        table.merge(rows, batch, subkey=subkey)
     return table.read_batch(batch)
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
-    """Append the rows whose key the table has never held, and return them.
+def add_unseen(
+    table: KeyedTable, rows: DataFrame, batch: str, subkey: Sequence[str] = ()
+) -> DataFrame:
+    """Add the rows whose key and ``subkey`` the table has never held, and return them.
 
-    Rows with the same key must be copies. The table itself is the memory, so a copy is recognized
+    Rows that agree in those must be copies. The table itself is the memory, so a copy is recognized
     after any length of time, which state that expires with a watermark cannot promise.
     """
     if not table.has_batch(batch):
-        rows, stored = meet_stored(table, rows.distinct(), key)
-        table.append(lookup(rows, stored.select(*key), key, "left_anti"), batch)
+        key = [table.key, *subkey]
+        rows, stored = table.meet(rows.distinct())
+        table.merge(lookup(rows, stored.select(*key), key, "left_anti"), batch, subkey=subkey)
     return table.read_batch(batch)

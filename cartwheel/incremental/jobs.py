@@ -5,8 +5,8 @@ from __future__ import annotations
 from cartwheel.incremental.orders import CurrentLines, CurrentOrders
 from cartwheel.incremental.summaries import CurrentCustomerSummary, CurrentSellerSummary
 from cartwheel.plans.layers import bronze_source
+from cartwheel.sources.keyed_tables import KeyedTable
 from cartwheel.sources.schemas import ORDER_UPDATES, REVIEWS
-from cartwheel.sources.tables import Table
 from cartwheel.sources.warehouse import Warehouse
 
 # The job behind each table, and the columns of its batches.
@@ -18,7 +18,7 @@ INCREMENTAL_JOBS = {
 }
 
 
-def apply_changes(name: str, warehouse: Warehouse, changes: str, batch: str) -> Table:
+def apply_changes(name: str, warehouse: Warehouse, changes: str, batch: str) -> KeyedTable:
     """Fold the Parquet files at ``changes`` into ``current/<name>``, building it first if new."""
     kind, schema = INCREMENTAL_JOBS[name]
     job = kind(warehouse, bronze_source(warehouse))

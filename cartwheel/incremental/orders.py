@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cartwheel.incremental.updates import merge_updates, never_updated, sold_versions, sources_for
+from cartwheel.incremental.folding import is_due
+from cartwheel.incremental.indexes import SourceIndex
+from cartwheel.incremental.updates import merge_updates, never_updated, sold_versions
 from cartwheel.operators.orders import deduplicate
 from cartwheel.operators.sales import consolidate
 from cartwheel.sources.raw import Source
@@ -15,36 +17,39 @@ class CurrentOrders:
     """Every order of any status in its latest version, as raw text."""
 
     def __init__(self, warehouse: Warehouse, source: Source):
-        self.table = warehouse.current("orders")
+        self.table = warehouse.current("orders", "order_id")
         self._source = source
 
     def load(self) -> None:
         """Store the orders as they stood before the first update."""
-        self.table.replace(never_updated(deduplicate(self._source("orders"))))
+        self.table.load(never_updated(deduplicate(self._source("orders"))))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Replace the orders that have a newer update, and insert new ones."""
-        merge_updates(self.table, updates, batch)
+        if not self.table.has_batch(batch):
+            merge_updates(self.table, updates, batch)
 
 
 class CurrentLines:
     """The item-level table, with the id of the update that each order's lines stem from."""
 
     def __init__(self, warehouse: Warehouse, source: Source):
-        self.table = warehouse.current("orders_consolidated")
-        self._versions = warehouse.state("orders_consolidated", "versions")
+        self.table = warehouse.current("orders_consolidated", "order_id")
+        self._versions = warehouse.state("orders_consolidated", "versions", "order_id")
+        self._index = SourceIndex(warehouse, "orders_consolidated", source)
         self._source = source
 
     def load(self) -> None:
         """Store the lines as they stood before the first update."""
         orders = never_updated(deduplicate(self._source("orders")))
-        self.table.replace(self._lines(orders, self._source))
+        self.table.load(self._lines(orders, self._source))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Rebuild the lines of changed orders only; an order that is no longer sold loses them."""
-        changed = merge_updates(self._versions, updates, batch)
-        lines = self._lines(changed, sources_for(changed, self._source))
-        self.table.merge(lines, ["order_id"], batch, remove=changed)
+        if is_due(batch, self._versions, self.table):
+            changed = merge_updates(self._versions, updates, batch)
+            lines = self._lines(changed, self._index.for_orders(changed))
+            self.table.merge(lines, batch, remove=changed)
 
     @staticmethod
     def _lines(orders: DataFrame, source: Source) -> DataFrame:

@@ -8,24 +8,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import midnight
+from cartwheel.functions.dates import midnight, month_of
+from cartwheel.incremental.batches import equal_spans, split_batches
 from cartwheel.incremental.history import (
     measure_lateness,
     report_changes,
     status_periods,
     weekly_status_counts,
 )
+from cartwheel.incremental.layers import IncrementalLayers
 from cartwheel.incremental.orders import CurrentLines, CurrentOrders
 from cartwheel.incremental.summaries import CurrentCustomerSummary, CurrentSellerSummary
-from cartwheel.incremental.updates import monthly_batches
+from cartwheel.plans.layers import LAYER_TABLES
+from cartwheel.plans.sharing import stack_summaries
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.schemas import DELIVERED_AT, PURCHASED_AT
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.workspace import materialize
 
 
 def _month_by_month(apply: Callable[[DataFrame, str], None], updates: DataFrame) -> None:
-    for label, batch in monthly_batches(updates).items():
+    for label, batch in split_batches(updates, month_of("received_at")).items():
         apply(batch, label)
 
 
@@ -94,11 +98,27 @@ def seller_summary_incremental(
         F.col("total_revenue").alias("initial_revenue"),
         F.col("avg_review_score").alias("initial_review_score"),
     )
+    initial = materialize(initial, "initial-summary")
     for number, day in enumerate(sorted(batch_starts), start=1):
         summary.apply(raw.reviews.where(batch_no == number), batch=day.isoformat())
     return lookup(summary.table.read(), initial, "seller_id")
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Carry the landed files through all three layers in batches; return the four summaries."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
+    layers, files = IncrementalLayers(warehouse), raw.landing_files
+    layers.load(raw.source)
+    for label, batch in split_batches(files, equal_spans(files, "arrived_at", batches)).items():
+        layers.apply(batch, label)
+    tables = {name: warehouse.gold(name) for name in LAYER_TABLES["gold"]}
+    tables["payments_summary"] = warehouse.silver("payments_summary")
+    common = dict.fromkeys(("total_orders", "payment_count"), "total_count")
+    common |= dict.fromkeys(("total_revenue", "total_payment_value"), "total_amount")
+    summaries = {name: table.read().withColumnsRenamed(common) for name, table in tables.items()}
+    return stack_summaries(summaries, "table_name").drop("payment_types")
+
+
 def orders_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders that the change log inserts, changes or removes."""
     raw = RawTables(spark, data_dir)

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import ratio
-from cartwheel.incremental.folding import accumulate
-from cartwheel.incremental.updates import merge_updates, sources_for
-from cartwheel.operators.reviews import (
-    pair_totals,
-    review_factor,
-    reviews_per_order,
-    weigh_by_reviews,
-)
-from cartwheel.operators.sales import RawSales
-from cartwheel.operators.summaries import BUYER_AND_PLACE, customer_totals, with_seller_place
+from cartwheel.incremental.folding import accumulate, add_unseen, is_due
+from cartwheel.incremental.indexes import SourceIndex
+from cartwheel.incremental.updates import merge_updates
+from cartwheel.operators.reviews import pair_totals, reviews_per_order, weigh_by_reviews
+from cartwheel.operators.sales import SELLER_AND_PLACE, RawSales
+from cartwheel.operators.summaries import BUYER_AND_PLACE, customer_totals
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.keyed_tables import ADDED, KEPT, REMOVED
 from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import materialize
@@ -27,33 +24,37 @@ _PAIR_TOTALS = ("pair_revenue", "pair_score_sum", "pair_score_count")
 class CurrentCustomerSummary:
     """The customer summary, following order changes.
 
-    What each order contributes is kept in a narrow table. A batch replaces the contributions of its
-    orders and sums up again only the buyers that had or now have one of them.
+    What each order contributes is kept by buyer, and the buyer is kept by order. A batch replaces
+    the contributions of its orders, and sums up again the buyers that had or now have one of them.
     """
 
     def __init__(self, warehouse: Warehouse, source: Source):
-        self.table = warehouse.current("customer_summary")
-        self._versions = warehouse.state("customer_summary", "versions")
-        self._orders = warehouse.state("customer_summary", "orders")
-        self._source = source
+        self.table = warehouse.current("customer_summary", "customer_id")
+        self._versions = warehouse.state("customer_summary", "versions", "order_id")
+        self._buyers = warehouse.state("customer_summary", "buyers", "order_id")
+        self._orders = warehouse.state("customer_summary", "orders", "customer_unique_id")
+        self._source, self._index = source, SourceIndex(warehouse, "customer_summary", source)
 
     def load(self) -> None:
         """Store the summary as it stood before the first update."""
-        self._orders.replace(self._contributions(self._source))
-        self.table.replace(customer_totals(self._orders.read()))
+        self._orders.load(self._contributions(self._source))
+        self._buyers.load(self._orders.read().select("order_id", "customer_unique_id"))
+        self.table.load(customer_totals(self._orders.read()))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Recompute the former and new buyers of changed orders; emptied groups disappear."""
+        if not is_due(batch, self._versions, self.table):
+            return
         changed = merge_updates(self._versions, updates, batch)
-        contributions = self._contributions(sources_for(changed, self._source))
-        self._orders.merge(contributions, ["order_id"], batch, remove=changed)
+        orders = materialize(self._contributions(self._index.for_orders(changed)), "contributions")
+        self._buyers.merge(orders.select("order_id", "customer_unique_id"), batch, remove=changed)
+        self._orders.merge(orders, batch, self._buyers.read_batch(batch, REMOVED), ["order_id"])
 
-        former = self._orders.read(before=batch).join(changed, "order_id", "left_semi")
-        involved = former.unionByName(self._orders.read_batch(batch))
-        buyers = materialize(involved.select(*BUYER_AND_PLACE).distinct(), "affected-buyers")
-        totals = customer_totals(lookup(self._orders.read(), buyers, BUYER_AND_PLACE, "left_semi"))
-        key = totals.columns[: len(BUYER_AND_PLACE)]
-        self.table.merge(totals, key, batch, remove=buyers.toDF(*key))
+        buyers = self._orders.read_batch(batch, ADDED, REMOVED).select(*BUYER_AND_PLACE).distinct()
+        present = self._orders.read_batch(batch, ADDED, KEPT)
+        totals = customer_totals(lookup(present, buyers, BUYER_AND_PLACE, "left_semi"))
+        affected = buyers.withColumnRenamed("customer_unique_id", "customer_id")
+        self.table.merge(totals, batch, affected, BUYER_AND_PLACE[1:])
 
     @staticmethod
     def _contributions(source: Source) -> DataFrame:
@@ -69,48 +70,48 @@ class CurrentSellerSummary:
     """
 
     def __init__(self, warehouse: Warehouse, source: Source):
-        self.table = warehouse.current("seller_summary")
-        self._shipments = warehouse.state("seller_summary", "shipments")
-        self._reviewed = warehouse.state("seller_summary", "reviewed_orders")
-        self._totals = warehouse.state("seller_summary", "totals")
-        self._source, self._sales = source, RawSales(source)
+        self.table = warehouse.current("seller_summary", "seller_id")
+        self._shipments = warehouse.state("seller_summary", "shipments", "order_id")
+        self._reviewed = warehouse.state("seller_summary", "reviewed_orders", "order_id")
+        self._totals = warehouse.state("seller_summary", "totals", "seller_id")
+        self._source = source
 
     def load(self) -> None:
         """Store the summary of the reviews that the source holds now."""
-        shipments, reviews = self._sales.per_order("seller_id"), self._source("reviews")
-        self._shipments.replace(shipments.select("order_id", "seller_id", "line_count", "revenue"))
-        self._reviewed.replace(reviews_per_order(reviews))
-        reviewed = lookup(self._shipments.read(), self._reviewed.read(), "order_id")
-        weighed = reviewed.withColumns(pair_totals(review_factor()))
-        self._totals.replace(self._per_seller(weighed, orders_each=1))
-        self.table.replace(self._summary(self._totals.read()))
+        reviews = self._source("reviews")
+        shipment = ["order_id", *SELLER_AND_PLACE, "line_count", "revenue"]
+        weighed = weigh_by_reviews(RawSales(self._source), reviews, *SELLER_AND_PLACE)
+        weighed = materialize(weighed.select(*shipment, *_PAIR_TOTALS), "shipments")
+        self._shipments.load(weighed.select(*shipment))
+        self._reviewed.load(reviews_per_order(reviews).select("order_id"))
+        self._totals.load(self._per_seller(weighed, orders_each=1))
+        self.table.load(self._summary(self._totals.read()))
 
     def apply(self, reviews: DataFrame, batch: str) -> None:
         """Add the scores, and an order's revenue once more for each review beyond its first."""
-        self._reviewed.append(reviews_per_order(reviews), batch)
-        arrived = self._reviewed.read_batch(batch)
-        earlier = self._reviewed.read(before=batch).join(arrived, "order_id", "left_semi")
-        earlier = earlier.select("order_id", F.lit(True).alias("reviewed_before")).distinct()
-        arrived = arrived.join(earlier, "order_id", "left")
-        extra_counts = F.col("review_count") - F.isnull("reviewed_before").cast("int")
-        shipments = lookup(self._shipments.read(), arrived, "order_id", "inner")
-        weighed = shipments.withColumns(pair_totals(extra_counts))
+        if not is_due(batch, self._reviewed, self.table):
+            return
+        arrived, shipments = self._shipments.meet(reviews_per_order(reviews))
+        firsts = add_unseen(self._reviewed, arrived.select("order_id"), batch)
+        arrived = arrived.join(firsts.withColumn("first_reviews", F.lit(1)), "order_id", "left")
+        extra_counts = F.col("review_count") - F.zeroifnull("first_reviews")
+        weighed = lookup(shipments, arrived, "order_id").withColumns(pair_totals(extra_counts))
         increments = self._per_seller(weighed, orders_each=0)
-        changed = accumulate(self._totals, increments, ["seller_id"], batch)
-        self.table.merge(self._summary(changed), ["seller_id"], batch)
+        changed = accumulate(self._totals, increments, batch, SELLER_AND_PLACE[1:])
+        self.table.merge(self._summary(changed), batch)
 
     @staticmethod
     def _per_seller(shipments: DataFrame, orders_each: int) -> DataFrame:
-        return shipments.groupBy("seller_id").agg(
+        return shipments.groupBy(*SELLER_AND_PLACE).agg(
             F.sum(F.lit(orders_each)).alias("total_orders"),
             *(F.sum(name).alias(name) for name in _PAIR_TOTALS),
         )
 
-    def _summary(self, totals: DataFrame) -> DataFrame:
-        figures = totals.select(
-            "seller_id",
+    @staticmethod
+    def _summary(totals: DataFrame) -> DataFrame:
+        return totals.select(
+            *SELLER_AND_PLACE,
             "total_orders",
             F.col("pair_revenue").cast("double").alias("total_revenue"),
             ratio(F.col("pair_score_sum"), F.col("pair_score_count")).alias("avg_review_score"),
         )
-        return with_seller_place(figures, self._sales)

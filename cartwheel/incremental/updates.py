@@ -5,20 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import month_of
-from cartwheel.incremental.folding import meet_stored
 from cartwheel.operators.orders import keep_fulfilled
-from cartwheel.skew.joins import lookup
-from cartwheel.sources.raw import Source
+from cartwheel.sources.keyed_tables import KeyedTable
 from cartwheel.sources.schemas import LONG, ORDERS, TIME
-from cartwheel.sources.tables import Table
-
-
-def monthly_batches(updates: DataFrame) -> dict[str, DataFrame]:
-    """The updates of each calendar month of ``received_at``, oldest first, by a label for it."""
-    month = month_of("received_at")
-    months = sorted(row[0] for row in updates.select(month).distinct().collect())
-    return {f"{first:%Y-%m}": updates.where(month == F.lit(first)) for first in months}
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
@@ -59,35 +48,18 @@ def _version() -> Column:
     return F.struct("last_updated_at", "last_update_id")
 
 
-def merge_updates(orders: Table, updates: DataFrame, batch: str) -> DataFrame:
+def merge_updates(orders: KeyedTable, updates: DataFrame, batch: str) -> DataFrame:
     """Merge the updates that are newer than what ``orders`` holds, and return just those rows.
 
     Repeated and outdated updates lose the comparison, so any split or order of the batches gives
-    the same table. Files of the initial load hold no versions and are skipped by their statistics.
+    the same table.
     """
     if not orders.has_batch(batch):
-        offered, stored = meet_stored(orders, latest_updates(updates), ["order_id"])
+        offered, stored = orders.meet(latest_updates(updates))
         updated = stored.where(F.isnotnull("last_update_id"))
         held = updated.select("order_id", _version().alias("held"))
         newer = offered.join(held, "order_id", "left").where(
             F.isnull("held") | (_version() > F.col("held"))
         )
-        orders.merge(newer.drop("held"), ["order_id"], batch)
+        orders.merge(newer.drop("held"), batch)
     return orders.read_batch(batch)
-
-
-def sources_for(orders: DataFrame, source: Source) -> Source:
-    """The source tables as if ``orders`` were the only orders.
-
-    Other orders' rows are dropped at the scan when ``orders`` is small enough to broadcast, so the
-    joins that follow shuffle only the batch.
-    """
-
-    def read(name: str) -> DataFrame:
-        if name == "orders":
-            return orders.select(*ORDERS.names)
-        rows = source(name)
-        key = next((key for key in ("order_id", "customer_id") if key in rows.columns), None)
-        return lookup(rows, orders.select(key), key, "left_semi") if key else rows
-
-    return read

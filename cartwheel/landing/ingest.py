@@ -17,7 +17,7 @@ from cartwheel.landing.records import (
     rejections,
     split_files,
 )
-from cartwheel.sources.schemas import INT, LOAD_TIME, MONEY, SOURCES
+from cartwheel.sources.schemas import INT, LOAD_TIME, MONEY, SOURCES, TIME
 from cartwheel.sources.tables import Table
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import concurrently
@@ -29,40 +29,49 @@ def _matching(pattern: str, kind: DataType) -> Reader:
     return lambda text: F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
 
 
-_read_money = _matching(r"-?\d{1,10}(?:\.\d{1,2})?", MONEY)
-
-# How the columns that are not text must be spelled. Nothing is trimmed first.
-_ITEM_READERS = {
-    "order_item_id": _matching(r"\d{1,9}", INT),
-    "shipping_limit_date": read_exact_timestamp,
-    "price": _read_money,
-    "freight_value": _read_money,
-}
-_REVIEW_READERS = {
-    "review_score": _matching(r"-?\d{1,9}", INT),
-    "review_creation_date": read_exact_timestamp,
-    "review_answer_timestamp": read_exact_timestamp,
+# How values that are not text must be spelled. Nothing is trimmed first.
+_READERS = {
+    INT: _matching(r"\d{1,9}", INT),
+    MONEY: _matching(r"-?\d{1,10}(?:\.\d{1,2})?", MONEY),
+    TIME: read_exact_timestamp,
 }
 
 
-def _typed_records(files: DataFrame, source: str, readers: Mapping[str, Reader]) -> DataFrame:
-    records = split_files(files.where(F.col("source_name") == source))
-    texts = {name: field_named(name) for name in SOURCES[source].names}
-    return records.withColumns(texts | {name: read(texts[name]) for name, read in readers.items()})
+def _typed(records: DataFrame, source: str, readers: Mapping[DataType, Reader]) -> DataFrame:
+    def value(name: str, kind: DataType) -> Column:
+        return readers[kind](field_named(name)) if kind in readers else field_named(name)
 
+    return records.withColumns({f.name: value(f.name, f.dataType) for f in SOURCES[source]})
 
-def read_items(files: DataFrame) -> DataFrame:
-    """Order item records. A misspelled amount would distort revenue, so it is a 'bad_value'."""
-    unreadable = (field_named(name).isNotNull() & F.isnull(name) for name in _ITEM_READERS)
-    bad_value = is_accepted() & reduce(Column.__or__, unreadable)
-    return _typed_records(files, "order_items", _ITEM_READERS).withColumn(
+
+def _records_of(files: DataFrame, source: str) -> DataFrame:
+    return split_files(files.where(F.col("source_name") == source))
+
+
+def check_values(records: DataFrame, source: str) -> DataFrame:
+    """Add the typed columns of a source. A record with a misspelled value is a 'bad_value'."""
+    typed = (field.name for field in SOURCES[source] if field.dataType in _READERS)
+    unreadable = (field_named(name).isNotNull() & F.isnull(name) for name in typed)
+    bad_value = is_accepted() & reduce(Column.__or__, unreadable, F.lit(False))
+    return _typed(records, source, _READERS).withColumn(
         "verdict", F.when(bad_value, BAD_VALUE).otherwise(F.col("verdict"))
     )
 
 
+def read_checked(files: DataFrame, source: str) -> DataFrame:
+    """The records of one source's files, with their values checked."""
+    return check_values(_records_of(files, source), source)
+
+
+def read_items(files: DataFrame) -> DataFrame:
+    """Order item records. A misspelled amount would distort revenue, so it is a 'bad_value'."""
+    return read_checked(files, "order_items")
+
+
 def read_reviews(files: DataFrame) -> DataFrame:
     """Review records. The text is worth keeping, so a misspelled score or time becomes null."""
-    return _typed_records(files, "reviews", _REVIEW_READERS)
+    readers = {**_READERS, INT: _matching(r"-?\d{1,9}", INT)}
+    return _typed(_records_of(files, "reviews"), "reviews", readers)
 
 
 def store_records(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cartwheel.landing.ingest import read_items, read_reviews, store_records
 from cartwheel.landing.inspection import check_headers
-from cartwheel.landing.records import read_landing_folder
+from cartwheel.landing.records import read_delivery
 from cartwheel.sources.warehouse import Warehouse
 
 
@@ -15,9 +15,9 @@ def load_delivery(warehouse: Warehouse, folder: str, batch: str) -> DataFrame:
 
     The header checks are appended to ``quality/landed_headers``, and returned.
     """
-    files = read_landing_folder(warehouse.spark.read, folder)
-    headers = warehouse.table("quality", "landed_headers")
-    headers.append(check_headers(files), batch)
+    files = read_delivery(warehouse.spark, folder)
+    headers = check_headers(files)
+    warehouse.table("quality", "landed_headers").append(headers, batch)
     store_records(warehouse, "order_items", read_items(files), batch)
     store_records(warehouse, "reviews", read_reviews(files), batch)
-    return headers.read_batch(batch)
+    return headers

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartwheel.functions.csv_text import is_well_quoted, split_fields, split_records
+from cartwheel.skew.joins import lookup
+from cartwheel.sources.csv_records import read_records
+from cartwheel.sources.files import Files
+from cartwheel.workspace import materialize
 
 OK = "ok"
 BROKEN_FILE = "broken_file"
@@ -28,6 +32,52 @@ def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str)
     )
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_landing_folder`, and one with empty text for each file of zero bytes."""
+    files = read_landing_folder(spark.read, folder)
+    empty = Files(spark, folder).empty_files(folder, "*/*.csv")
+    listed = spark.createDataFrame(list(empty.items()), "path string, modified long")
+    names = (F.element_at(F.split("path", "/"), position) for position in (-1, -2))
+    arrived_at = F.timestamp_millis("modified").cast("timestamp_ntz")
+    return files.union(listed.select(*names, arrived_at, F.lit("")))
+
+
+def _verdict() -> Column:
+    return (
+        F.when(~F.col("sound"), BROKEN_FILE)
+        .when(F.size("fields") != F.size("header"), FIELD_COUNT)
+        .otherwise(OK)
+    )
+
+
+def split_large_files(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """The rows of `split_files` for a file or folder of any size, which is read in parallel.
+
+    The row of a broken file holds one of its damaged records, or its header, not all its text.
+    """
+    records = materialize(read_records(spark, path), "records")
+    text, sound = F.col("text"), F.col("sound")
+    files = records.groupBy("file").agg(
+        F.bool_and("well_quoted").alias("sound"),
+        split_fields(F.max(F.when(F.col("is_header"), text))).alias("header"),
+        F.min(F.when(~F.col("well_quoted"), text)).alias("text"),
+    )
+    files = materialize(files, "files")
+    intact = lookup(records.where(~F.col("is_header")), files.drop("text"), "file").where(sound)
+    return (
+        intact.unionByName(files.where(~sound), allowMissingColumns=True)
+        .withColumn("fields", F.when(sound, split_fields(text)))
+        .select(
+            F.element_at(F.split("file", "/"), -1).alias("file_name"),
+            F.lit(source).alias("source_name"),
+            "header",
+            text.alias("raw_text"),
+            "fields",
+            _verdict().alias("verdict"),
+        )
+    )
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """One row per record, with its ``raw_text``, its ``fields`` and the file's ``header``.
 
@@ -37,18 +87,13 @@ def split_files(files: DataFrame) -> DataFrame:
     """
     sound, text, records = F.col("sound"), F.col("csv_text"), F.col("records")
     body = F.when(sound, F.slice(records, 2, F.size(records))).otherwise(F.array(text))
-    verdict = (
-        F.when(~sound, BROKEN_FILE)
-        .when(F.size("fields") != F.size("header"), FIELD_COUNT)
-        .otherwise(OK)
-    )
     return (
         files.withColumn("sound", is_well_quoted(text))
         .withColumn("records", F.when(sound, split_records(text)))
         .withColumn("header", split_fields(F.get(records, 0)))
         .select("file_name", "source_name", "sound", "header", F.explode(body).alias("raw_text"))
         .withColumn("fields", F.when(sound, split_fields(F.col("raw_text"))))
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", _verdict())
         .drop("sound")
     )
 

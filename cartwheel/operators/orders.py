@@ -36,11 +36,12 @@ def leading_columns(orders: DataFrame, *wanted: str) -> DataFrame:
     return orders.select(*ORDERS.names[: last + 1])
 
 
-def _least_per_order(versions: DataFrame, columns: Sequence[str], *counts: Column) -> DataFrame:
-    details = [name for name in columns if name != "order_id"]
+def least_rows(versions: DataFrame, key: str, columns: Sequence[str], *counts: Column) -> DataFrame:
+    """Per ``key``, the least row by these columns with nulls last, and aggregates over all."""
+    details = [name for name in columns if name != key]
     nulls_last = [part for name in details for part in (F.isnull(name), F.col(name))]
-    least = versions.groupBy("order_id").agg(F.min(F.struct(*nulls_last)).alias("least"), *counts)
-    return least.select("order_id", *(f"least.{name}" for name in details), *least.columns[2:])
+    least = versions.groupBy(key).agg(F.min(F.struct(*nulls_last)).alias("least"), *counts)
+    return least.select(key, *(f"least.{name}" for name in details), *least.columns[2:])
 
 
 def deduplicate(orders: DataFrame, *counts: Column) -> DataFrame:
@@ -50,14 +51,15 @@ def deduplicate(orders: DataFrame, *counts: Column) -> DataFrame:
     least whole row is kept, comparing column by column with nulls last. Copies collapse before
     the shuffle, however many there are.
     """
-    return _least_per_order(orders.where(has_ids()), orders.columns, *counts)
+    return least_rows(orders.where(has_ids()), "order_id", orders.columns, *counts)
 
 
 def deduplicate_counting(orders: DataFrame) -> DataFrame:
     """Like `deduplicate`, with the order's number of rows and of different rows."""
     versions = orders.where(has_ids()).groupBy(*orders.columns).count()
-    return _least_per_order(
+    return least_rows(
         versions,
+        "order_id",
         orders.columns,
         F.sum("count").alias("copies"),
         F.count(F.lit(1)).alias("versions"),

@@ -27,9 +27,18 @@ def summarize_payments(payments: DataFrame) -> DataFrame:
     Payments are counted per type first, and the list is spelled out only in the finished row. An
     order with very many payments sends a handful of counts to its task, not its rows.
     """
-    methods = payments.groupBy("order_id", "payment_type").agg(
+    return summarize_methods(totals_per_method(payments))
+
+
+def totals_per_method(payments: DataFrame) -> DataFrame:
+    """Per order and payment type: the figures of `paid_per_order`, and the type's ``uses``."""
+    return payments.groupBy("order_id", "payment_type").agg(
         *_totals(), F.count("payment_type").cast("int").alias("uses")
     )
+
+
+def summarize_methods(methods: DataFrame) -> DataFrame:
+    """The result of `summarize_payments` from that of `totals_per_method`."""
     repeated = F.transform(
         F.sort_array(F.collect_list(F.struct("payment_type", "uses"))),
         lambda method: F.array_repeat(method["payment_type"], method["uses"]),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import LINE_REVENUE
-from cartwheel.operators.orders import clean_orders, leading_columns
+from cartwheel.operators.orders import clean_orders, leading_columns, least_rows
 from cartwheel.skew.joins import lookup
 from cartwheel.sources.raw import RawTables, Source
 from cartwheel.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, SELLERS
@@ -17,6 +17,8 @@ from cartwheel.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, SELLERS
 # The category reported for products that have none, and for unknown products.
 UNCATEGORIZED = "uncategorized"
 
+SELLER_AND_PLACE = ("seller_id", "seller_city", "seller_state")
+
 # How the lines of an order are summed up. Spark computes only the measures that are used.
 LINE_MEASURES = {
     "line_count": "count(*)",
@@ -80,6 +82,9 @@ class Sales(ABC):
     Columns are those of `consolidate`, plus ``category``.
     """
 
+    # What the lines tell about their seller without a join.
+    seller_columns: tuple[str, ...]
+
     @abstractmethod
     def lines(self, *columns: str) -> DataFrame:
         """One row per line, with these columns."""
@@ -101,6 +106,8 @@ class Sales(ABC):
 class StoredSales(Sales):
     """Sales read from an existing item-level table."""
 
+    seller_columns = SELLER_AND_PLACE
+
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
@@ -108,13 +115,15 @@ class StoredSales(Sales):
         return self._lines.select(*_select(columns))
 
     def per_order(self, *columns: str, attach: Sequence[DataFrame] = ()) -> DataFrame:
-        totals = _roll_up(self._lines, columns)
+        totals, unique = _roll_up(self._lines, columns), _ORDER_FACTS.issuperset(columns)
         for table in attach:
-            totals = lookup(totals, table, "order_id")
+            # With one row per order there is no hot key to split, and a shuffle can be reused.
+            join = DataFrame.join if unique else lookup
+            totals = join(totals, table, "order_id", "left")
         return totals
 
     def seller_places(self) -> DataFrame:
-        return self._lines.select("seller_id", "seller_city", "seller_state").distinct()
+        return self._lines.select(*SELLER_AND_PLACE).distinct()
 
 
 class RawSales(Sales):
@@ -124,6 +133,8 @@ class RawSales(Sales):
     they meet the orders, so an order with very many items shrinks before any shuffle.
     """
 
+    seller_columns = ("seller_id",)
+
     def __init__(self, source: Source):
         self._source = source
 
@@ -143,7 +154,8 @@ class RawSales(Sales):
         orders = self._orders(columns)
         for table in attach:
             orders = orders.join(table, "order_id", "left")
-        if item_columns:
+        # An order may have any number of sellers or products, but only so many categories.
+        if set(item_columns) - {"category"}:
             joined = lookup(totals, self._with_customer(orders), "order_id", "inner")
         else:
             joined = self._with_customer(totals.join(orders, "order_id"))
@@ -152,7 +164,7 @@ class RawSales(Sales):
         return joined.select(*key, *figures)
 
     def seller_places(self) -> DataFrame:
-        return self._source("sellers").select("seller_id", "seller_city", "seller_state")
+        return self._source("sellers").select(*SELLER_AND_PLACE)
 
     def _orders(self, columns: Sequence[str]) -> DataFrame:
         return clean_orders(leading_columns(self._source("orders"), *columns))
@@ -169,12 +181,18 @@ class RawSales(Sales):
         return items
 
 
-def consolidate_sources(source: Source) -> DataFrame:
-    """Clean the raw orders and `consolidate` them with the other source tables."""
+def consolidate_sources(source: Source, repeated_customers: bool = False) -> DataFrame:
+    """Clean the raw orders and `consolidate` them with the other source tables.
+
+    Where there may be ``repeated_customers``, only the least row of each id is used.
+    """
+    customers = source("customers")
+    if repeated_customers:
+        customers = least_rows(customers, "customer_id", customers.columns)
     return consolidate(
         clean_orders(source("orders")),
         source("order_items"),
-        source("customers"),
+        customers,
         source("products"),
         source("sellers"),
     )

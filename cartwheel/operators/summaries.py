@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.money import ratio
 from cartwheel.operators.reviews import mean_pair_score, weigh_by_reviews
-from cartwheel.operators.sales import Sales
-from cartwheel.skew.joins import lookup
+from cartwheel.operators.sales import SELLER_AND_PLACE, Sales
 
 # A buyer gets a new customer id with every order, so buyers are told apart by the unique id.
 BUYER_AND_PLACE = ("customer_unique_id", "customer_city", "customer_state")
@@ -58,15 +57,17 @@ def summarize_categories(sales: Sales) -> DataFrame:
 
 def with_seller_place(figures: DataFrame, sales: Sales) -> DataFrame:
     """Put city and state after ``seller_id`` in a table with one row per seller."""
-    placed = lookup(figures, sales.seller_places(), "seller_id")
-    return placed.select("seller_id", "seller_city", "seller_state", *figures.columns[1:])
+    if set(SELLER_AND_PLACE) <= set(figures.columns):
+        return figures
+    placed = figures.join(sales.seller_places(), "seller_id", "left")
+    return placed.select(*SELLER_AND_PLACE, *figures.columns[1:])
 
 
 def summarize_sellers(sales: Sales, reviews: DataFrame) -> DataFrame:
     """Orders, revenue and review score per seller; each line counts once per review."""
     figures = (
-        weigh_by_reviews(sales, reviews, "seller_id")
-        .groupBy("seller_id")
+        weigh_by_reviews(sales, reviews, *sales.seller_columns)
+        .groupBy(*sales.seller_columns)
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.sum("pair_revenue").cast("double").alias("total_revenue"),

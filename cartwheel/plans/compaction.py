@@ -17,35 +17,38 @@ from cartwheel.sources.tables import Table
 TARGET_FILE_BYTES = 256 << 20
 # A table too small to give every core a full file is still shared out, down to this size.
 _MIN_TASK_BYTES = 1 << 20
+_MONTH = "_purchase_month"
 
 
 def compact_lines(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the table into few large files, and return its number of rows.
 
-    Each purchase month gets a folder, because Spark skips folders by date but cannot skip Parquet
-    data by a zoneless timestamp. Inside it, rows are sorted by state and time, so Parquet's
-    statistics skip the other states. Tasks take equal ranges of that order, so the busiest month,
+    Rows are sorted by purchase month, state and time, so Parquet's statistics skip other months and
+    states. The month is stored as a layout column, because Spark can skip data by a date but not by
+    a zoneless timestamp. Tasks take equal ranges of that order, so the busiest month,
     state or order is cut into files like any other. Readers see the old files until the rewrite is
     complete.
     """
     size, cores = table.size(), table.spark.sparkContext.defaultParallelism
     tasks = math.ceil(max(size / target_file_bytes, min(size / _MIN_TASK_BYTES, cores)))
-    order = ["purchase_month", "customer_state", PURCHASED_AT]
+    order = [_MONTH, "customer_state", PURCHASED_AT]
 
     def arrange(lines: DataFrame) -> DataFrame:
+        lines = lines.withColumn(_MONTH, month_of(PURCHASED_AT))
         spread = F.xxhash64("order_id", "order_item_id", "product_id")
         return lines.repartitionByRange(tasks, *order, spread).sortWithinPartitions(*order)
 
-    return table.compact(arrange, folders={"purchase_month": month_of(PURCHASED_AT)})
+    return table.compact(arrange)
 
 
 def read_purchases(
     table: Table, since: date, until: date, states: Sequence[str] | None = None
 ) -> DataFrame:
-    """Lines purchased from ``since`` up to but not on ``until``, opening only their months."""
-    months = F.col("purchase_month").between(F.lit(since.replace(day=1)), F.lit(until))
-    purchased = F.col(PURCHASED_AT)
-    lines = table.read(partitions=months)
+    """Lines purchased from ``since`` up to but not on ``until``, skipping other months' data."""
+    lines, purchased = table.read(with_layout=True), F.col(PURCHASED_AT)
+    if _MONTH in lines.columns:
+        months = F.col(_MONTH).between(F.lit(since.replace(day=1)), F.lit(until))
+        lines = lines.where(months).drop(_MONTH)
     lines = lines.where((purchased >= midnight(since)) & (purchased < midnight(until)))
     return lines if states is None else lines.where(F.col("customer_state").isin(*states))
 

@@ -31,7 +31,8 @@ def _amount(columns: list[str]) -> Column:
     return F.col(totals.pop()) if totals else F.lit(None)
 
 
-def _control_totals(layer: str, name: str, rows: DataFrame) -> DataFrame:
+def control_totals(layer: str, name: str, rows: DataFrame) -> DataFrame:
+    """The row of `take_inventory` for one table."""
     return rows.agg(
         F.lit(layer).alias("layer"),
         F.lit(name).alias("table_name"),
@@ -49,7 +50,7 @@ def take_inventory(warehouse: Warehouse, layers: Iterable[str] = tuple(LAYER_TAB
     sums line revenue, payments or a summary's revenue. Both are null where they do not apply.
     """
     totals = [
-        _control_totals(layer, name, table.read())
+        control_totals(layer, name, table.read())
         for layer in layers
         for name in LAYER_TABLES[layer]
         if (table := warehouse.table(layer, name)).exists()

@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.landing.ingest import check_values
+from cartwheel.landing.records import is_accepted, rejections, split_large_files
 from cartwheel.operators.payments import summarize_payments
 from cartwheel.operators.sales import Sales, StoredSales, consolidate_sources
 from cartwheel.operators.summaries import standard_summaries
@@ -41,8 +43,36 @@ def csv_source(
     """Source tables read from ``<folder>/<table>.csv``, or from the given ``file_names``."""
 
     def read(name: str) -> DataFrame:
-        file_name = (file_names or {}).get(name, f"{name}.csv")
-        return read_csv(spark, f"{folder}/{file_name}", None if infer_schema else SOURCES[name])
+        schema = None if infer_schema else SOURCES[name]
+        return read_csv(spark, _csv_path(folder, file_names, name), schema)
+
+    return read
+
+
+def _csv_path(folder: str, file_names: Mapping[str, str] | None, name: str) -> str:
+    return f"{folder}/{(file_names or {}).get(name, f'{name}.csv')}"
+
+
+def checked_csv_records(
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
+) -> Source:
+    """The files of `csv_source` as records with a verdict, for `quarantining`."""
+
+    def read(name: str) -> DataFrame:
+        path = _csv_path(folder, file_names, name)
+        return check_values(split_large_files(spark, path, name), name)
+
+    return read
+
+
+def quarantining(warehouse: Warehouse, checked_records: Source) -> Source:
+    """The accepted records of each source. Reading one puts the others in quarantine."""
+
+    def read(name: str) -> DataFrame:
+        records = checked_records(name)
+        rejected = warehouse.quarantine(f"rejected_{name}").replace(rejections(records))
+        log.info("Set %d files or records of %s aside", rejected, name)
+        return records.where(is_accepted()).select(*SOURCES[name].names)
 
     return read
 
@@ -81,11 +111,11 @@ def refresh_bronze(
     return _store(warehouse, "bronze", names, stamped)
 
 
-def refresh_silver(warehouse: Warehouse) -> dict[str, int]:
+def refresh_silver(warehouse: Warehouse, repeated_customers: bool = False) -> dict[str, int]:
     """Rebuild the item-level table and the payment roll-up from the raw layer."""
     source = bronze_source(warehouse)
     tables = {
-        "orders_consolidated": consolidate_sources(source),
+        "orders_consolidated": consolidate_sources(source, repeated_customers),
         "payments_summary": summarize_payments(source("payments")),
     }
     return _store(warehouse, "silver", tables, tables.get)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.landing.ingest import read_checked
+from cartwheel.landing.records import BAD_VALUE, BROKEN_FILE, FIELD_COUNT
 from cartwheel.operators.sales import RawSales, consolidate_sources
+from cartwheel.plans.erasure import erase_inactive_buyers
 from cartwheel.plans.inventory import take_inventory
 from cartwheel.plans.layers import (
     LAYER_TABLES,
+    quarantining,
     refresh_bronze,
     refresh_gold,
     refresh_silver,
@@ -17,8 +24,9 @@ from cartwheel.plans.layers import (
 from cartwheel.plans.refresh import refresh_all
 from cartwheel.plans.sharing import export_summaries, read_exports, report_headlines
 from cartwheel.sources.raw import RawTables
+from cartwheel.sources.schemas import DELIVERED_SOURCES
 from cartwheel.sources.warehouse import Warehouse
-from cartwheel.workspace import new_folder
+from cartwheel.workspace import materialize, new_folder
 
 
 def _summarized(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -58,6 +66,41 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return take_inventory(warehouse)
 
 
+def refresh_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers from damaged files; return each table's totals and what was set aside."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
+    landed = quarantining(warehouse, lambda name: read_checked(raw.landing_files, name))
+
+    def source(name: str) -> DataFrame:
+        return landed(name) if name in DELIVERED_SOURCES else raw.source(name)
+
+    refresh_all(warehouse, source, repeated_customers=True).raise_if_failed()
+    reasons = {
+        "broken_files": BROKEN_FILE,
+        "field_count_records": FIELD_COUNT,
+        "bad_value_records": BAD_VALUE,
+    }
+    rejected = (warehouse.quarantine(f"rejected_{name}").read() for name in DELIVERED_SOURCES)
+    counts = (
+        reduce(DataFrame.union, rejected)
+        .groupBy(F.col("source_name").alias("table_name"))
+        .agg(*(F.count_if(F.col("reason") == why).alias(name) for name, why in reasons.items()))
+    )
+    tables = take_inventory(warehouse).join(counts, "table_name", "left").fillna(0, list(reasons))
+    return tables.select("layer", "table_name", "row_count", "total_amount", *reasons)
+
+
+def buyer_erasure(spark: SparkSession, data_dir: str, cutoff: date = date(2022, 7, 1)) -> DataFrame:
+    """Refresh all layers and erase long-inactive buyers; return each table before and after."""
+    warehouse = Warehouse.scratch(spark)
+    refresh_all(warehouse, RawTables(spark, data_dir).source).raise_if_failed()
+    before = take_inventory(warehouse).selectExpr("layer", "table_name", "row_count AS rows_before")
+    before = materialize(before, "inventory")
+    erase_inactive_buyers(warehouse, cutoff)
+    after = take_inventory(warehouse).withColumnRenamed("row_count", "rows_after")
+    return before.join(after.drop("column_count", "order_count"), ["layer", "table_name"])
+
+
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer reads after the summaries were exported, and exported again over that."""
     warehouse, folder = _summarized(spark, data_dir), new_folder(spark, "exports")

@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans.inventory import take_inventory
 from cartwheel.plans.layers import refresh_bronze, refresh_gold, refresh_silver
+from cartwheel.quality.rules import GateResult, check_gate
 from cartwheel.sources.files import Files
 from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.workspace import concurrently
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+BLOCKED = "BLOCKED"
+
+# The raw tables to which a hard quality rule applies.
+GATED_TABLES = ("orders", "order_items", "payments", "reviews")
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +47,12 @@ class StageOutcome:
 
 @dataclass(frozen=True)
 class RefreshOutcome:
-    """The outcome of every stage, by layer and in the order they ran."""
+    """The outcome of every stage, by layer and in the order they ran, and of the gate by table."""
 
     started_at: str
     seconds: float
     stages: dict[str, StageOutcome]
+    gate: dict[str, GateResult]
 
     @property
     def succeeded(self) -> bool:
@@ -71,20 +78,34 @@ def _attempt(name: str, stage: Callable[[], dict[str, int]]) -> StageOutcome:
     return StageOutcome(status, seconds, records, error)
 
 
-def refresh_all(warehouse: Warehouse, source: Source) -> RefreshOutcome:
+def _check_raw_layer(warehouse: Warehouse) -> dict[str, GateResult]:
+    stored = [name for name in GATED_TABLES if warehouse.bronze(name).exists()]
+    return concurrently(warehouse.spark, lambda n: check_gate(warehouse.bronze(n).read()), stored)
+
+
+def refresh_all(
+    warehouse: Warehouse, source: Source, *, gate: bool = False, repeated_customers: bool = False
+) -> RefreshOutcome:
     """Rebuild bronze, silver and gold in turn, and file the outcome under ``<warehouse>/runs``.
 
     A failed stage does not stop later ones: they work on the last complete version of their
     inputs, and the outcome says that the run failed. Tables change whole or not at all, so running
     again is all that a restart takes.
+
+    With ``gate``, a stored raw row that breaks a hard quality rule blocks silver and gold, which
+    keep their last state. ``repeated_customers`` is for sources that may send a customer again.
     """
     started_at, started = datetime.now(timezone.utc), time.monotonic()
-    stages = {
-        "bronze": _attempt("bronze", lambda: refresh_bronze(warehouse, source)),
-        "silver": _attempt("silver", lambda: refresh_silver(warehouse)),
-        "gold": _attempt("gold", lambda: refresh_gold(warehouse)),
-    }
-    outcome = RefreshOutcome(started_at.isoformat(), time.monotonic() - started, stages)
+    stages = {"bronze": _attempt("bronze", lambda: refresh_bronze(warehouse, source))}
+    checks = _check_raw_layer(warehouse) if gate else {}
+    if broken := [f"{name} breaks {check}" for name, check in checks.items() if check.violations]:
+        blocked = StageOutcome(BLOCKED, 0.0, {}, "; ".join(broken))
+        log.error("The quality gate blocks the refresh: %s", blocked.error)
+        stages |= {"silver": blocked, "gold": blocked}
+    else:
+        stages["silver"] = _attempt("silver", lambda: refresh_silver(warehouse, repeated_customers))
+        stages["gold"] = _attempt("gold", lambda: refresh_gold(warehouse))
+    outcome = RefreshOutcome(started_at.isoformat(), time.monotonic() - started, stages, checks)
     log.info("Refresh took %.1f s in total", outcome.seconds)
     record = f"{warehouse.root}/runs/{started_at:%Y%m%dT%H%M%S%f}.json"
     Files(warehouse.spark, record).write_text(record, json.dumps(asdict(outcome), indent=2))

@@ -16,11 +16,9 @@ from cartwheel.sources.schemas import PUBLISHED
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import concurrently
 
-# A summary whose stored files are at most this large is exported as one file.
-MAX_SINGLE_FILE_BYTES = 256 << 20
-
 # What each summary calls the thing it describes and that thing's place.
 _COMMON_NAMES = {
+    "order_id": "entity",
     "customer_id": "entity",
     "customer_city": "city",
     "customer_state": "state",
@@ -38,30 +36,34 @@ def export_name(table: str) -> str:
     return f"gold_{table}_export.csv"
 
 
-def export_summaries(
-    warehouse: Warehouse, folder: str, max_single_file_bytes: int = MAX_SINGLE_FILE_BYTES
-) -> dict[str, str]:
+def export_summaries(warehouse: Warehouse, folder: str, single_file: bool = True) -> dict[str, str]:
     """Export each summary as CSV into ``folder``, replacing earlier exports; return the paths."""
 
     def export(name: str) -> str:
-        table = warehouse.gold(name)
-        single_file = table.size() <= max_single_file_bytes
-        location = export_csv(table.read(), f"{folder}/{export_name(name)}", single_file)
+        location = f"{folder}/{export_name(name)}"
+        export_csv(warehouse.gold(name).read(), location, single_file)
         log.info("Exported gold/%s to %s", name, location)
         return location
 
     return concurrently(warehouse.spark, export, LAYER_TABLES["gold"])
 
 
+def stack_summaries(summaries: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of several summaries under common column names, with their names in ``label``."""
+    named = (
+        rows.withColumnsRenamed(_COMMON_NAMES).select(F.lit(name).alias(label), "*")
+        for name, rows in summaries.items()
+    )
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+
+
 def read_exports(warehouse: Warehouse, locations: Mapping[str, str]) -> DataFrame:
-    """The records of all exports as a consumer reads them, stacked under common column names."""
-    exports = [
-        read_export(warehouse.spark, location, PUBLISHED[name])
-        .withColumnsRenamed(_COMMON_NAMES)
-        .select(F.lit(export_name(name)).alias("export_name"), "*")
+    """The records of all exports as a consumer reads them, stacked."""
+    exports = {
+        export_name(name): read_export(warehouse.spark, location, PUBLISHED[name])
         for name, location in locations.items()
-    ]
-    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), exports)
+    }
+    return stack_summaries(exports, "export_name")
 
 
 def report_headlines(warehouse: Warehouse) -> DataFrame:

@@ -13,6 +13,7 @@ from cartwheel.functions.money import ratio
 from cartwheel.sources.raw import Source
 from cartwheel.sources.tables import Table
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.workspace import materialize
 
 # Every status that an order can have.
 ORDER_STATUSES = (
@@ -119,13 +120,15 @@ class GateResult:
     violations: int
     broken_rules: Mapping[str, int]
 
+    def __str__(self) -> str:
+        return ", ".join(f"{name} ({rows} rows)" for name, rows in self.broken_rules.items())
+
 
 class PublishBlocked(ValueError):
     """Rows were refused because they break a hard rule."""
 
     def __init__(self, table: Table, result: GateResult):
-        broken = ", ".join(f"{name} ({rows} rows)" for name, rows in result.broken_rules.items())
-        super().__init__(f"{table.path} was not published; broken rules: {broken}")
+        super().__init__(f"{table.path} was not published; broken rules: {result}")
         self.result = result
 
 
@@ -142,13 +145,11 @@ def check_gate(rows: DataFrame) -> GateResult:
 def publish(table: Table, rows: DataFrame) -> int:
     """Replace the table if ``rows`` keep all hard rules, else raise `PublishBlocked`.
 
-    The check reads the very files that would be published, before they are visible, so a blocked
-    table keeps its earlier version. Returns the number of rows published.
+    The rows are computed once and checked before the table is touched, so a blocked table keeps its
+    earlier version. Returns the number of rows published.
     """
-
-    def audit(written: DataFrame) -> None:
-        result = check_gate(written)
-        if result.violations:
-            raise PublishBlocked(table, result)
-
-    return table.replace(rows, audit=audit)
+    rows = materialize(rows, "offered")
+    result = check_gate(rows)
+    if result.violations:
+        raise PublishBlocked(table, result)
+    return table.replace(rows)

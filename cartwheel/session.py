@@ -15,11 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that work in batches repeat their plans; the default of 100 compiles them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Keep streaming state on disk, and upload only its changes after each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A table is written as one partition of its layer, which then needs no sort by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

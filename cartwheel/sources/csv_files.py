@@ -3,83 +3,87 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.csv_text import is_well_quoted
-from cartwheel.sources.csv_records import read_records, spans_lines
+from cartwheel.functions.csv_text import split_fields
+from cartwheel.sources.csv_records import read_records
 from cartwheel.sources.files import Files
 
-# Source files up to this size are read by one task each; larger ones are split.
-MAX_UNSPLIT_BYTES = 512 << 20
-
 # RFC 4180: a quote inside a field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+# The types that can be inferred, narrowest first, and how their values are spelled.
+_INFERRED_TYPES = {
+    T.IntegerType(): r"[+-]?\d+",
+    T.LongType(): r"[+-]?\d+",
+    T.DoubleType(): r"[+-]?(?:\d{1,18}(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?",
+    T.BooleanType(): r"(?i:true|false)",
+    T.DateType(): r"\d{4}-\d\d-\d\d",
+    T.TimestampNTZType(): r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?",
+}
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
-) -> DataFrame:
-    """Read a CSV file, or a folder of them, with headers. Empty fields become null.
 
-    With a ``schema``, other header names, a wrong number of fields or a value that does not fit
-    its type fail the read instead of losing data. Without one, Spark infers the types in an extra
-    pass, which drops leading zeros from codes.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read an RFC 4180 file with a header, or a folder of them. Empty fields become null.
 
-    Quoted line breaks are kept. With a ``schema``, a file of any size is read in parallel.
+    Files of any size are read in parallel and by the same rules: LF and CRLF may be mixed, and
+    quoted line breaks are kept as they are. A stray quote, other header names, a wrong number of
+    fields or a value that its type cannot hold exactly fail the read instead of losing data.
+    Without a ``schema``, types are inferred in an extra pass, which drops leading zeros from codes.
     """
-    needs_care = _defeats_multi_line_reader(Files(spark, path), path, max_unsplit_bytes)
-    multi_line = not needs_care or spans_lines(spark, path)
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=multi_line)
+    records = read_records(spark, path)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    texts = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
-    if needs_care and multi_line:
-        fields = _split_records(read_records(spark, path), texts)
-    else:
-        fields = reader.csv(path, schema=texts, enforceSchema=False, mode="FAILFAST")
-    return fields.select(*(_convert(field) for field in schema))
-
-
-def _defeats_multi_line_reader(files: Files, path: str, max_bytes: int) -> bool:
-    """Spark's reader never splits a file, and in a file with CRLF it turns quoted CRLF into LF."""
-    is_large = files.size(path) > max_bytes and files.largest_file(path) > max_bytes
-    return is_large or files.first_line(path).endswith(b"\r")
-
-
-def _split_records(records: DataFrame, texts: T.StructType) -> DataFrame:
-    """The fields of the rows from `read_records`. A stray quote, which joins records, fails."""
-
-    def fields(record: Column) -> Column:
-        return F.from_csv(record, texts.toDDL(), {**_DIALECT, "mode": "FAILFAST"})
-
-    text, is_header = F.col("text"), F.col("is_header")
-    declared = F.struct(*(F.lit(name).alias(name) for name in texts.names))
-    complaint = F.raise_error(F.concat(F.lit(f"Expected {','.join(texts.names)} in: "), text))
-    without_byte_order_mark = F.regexp_replace(text, r"\A\x{FEFF}", "")
-    is_data = (
-        F.when((is_header | text.contains("\n")) & ~is_well_quoted(text), complaint)
-        .when(~is_header, True)
-        .when(fields(without_byte_order_mark) == declared, False)
-        .otherwise(complaint)
-    )
-    return records.where(is_data).select(fields(text).alias("fields")).select("fields.*")
-
-
-def _convert(field: T.StructField) -> Column:
-    """Type a text column. Spark's CSV reader would take the decimal comma in 12,50 for 1250."""
-    text = F.col(field.name)
+        header = records.where("is_header").select(split_fields(F.col("text"))).first()
+        if header is None:
+            raise ValueError(f"{path} has no header to take the column names from")
+        schema = _infer_types(_text_columns(records, header[0]), header[0])
+    texts = _text_columns(records, schema.names)
+    return texts.select(*(_convert(texts[at], field) for at, field in enumerate(schema)))
+
+
+def _text_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The fields of the rows from `read_records`, which must fit these names, by position."""
+    fields, is_header = F.col("fields"), F.col("is_header")
+    expected, found = F.lit(",".join(names)), F.left("text", F.lit(200))
+    complaint = F.format_string("Expected %s in %s, but found: %s", expected, "file", found)
+    fits = F.when(is_header, fields == F.lit(list(names))).otherwise(F.size(fields) == len(names))
+    is_data = F.when(F.col("well_quoted") & fits, ~is_header).otherwise(F.raise_error(complaint))
+    # Behind a generator, a record is split once for both the filter and the columns.
+    split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
+    values = (F.nullif(fields[at], F.lit("")).alias(f"field_{at}") for at in range(len(names)))
+    return split.where(is_data).select(*values)
+
+
+def _infer_types(texts: DataFrame, names: Sequence[str]) -> T.StructType:
+    """For each column, the first of the `_INFERRED_TYPES` that all its values have, or text."""
+
+    def all_fit(text: Column, kind: T.DataType) -> Column:
+        fits = text.rlike(rf"\A{_INFERRED_TYPES[kind]}\z") & text.try_cast(kind).isNotNull()
+        return F.bool_and(F.when(text.isNotNull(), fits))
+
+    columns = map(F.col, texts.columns)
+    checks = (F.array(*(all_fit(text, kind) for kind in _INFERRED_TYPES)) for text in columns)
+    schema = T.StructType()
+    for name, verdicts in zip(names, texts.agg(*checks).first()):
+        fitting = (kind for kind, fits in zip(_INFERRED_TYPES, verdicts) if fits)
+        schema.add(name, next(fitting, T.StringType()))
+    return schema
+
+
+def _convert(text: Column, field: T.StructField) -> Column:
+    """Type a text column. Spark's CSV reader would take 12,50 for 1250, and round 1.505."""
     if isinstance(field.dataType, T.StringType):
-        return text
+        return text.alias(field.name)
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, T.DecimalType):
+        value = F.when(text.rlike(rf"\A[+-]?\d*(?:\.\d{{0,{field.dataType.scale}}}0*)?\z"), value)
     complaint = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), text)
-    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(complaint))
-    return F.when(text.isNotNull(), value).alias(field.name)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -87,36 +91,36 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_WRITING, header=True).csv(folder)
 
 
-def export_csv(rows: DataFrame, path: str, single_file: bool = True) -> str:
-    """Publish ``rows`` as CSV under the stable name ``path``, and return where they now lie.
-
-    A single file replaces the earlier export in one step. It is written by one task, so ask for it
-    only if the rows are known to be few enough. Otherwise ``path`` becomes a folder, and the parts
-    are written in parallel to its next numbered subfolder, which appears once it is complete.
+def export_csv(rows: DataFrame, path: str, single_file: bool = True) -> None:
+    """Publish ``rows`` as CSV under the stable name ``path``, in place of the earlier export.
 
-    Null is written as an empty field and empty text as ``""``.
+    Rows are always formatted in parallel, null as an empty field and empty text as ``""``. For a
+    ``single_file`` the finished parts are then strung together, and it appears in one step.
+    Otherwise ``path`` is a folder of parts, each with a header, that is complete once it holds
+    ``_SUCCESS``. Such a folder is not given up for a single file unless its owner removes it.
     """
-    files = Files(rows.sparkSession, path)
-    if not single_file and files.is_file(path):
-        raise FileExistsError(f"The export has outgrown the single file {path}; move that away")
+    writer, files = rows.write.options(**_WRITING), Files(rows.sparkSession, path)
+    if not single_file:
+        if set(files.find(path, "*")) - set(files.find(path, "{part-,_}*")):
+            raise FileExistsError(f"{path} holds other files than those of an export")
+        writer.csv(path, header=True, mode="overwrite")
+        return
+    if files.is_folder(path):
+        raise IsADirectoryError(f"{path} is a folder; remove it to export a single file there")
     folder, _, name = path.rpartition("/")
-    with files.draft(f"{folder or '.'}/_{name}", keep=False) as draft:
-        parts = f"{draft}/parts"
-        if single_file and not files.is_folder(path):
-            write_csv(rows.coalesce(1), parts)
-            (part,) = files.find(parts, "part-*")
-            files.publish(part, path)
-            return path
-        write_csv(rows, parts)
-        editions = [int(found.rpartition("/")[2]) for found in files.find(path, "[0-9]" * 6)]
-        edition = f"{path}/{max(editions, default=0) + 1:06d}"
-        files.make_folder(path)
-        files.move(parts, edition)
-        return edition
-
-
-def read_export(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """Read back what `export_csv` wrote to ``location``, keeping null and empty text apart."""
+    with files.draft(f"{folder or '.'}/_{name}") as draft:
+        writer.csv(f"{draft}/parts")
+        header = ",".join(map(_quoted_if_needed, rows.columns))
+        files.concatenate(f"{header}\n", files.find(f"{draft}/parts", "part-*"), f"{draft}/whole")
+        files.publish(f"{draft}/whole", path)
+
+
+def _quoted_if_needed(name: str) -> str:
+    return name if set(name).isdisjoint('",\r\n') else '"{}"'.format(name.replace('"', '""'))
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back what `export_csv` wrote to ``path``, keeping null and empty text apart."""
     # Spark reads empty fields as the null marker, and "" too unless the marker is something else.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(location, schema=schema, header=True, mode="FAILFAST")
+    return reader.csv(path, schema=schema, header=True, mode="FAILFAST")

@@ -1,23 +1,65 @@
-"""Finding the records of CSV files that are too large for one task.
+"""Finding the records of CSV files of any size, in parallel.
 
 A quoted field may hold line breaks, so Spark reads such a file from start to end in a single task.
-But a line break lies inside a field exactly if an odd number of quotes comes before it, and quotes
-can be counted block by block, in parallel. Each task then joins up the lines of its own block. Only
-the record that straddles two blocks, if there is one, passes through a shuffle.
+But a line break lies inside a field exactly if an odd number of quotes comes before it. A first
+pass counts the quotes block by block, and in a second each task joins up the lines of its own
+block. A record that straddles blocks is handed to the block in which it begins. The driver holds a
+row and at most one record per block, much as it holds Spark's own list of the blocks.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_BLOCK = ["file", "block"]
-_HEADER = -1
+from cartwheel.functions.csv_text import is_well_quoted
+
+# Spark's monotonically increasing ids hold the partition above this many bits.
+_LINE_BITS = 33
+
+
+@dataclass
+class _Layout:
+    """What the first pass has found. Lines are known by their numbers in the whole scan.
+
+    Each of the ``overhangs`` is the first and last line of a stretch at the start of a block, and
+    the line of an earlier block that it continues.
+    """
+
+    headers: list[int] = field(default_factory=list)
+    overhangs: list[tuple[int, int, int]] = field(default_factory=list)
+    broken_files: list[str] = field(default_factory=list)
+    has_line_breaks: bool = False
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of a file or folder: ``file``, ``text``, ``is_header`` and ``well_quoted``.
+
+    LF or CRLF ends a record, and empty lines are skipped. Where a quote is unclosed or misplaced,
+    at least one record of that file is not well quoted, and its others cannot be trusted.
+    """
+    lines, text = _lines(spark, path), F.col("text")
+    layout = _survey(lines)
+    is_header = F.expr(f"line IN ({', '.join(map(str, [-1, *layout.headers]))})")
+    is_broken = F.col("file").isin(layout.broken_files)
+    records = lines.where(~is_broken)
+    if layout.has_line_breaks:
+        records = _join_lines(records, layout.overhangs)
+    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = records.union(lines.where(is_broken & is_header)).withColumn("text", unended)
+    well_quoted = ~is_broken & (~text.contains('"') | is_well_quoted(text))
+    return records.select(
+        "file", "text", is_header.alias("is_header"), well_quoted.alias("well_quoted")
+    ).where(text != "")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,65 +75,91 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether any record takes more than one line. The scan ends at the first that does."""
-    has_break = (F.col("flips") == 1) | F.rtrim("text", F.lit("\r")).contains("\r")
-    return not _lines(spark, path).where(has_break).isEmpty()
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` of every record, and whether it ``is_header``, the first line of its file."""
-    lines, text = _mark_edges(_lines(spark, path)), F.col("text")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    at_edges = (
-        lines.where(F.isnotnull("edge"))
-        .groupBy("file", "edge")
-        .agg(F.array_join(pieces["text"], "\n").alias("text"))
-        .select("text", (F.col("edge") == _HEADER).alias("is_header"))
-    )
-    within = _join_lines(lines.where(F.isnull("edge"))).withColumn("is_header", F.lit(False))
-    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return within.union(at_edges).withColumn("text", unended).where(text != "")
-
-
-def _mark_edges(lines: DataFrame) -> DataFrame:
-    """Give the header, and the lines of each record that straddles blocks, an ``edge`` number.
-
-    The broadcast keeps the lines in order. It has one row per block: under a million for 100 TB.
-    """
-    line, before, after = F.col("line"), F.col("flips_before"), F.col("flips_after")
-    flipping = F.when(F.col("flips") == 1, line)
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.sum("flips").alias("flips"),
-            F.min(line).alias("first_line"),
-            F.coalesce(F.min(flipping), F.max(line)).alias("head_end"),
-            F.max(flipping).alias("tail_start"),
-        )
-        .withColumn("flips_after", F.sum("flips").over(Window.partitionBy("file").orderBy("block")))
-        .withColumn("flips_before", after - F.col("flips"))
+def _survey(lines: DataFrame) -> _Layout:
+    line, text, flips, quote = F.col("line"), F.col("text"), F.col("flips") == 1, F.lit('"')
+    # A line's number doubled, plus one unless it is sound as the end or the start of a field.
+    closing = 2 * line + (~is_well_quoted(F.concat(quote, text, F.lit("\n")))).cast("int")
+    opening = 2 * line + (~is_well_quoted(F.concat(text, quote))).cast("int")
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("flips").alias("flips"),
+        F.min(line).alias("first"),
+        F.max(line).alias("last"),
+        F.min(F.when(~text.isin("", "\r"), line)).alias("first_filled"),
+        F.min(F.when(flips, closing)).alias("closing"),
+        F.max(F.when(flips, opening)).alias("opening"),
     )
-    edge = (
-        F.when((F.col("block") == 0) & (line == F.col("first_line")), _HEADER)
-        .when((before % 2 == 1) & (line <= F.col("head_end")), before)
-        .when((after % 2 == 1) & (line >= F.col("tail_start")), after)
-    )
-    return lines.join(F.broadcast(blocks.drop("flips")), _BLOCK, "left").withColumn("edge", edge)
-
+    layout = _Layout()
+    for file, group in groupby(sorted(blocks.collect()), lambda block: block.file):
+        own = list(group)
+        layout.headers += [b.first_filled for b in own if b.first_filled is not None][:1]
+        if (overhangs := _overhangs(own)) is None:
+            layout.broken_files.append(file)
+        else:
+            layout.overhangs += overhangs
+            layout.has_line_breaks |= any(block.flips for block in own)
+    return layout
+
+
+def _overhangs(blocks: list[Row]) -> list[tuple[int, int, int]] | None:
+    """The overhangs of one file; None if a stray quote would make a record of unrelated lines."""
+    found, continued = [], None
+    for block in blocks:
+        inside = continued is not None
+        if inside:
+            end, stray = divmod(block.closing, 2) if block.flips else (block.last, False)
+            if stray:
+                return None
+            found.append((block.first, end, continued))
+        if block.flips:
+            continued = block.last if (inside + block.flips) % 2 else None
+            if continued is not None and block.opening % 2:
+                return None
+    return found if continued is None else None
+
+
+def _join_lines(lines: DataFrame, overhangs: list[tuple[int, int, int]]) -> DataFrame:
+    """One row per record, with the other columns of its first line."""
+    firsts, lasts, continued = np.array([(-1, -1, -1), *sorted(overhangs)]).T
+
+    def continues(batch: pa.RecordBatch) -> np.ndarray:
+        """For each line of an overhang the line that it continues, and -1 for all others."""
+        numbers = batch["line"].to_numpy()
+        overhang = np.searchsorted(firsts, numbers, "right") - 1
+        return np.where(numbers <= lasts[overhang], continued[overhang], -1)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The overhanging lines. A task stops reading once it is past its last one."""
+        stop = lasts[lasts >> _LINE_BITS == TaskContext.get().partitionId()].max(initial=-1)
+        for batch in batches:
+            found = continues(batch)
+            yield batch.select(["line", "text"]).append_column("earlier", found).filter(found >= 0)
+            if batch["line"][-1].as_py() >= stop:
+                return
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The ``text`` of the records, from partitions that hold the lines of whole records."""
+    endings: dict[int, list[str]] = defaultdict(list)
+    if overhangs:
+        fetched = lines.mapInArrow(fetch, "line long, text string, earlier long")
+        for row in sorted(fetched.collect()):
+            endings[row.earlier].append(row.text)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
-            batch = pa.concat_batches([*unfinished, batch])
-            ends = np.flatnonzero(batch["flips"].to_numpy().cumsum() % 2 == 0) + 1
-            bounds = np.append(0, ends)
-            records = pa.LargeListArray.from_arrays(bounds, batch["text"])
-            line_break = pa.scalar("\n", batch["text"].type)
-            yield pa.record_batch({"text": pc.binary_join(records, line_break)})
+            batch = pa.concat_batches([*unfinished, batch.filter(continues(batch) < 0)])
+            numbers, texts = batch["line"].to_numpy(), batch["text"]
+            completed = np.isin(numbers, continued)
+            whole = [
+                "\n".join([texts[at].as_py(), *endings[numbers[at]]])
+                for at in np.flatnonzero(completed)
+            ]
+            if whole:
+                texts = pc.replace_with_mask(texts, completed, pa.array(whole, texts.type))
+            is_open = (batch["flips"].to_numpy() + completed).cumsum() % 2
+            bounds = np.append(0, np.flatnonzero(is_open == 0) + 1)
+            grouped = pa.LargeListArray.from_arrays(bounds, texts)
+            records = pc.binary_join(grouped, pa.scalar("\n", texts.type))
+            position = batch.schema.get_field_index("text")
+            yield batch.take(bounds[:-1]).set_column(position, "text", records)
             unfinished = [batch.slice(bounds[-1])]
 
-    return lines.select("text", "flips").mapInArrow(join, "text string")
+    return lines.mapInArrow(join, lines.schema)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-_LONGEST_HEADER_BYTES = 4_096
+_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
 
 class Files:
@@ -27,11 +29,13 @@ class Files:
     def _hadoop(self, class_name: str):
         return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
 
+    def _glob(self, folder: str, pattern: str) -> Iterable:
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        return self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match a glob pattern."""
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        matches = self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
-        return sorted(match.getPath().toString() for match in matches)
+        return sorted(match.getPath().toString() for match in self._glob(folder, pattern))
 
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
@@ -49,22 +53,30 @@ class Files:
             raise FileNotFoundError(f"{path} does not exist")
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def largest_file(self, path: str) -> int:
-        """Bytes in a file, or in the largest file that Spark would read from a folder."""
-        if self.is_file(path):
-            return self.size(path)
-        listing = self._spark.read.format("binaryFile").load(path)
-        return listing.agg({"length": "max"}).first()[0] or 0
-
-    def first_line(self, path: str) -> bytes:
-        """What comes before the first line feed of a file, or of any data file in a folder."""
-        listing = self._fs.listFiles(self._path(path), False)
-        while listing.hasNext():
-            file = listing.next().getPath()
-            if not file.getName().startswith(("_", ".")):
-                with closing(self._fs.open(file)) as stream:
-                    return bytes(stream.readNBytes(_LONGEST_HEADER_BYTES)).partition(b"\n")[0]
-        return b""
+    def empty_files(self, folder: str, pattern: str) -> dict[str, int]:
+        """The files of zero bytes that match a glob pattern, with their times in milliseconds."""
+        matches = self._glob(folder, pattern)
+        empty = (file for file in matches if not file.getLen() and file.isFile())
+        return {file.getPath().toString(): file.getModificationTime() for file in empty}
+
+    def any_file(self, folder: str) -> str | None:
+        """One of the files that Spark would read in or below a folder, without listing them all."""
+        entries = self.is_folder(folder) and self._fs.listStatusIterator(self._path(folder))
+        while entries and entries.hasNext():
+            entry = entries.next()
+            path = entry.getPath().toString()
+            if not path.rpartition("/")[2].startswith(("_", ".")):
+                if found := path if entry.isFile() else self.any_file(path):
+                    return found
+        return None
+
+    def parquet_schema(self, file: str) -> StructType:
+        """The columns of a Parquet file that Spark wrote, read from its footer without a job."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._path(file), self._settings)
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            notes = reader.getFileMetaData().getKeyValueMetaData()
+            return StructType.fromJson(json.loads(notes[_SPARK_SCHEMA]))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -82,6 +94,20 @@ class Files:
             stream.write(content)
         self.move(draft, path)
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Give a small UTF-8 file new content in one step."""
+        with self.draft(path) as draft:
+            self.concatenate(text, [], f"{draft}/text")
+            self.publish(f"{draft}/text", path)
+
+    def concatenate(self, opening: str, sources: Iterable[str], target: str) -> None:
+        """Create a file of a text and then the bytes of other files, streamed through the JVM."""
+        with closing(self._fs.create(self._path(target), False)) as output:
+            output.write(opening.encode())
+            for source in sources:
+                with closing(self._fs.open(self._path(source))) as part:
+                    self._hadoop("io.IOUtils").copyBytes(part, output, 1 << 20)
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -108,18 +134,14 @@ class Files:
         context.rename(self._path(source), self._path(target), options)
 
     @contextmanager
-    def draft(self, prefix: str, keep: bool) -> Iterator[str]:
+    def draft(self, prefix: str) -> Iterator[str]:
         """Create a folder with a new, unique name for output in progress.
 
-        It is removed again if the block fails, or unless ``keep`` is set. No other path is ever
-        removed.
+        It is removed again when the block ends. No other path is ever removed.
         """
         folder = f"{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)
-        finished = False
         try:
             yield folder
-            finished = True
         finally:
-            if not (finished and keep):
-                self._fs.delete(self._path(folder), True)
+            self._fs.delete(self._path(folder), True)

@@ -88,6 +88,17 @@ SOURCES = {
     "reviews": REVIEWS,
 }
 
+# The sources that deliveries add to. Products and sellers change only by a full load.
+DELIVERED_SOURCES = ("orders", "order_items", "customers", "payments", "reviews")
+
+# The column by which other tables refer to the rows of each source.
+SOURCE_KEYS = {
+    **dict.fromkeys(SOURCES, "order_id"),
+    "customers": "customer_id",
+    "products": "product_id",
+    "sellers": "seller_id",
+}
+
 ORDER_UPDATES = _schema(update_id=LONG, **_types(ORDERS), updated_at=TIME, received_at=TIME)
 LANDING_FILES = _schema(file_name=TEXT, source_name=TEXT, arrived_at=TIME, csv_text=TEXT)
 CATEGORY_TRANSLATIONS = _schema(product_category_name=TEXT, product_category_name_english=TEXT)

@@ -1,250 +1,126 @@
-"""Parquet tables that change whole or not at all.
+"""Tables as plain Parquet folders that any reader opens by a path that never changes.
 
-Spark's own overwrite deletes a table before writing it again, so a failure leaves nothing to
-read. Here every write goes to a new numbered folder and counts only once a marker file is added::
-
-    seller_summary/000001-<id>/part-*.parquet, _commit.json    the whole table
-    seller_summary/000002-<id>/part-*.parquet, _commit.json    rows of the keys one batch changed
-
-Readers take the last whole table and the batches after it. A table has one writer at a time.
+Spark's ordinary overwrite deletes a table before writing it again, so a failure leaves nothing to
+read. A table is therefore stored as the partition ``table=<name>`` of its layer's folder. Spark's
+dynamic overwrite then stages the new files, and exchanges that one folder when they are complete.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+import hashlib
+import re
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from cartwheel.sources.files import Files
 from cartwheel.sources.schemas import require_schema
 
-# Merged batches that may pile up before they are folded into a new whole table.
-MAX_PENDING_MERGES = 64
-
-_MARKER = "_commit.json"
-_BATCH_FIELDS = [T.StructField("_commit", T.IntegerType()), T.StructField("_gone", T.BooleanType())]
-
 
 class TableNotFound(FileNotFoundError):
     """No write to the table has been completed."""
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One completed write: its ``kind`` is 'replace', 'append' or 'merge'."""
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that depends on no file."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
+def overwrite_partitions(rows: DataFrame, column: str, folder: str) -> None:
+    """Replace those subfolders ``<column>=<value>`` for which there are rows, and no others."""
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(folder)
 
-    folder: str
-    number: int
-    kind: str
-    batch: str | None
-    row_count: int
-    key: list[str]
-    partitioned: bool
-    schema: T.StructType
 
+def batch_name(batch: str) -> str:
+    """A file name for a batch label, which may hold any characters."""
+    return hashlib.sha256(batch.encode()).hexdigest()[:32]
 
-def _current(history: list[Commit]) -> list[Commit]:
-    """The last whole table, if there is one, and the batches after it."""
-    wholes = [position for position, commit in enumerate(history) if commit.kind == "replace"]
-    return history[max(wholes, default=0) :]
+
+def _visible(schema: StructType) -> StructType:
+    return StructType([field for field in schema if not field.name.startswith("_")])
 
 
 class Table:
-    """A stored table at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._files = Files(spark, path)
-        self._markers: dict[str, Commit] = {}
-
-    def history(self) -> list[Commit]:
-        """All completed writes, oldest first."""
-        markers = self._files.find(self.path, f"*/{_MARKER}")
-        for marker in set(markers) - set(self._markers):
-            facts = json.loads(self._files.read_text(marker))
-            facts["schema"] = T.StructType.fromJson(facts["schema"])
-            self._markers[marker] = Commit(folder=marker.removesuffix(f"/{_MARKER}"), **facts)
-        return sorted((self._markers[marker] for marker in markers), key=lambda c: c.number)
+    """The table ``name`` in ``folder``.
+
+    Columns whose names start with an underscore serve the layout of its files only.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        if not re.fullmatch(r"[\w.-]+", name):
+            raise ValueError(f"{name!r} cannot be the name of a table")
+        self.spark, self.path = spark, f"{folder}/table={name}"
+        self.batches_path = f"{folder}/_batches/{name}"
+        self._folder, self._name, self._files = folder, name, Files(spark, folder)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self.history())
+        return self._files.any_file(self.path) is not None
 
     def size(self) -> int:
-        """Bytes in the files that make up the table now."""
-        return sum(self._files.size(commit.folder) for commit in _current(self.history()))
-
-    def obsolete(self) -> list[str]:
-        """Folders whose Parquet files no new reader needs; removing them is left to the owner."""
-        history = self.history()
-        return [commit.folder for commit in history[: len(history) - len(_current(history))]]
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether the batch with this label has been written."""
-        return any(commit.batch == batch for commit in self.history())
-
-    def read(
-        self,
-        *,
-        before: str | None = None,
-        like: DataFrame | None = None,
-        partitions: Column | None = None,
-    ) -> DataFrame:
-        """The table as it is now; later writes do not change the DataFrame.
-
-        ``before`` leaves out that batch and all later writes, so a job that repeats a half-applied
-        batch sees what it saw the first time. With ``like``, a table that does not exist yet reads
-        as no rows of those columns. ``partitions`` is a condition on the folder columns given to
-        `compact`; it skips folders, and is no substitute for filtering the rows.
+        """Bytes in the table's files."""
+        return self._files.size(self.path)
+
+    def read(self, *, like: DataFrame | None = None, with_layout: bool = False) -> DataFrame:
+        """The rows as they are now. The DataFrame is valid until the table is replaced.
+
+        With ``like``, a table that does not exist yet reads as no rows of those columns.
         """
-        commits = list(takewhile(lambda c: before is None or c.batch != before, self.history()))
-        if not commits:
+        if (file := self._files.any_file(self.path)) is None:
             if like is None:
                 raise TableNotFound(f"No table is stored at {self.path}")
-            return like.limit(0)
-        commits = _current(commits)
-        whole, batches = commits[0], [c for c in commits if c.kind != "replace"]
-        if whole.kind != "replace":
-            rows = self._scan(batches)
-        else:
-            rows = self.spark.read.schema(whole.schema).parquet(whole.folder)
-            if whole.partitioned and whole.row_count and partitions is not None:
-                rows = rows.where(partitions)
-            if batches:
-                rows = rows.withColumns({"_commit": F.lit(whole.number), "_gone": F.lit(False)})
-                rows = rows.unionByName(self._scan(batches), allowMissingColumns=True)
-        merges = [c for c in batches if c.kind == "merge"]
-        if merges:
-            rows = self._drop_superseded(rows, merges)
-        return rows.select(*commits[-1].schema.names)
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """Only the rows that one batch appended or merged."""
-        commit = self._commit_of(batch)
-        return self._scan([commit]).where(~F.col("_gone")).select(*commit.schema.names)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        batch: str | None = None,
-        allow_schema_change: bool = False,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> int:
-        """Make ``rows`` the whole table, and return their number.
+            return no_rows(self.spark, like.schema)
+        schema = self._files.parquet_schema(file)
+        schema = schema if with_layout else _visible(schema)
+        return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-        Other column names or types raise `SchemaMismatch` unless the change is allowed. ``audit``
-        gets the written rows before anyone else can see them and may refuse them by raising. In
-        both cases the table stays as it was. A ``batch`` that has been written before is skipped.
-        """
-        if batch and self.has_batch(batch):
-            return self._commit_of(batch).row_count
-        return self._write(
-            rows, "replace", batch=batch, allow_schema_change=allow_schema_change, audit=audit
-        )
+    def replace(self, rows: DataFrame, *, allow_schema_change: bool = False) -> int:
+        """Make ``rows`` the whole table, and return their number. They may be read from it.
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows``, unless a batch with this label has been written before."""
-        if not self.has_batch(batch):
-            self._write(rows.withColumn("_gone", F.lit(False)), "append", batch=batch)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        batch: str,
-        remove: DataFrame | Column | None = None,
-    ) -> None:
-        """Insert ``rows`` in place of all stored rows with the same ``key``, null being a key too.
-
-        ``remove`` names keys that lose their stored rows without needing new ones: as a DataFrame,
-        or as a condition on ``rows``. Only the batch is written, never the table; a label that has
-        been written before is skipped.
+        Other column names or types raise `SchemaMismatch` unless the change is allowed. After that
+        or a failed write, the table is as it was.
         """
-        history = self.history()
-        if any(commit.batch == batch for commit in history):
-            return
-        pending = [c for c in _current(history) if c.kind == "merge"]
-        if len(pending) >= MAX_PENDING_MERGES or any(c.key != list(key) for c in pending):
-            self.compact()
-        changes = rows.withColumn("_gone", remove if isinstance(remove, Column) else F.lit(False))
-        if isinstance(remove, DataFrame):
-            removals = remove.select(*key, F.lit(True).alias("_gone"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes, "merge", batch=batch, key=key)
+        self._check(rows, allow_schema_change)
+        written = Observation()
+        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+        overwrite_partitions(counted.withColumn("table", F.lit(self._name)), "table", self._folder)
+        if not written.get["rows"]:
+            no_rows(self.spark, rows.schema).write.mode("overwrite").parquet(self.path)
+        return written.get["rows"]
 
     def compact(
-        self,
-        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
-        folders: Mapping[str, Column] | None = None,
+        self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance")
     ) -> int:
-        """Rewrite the same rows as one whole table, and return their number.
+        """Rewrite the same rows as ``arrange`` distributes them, and return their number."""
+        return self.replace(arrange(self.read()))
 
-        ``folders`` derives columns to partition the files by; they do not become columns of the
-        table. ``arrange`` then distributes and sorts the rows.
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add ``rows`` once, however often the ``batch`` of this label is tried.
+
+        They are staged in a folder named after the label and moved in from there. The emptied
+        folder stays as the record of the batch.
         """
-        rows = self.read().withColumns(dict(folders)) if folders else self.read()
-        return self._write(arrange(rows), "replace", partition_by=list(folders or ()))
-
-    def _commit_of(self, batch: str) -> Commit:
-        for commit in self.history():
-            if commit.batch == batch:
-                return commit
-        raise TableNotFound(f"Batch {batch} was not written to {self.path}")
-
-    def _scan(self, batches: Sequence[Commit]) -> DataFrame:
-        schema = T.StructType([*batches[-1].schema, *_BATCH_FIELDS])
-        return self.spark.read.schema(schema).parquet(*(c.folder for c in batches))
-
-    def _drop_superseded(self, rows: DataFrame, merges: Sequence[Commit]) -> DataFrame:
-        key = merges[-1].key
-        changed = (
-            self._scan(merges)
-            .groupBy(*(F.col(name).alias(f"_changed_{name}") for name in key))
-            .agg(F.max("_commit").alias("_last_commit"))
-        )
-        superseded = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
-        superseded.append(F.col("_commit") < F.col("_last_commit"))
-        return rows.where(~F.col("_gone")).join(changed, superseded, "left_anti")
-
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        *,
-        batch: str | None = None,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        allow_schema_change: bool = False,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> int:
-        history = self.history()
-        schema = T.StructType([f for f in rows.schema if f.name not in ("_gone", *partition_by)])
-        if history and not allow_schema_change:
-            require_schema(self.path, history[-1].schema, schema)
-        number = history[-1].number + 1 if history else 1
-        if kind != "replace":
-            rows = rows.withColumn("_commit", F.lit(number))
-        written = Observation()
-        rows = rows.observe(written, F.count(F.lit(1)).alias("row_count"))
-        with self._files.draft(f"{self.path}/{number:06d}", keep=True) as folder:
-            rows.write.partitionBy(*partition_by).mode("append").parquet(folder)
-            if audit:
-                audit(self.spark.read.schema(schema).parquet(folder))
-            facts = {
-                "number": number,
-                "kind": kind,
-                "batch": batch,
-                "row_count": written.get["row_count"],
-                "key": list(key),
-                "partitioned": bool(partition_by),
-                "schema": schema.jsonValue(),
-            }
-            self._files.write_text(f"{folder}/{_MARKER}", json.dumps(facts))
-        return facts["row_count"]
+        staged = f"{self.batches_path}/{batch_name(batch)}"
+        if not self._files.is_folder(staged):
+            self._check(rows, allow_schema_change=False)
+            with self._files.draft(staged) as draft:
+                rows.write.parquet(f"{draft}/rows")
+                self._files.move(f"{draft}/rows", staged)
+        self._files.make_folder(self.path)
+        for file in self._files.find(staged, "part-*"):
+            self._files.move(file, f"{self.path}/{file.rpartition('/')[2]}")
+
+    def _check(self, rows: DataFrame, allow_schema_change: bool) -> None:
+        if "table" in map(str.lower, rows.columns):
+            raise ValueError("A column cannot be called 'table', which names the table's folder")
+        if (file := self._files.any_file(self.path)) is None:
+            return
+        if file.split("/")[-2] != f"table={self._name}":
+            raise ValueError(f"{self.path} is kept in buckets, and changes only batch by batch")
+        if not allow_schema_change:
+            stored = self._files.parquet_schema(file)
+            require_schema(self.path, _visible(stored), _visible(rows.schema))

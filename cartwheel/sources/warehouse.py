@@ -1,4 +1,4 @@
-"""The folder layout of stored tables: ``<root>/<layer>/<table>``."""
+"""The folder layout of stored tables: ``<root>/<layer>/table=<name>``."""
 
 from __future__ import annotations
 
@@ -6,16 +6,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from cartwheel.sources.keyed_tables import KeyedTable
 from cartwheel.sources.tables import Table
 from cartwheel.workspace import new_folder
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables by layer: raw (bronze), cleaned (silver), summarized (gold), and their helpers."""
+    """Tables by layer: raw (bronze), cleaned (silver), summarized (gold), and their helpers.
+
+    New tables that change batch by batch get this many ``buckets``; by default one per core.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -23,7 +28,12 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"))
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return Table(self.spark, f"{self.root}/{layer}", name)
+
+    def keyed(self, layer: str, name: str, key: str, run: int | None = None) -> KeyedTable:
+        """A table that changes batch by batch, laid out by ``key``."""
+        buckets = self.buckets or self.spark.sparkContext.defaultParallelism
+        return KeyedTable(self.table(layer, name), key, buckets, run)
 
     def bronze(self, name: str) -> Table:
         return self.table("bronze", name)
@@ -34,17 +44,17 @@ class Warehouse:
     def gold(self, name: str) -> Table:
         return self.table("gold", name)
 
-    def current(self, name: str) -> Table:
+    def current(self, name: str, key: str) -> KeyedTable:
         """A table kept current batch by batch, apart from those that a full refresh replaces."""
-        return self.table("current", name)
+        return self.keyed("current", name, key)
 
     def quarantine(self, name: str) -> Table:
         """Rows that were set aside, with the reason."""
         return self.table("quarantine", name)
 
-    def state(self, job: str, name: str) -> Table:
+    def state(self, job: str, name: str, key: str, run: int | None = None) -> KeyedTable:
         """What an incremental job remembers from one batch to the next."""
-        return self.table("state", f"{job}/{name}")
+        return self.keyed(f"state/{job}", name, key, run)
 
     def progress(self, job: str) -> str:
         """The checkpoint folder of a stream. It belongs with the tables that the stream writes."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import time_slot
+from cartwheel.incremental.batches import equal_spans
 from cartwheel.sources.files import Files
 from cartwheel.streaming.runner import StreamJob, read_inbox
 from cartwheel.workspace import new_folder
@@ -37,9 +37,7 @@ class Backlog:
     @classmethod
     def by_time(cls, rows: DataFrame, column: str, portions: int = BACKFILL_PORTIONS) -> Backlog:
         """Equal spans of a timestamp column, oldest first. Rows without a time come first."""
-        second = time_slot(F.col(column), 1)
-        first, last = rows.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-        return cls(rows, F.zeroifnull(F.floor((second - first) * portions / (last - first + 1))))
+        return cls(rows, equal_spans(rows, column, portions))
 
     @classmethod
     def evenly(cls, rows: DataFrame, portions: int = BACKFILL_PORTIONS) -> Backlog:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import time_slot
-from cartwheel.incremental.folding import append_unseen
+from cartwheel.incremental.folding import add_unseen
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.keyed_tables import KEPT
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.runner import StreamJob
 
@@ -26,8 +27,8 @@ class DeliveryReviews(StreamJob):
 
     def __init__(self, warehouse: Warehouse, within: timedelta = timedelta(days=14)):
         super().__init__(warehouse, "delivery_reviews")
-        self.table = warehouse.current("delivery_reviews")
-        self._events = warehouse.state("delivery_reviews", "events")
+        self.table = warehouse.current("delivery_reviews", "order_id")
+        self._events = warehouse.state("delivery_reviews", "events", "order_id")
         self._within = within
 
     def plan(self, updates: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -40,13 +41,13 @@ class DeliveryReviews(StreamJob):
 
     def apply(self, events: DataFrame, batch: str) -> None:
         """Match new deliveries with all reviews, and earlier deliveries with new reviews."""
-        new = append_unseen(self._events, events, events.columns, batch)
+        new = add_unseen(self._events, events, batch, events.drop("order_id").columns)
         orders = new.select("order_id").distinct()
-        earlier = lookup(self._events.read(before=batch, like=new), orders, "order_id", "left_semi")
+        earlier = lookup(self._events.read_batch(batch, KEPT), orders, "order_id", "left_semi")
         fresh = self._match(new, earlier.union(new), "left")
         belated = self._match(earlier, new, "inner")
         waited = belated.withColumns(dict.fromkeys(_REVIEW, F.lit(None)))
-        self.table.merge(fresh.union(belated), ["update_id", *_REVIEW], batch, remove=waited)
+        self.table.merge(fresh.union(belated), batch, remove=waited, subkey=["update_id", *_REVIEW])
 
     def _match(self, deliveries: DataFrame, reviews: DataFrame, how: str) -> DataFrame:
         """Join on order and time slot, so a delivery never meets reviews that are far away."""

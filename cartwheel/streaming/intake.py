@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.incremental.folding import append_unseen
+from cartwheel.incremental.folding import add_unseen
 from cartwheel.landing.records import (
     BROKEN_FILE,
     FIELD_COUNT,
@@ -25,6 +25,8 @@ from cartwheel.workspace import concurrently
 
 # The table for records of sources that have no declared columns.
 OTHER_SOURCES = "other"
+# Update ids count up, and this many consecutive ones are stored together.
+UPDATE_RUN = 1 << 20
 
 
 class UpdateLog(StreamJob):
@@ -32,11 +34,11 @@ class UpdateLog(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "order_updates")
-        self.table = warehouse.bronze("order_updates")
+        self.table = warehouse.keyed("bronze", "order_updates", "update_id", UPDATE_RUN)
 
     def apply(self, updates: DataFrame, batch: str) -> None:
-        """Append the changes that have not been seen before."""
-        append_unseen(self.table, updates, ["update_id"], batch)
+        """Add the changes that have not been seen before."""
+        add_unseen(self.table, updates, batch)
 
 
 class LandedText(StreamJob):
@@ -53,7 +55,7 @@ class LandedText(StreamJob):
         source = F.col("source_name")
         target = F.when(source.isin(*SOURCES), source).otherwise(OTHER_SOURCES)
         self.files.append(files.select("file_name", "source_name", "arrived_at"), batch)
-        arrived = self.files.read_batch(batch).select(target).distinct().take(len(self.tables))
+        arrived = files.select(target).distinct().take(len(self.tables))
         rows = {self.quarantine: rejections(split_files(files))}
         for (name,) in arrived:
             rows[self.tables[name]] = self._records(files, name)

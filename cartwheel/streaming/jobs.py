@@ -35,7 +35,7 @@ def _category_summary(warehouse: Warehouse) -> StreamJob:
 
 
 def _buyer_sessions(warehouse: Warehouse) -> StreamJob:
-    return BuyerSessions(warehouse, bronze_source(warehouse)("customers"))
+    return BuyerSessions(warehouse, bronze_source(warehouse))
 
 
 # How each job is set up, and the streams that it reads.

@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.incremental.folding import accumulate, append_unseen
+from cartwheel.incremental.folding import accumulate, add_unseen
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.streaming.intake import UPDATE_RUN
 from cartwheel.streaming.runner import StatefulJob, StreamJob
 
 # Statuses after which an approved order no longer waits to be shipped.
@@ -30,14 +31,14 @@ class StatusWindows(StreamJob):
         max_delay: timedelta = timedelta(hours=48),
     ):
         super().__init__(warehouse, "status_windows")
-        self.table = warehouse.current("status_windows")
+        self.table = warehouse.current("status_windows", "window_start")
         self.late = warehouse.quarantine("late_updates")
-        self._seen = warehouse.state("status_windows", "updates")
+        self._seen = warehouse.state("status_windows", "updates", "update_id", UPDATE_RUN)
         self._length, self._slide, self._max_delay = length, slide, max_delay
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Count new updates into their windows, and keep the late ones in a side table."""
-        new = append_unseen(self._seen, updates, ["update_id"], batch)
+        new = add_unseen(self._seen, updates, batch)
         too_late = F.col("received_at") - F.col("updated_at") > F.lit(self._max_delay)
         self.late.append(new.where(too_late), batch)
         counts = (
@@ -49,7 +50,7 @@ class StatusWindows(StreamJob):
             )
             .agg(F.count_if(~too_late).alias("updates"), F.count_if(too_late).alias("late_updates"))
         )
-        accumulate(self.table, counts, ["order_status", "window_start", "window_end"], batch)
+        accumulate(self.table, counts, batch, ["window_end", "order_status"])
 
 
 class StalledOrders(StatefulJob):
@@ -62,9 +63,10 @@ class StalledOrders(StatefulJob):
     """
 
     def __init__(self, warehouse: Warehouse, allowance: timedelta = timedelta(days=7)):
-        super().__init__(warehouse, "stalled_orders", warehouse.state("stalled_orders", "changes"))
-        self.table = warehouse.current("stalled_orders")
-        self._waiting = warehouse.state("stalled_orders", "waiting")
+        super().__init__(warehouse, "stalled_orders")
+        self.table = warehouse.current("stalled_orders", "order_id")
+        self._waiting = warehouse.table("state/stalled_orders", "waiting")
+        self._clock = warehouse.table("state/stalled_orders", "clock")
         self._allowance = allowance
 
     def plan(self, updates: DataFrame) -> DataFrame:
@@ -81,14 +83,19 @@ class StalledOrders(StatefulJob):
         )
 
     def apply(self, milestones: DataFrame, batch: str) -> None:
-        """Judge the changed and the waiting orders by the time that has been reached."""
-        self._intake.replace(milestones, batch=batch)
-        milestones = self._intake.read()
-        now = milestones.agg(F.max("last_update")).scalar()
+        """Judge the changed and the waiting orders by the time that has been reached.
+
+        The clock is stored, since a batch without rows tells no time. Repeating a batch leaves both
+        the clock and the waiting orders as they are.
+        """
+        times = milestones.select("last_update")
+        times = times.union(self._clock.read(like=times))
+        self._clock.replace(times.agg(F.max("last_update").alias("last_update")))
+        now = self._clock.read().scalar()
         changed = milestones.where(F.isnotnull("order_id")).drop("last_update")
-        silent = self._waiting.read(before=batch, like=changed).join(changed, "order_id", "anti")
+        silent = self._waiting.read(like=changed).join(changed, "order_id", "anti")
         deadline = F.col("deadline")
         unresolved = F.isnull("resolved_at") | (F.col("resolved_at") > deadline)
         at_risk = silent.union(changed.where(unresolved))
-        self.table.merge(at_risk.where(deadline < now), ["order_id"], batch, remove=changed)
-        self._waiting.replace(at_risk.where(deadline >= now), batch=batch)
+        self.table.merge(at_risk.where(deadline < now), batch, remove=changed)
+        self._waiting.replace(at_risk.where(deadline >= now))

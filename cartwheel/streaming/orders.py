@@ -18,12 +18,12 @@ class CurrentCleanOrders(StatefulJob):
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.current("orders_clean")
-        super().__init__(warehouse, "orders_clean", intake=self.table)
+        super().__init__(warehouse, "orders_clean")
+        self.table = warehouse.current("orders_clean", "order_id")
 
     def load(self, raw_orders: DataFrame) -> None:
         """Store the orders as they stood before the first update."""
-        self.table.replace(sold_versions(never_updated(deduplicate(raw_orders))))
+        self.table.load(sold_versions(never_updated(deduplicate(raw_orders))))
 
     def plan(self, updates: DataFrame) -> DataFrame:
         """Each order as its latest update so far left it."""
@@ -32,4 +32,4 @@ class CurrentCleanOrders(StatefulJob):
     def apply(self, orders: DataFrame, batch: str) -> None:
         """Insert or replace the orders that are sold, and remove the others."""
         versions = parse_dates(orders).drop("last_updated_at")
-        self.table.merge(versions, ["order_id"], batch, remove=~is_fulfilled())
+        self.table.merge(versions, batch, remove=~is_fulfilled())

@@ -86,6 +86,6 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each buyer's streaming orders into shopping sessions."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    job = BuyerSessions(warehouse, raw.customers)
+    job = BuyerSessions(warehouse, raw.source)
     backfill(job, Backlog.evenly(raw.orders))
     return job.table.read()

@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartwheel.sources.tables import Table
 from cartwheel.sources.warehouse import Warehouse
-from cartwheel.workspace import temporary_work
+from cartwheel.workspace import materialize, temporary_work
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats no more.
 MAX_BATCH_BYTES = 256 << 30
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# State never expires, so it is kept on disk, and only its changes are uploaded after each batch.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _starting = threading.Lock()
 
 
@@ -30,15 +35,20 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return file_stream(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int) -> StreamingQuery:
-    """A stream can be sized only through the session, whose settings it copies as it starts."""
+def _start(spark: SparkSession, writer: DataStreamWriter, settings: dict) -> StreamingQuery:
+    """A stream can be set up only through the session, whose settings it copies as it starts."""
     with _starting:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, partitions)
+        usual = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             return writer.start()
         finally:
-            spark.conf.set(_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -75,7 +85,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)
         )
-        return _start(streams[0].sparkSession, writer, partitions) if partitions else writer.start()
+        sizing = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
+        return _start(streams[0].sparkSession, writer, {**_STATE_STORE, **sizing})
 
     def _store(self, rows: DataFrame, batch: str) -> None:
         with temporary_work():
@@ -85,16 +96,10 @@ class StreamJob(ABC):
 class StatefulJob(StreamJob):
     """A job whose `plan` keeps state in Spark's state store.
 
-    Computing a batch advances that state, so `apply` must read its rows once and in full. It does
-    so by writing them to ``intake``.
+    Computing a batch advances that state, which must happen once and in full, even for a batch that
+    the tables have already. The batch is therefore stored before `apply` gets it.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, intake: Table):
-        super().__init__(warehouse, name)
-        self._intake = intake
-
     def _store(self, rows: DataFrame, batch: str) -> None:
-        if self._intake.has_batch(batch):
-            # The table skips a repeated batch, but Spark insists on its state being computed.
-            rows.write.format("noop").mode("overwrite").save()
-        super()._store(rows, batch)
+        with temporary_work():
+            self.apply(materialize(rows, "stream-batch"), batch)

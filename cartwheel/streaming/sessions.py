@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import read_timestamp, time_slot
+from cartwheel.incremental.folding import add_unseen
+from cartwheel.incremental.indexes import SourceIndex
 from cartwheel.operators.sales import describe
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.keyed_tables import ADDED, KEPT
+from cartwheel.sources.raw import Source
 from cartwheel.sources.schemas import PURCHASED_AT
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.runner import StreamJob
-from cartwheel.workspace import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -54,29 +57,32 @@ class BuyerSessions(StreamJob):
     extends a session or joins two, and the long past of a busy buyer is left alone.
     """
 
-    def __init__(self, warehouse: Warehouse, customers: DataFrame, gap: timedelta = SESSION_GAP):
+    def __init__(self, warehouse: Warehouse, source: Source, gap: timedelta = SESSION_GAP):
         super().__init__(warehouse, "buyer_sessions")
-        self.table = warehouse.current("buyer_sessions")
-        self._purchases = warehouse.state("buyer_sessions", "purchases")
-        self._customers, self._gap = customers, gap
+        self.table = warehouse.current("buyer_sessions", _BUYER)
+        self._purchases = warehouse.state("buyer_sessions", "purchases", _BUYER)
+        self._index, self._gap = SourceIndex(warehouse, "buyer_sessions", source), gap
 
     def apply(self, orders: DataFrame, batch: str) -> None:
         """Record the purchases, and replace the sessions that they may change."""
         purchases = (
-            describe(orders, self._customers, "customer_id", "inner")
+            describe(orders, self._index.matching("customers", orders), "customer_id", "inner")
             .select(_BUYER, "order_id", read_timestamp(F.col(PURCHASED_AT)).alias("bought_at"))
             .dropna(subset=["order_id", "bought_at"])
         )
-        self._purchases.append(purchases.distinct(), batch)
-        starts = materialize(self._open_starts(self._purchases.read_batch(batch)), "open-sessions")
+        new = add_unseen(self._purchases, purchases, batch, ["order_id", "bought_at"])
+        starts = self._open_starts(new)
         earliest = starts.groupBy(_BUYER).agg(F.min("session_start").alias("since"))
-        recent = lookup(self._purchases.read(), earliest, _BUYER, "inner")
+        recent = lookup(self._purchases.read_batch(batch, ADDED, KEPT), earliest, _BUYER, "inner")
         sessions = find_sessions(recent.where(F.col("bought_at") >= F.col("since")), self._gap)
-        self.table.merge(sessions, [_BUYER, "session_start"], batch, remove=starts)
+        self.table.merge(sessions, batch, remove=starts, subkey=["session_start"])
 
     def _open_starts(self, new: DataFrame) -> DataFrame:
         """Each buyer's first new purchase, and the start of their sessions not over by then."""
-        firsts = new.groupBy(_BUYER).agg(F.min("bought_at").alias("first"))
-        stored = lookup(self.table.read(like=find_sessions(new)), firsts, _BUYER, "inner")
+        firsts = new.groupBy(_BUYER).agg(F.min("bought_at").alias("session_start"))
+        if not self.table.exists():
+            return firsts
+        firsts, stored = self.table.meet(firsts)
+        stored = lookup(stored, firsts.toDF(_BUYER, "first"), _BUYER)
         reached = stored.where(F.col("last_purchase") + F.lit(self._gap) >= F.col("first"))
-        return reached.select(_BUYER, "session_start").union(firsts)
+        return reached.select(*firsts.columns).union(firsts)

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.incremental.folding import accumulate, meet_stored
+from cartwheel.incremental.folding import accumulate, add_unseen
+from cartwheel.incremental.indexes import SourceIndex
 from cartwheel.operators.orders import clean_orders, leading_columns
-from cartwheel.operators.payments import PAYMENT_METHODS
+from cartwheel.operators.payments import summarize_methods, totals_per_method
 from cartwheel.operators.sales import StoredSales, describe
 from cartwheel.operators.summaries import category_measures
 from cartwheel.skew.joins import lookup
+from cartwheel.sources.keyed_tables import ADDED, KEPT
 from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.runner import StatefulJob, StreamJob
+from cartwheel.workspace import materialize
 
 _AMOUNTS = ("unit_count", "revenue", "freight_total", "freight_count")
 
@@ -26,69 +29,56 @@ class CurrentCategorySummary(StreamJob):
 
     def __init__(self, warehouse: Warehouse, source: Source):
         super().__init__(warehouse, "product_summary")
-        self.table = warehouse.current("product_summary")
-        self._sold = warehouse.state("product_summary", "sold_orders")
-        self._counted = warehouse.state("product_summary", "counted_orders")
-        self._totals = warehouse.state("product_summary", "totals")
-        self._source = source
+        self.table = warehouse.current("product_summary", "product_category_name")
+        self._sold = warehouse.state("product_summary", "sold_orders", "order_id")
+        self._counted = warehouse.state("product_summary", "counted_orders", "order_id")
+        self._totals = warehouse.state("product_summary", "totals", "category")
+        self._source, self._index = source, SourceIndex(warehouse, "product_summary", source)
 
     def load(self) -> None:
         """Work out once which orders count, instead of cleaning the orders for every batch."""
         orders = clean_orders(leading_columns(self._source("orders")))
         known = describe(orders, self._source("customers"), "customer_id", "left_semi")
-        self._sold.replace(known.select("order_id"))
+        self._sold.load(known.select("order_id"))
 
     def apply(self, items: DataFrame, batch: str) -> None:
         """Add the items to their categories' exact totals, and publish the changed categories."""
-        self._counted.append(self._orders_per_category(items), batch)
+        sold = lookup(items, self._sold.matching(items), "order_id", "inner")
+        lines = StoredSales(describe(sold, self._index.matching("products", items), "product_id"))
+        orders = lines.per_order("category").select("order_id", "category", *_AMOUNTS)
+        orders = materialize(orders, "category-orders")
+        unseen = add_unseen(self._counted, orders.drop(*_AMOUNTS), batch, ["category"])
         increments = (
-            self._counted.read_batch(batch)
+            orders.unionByName(unseen.withColumn("orders", F.lit(1)), allowMissingColumns=True)
             .groupBy("category")
-            .agg(*(F.sum(name).alias(name) for name in (*_AMOUNTS, "new_orders")))
+            .agg(*(F.sum(name).alias(name) for name in (*_AMOUNTS, "orders")))
         )
         summary = (
-            accumulate(self._totals, increments, ["category"], batch)
+            accumulate(self._totals, increments, batch)
             .groupBy(F.col("category").alias("product_category_name"))
-            .agg(*category_measures(F.sum("new_orders")))
+            .agg(*category_measures(F.sum("orders")))
         )
-        self.table.merge(summary, ["product_category_name"], batch)
-
-    def _orders_per_category(self, items: DataFrame) -> DataFrame:
-        """The items' amounts per order and category; ``new_orders`` is 0 if it was seen before."""
-        sold = lookup(items, self._sold.read(), "order_id", "inner")
-        lines = StoredSales(describe(sold, self._source("products"), "product_id"))
-        key = ["order_id", "category"]
-        orders = lines.per_order("category").select(*key, *_AMOUNTS, F.lit(1).alias("new_orders"))
-        orders, stored = meet_stored(self._counted, orders, key)
-        counted = stored.where(F.col("new_orders") == 1).select(*key, F.lit(True).alias("counted"))
-        is_new = F.isnull("counted").cast("int")
-        return lookup(orders, counted, key).withColumn("new_orders", is_new).drop("counted")
+        self.table.merge(summary, batch)
 
 
 class CurrentPaymentSummary(StatefulJob):
     """The per-order payment roll-up over a stream of payments.
 
-    An order's state counts its payments by method, and lists only those of any other type. It is
-    therefore small even for an order with very many payments, and never larger than its result.
+    The state counts payments by order and type, so it is small even for an order with very many.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.current("payments_summary")
-        super().__init__(warehouse, "payments_summary", intake=self.table)
+        super().__init__(warehouse, "payments_summary")
+        self.table = warehouse.current("payments_summary", "order_id")
+        self._methods = warehouse.state("payments_summary", "methods", "order_id")
 
     def plan(self, payments: DataFrame) -> DataFrame:
-        """Each order's roll-up over all its payments so far."""
-        kind = F.col("payment_type")
-        types = F.concat(
-            *(F.array_repeat(F.lit(m), F.count_if(kind == m).cast("int")) for m in PAYMENT_METHODS),
-            F.collect_list(F.when(~kind.isin(*PAYMENT_METHODS), kind)),
-        )
-        return payments.groupBy("order_id").agg(
-            F.sum("payment_value").cast("double").alias("total_payment_value"),
-            F.count("payment_sequential").alias("payment_count"),
-            F.sort_array(types).alias("payment_types"),
-        )
-
-    def apply(self, orders: DataFrame, batch: str) -> None:
-        """Insert or replace the orders that got a payment."""
-        self.table.merge(orders, ["order_id"], batch)
+        """The totals of each order and type over all payments so far."""
+        return totals_per_method(payments)
+
+    def apply(self, methods: DataFrame, batch: str) -> None:
+        """Roll up again the orders that got a payment."""
+        self._methods.merge(methods, batch, subkey=["payment_type"])
+        orders = methods.select("order_id").distinct()
+        present = self._methods.read_batch(batch, ADDED, KEPT)
+        self.table.merge(summarize_methods(lookup(present, orders, "order_id", "left_semi")), batch)

@@ -41,7 +41,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     prefix, cleanup = f"{shared_folder(spark)}/cartwheel/{label}", _cleanup.get()
     if cleanup is None:
         return f"{prefix}-{uuid.uuid4().hex}"
-    return f"{cleanup.enter_context(Files(spark, prefix).draft(prefix, keep=False))}/data"
+    return f"{cleanup.enter_context(Files(spark, prefix).draft(prefix))}/data"
 
 
 @contextmanager

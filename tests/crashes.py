@@ -3,27 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from unittest.mock import patch
+from dataclasses import dataclass, field
 
+from cartwheel.sources.keyed_tables import KeyedTable
 from cartwheel.sources.tables import Table
+from cartwheel.sources.warehouse import Warehouse
 
 _MESSAGE = "made-up crash"
 
 
-def crash_after_every_write(run: Callable[[], object]) -> None:
-    """Call ``run`` again and again, ending it right after each table write, until it completes."""
-    write = Table._write
+@dataclass(frozen=True)
+class CrashingWarehouse(Warehouse):
+    """Its tables can end a job after each step of a batch: staging, finishing and appending it."""
 
-    def write_and_crash(*arguments, **options):
-        write(*arguments, **options)
-        raise RuntimeError(_MESSAGE)
+    armed: list[bool] = field(default_factory=list)
+    passed: set[tuple] = field(default_factory=set)
 
-    with patch.object(Table, "_write", write_and_crash):
-        for _ in range(20):
+    def table(self, layer: str, name: str) -> Table:
+        table = super().table(layer, name)
+        self._crash_after(table, "append", lambda rows, batch: batch)
+        self._crash_after(table, "replace", lambda rows: len(self.armed))
+        return table
+
+    def keyed(self, *place) -> KeyedTable:
+        table = super().keyed(*place)
+        for step in ("_note", "_complete"):
+            self._crash_after(table, step, lambda last: last.label)
+        return table
+
+    def _crash_after(self, table: Table | KeyedTable, step: str, occasion: Callable) -> None:
+        perform = getattr(table, step)
+
+        def perform_and_crash(*arguments, **options):
+            result = perform(*arguments, **options)
+            moment = (table.path, step, occasion(*arguments))
+            if self.armed and moment not in self.passed:
+                self.passed.add(moment)
+                raise RuntimeError(_MESSAGE)
+            return result
+
+        setattr(table, step, perform_and_crash)
+
+    def crash_after_every_write(self, run: Callable[[], object]) -> None:
+        """Call ``run`` again and again, ending it after each step not taken before."""
+        self.armed.append(True)
+        while True:
             try:
                 run()
                 return
             except Exception as error:
                 if _MESSAGE not in str(error):
                     raise
-    raise AssertionError("The job repeats writes that it had completed")

@@ -13,6 +13,7 @@ from cartwheel.catalog import all_queries
 from cartwheel.cli import main
 from cartwheel.models.categories import predict_categories
 from cartwheel.plans.layers import LAYER_TABLES
+from cartwheel.plans.refresh import RefreshFailed
 from cartwheel.plans.sharing import export_name
 from cartwheel.quality.rules import PublishBlocked
 from cartwheel.sources.raw import RawTables
@@ -63,6 +64,33 @@ def test_a_refresh_works_on_inferred_types(run, warehouse, csv_dir, sample_dir):
         assert_matches_sql(warehouse.gold(name).read(), statement(name), sample_dir)
 
 
+def test_a_refresh_can_set_bad_records_aside_and_stop_at_the_gate(run, warehouse, csv_dir):
+    payments = csv_dir / "payments.csv"
+    records = len(payments.read_text().splitlines()) - 1
+    # Made-up records: one too short, one with a word for a number, and one negative.
+    payments.write_text(payments.read_text() + "o1,1\no2,1,voucher,1,dois\no3,1,voucher,1,-5\n")
+    with pytest.raises(RefreshFailed, match="payments breaks payment_value_negative"):
+        run("refresh", "--source", csv_dir, "--quarantine", "--gate")
+    assert warehouse.bronze("payments").read().count() == records + 1
+    assert not warehouse.silver("payments_summary").exists()
+
+    run("refresh", "--source", csv_dir, "--quarantine")
+    rejected = tuples(warehouse.quarantine("rejected_payments").read(), "raw_text", "reason")
+    assert rejected == [("o1,1", "field_count"), ("o2,1,voucher,1,dois", "bad_value")]
+    run("erase", "--before", "2100-01-01")
+    run("export", "--output", csv_dir / "out", "--parts")
+    assert all(path.is_dir() for path in (csv_dir / "out").iterdir())
+
+
+def test_a_delivery_reaches_all_layers(run, warehouse, empty_dir, tmp_path):
+    (tmp_path / "delivery" / "payments").mkdir(parents=True)
+    (tmp_path / "delivery" / "payments" / "a.csv").write_text("order_id,payment_value\no1,2.50\n")
+    delivery = ("--delivery", tmp_path / "delivery", "--batch", "monday")
+    for _ in range(2):
+        run("update", "--source", empty_dir, "--parquet", *delivery)
+    assert tuples(warehouse.silver("payments_summary").read()) == [("o1", 2.5, 0, [])]
+
+
 def test_changes_arrive_as_a_batch_or_as_a_stream(run, warehouse, odd_dir, tmp_path):
     run("bronze", "--source", odd_dir, "--parquet")
     changes = tmp_path / "inbox" / "order_updates"
@@ -72,7 +100,7 @@ def test_changes_arrive_as_a_batch_or_as_a_stream(run, warehouse, odd_dir, tmp_p
         run("apply", "orders", "--changes", changes, "--batch", "first quarter")
         run("stream", "orders_clean", "--inbox", changes.parent)
     for table, expected in (("orders", "updated_orders"), ("orders_clean", "updated_clean_orders")):
-        assert_matches_sql(warehouse.current(table).read(), statement(expected), odd_dir)
+        assert_matches_sql(warehouse.table("current", table).read(), statement(expected), odd_dir)
 
 
 def test_csv_files_are_landed_as_they_arrive(run, warehouse, tmp_path):
@@ -94,9 +122,10 @@ def test_a_delivery_is_checked_loaded_and_gated(run, warehouse, tmp_path):
     for source, text in delivery.items():
         (tmp_path / "delivery" / source).mkdir(parents=True)
         (tmp_path / "delivery" / source / f"{source}.csv").write_text(text)
+    (tmp_path / "delivery" / "reviews" / "nothing.csv").touch()
     run("land", "--delivery", tmp_path / "delivery", "--batch", "monday")
     headers = warehouse.table("quality", "landed_headers").read()
-    assert tuples(headers, "header_status") == [("changed",)] * 2
+    assert tuples(headers, "header_status") == [("changed",), ("changed",), ("empty",)]
     assert tuples(warehouse.quarantine("landed_order_items").read(), "raw_text") == [("o2,dois",)]
 
     run("publish", "bronze/landed_order_items")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from datetime import datetime
 from itertools import product
 
 import pytest
@@ -15,9 +16,7 @@ from tests.support import assert_rows
 SCHEMA = T.StructType().add("title", "string").add("score", "integer").add("message", "string")
 TEXTS = [*AWKWARD_TEXTS, None, "01001", "very long\n" * 400]
 ROWS = [(title, score, message) for score, (title, message) in enumerate(product(TEXTS, TEXTS))]
-WHOLE, SPLIT = 1 << 30, 0
-# The wording depends on which task meets the damage first.
-REFUSAL = "FAILED_READ|MALFORMED_RECORD|Expected title|score is not int"
+REFUSAL = "Expected title|score is not int"
 
 
 def without_empty_text(rows):
@@ -37,21 +36,25 @@ def small_blocks(configure):
     )
 
 
-@pytest.mark.parametrize("unsplit_bytes", [WHOLE, SPLIT])
-def test_every_text_survives_writing_and_reading(spark, tmp_path, small_blocks, unsplit_bytes):
+@pytest.fixture(params=["one block", "small blocks"])
+def any_blocks(request):
+    if request.param == "small blocks":
+        request.getfixturevalue("small_blocks")
+
+
+def test_every_text_survives_writing_and_reading(spark, tmp_path, any_blocks):
     folder = str(tmp_path / "reviews.csv")
     write_csv(spark.createDataFrame(ROWS, SCHEMA).repartition(2), folder)
-    assert_rows(read_csv(spark, folder, SCHEMA, unsplit_bytes), without_empty_text(ROWS))
+    assert_rows(read_csv(spark, folder, SCHEMA), without_empty_text(ROWS))
 
 
-@pytest.mark.parametrize("unsplit_bytes", [WHOLE, SPLIT])
 @pytest.mark.parametrize("message", ['one, "line"', "two\nlines", "two\r\nlines", "two\rlines"])
-def test_a_spreadsheet_file_is_read(spark, tmp_path, small_blocks, unsplit_bytes, message):
+def test_a_spreadsheet_file_is_read(spark, tmp_path, any_blocks, message):
     rows = [("title", score, message) for score in range(500)]
     path = tmp_path / "reviews.csv"
     with path.open("w", encoding="utf-8-sig", newline="") as file:
         csv.writer(file, quoting=csv.QUOTE_ALL).writerows([SCHEMA.names, *rows, []])
-    assert_rows(read_csv(spark, str(path), SCHEMA, unsplit_bytes), rows)
+    assert_rows(read_csv(spark, str(path), SCHEMA), rows)
 
 
 @pytest.mark.parametrize("message", ["one line", '"two\nlines"'])
@@ -60,13 +63,12 @@ def test_one_large_file_is_read_by_many_tasks(
 ):
     path = tmp_path / "reviews.csv"
     path.write_text("title,score,message\n" + f"a,1,{message}\n" * 3_000)
-    rows = read_csv(spark, str(path), SCHEMA, SPLIT)
+    rows = read_csv(spark, str(path), SCHEMA)
     per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(count for _, count in per_task) == 3_000
     assert max(count for _, count in per_task) < 750
 
 
-@pytest.mark.parametrize("unsplit_bytes", [WHOLE, SPLIT])
 @pytest.mark.parametrize(
     "text",
     [
@@ -76,35 +78,62 @@ def test_one_large_file_is_read_by_many_tasks(
         'title,score,message\na,"12,50","b\nc"\n',
     ],
 )
-def test_a_file_that_does_not_fit_its_schema_fails(spark, tmp_path, unsplit_bytes, text):
+def test_a_file_that_does_not_fit_its_schema_fails(spark, tmp_path, any_blocks, text):
     path = tmp_path / "reviews.csv"
     path.write_text(text)
     with pytest.raises(Exception, match=REFUSAL):
-        read_csv(spark, str(path), SCHEMA, unsplit_bytes).collect()
+        read_csv(spark, str(path), SCHEMA).collect()
 
 
 @pytest.mark.parametrize(
-    "damage", ['message\na,1,5" disk\nb,2,3" disk', 'message\na,1,"never closed', '"message']
+    "damage",
+    [
+        'message\na,1,5" disk',
+        'message\r\na,1,5" disk\r\nb,2,3" disk\r',
+        'message\na,1,5" disk\n' + "b,2,fine\n" * 900 + 'b,2,3" disk',
+        'message\na,1,"never closed',
+        '"message',
+    ],
+    ids=["one", "two", "far apart", "unclosed", "in the header"],
 )
-def test_a_stray_quote_never_swallows_records(spark, tmp_path, small_blocks, damage):
+def test_a_stray_quote_never_swallows_records(spark, tmp_path, any_blocks, damage):
     path = tmp_path / "reviews.csv"
     path.write_text(f"title,score,{damage}\n" + "c,3,fine\n" * 1_000)
     with pytest.raises(Exception, match=REFUSAL):
-        read_csv(spark, str(path), SCHEMA, SPLIT).collect()
+        read_csv(spark, str(path), SCHEMA).collect()
+
+
+@pytest.mark.parametrize("schema", [SCHEMA, None], ids=["declared", "inferred"])
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_line_ends_may_differ_between_files(spark, tmp_path, any_blocks, names, schema):
+    for name, end in zip(names, ("\n", "\r\n")):
+        text = f"title,score,message{end}" + f'x,1,"two\r\nlines"{end}' * 400
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    assert_rows(read_csv(spark, str(tmp_path), schema), [("x", 1, "two\r\nlines")] * 800)
+
+
+def test_money_is_never_rounded(spark, tmp_path, any_blocks):
+    path, schema = tmp_path / "prices.csv", T.StructType().add("price", T.DecimalType(12, 2))
+    path.write_text("price\n1.500\n-2\n")
+    assert_rows(read_csv(spark, str(path), schema), [(1.5,), (-2,)])
+    path.write_text("price\n1.505\n")
+    with pytest.raises(Exception, match="price is not decimal"):
+        read_csv(spark, str(path), schema).collect()
 
 
 def test_types_can_be_inferred(spark, tmp_path):
     path = tmp_path / "reviews.csv"
-    path.write_text('zip,price,message\n01001,1.5,"two\nlines"\n')
-    assert_rows(read_csv(spark, str(path)), [(1001, 1.5, "two\nlines")])
+    path.write_text('zip,price,at,none,a.b\n01001,1.5,2024-01-02 03:04:05,,"two\nlines"\n')
+    rows = read_csv(spark, str(path))
+    assert_rows(rows, [(1001, 1.5, datetime(2024, 1, 2, 3, 4, 5), None, "two\nlines")])
 
 
 def test_an_export_is_one_lossless_file_that_replaces_the_last(spark, tmp_path):
     path = tmp_path / "export.csv"
     export_csv(spark.createDataFrame([("old", 0, "row")], SCHEMA), str(path))
-    location = export_csv(spark.createDataFrame(ROWS, SCHEMA), str(path))
+    export_csv(spark.createDataFrame(ROWS, SCHEMA), str(path))
     assert list(tmp_path.iterdir()) == [path]
-    assert_rows(read_export(spark, location, SCHEMA), ROWS)
+    assert_rows(read_export(spark, str(path), SCHEMA), ROWS)
     with path.open(encoding="utf-8", newline="") as file:
         header, *records = csv.reader(file)
     assert header == SCHEMA.names
@@ -117,10 +146,20 @@ def test_an_empty_export_still_has_its_header(spark, tmp_path):
     assert path.read_text() == "title,score,message\n"
 
 
-def test_an_export_too_large_for_one_file_stays_in_parts(spark, tmp_path):
-    path = str(tmp_path / "export.csv")
-    export_csv(spark.createDataFrame([("old", 0, "row")], SCHEMA), path, single_file=False)
-    location = export_csv(spark.createDataFrame(ROWS, SCHEMA), path, single_file=False)
-    exported = read_export(spark, location, SCHEMA)
-    assert len(exported.inputFiles()) > 1
+@pytest.mark.parametrize("single_file_before", [False, True])
+def test_an_export_in_parts_replaces_the_last(spark, tmp_path, single_file_before):
+    path, old = tmp_path / "export.csv", spark.createDataFrame([("old", 0, "row")], SCHEMA)
+    export_csv(old, str(path), single_file_before)
+    export_csv(spark.createDataFrame(ROWS, SCHEMA), str(path), single_file=False)
+    with pytest.raises(IsADirectoryError):
+        export_csv(old, str(path))
+    exported = read_export(spark, str(path), SCHEMA)
+    assert list(tmp_path.iterdir()) == [path]
+    assert len(exported.inputFiles()) == len(list(path.rglob("*.csv"))) > 1
     assert_rows(exported, ROWS)
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        export_csv(spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), single_file=False)

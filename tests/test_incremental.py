@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.incremental import folding, queries
+from cartwheel.incremental import queries
+from cartwheel.incremental.folding import UnfinishedBatch
 from cartwheel.incremental.orders import CurrentLines, CurrentOrders
 from cartwheel.incremental.summaries import CurrentCustomerSummary, CurrentSellerSummary
+from cartwheel.sources.keyed_tables import KeyedTable
 from cartwheel.sources.raw import RawTables
+from cartwheel.sources.warehouse import Warehouse
 from cartwheel.statements import statement
-from tests.crashes import crash_after_every_write
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests.crashes import CrashingWarehouse
+from tests.support import assert_matches_sql, assert_rows, run_sql, select
 
 STATEMENTS = {
     "orders_upsert": "updated_orders",
@@ -42,20 +47,22 @@ def test_query_matches_its_statement(name, assert_query_matches, side_by_side):
     ],
 )
 def test_overlapping_batches_in_reverse_order_survive_crashes(
-    spark, warehouse, odd_dir, monkeypatch, job, expected
+    spark, odd_dir, side_by_side, job, expected
 ):
-    monkeypatch.setattr(folding, "SMALL_TABLE_BYTES", 0)
-    raw = RawTables(spark, odd_dir)
-    job(warehouse, raw.source).load()
-    for batch in ("updated_at >= '2024-02-06'", "updated_at < '2024-03-11'"):
-        updates = raw.order_updates.where(batch)
-        crash_after_every_write(lambda: job(warehouse, raw.source).apply(updates, batch))
-    columns, rows = run_sql(statement(expected), odd_dir)
-    assert_rows(job(warehouse, raw.source).table.read().select(*columns), rows)
+    def check(job, expected):
+        raw, warehouse = RawTables(spark, odd_dir), CrashingWarehouse.scratch(spark)
+        job(warehouse, raw.source).load()
+        for batch in ("updated_at >= '2024-02-06'", "updated_at < '2024-03-11'"):
+            rows = raw.order_updates.where(batch)
+            warehouse.crash_after_every_write(lambda: job(warehouse, raw.source).apply(rows, batch))
+        columns, rows = run_sql(statement(expected), odd_dir)
+        assert_rows(job(warehouse, raw.source).table.read().select(*columns), rows)
+
+    side_by_side(check)
 
 
-def test_reviews_count_once_however_often_their_batch_is_tried(spark, warehouse, odd_dir):
-    raw = RawTables(spark, odd_dir)
+def test_reviews_count_once_however_often_their_batch_is_tried(spark, odd_dir):
+    raw, warehouse = RawTables(spark, odd_dir), CrashingWarehouse.scratch(spark)
 
     def unreviewed(name):
         return raw.source(name).where(F.lit(name != "reviews"))
@@ -63,15 +70,40 @@ def test_reviews_count_once_however_often_their_batch_is_tried(spark, warehouse,
     summary = CurrentSellerSummary(warehouse, unreviewed)
     summary.load()
     for batch in ("review_id < 'r2'", "review_id >= 'r2'", "review_id < 'r2'"):
-        crash_after_every_write(lambda: summary.apply(raw.reviews.where(batch), batch))
+        warehouse.crash_after_every_write(lambda: summary.apply(raw.reviews.where(batch), batch))
     assert_matches_sql(summary.table.read(), statement("seller_summary"), odd_dir)
 
+    with pytest.raises(RuntimeError, match="crash"):
+        summary.apply(raw.reviews, "interrupted")
+    with pytest.raises(UnfinishedBatch, match="interrupted"):
+        summary.apply(raw.reviews, "next")
 
-def test_a_batch_writes_only_what_it_changes(spark, warehouse, sample_dir):
-    raw = RawTables(spark, sample_dir)
-    summary = CurrentCustomerSummary(warehouse, raw.source)
-    summary.load()
-    delivery = raw.order_updates.where("order_status = 'delivered'").orderBy("update_id").limit(1)
-    summary.apply(delivery, "one order")
-    initial, batch = summary.table.history()
-    assert batch.row_count <= 4 < initial.row_count
+
+@pytest.mark.parametrize("kind", [CurrentLines, CurrentCustomerSummary, CurrentSellerSummary])
+def test_one_order_touches_a_small_share_of_the_files(
+    spark, sample_dir, tmp_path, monkeypatch, kind
+):
+    raw, scan, read = RawTables(spark, sample_dir), KeyedTable._scan, set()
+    job = kind(Warehouse(spark, str(tmp_path), buckets=32), raw.source)
+    [(order,)] = select(
+        """SELECT order_id FROM lines SEMI JOIN order_updates USING (order_id)
+           SEMI JOIN raw_reviews USING (order_id) GROUP BY 1 ORDER BY count(*), 1 LIMIT 1""",
+        sample_dir,
+    )
+    changes = raw.reviews if kind is CurrentSellerSummary else raw.order_updates
+    job.load()
+    job.apply(changes.limit(0), "nothing")
+
+    def stored_files() -> set[Path]:
+        return set(tmp_path.glob("**/bucket=*/*.parquet"))
+
+    def recording_scan(*arguments):
+        read.update((rows := scan(*arguments)).inputFiles())
+        return rows
+
+    before = stored_files()
+    monkeypatch.setattr(KeyedTable, "_scan", recording_scan)
+    monkeypatch.delattr(KeyedTable, "read")
+    job.apply(changes.where(F.col("order_id") == order), "one order")
+    assert 0 < len(read) < len(before) / 10
+    assert 0 < len(stored_files() - before) < len(before) / 10

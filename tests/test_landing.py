@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from cartwheel.landing import queries
 from cartwheel.landing.ingest import read_items, store_records
-from cartwheel.landing.records import split_files
+from cartwheel.landing.records import split_files, split_large_files
 from cartwheel.sources.schemas import LANDING_FILES, ORDER_ITEMS, REVIEWS, SOURCES
 from cartwheel.streaming.queries import stream_landing_ingest
 from tests.support import assert_rows, frame_of, run_sql, tuples
@@ -91,6 +91,18 @@ def test_random_text_is_split_like_the_simple_parser_does(spark):
     assert_rows(found, [(text, *record) for text in texts for record in judged(text)])
 
 
+def test_large_files_are_judged_alike_wherever_their_blocks_end(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "0"})
+    # Made-up fragments, a few of them damaged.
+    pieces = ["ab,", "\n", "\r\n", '"b,\n""\n\n",', '"' + "long\r\n" * 20 + '",', '"']
+    dice = random.Random(0)
+    texts = ["".join(dice.choices(pieces, [9, 6, 3, 4, 1, 0.5], k=at)) for at in range(30)]
+    for at, text in enumerate(texts):
+        (tmp_path / str(at)).write_bytes(text.encode())
+    found = split_large_files(spark, str(tmp_path), "any").select("file_name", "verdict", "fields")
+    assert_rows(found, [(str(at), *row[::2]) for at, t in enumerate(texts) for row in judged(t)])
+
+
 def test_reviews_are_loaded_whole(spark, on_all_data):
     def check(folder):
         expected = [

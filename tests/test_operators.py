@@ -17,6 +17,7 @@ from cartwheel.operators.summaries import standard_summaries
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.schemas import ORDERS, PAYMENTS, PUBLISHED, PURCHASED_AT
 from cartwheel.statements import statement
+from cartwheel.workspace import materialize
 from tests.support import assert_matches_sql, assert_rows, frame_of, plan_of, source_of, tuples
 
 
@@ -149,3 +150,19 @@ def test_the_customer_summary_reads_only_what_it_needs(spark, sample_dir):
     assert "IsNotNull(customer_id)" in plan
     for unneeded in ("raw_products", "raw_sellers", PURCHASED_AT, "review_comment_message"):
         assert unneeded not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "from_raw", "from_stored"),
+    [("customer_summary", 6, 4), ("product_summary", 8, 2), ("seller_summary", 9, 5)],
+)
+def test_summaries_need_few_shuffles_and_one_scan_of_the_lines(
+    spark, odd_dir, configure, name, from_raw, from_stored
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw = RawTables(spark, odd_dir)
+    stored = StoredSales(materialize(consolidate_sources(raw.source), "stored-lines"))
+    for sales, exchanges in ((RawSales(raw.source), from_raw), (stored, from_stored)):
+        plan = plan_of(standard_summaries(sales, raw.reviews)[name])
+        assert plan.count(") Exchange") == exchanges
+    assert plan.count("stored-lines") == 1

@@ -18,6 +18,7 @@ from cartwheel.sources.csv_files import write_csv
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.schemas import LOAD_TIME, PUBLISHED, PURCHASED_AT, SOURCES, SchemaMismatch
 from cartwheel.statements import statement
+from cartwheel.workspace import materialize
 from tests.support import assert_matches_sql, assert_rows, plan_of, tuples
 
 STATEMENTS = {
@@ -86,19 +87,19 @@ def test_only_the_customer_summary_may_change_its_columns(spark, warehouse, odd_
 def test_compaction_keeps_every_row_and_lets_reads_skip_data(spark, warehouse, odd_dir):
     table = warehouse.silver("orders_consolidated")
     table.replace(orders_consolidated(spark, odd_dir).repartition(40))
-    scattered = table.read()
+    scattered, files = materialize(table.read(), "scattered"), len(table.read().inputFiles())
     assert compact_lines(table) == scattered.count()
     assert_rows(table.read(), tuples(scattered))
     totals = totals_by_month_and_state(table.read())
     assert_rows(totals, tuples(totals_by_month_and_state(scattered)))
-    assert len(table.read().inputFiles()) < len(scattered.inputFiles()) / 2
+    assert len(table.read().inputFiles()) < files / 2
 
     march = read_purchases(table, date(2023, 3, 12), date(2023, 3, 20), ["QR", "XE"])
     in_march = F.col(PURCHASED_AT).cast("date").between(date(2023, 3, 12), date(2023, 3, 19))
     expected = tuples(scattered.where(in_march & F.col("customer_state").isin("QR", "XE")))
     assert expected
     assert_rows(march, expected)
-    assert "PartitionFilters: [isnotnull(purchase_month" in plan_of(march)
+    assert "GreaterThanOrEqual(_purchase_month,2023-03-01)" in plan_of(march)
     assert "In(customer_state" in plan_of(march)
 
 

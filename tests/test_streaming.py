@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from cartwheel.incremental import folding
 from cartwheel.sources.raw import RawTables
-from cartwheel.sources.schemas import CUSTOMERS, ORDER_UPDATES, ORDERS, PURCHASED_AT, REVIEWS
+from cartwheel.sources.schemas import ORDER_UPDATES, ORDERS, PURCHASED_AT, REVIEWS
 from cartwheel.statements import statement
 from cartwheel.streaming import queries
-from cartwheel.streaming.backfill import Backlog
 from cartwheel.streaming.delivery_reviews import DeliveryReviews
+from cartwheel.streaming.intake import LandedText, UpdateLog
 from cartwheel.streaming.monitoring import StalledOrders, StatusWindows
 from cartwheel.streaming.orders import CurrentCleanOrders
 from cartwheel.streaming.runner import read_inbox
 from cartwheel.streaming.sessions import BuyerSessions
 from cartwheel.streaming.summaries import CurrentCategorySummary, CurrentPaymentSummary
-from tests.crashes import crash_after_every_write
-from tests.support import assert_matches_sql, frame_of, tuples
+from tests.crashes import CrashingWarehouse
+from tests.support import assert_matches_sql, frame_of, source_of, tuples
 
 STATEMENTS = {
     "stream_updates_append": "distinct_updates",
@@ -47,27 +48,45 @@ def category_summary(warehouse, raw):
     return job, raw.order_items
 
 
+def clean_orders(warehouse, raw):
+    job = CurrentCleanOrders(warehouse)
+    job.load(raw.orders)
+    return job, raw.order_updates
+
+
 JOBS_AND_INPUTS = {
     "product_summary": category_summary,
+    "updated_clean_orders": clean_orders,
     "payments_summary": lambda house, raw: (CurrentPaymentSummary(house), raw.payments),
     "status_windows": lambda house, raw: (StatusWindows(house), raw.order_updates),
     "stalled_orders": lambda house, raw: (StalledOrders(house), raw.order_updates),
-    "buyer_sessions": lambda house, raw: (BuyerSessions(house, raw.customers), raw.orders),
+    "buyer_sessions": lambda house, raw: (BuyerSessions(house, raw.source), raw.orders),
     "delivery_reviews": lambda house, raw: (DeliveryReviews(house), raw.order_updates, raw.reviews),
+    "distinct_updates": lambda house, raw: (UpdateLog(house), raw.order_updates),
+    "landed_text": lambda house, raw: (LandedText(house), raw.landing_files),
 }
 
 
 @pytest.mark.parametrize("name", JOBS_AND_INPUTS)
-def test_rows_in_any_order_count_once_despite_crashes(spark, warehouse, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(folding, "SMALL_TABLE_BYTES", 0)
-    job, *inputs = JOBS_AND_INPUTS[name](warehouse, RawTables(spark, odd_dir))
-    backlogs = [Backlog.evenly(rows, portions=2) for rows in inputs]
-    streams = [backlog.stream for backlog in backlogs]
-    for portion in range(2):
-        for backlog in backlogs:
-            backlog.release(portion)
-        crash_after_every_write(lambda: job.start(*streams).awaitTermination())
-    assert_matches_sql(job.table.read(), statement(name), odd_dir)
+def test_rows_count_once_despite_crashes_and_an_empty_batch(spark, odd_dir, side_by_side, name):
+    def check(name):
+        warehouse = CrashingWarehouse.scratch(spark)
+        job, *inputs = JOBS_AND_INPUTS[name](warehouse, RawTables(spark, odd_dir))
+        inboxes = {f"{warehouse.root}/inbox{at}": rows for at, rows in enumerate(inputs)}
+        for half in (0, None, 1):
+            for inbox, rows in inboxes.items():
+                arriving = rows.where(F.pmod(F.xxhash64(*rows.columns), 2) == F.lit(half))
+                arriving.write.mode("append").parquet(inbox)
+            streams = [read_inbox(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
+            warehouse.crash_after_every_write(
+                lambda: job.start(*streams, partitions=2).awaitTermination()
+            )
+        if name == "landed_text":
+            assert tuples(job.counts()) == tuples(queries.stream_landing_ingest(spark, odd_dir))
+        else:
+            assert_matches_sql(job.table.read(), statement(name), odd_dir)
+
+    side_by_side(check)
 
 
 def day(number: float) -> datetime:
@@ -111,10 +130,25 @@ def test_a_silent_order_alerts_and_a_late_update_withdraws_the_alert(warehouse,
         return tuples(send(job, (ORDER_UPDATES, *updates)), "order_id", "deadline")
 
     assert alerts(update(1, "o1", "approved", 0), update(2, "other", "created", 7)) == []
+    assert alerts() == []
     assert alerts(update(3, "other", "created", 7.5)) == [("o1", day(7))]
     assert alerts(update(4, "o1", "shipped", 7, received=20)) == []
 
 
+def test_a_change_that_is_delivered_again_in_a_later_batch_is_dropped(warehouse, send):
+    job, first = UpdateLog(warehouse), update(1, "o1", "approved", 0)
+    send(job, (ORDER_UPDATES, first))
+    log = send(job, (ORDER_UPDATES, first, update(2, "o1", "shipped", 1)))
+    assert tuples(log, "update_id") == [(1,), (2,)]
+
+
+def test_state_is_kept_on_disk_whatever_the_session_says(spark, warehouse, send):
+    job = StalledOrders(warehouse)
+    send(job, (ORDER_UPDATES, update(1, "o1", "approved", 0)))
+    assert "RocksDB" in Path(job.progress, "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_updates_that_come_too_late_are_set_aside_once(warehouse, send):
     job, late = StatusWindows(warehouse), update(2, "o1", "shipped", 1, received=3.01)
     send(job, (ORDER_UPDATES, update(1, "o1", "shipped", 1, received=3), late))
@@ -138,8 +172,8 @@ def test_a_purchase_joins_the_sessions_around_it_and_leaves_earlier_ones(spark,
     def purchase(time):
         return {"order_id": time, "customer_id": "c1", PURCHASED_AT: f"2024-01-01 {time}:00"}
 
-    customers = frame_of(spark, CUSTOMERS, {"customer_id": "c1", "customer_unique_id": "b1"})
-    job = BuyerSessions(warehouse, customers)
+    source = source_of(spark, customers=[{"customer_id": "c1", "customer_unique_id": "b1"}])
+    job = BuyerSessions(warehouse, source)
     apart = send(job, (ORDERS, purchase("00:00"), purchase("01:00")))
     assert tuples(apart, "order_count") == [(1,), (1,)]
     joined = send(job, (ORDERS, purchase("00:30"), purchase("01:00")))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import workspace
-from cartwheel.sources import tables
+from cartwheel.sources import keyed_tables
+from cartwheel.sources.files import Files
+from cartwheel.sources.keyed_tables import REMOVED
 from cartwheel.sources.schemas import SchemaMismatch
 from cartwheel.sources.tables import TableNotFound
 from tests.support import assert_rows
@@ -32,19 +35,20 @@ def test_a_missing_table_is_an_error_unless_its_columns_are_given(table, rows):
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(table, rows):
     assert table.replace(rows(("a", 1), ("b", 2))) == 2
-    earlier = table.read()
-    assert table.replace(earlier.where("value > 1")) == 1
+    assert table.replace(table.read().where("value > 1")) == 1
     assert_rows(table.read(), [("b", 2)])
-    assert_rows(earlier, [("a", 1), ("b", 2)])
+    assert table.replace(table.read().where("value > 2")) == 0
+    assert_rows(table.read(), [])
 
 
 def test_a_failed_write_leaves_the_earlier_rows_and_no_files(table, rows):
     table.replace(rows(("a", 1)))
+    files = set(Path(table.path).parent.rglob("*"))
     failing = rows(("b", 2)).withColumn("value", F.raise_error("disk on fire").cast("int"))
     with pytest.raises(Exception, match="disk on fire"):
         table.replace(failing.coalesce(1))
     assert_rows(table.read(), [("a", 1)])
-    assert len(list(Path(table.path).iterdir())) == 1
+    assert set(Path(table.path).parent.rglob("*")) == files
 
 
 @pytest.mark.parametrize("change", ["value AS amount", "bigint(value) AS value"])
@@ -58,31 +62,70 @@ def test_other_columns_need_permission(table, rows, change):
     assert table.read().dtypes == changed.dtypes
 
 
-def test_a_merge_replaces_all_rows_of_its_keys_and_removes_others(table, rows):
-    table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
-    table.merge(rows(("a", 6), (None, 7), ("d", 8)), ["key"], "one", remove=rows(("b", 0)))
-    table.merge(rows(("b", 9), ("d", -1)), ["key"], "two", remove=F.col("value") < 0)
-    assert_rows(table.read(), [("a", 6), ("b", 9), ("c", 4), (None, 7)])
-    assert_rows(table.read(before="two"), [("a", 6), ("c", 4), ("d", 8), (None, 7)])
-    assert_rows(table.read_batch("two"), [("b", 9)])
+def test_any_reader_finds_the_current_rows_and_nothing_piles_up(spark, warehouse, table, rows):
+    sizes = []
+    for content in ([("a", 1)], [], [("b", 2)], [("c", 3)]):
+        table.replace(rows(*content).coalesce(1))
+        assert_rows(spark.read.parquet(table.path), content)
+        assert_rows(spark.read.parquet(table.path, recursiveFileLookup=True), content)
+        assert pq.read_table(table.path).column_names == ["key", "value"]
+        sizes.append(len(list(Path(warehouse.root).rglob("*"))))
+    assert sizes[0] == sizes[-1]
 
 
-def test_a_repeated_batch_changes_nothing_even_after_compaction(table, rows):
+def test_a_repeated_append_changes_nothing_even_after_compaction(table, rows):
     table.append(rows(("a", 1)), "one")
     table.compact()
     table.append(rows(("b", 2)), "one")
-    table.merge(rows(("a", 3)), ["key"], "one")
-    table.replace(rows(("c", 4)), batch="one")
-    assert_rows(table.read(), [("a", 1)])
+    table.append(rows(("c", 3)), "two/2")
+    assert_rows(table.read(), [("a", 1), ("c", 3)])
+
+
+def test_an_append_that_stopped_halfway_is_completed(table, rows, monkeypatch):
+    move = Files.move
 
+    def move_one_file(files, source, target):
+        assert not table.exists(), "made-up crash"
+        move(files, source, target)
 
-def test_merges_are_folded_before_they_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 2)
-    for value, key in enumerate("aba"):
-        table.merge(rows((key, value)), ["key"], str(value))
-    assert [commit.kind for commit in table.history()] == ["merge", "merge", "replace", "merge"]
-    assert len(table.obsolete()) == 2
-    assert_rows(table.read(), [("a", 2), ("b", 1)])
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="crash"):
+        patch.setattr(Files, "move", move_one_file)
+        table.append(rows(("a", 1), ("b", 2)).repartition(2), "one")
+    table.append(rows(), "one")
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+def test_a_merge_replaces_all_rows_of_its_keys_and_removes_others(spark, warehouse, rows):
+    table = warehouse.current("figures", "key")
+    table.load(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
+    table.merge(rows(("a", 6), (None, 7), ("d", 8)), "one", remove=rows(("b", 0)))
+    table.merge(rows(("b", 9), ("d", -1)), "two", remove=F.col("value") < 0)
+    table.merge(rows(("a", 0)), "one")
+    expected = [("a", 6), ("b", 9), ("c", 4), (None, 7)]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.read.parquet(table.path).drop("bucket"), expected)
+    assert_rows(table.read_batch("two"), [("b", 9)])
+    assert_rows(table.read_batch("two", REMOVED), [("d", 8)])
+    with pytest.raises(ValueError, match="buckets"):
+        warehouse.table("current", "figures").compact()
+    table.merge(rows(), "three", remove=table.read())
+    assert_rows(spark.read.parquet(table.path), [])
+
+
+def test_a_bucket_lost_in_the_exchange_is_restored(spark, warehouse, rows, tmp_path, monkeypatch):
+    table = warehouse.current("figures", "key")
+    table.load(rows(("a", 1), ("a", 2)))
+
+    def lose_bucket(*_):
+        next(Path(table.path).glob("bucket=*")).rename(tmp_path / "lost")
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        patch.setattr(keyed_tables, "overwrite_partitions", lose_bucket)
+        table.merge(rows(("a", 3)), "one", subkey=["value"])
+    assert_rows(table.read(), [("a", 1), ("a", 2), ("a", 3)])
+    table.merge(rows(("b", 4)), "two")
+    assert spark.read.parquet(table.path).count() == 4
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, rows, tmp_path):
