@@ -16,6 +16,8 @@ from cartwheel.workspace import materialize
 MIN_CONFIDENCE = 0.02
 # A product counts as if it had also been bought alone this often, which damps chance pairs.
 _LONE_BASKETS = 3
+# Nearly every buyer is offered the very best sellers, so this many are broadcast, not shuffled to.
+_BROADCAST_POSITIONS = 10_000
 
 
 def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
@@ -27,7 +29,10 @@ def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
         position=row_number(),
     )
     positions = count_up(owned.groupBy(BUYER).count(), F.col("count") + count, "position")
-    return lookup(positions.drop("count"), ranking.drop("count"), "position", "inner")
+    positions, ranking = positions.drop("count"), ranking.drop("count")
+    leading = F.col("position") <= _BROADCAST_POSITIONS
+    head = positions.join(F.broadcast(ranking.where(leading)), "position")
+    return head.unionByName(positions.where(~leading).join(ranking, "position"))
 
 
 def recommend(
