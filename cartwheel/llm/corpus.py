@@ -7,9 +7,24 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark's default batches of thousands of rows suit short rows. A row here may be a whole book.
+BATCH_LIMITS = {
+    "spark.sql.parquet.columnarReaderBatchSize": 64,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**22,
+    "parquet.read.allocation.size": 2**18,
+}
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Apply those of the `BATCH_LIMITS` for which the session has no value of its own."""
+    for name, value in BATCH_LIMITS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of Parquet tables."""
+    """``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder, in limited batches."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
