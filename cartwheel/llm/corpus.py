@@ -51,6 +51,11 @@ def with_fields(rows: DataFrame, values: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows far smaller than their texts, which would be stored as a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `row_key` is not among those of ``rejected``."""
     name = scratch_name()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.corpus import row_key, text_of
+from cartwheel.llm.corpus import in_few_files, row_key, text_of
 from cartwheel.skew.joins import lookup
 from cartwheel.workspace import materialize
 
@@ -96,7 +96,7 @@ def _boilerplate(lines: DataFrame, hosts: DataFrame, limits: Limits) -> DataFram
 
 def _removals(rows: DataFrame, limits: Limits) -> DataFrame:
     """Per document that has boilerplate: the numbers of those lines and their count of words."""
-    lines = materialize(_hashed_lines(rows), "lines")
+    lines = materialize(in_few_files(_hashed_lines(rows)), "lines")
     hosts = lines.groupBy("host").agg(F.count_distinct("row_key").alias("host_documents"))
     removed = lookup(lines, _boilerplate(lines, hosts, limits), ["host", "line"], "left_semi")
     removed = removed.groupBy("host", "row_key").agg(
