@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import byte_bpe
-from cartwheel.llm.corpus import read_table
+from cartwheel.llm.corpus import in_few_files, read_table
 from cartwheel.llm.decontamination import find_contamination
 from cartwheel.llm.language import identify_languages, train_language_model
 from cartwheel.llm.minhash import MinHash
@@ -162,10 +162,11 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
+    digests = remove_repeated_spans(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return in_few_files(digests)
