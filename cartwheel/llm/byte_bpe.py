@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import bounds_of
 from cartwheel.llm.corpus import with_fields
-from cartwheel.llm.piece_cache import PieceCache
+from cartwheel.llm.piece_cache import PieceCache, pack_ids
 from cartwheel.llm.workers import map_texts, ship_package
 
 # Contractions; runs of letters, digits or other signs with the space before them; white space.
@@ -137,8 +137,8 @@ def _token_bytes(vocabulary: Vocabulary) -> pa.BinaryArray:
 def encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of UTF-8 texts."""
     split = regex.compile(vocabulary.pattern).findall
-    pieces = [split(text.decode(errors="replace")) for text in texts]
-    joined = pa.array(list(chain.from_iterable(pieces)), pa.string()).cast(pa.binary())
+    pieces = [pa.array(split(text.decode(errors="replace")), pa.binary()) for text in texts]
+    joined = pa.chunked_array(pieces, pa.binary()).combine_chunks()
     return _piece_cache(vocabulary).encode(joined, bounds_of([len(found) for found in pieces]))
 
 
@@ -151,20 +151,31 @@ def decode_lists(token_ids: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryAr
     return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=token_ids.is_null()), b"")
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, the encoding of the whole ``text``, without a shuffle.
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("token_ids",)
+) -> DataFrame:
+    """Encode each whole ``text``, and add the chosen ``outputs`` in one pass without a shuffle.
 
-    Each match of the split pattern is encoded separately, and there are no special tokens. A null
-    or empty text has no ids, bytes that are not UTF-8 count as U+FFFD, and a text or piece may have
-    any length. Every row is encoded on its own, repeated or not. An existing ``token_ids`` column
-    is replaced, and all others stay.
-    """
-
-    def token_ids(texts: list[bytes]) -> dict:
-        return {"token_ids": encode_texts(texts, vocabulary)}
+    They are ``token_ids``, the same as little-endian 32-bit integers in ``packed_ids``, and the
+    bytes that they are ``decoded`` to. Each match of the split pattern is encoded separately, and
+    there are no special tokens.
 
-    encoded = map_texts(documents.sparkSession, token_ids, "token_ids array<int>", 2**21)
-    return with_fields(documents, encoded)
+    A null or empty text has no ids, bytes that are not UTF-8 count as U+FFFD, and a text or piece
+    may have any length. Every row is encoded on its own, repeated or not. Existing columns named
+    like an output are replaced, and all others stay.
+    """
+    forms = {
+        "token_ids": ("array<int>", lambda token_ids: token_ids),
+        "packed_ids": ("binary", pack_ids),
+        "decoded": ("binary", lambda token_ids: decode_lists(token_ids, vocabulary)),
+    }
+
+    def encoded(texts: list[bytes]) -> dict:
+        token_ids = encode_texts(texts, vocabulary)
+        return {name: forms[name][1](token_ids) for name in outputs}
+
+    fields = ", ".join(f"{name} {forms[name][0]}" for name in outputs)
+    return with_fields(documents, map_texts(documents.sparkSession, encoded, fields, 2**23))
 
 
 def decode(spark: SparkSession, token_ids: Column, vocabulary: Vocabulary) -> Column:

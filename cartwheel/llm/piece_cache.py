@@ -11,6 +11,13 @@ import pyarrow.compute as pc
 _TOKEN_LISTS = pa.list_(pa.int32())
 
 
+def pack_ids(token_ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as the bytes of little-endian unsigned 32-bit integers."""
+    offsets, ids = token_ids.offsets.to_numpy(), token_ids.values.to_numpy()
+    buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids.astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(token_ids), buffers)
+
+
 class PieceCache:
     """Remembers the token ids that ``encode`` gave for the most recently used pieces.
 

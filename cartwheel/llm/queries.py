@@ -120,13 +120,15 @@ def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
+    documents = read_table(spark, data_dir, "documents")
     vocabulary = multilingual_vocabulary(tokenizer_dir)
-    return byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    digests = byte_bpe.encode(documents, vocabulary, ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(spark, F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return in_few_files(digests)
 
 
 def stored_tokens(
