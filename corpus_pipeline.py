@@ -48,13 +48,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, none for null, and check that they decode to it."""
-    vocabulary = multilingual_vocabulary()
-    decoded = byte_bpe.decode(spark, F.col("token_ids"), vocabulary)
+    encoded = byte_bpe.encode(docs, multilingual_vocabulary(), ["token_ids", "decoded"])
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": decoded == text_of().cast("binary"),
+        "round_trip": F.col("decoded") == text_of().cast("binary"),
     }
-    return byte_bpe.encode(docs, vocabulary).withColumns(checks).drop("text")
+    return encoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
