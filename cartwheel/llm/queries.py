@@ -6,13 +6,8 @@ Tokenizer files are looked up in ``tokenizer_dir``, by default the folder in ``T
 
 from __future__ import annotations
 
-import hashlib
 import os
-import zlib
-from collections.abc import Callable, Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,16 +42,6 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], object], kind: str) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([digest(ids.values.to_numpy().astype("<u4")) for ids in batch])
-
-    return F.arrow_udf(digests, kind)("token_ids")
-
-
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC, and list from the files each page's payload and record type."""
     folder = new_folder(spark, "archives")
@@ -138,12 +123,13 @@ def stored_tokens(
     tokenizer = TokenizerFile.load(tokenizer_path("word_bpe_49k.json", tokenizer_dir), end_id=2)
     folder = new_folder(spark, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), tokenizer, folder)
-    return read_tokens(spark, folder).select(
+    digests = read_tokens(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
+    return in_few_files(digests)
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ in `varbyte` coding. A folder holds:
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -36,8 +37,8 @@ from tokenizers import Tokenizer
 
 from cartwheel.llm import varbyte
 from cartwheel.llm.arrays import bounds_of, portions
-from cartwheel.llm.corpus import text_of
-from cartwheel.llm.piece_cache import PieceCache
+from cartwheel.llm.corpus import in_few_files, text_of
+from cartwheel.llm.piece_cache import PieceCache, pack_ids
 from cartwheel.llm.workers import file_system, ship_package
 from cartwheel.skew.running import in_order, running_sum
 from cartwheel.sources.files import Files
@@ -48,8 +49,10 @@ _MAGIC = b"CWT1"
 _HEADER = struct.Struct("<4sIII")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4")])
 
-_FRAME_TEXT_BYTES = 2**22
+_FRAME_TEXT_BYTES = 2**23
 _LIBRARY_CALL_BYTES = 2**16
+_WORDS_PER_LINE = 64
+_WORD_MARK = b" \x01 "
 _WORD_PROBE = "Don't  stop:\t12 naïve,\r\n\v\fwords ! "
 
 
@@ -73,6 +76,8 @@ def _text_encoder(definition: str) -> Callable[[list[bytes]], pa.ListArray]:
     A tokenizer that marks word ends and drops white space encodes each word by itself, so it is
     asked only about words that this worker has not seen.
     """
+    # Spark has given this task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -85,13 +90,24 @@ def _text_encoder(definition: str) -> Callable[[list[bytes]], pa.ListArray]:
             for encoding in tokenizer.encode_batch_fast(strings[part], add_special_tokens=False)
         ]
 
+    def encode_words(words: list[bytes]) -> pa.ListArray | list[list[int]]:
+        """Lines of words with a mark after each cost the library half as much as single words."""
+        lines = (words[at : at + _WORDS_PER_LINE] for at in range(0, len(words), _WORDS_PER_LINE))
+        encoded = encode([_WORD_MARK.join([*line, b""]) for line in lines])
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        marks = np.flatnonzero(ids == mark[0])
+        if len(marks) != len(words):
+            return encode(words)
+        bounds = np.append(0, marks - np.arange(len(marks)))
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, marks))
+
     def word_by_word(texts: list[bytes]) -> pa.ListArray:
         words = pc.ascii_split_whitespace([text.decode(errors="replace") for text in texts])
         return cache.encode(words.values.cast(pa.binary()), words.offsets.to_numpy())
 
-    cache, probe = PieceCache(encode), _WORD_PROBE.encode()
+    cache, probe, [mark] = PieceCache(encode_words), _WORD_PROBE.encode(), encode([_WORD_MARK])
     drops_white_space = encode([probe]) == [list(chain.from_iterable(encode(probe.split())))]
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and drops_white_space:
+    if getattr(tokenizer.model, "end_of_word_suffix", None) and drops_white_space and len(mark) == 1:
         return word_by_word
     return lambda texts: pa.array(encode(texts), pa.list_(pa.int32()))
 
@@ -182,9 +198,8 @@ def write_tokens(documents: DataFrame, tokenizer: TokenizerFile, folder: str) ->
         partial(_write_frames, files.qualified(folder), ranked_ids),
         "part long, number long, file string, offset long, size long, ids long",
     )
-    index = in_order(
-        materialize(written, "token-files"), [], ["part", "number"], end=running_sum(F.col("ids"))
-    )
+    written = materialize(in_few_files(written), "token-files")
+    index = in_order(written, [], ["part", "number"], end=running_sum(F.col("ids")))
     start = (F.col("end") - F.col("ids")).alias("start")
     index.select("file", "offset", "size", start).write.parquet(f"{folder}/index")
 
@@ -207,25 +222,27 @@ def _decode_frame(frame: bytes, start: int, ranked_ids: np.ndarray) -> pa.Record
     )
 
 
-def _read_frames(folder: str, batches: Iterator[pa.RecordBatch]):
+def _read_frames(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]):
     files, path = file_system(folder)
     with files.open_input_file(f"{path}/ranks.bin") as stream:
         ranked_ids = np.frombuffer(stream.read(), "<i4")
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{path}/{entry['file']}") as stream:
             frame = stream.read_at(entry["size"], entry["offset"])
-        yield _decode_frame(frame, entry["start"], ranked_ids)
+        rows = _decode_frame(frame, entry["start"], ranked_ids)
+        yield rows.set_column(2, "token_ids", pack_ids(rows["token_ids"])) if packed else rows
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` in the whole sequence, and ``token_ids``.
 
-    Frames are spread over all tasks, and a damaged one fails the read.
+    The ids are an array, or if ``packed`` the bytes of little-endian 32-bit integers. Frames are
+    spread over all tasks, and a damaged one fails the read.
     """
     ship_package(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     frames = spark.read.parquet(f"{folder}/index").repartition(tasks)
     return frames.mapInArrow(
-        partial(_read_frames, Files(spark, folder).qualified(folder)),
-        "doc_id long, start long, token_ids array<int>",
+        partial(_read_frames, Files(spark, folder).qualified(folder), packed),
+        f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}",
     )

@@ -32,7 +32,7 @@ def test_values_survive_the_coding(values):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_documents_come_back_in_order(spark, tmp_path, many_partitions, name):
-    rows = [(50 - at, prose(at, at)) for at in range(100)] + awkward_rows()
+    rows = [(50 - at, prose(at, at)) for at in range(100)] + [(99, "a \x01 b\x01"), *awkward_rows()]
     documents = with_clashes(documents_of(spark, rows), "start", "token_ids", "part")
     write_tokens(documents, TokenizerFile.load(tokenizer_file(name), end_id=2), str(tmp_path))
     library = Tokenizer.from_file(tokenizer_file(name))
