@@ -35,7 +35,7 @@ from cartwheel.workspace import materialize
 # A tile compares its left rows with its right rows, or the rows of one slice among themselves.
 _LEFT, _RIGHT, _BOTH = range(3)
 # A node weighs its shingles plus this much, which bounds both the bytes and the rows of a slice.
-_NODE_WEIGHT = 512
+_NODE_WEIGHT = 1_024
 _PAIRS_AT_ONCE = 2**14
 _TEXT_BYTES_AT_ONCE = 2**20
 
