@@ -40,8 +40,8 @@ _PAIRS_AT_ONCE = 2**14
 _TEXT_BYTES_AT_ONCE = 2**20
 
 
-def _sketches(documents: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per row: a unique ``node``, and the size, 128-bit digest and signature of its shingle set."""
+def _with_sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add the size, 128-bit digest and signature of each text's shingle set."""
 
     def sketch(texts: list[bytes]) -> dict:
         sets = minhash.shingle_sets(texts)
@@ -52,9 +52,7 @@ def _sketches(documents: DataFrame, minhash: MinHash) -> DataFrame:
         }
 
     fields = "n_shingles long, digest binary, signature binary"
-    rows = documents.select(row_key(), "text")
-    rows = with_fields(rows, map_texts(documents.sparkSession, sketch, fields)).drop("text")
-    return rows.withColumn("node", F.monotonically_increasing_id())
+    return with_fields(texts, map_texts(texts.sparkSession, sketch, fields))
 
 
 def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -177,15 +175,14 @@ def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _components(
-    documents: DataFrame, nodes: DataFrame, minhash: MinHash, slice_weight: int
+    texts: DataFrame, nodes: DataFrame, minhash: MinHash, slice_weight: int
 ) -> DataFrame:
     """The ``component`` of each set's ``digest``."""
     members = materialize(_bucket_members(nodes, minhash), "buckets")
     members = members.withColumn("component", F.col("node"))
     needed = nodes.join(members.select("node").distinct(), "node")
-    texts = documents.select(row_key(), text_of().cast("binary").alias("text"))
-    contents = texts.join(needed.select("row_key", "node", "signature"), "row_key")
-    contents = materialize(contents.dropDuplicates(["row_key"]), "candidates")
+    contents = texts.join(needed.select("row_key", "node"), "row_key").dropDuplicates(["row_key"])
+    contents = materialize(_with_sketches(contents, minhash), "candidates")
 
     is_pivot = F.col("node") == F.col("pivot")
     with_pivots = members.select(
@@ -221,11 +218,12 @@ def find_near_duplicates(
 
     ``slice_weight`` is about the number of shingles on one side of a tile; it changes no result.
     """
-    sketches = materialize(_sketches(documents, minhash), "sketches")
+    texts = documents.select(row_key(), text_of().cast("binary").alias("text"))
+    sketches = materialize(_with_sketches(texts, minhash).drop("text"), "sketches")
     worded = sketches.where(F.col("n_shingles") > 0)
-    firsts = materialize(worded.groupBy("digest").agg(F.min("node").alias("node")), "sets")
-    nodes = firsts.join(sketches.drop("digest"), "node")
-    components = materialize(_components(documents, nodes, minhash, slice_weight), "components")
+    nodes = worded.dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id())
+    nodes = materialize(nodes, "sets")
+    components = materialize(_components(texts, nodes, minhash, slice_weight), "components")
     rows = lookup(sketches.withColumn("doc_id", F.col("row_key.doc_id")), components, "digest")
     smallest = rows.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     component_id = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
