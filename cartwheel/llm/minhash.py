@@ -102,12 +102,6 @@ class MinHash:
             pairs, matches = pairs[matches >= needed], matches[matches >= needed]
         return pairs
 
-    def first_common_band(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """For pairs of rows that agree in some band: the first such band."""
-        bands, rows = self.banding
-        agree = signatures[pairs[:, 0], : bands * rows] == signatures[pairs[:, 1], : bands * rows]
-        return agree.reshape(-1, bands, rows).all(axis=2).argmax(axis=1)
-
     def are_alike(self, first: np.ndarray, second: np.ndarray) -> bool:
         """The exact verdict on two sets from `shingle_sets`."""
         merged = np.sort(np.concatenate([first, second]))

@@ -3,10 +3,10 @@
 Documents with equal shingle sets become one node first. Nodes that agree in a band share a bucket,
 and every pair in a bucket is a candidate, but pairs are never listed:
 
-1. Each node is compared with the first node, the *pivot*, of each of its buckets. This connects
-   most of a family of copies, whatever its size, at a cost in proportion to that size.
-2. In buckets whose other nodes still belong to several groups, all pairs from different groups are
-   compared. So no link that could join two groups is left out.
+1. Each node is compared with the most central node, the *pivot*, of each of its buckets. This
+   connects most of a family of copies, whatever its size, at a cost in proportion to that size.
+2. Where the nodes around a pivot still belong to several groups, all pairs from different groups
+   are compared. So no link that could join two groups is left out.
 
 Both steps cut their work into tiles of bounded size. A tile is screened on signatures alone, and
 only nodes with a surviving pair have their text fetched for the exact comparison.
@@ -56,7 +56,7 @@ def _with_sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """A row for each node in each bucket of several nodes, with the bucket's size and pivot."""
+    """A row for each node in each bucket of several nodes, with the bucket's ``size``."""
     bands, rows = minhash.banding
     width = rows * SIGNATURE_TYPE.itemsize
     buckets = [
@@ -66,12 +66,25 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     banded = nodes.select(
         "node",
         (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"),
-        F.posexplode(F.array(*buckets)).alias("band", "bucket"),
+        F.explode(F.array(*buckets)).alias("bucket"),
     )
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size"))
     return lookup(banded, shared.where(F.col("size") > 1), "bucket", "inner")
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each node once per ``meeting``: all buckets with the same pivot, which gives it its name.
+
+    A bucket's pivot is its node with the most company over all bands. In a family of edited copies,
+    that is the one closest to the original, so the family meets once and not once per band.
+    """
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    pivot = F.max(F.struct("company", "node"))["node"].alias("meeting")
+    pivots = members.join(company, "node").groupBy("bucket").agg(pivot)
+    attending = lookup(members, pivots, "bucket").groupBy("meeting", "node", "weight")
+    return attending.agg(F.max("size").alias("largest_bucket"))
+
+
 def _tiles(rows: DataFrame, slice_weight: int) -> DataFrame:
     """Deal nodes into tiles, so that two of one ``meeting`` but different ``party`` share one tile.
 
@@ -96,17 +109,12 @@ def _tiles(rows: DataFrame, slice_weight: int) -> DataFrame:
         "node",
         "party",
         "component",
-        "band",
     )
 
 
 def _surviving_pairs(tiles: pa.Table, minhash: MinHash) -> Iterator[np.ndarray]:
-    """Pairs of row numbers that pass the Bayesian test, from tiles sorted by side.
-
-    Two nodes may share many buckets. Where rows name their band, only the first common one counts.
-    """
+    """Pairs of row numbers that pass the Bayesian test, from tiles sorted by side."""
     side, party = tiles["side"].to_numpy(), tiles["party"].to_numpy()
-    band = tiles["band"].fill_null(-1).to_numpy()
     signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), SIGNATURE_TYPE)
     signatures = signatures.reshape(len(tiles), -1)
     tile = 3 * np.cumsum(run_heads(tiles["tile"].to_numpy()))
@@ -115,9 +123,7 @@ def _surviving_pairs(tiles: pa.Table, minhash: MinHash) -> Iterator[np.ndarray]:
     for part in portions(stop - first, _PAIRS_AT_ONCE):
         row, offset = ragged(stop[part] - first[part])
         pairs = np.column_stack([part.start + row, first[part][row] + offset])
-        pairs = minhash.survivors(signatures, pairs[party[pairs[:, 0]] != party[pairs[:, 1]]])
-        own_band = band[pairs[:, 0]]
-        yield pairs[(own_band < 0) | (own_band == minhash.first_common_band(signatures, pairs))]
+        yield minhash.survivors(signatures, pairs[party[pairs[:, 0]] != party[pairs[:, 1]]])
 
 
 def _screen(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,24 +185,17 @@ def _components(
 ) -> DataFrame:
     """The ``component`` of each set's ``digest``."""
     members = materialize(_bucket_members(nodes, minhash), "buckets")
-    members = members.withColumn("component", F.col("node"))
-    needed = nodes.join(members.select("node").distinct(), "node")
+    meetings = materialize(_meetings(members), "meetings").withColumn("component", F.col("node"))
+    needed = nodes.join(meetings.select("node").distinct(), "node")
     contents = texts.join(needed.select("row_key", "node"), "row_key").dropDuplicates(["row_key"])
     contents = materialize(_with_sketches(contents, minhash), "candidates")
 
-    is_pivot = F.col("node") == F.col("pivot")
-    with_pivots = members.select(
-        F.col("pivot").alias("meeting"),
-        is_pivot.cast("long").alias("party"),
-        F.lit(None).cast("int").alias("band"),
-        "node",
-        "component",
-        "weight",
-    ).distinct()
+    is_pivot = F.col("node") == F.col("meeting")
+    with_pivots = meetings.withColumn("party", is_pivot.cast("long"))
     first = connected_components(_links(_tiles(with_pivots, slice_weight), contents, minhash))
 
-    others = _relabel(members.where(~is_pivot & (F.col("size") > 2)), first)
-    others = others.withColumns({"meeting": F.col("bucket"), "party": F.col("component")})
+    others = _relabel(meetings.where(~is_pivot & (F.col("largest_bucket") > 2)), first)
+    others = others.withColumn("party", F.col("component"))
     second = connected_components(_links(_tiles(others, slice_weight), contents, minhash))
     alone = nodes.select("digest", F.col("node").alias("component"))
     return _relabel(_relabel(alone, first), second)
