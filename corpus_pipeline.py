@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import byte_bpe
-from cartwheel.llm.corpus import read_table, text_of
+from cartwheel.llm.corpus import read_table, scratch_name, text_of
 from cartwheel.llm.decontamination import drop_contaminated
 from cartwheel.llm.near_duplicates import drop_near_duplicates
 from cartwheel.llm.quality_classifier import keep_good, train_quality_model
@@ -40,10 +40,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask and count the characters anew. A null text stays null."""
-    forest = train_secret_forest(starter_findings(spark))
-    masked = docs.withColumn("text", masked_text(forest))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials by a mask and keep ``n_chars`` in step. Other rows stay as they are."""
+    forest, masked = train_secret_forest(starter_findings(spark)), scratch_name()
+    changes = {"text": F.col(masked)}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.col("n_chars") + F.zeroifnull(F.length(masked) - F.length("text"))
+    return docs.withColumn(masked, masked_text(forest)).withColumns(changes).drop(masked)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
