@@ -3,8 +3,8 @@
 A quoted field may hold line breaks, so Spark reads such a file from start to end in a single task.
 But a line break lies inside a field exactly if an odd number of quotes comes before it. A first
 pass counts the quotes block by block, and in a second each task joins up the lines of its own
-block. A record that straddles blocks is handed to the block in which it begins. The driver holds a
-row and at most one record per block, much as it holds Spark's own list of the blocks.
+block. A record that straddles blocks is handed to the block in which it begins. A row and at most
+one record are collected per block, which is on the scale of Spark's own list of the blocks.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.csv_text import is_well_quoted
+from cartwheel.sources.tables import no_rows
 
 # Spark's monotonically increasing ids hold the partition above this many bits.
 _LINE_BITS = 33
@@ -48,7 +49,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     at least one record of that file is not well quoted, and its others cannot be trusted.
     """
     lines, text = _lines(spark, path), F.col("text")
-    layout = _survey(lines)
+    layout = _find_layout(lines)
     is_header = F.expr(f"line IN ({', '.join(map(str, [-1, *layout.headers]))})")
     is_broken = F.col("file").isin(layout.broken_files)
     records = lines.where(~is_broken)
@@ -66,16 +67,26 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines in file order; ``flips`` is 1 if a line leaves a quote open or closes one."""
     text = F.col("value")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    return spark.read.text(path, lineSep="\n").select(
+    lines = _with_fixed_blocks(spark).read.text(path, lineSep="\n")
+    lines = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
         (quotes % 2).alias("flips"),
     )
+    return no_rows(spark, lines.schema).union(lines)
 
 
-def _survey(lines: DataFrame) -> _Layout:
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A copy of the session that cuts files alike in every pass, even if the cluster is resized."""
+    fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    setting = "spark.sql.files.minPartitionNum"
+    fixed.conf.set(setting, spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    return fixed
+
+
+def _find_layout(lines: DataFrame) -> _Layout:
     line, text, flips, quote = F.col("line"), F.col("text"), F.col("flips") == 1, F.lit('"')
     # A line's number doubled, plus one unless it is sound as the end or the start of a field.
     closing = 2 * line + (~is_well_quoted(F.concat(quote, text, F.lit("\n")))).cast("int")

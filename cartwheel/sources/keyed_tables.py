@@ -95,6 +95,8 @@ class KeyedTable:
 
     def load(self, rows: DataFrame, label: str = "initial load") -> None:
         """Start the table afresh with ``rows``. An interrupted load must be repeated."""
+        if self._files.find(self.path, "part-*"):
+            raise FileExistsError(f"{self.path} holds a table that is not kept in buckets")
         writer = self._arranged(rows, None).write.option("partitionOverwriteMode", "static")
         writer.partitionBy("bucket").mode("overwrite").parquet(self.path)
         loaded = _LastBatch(label, self._buckets, [], [], rows.schema)

@@ -7,6 +7,7 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from cartwheel.sources.csv_files import export_csv, read_csv, read_export, write_csv
@@ -112,6 +113,14 @@ def test_line_ends_may_differ_between_files(spark, tmp_path, any_blocks, names,
     assert_rows(read_csv(spark, str(tmp_path), schema), [("x", 1, "two\r\nlines")] * 800)
 
 
+def test_blocks_stay_as_they_were_at_the_first_pass(spark, tmp_path, small_blocks, configure):
+    (tmp_path / "a.csv").write_text("title,score,message\n" + 'a,1,"two\nlines"\n' * 2_000)
+    rows = read_csv(spark, str(tmp_path), SCHEMA)
+    configure({"spark.sql.files.maxPartitionBytes": "1234"})
+    assert rows.sparkSession is spark and SparkSession.builder.getOrCreate() is spark
+    assert_rows(rows, [("a", 1, "two\nlines")] * 2_000)
+
+
 def test_money_is_never_rounded(spark, tmp_path, any_blocks):
     path, schema = tmp_path / "prices.csv", T.StructType().add("price", T.DecimalType(12, 2))
     path.write_text("price\n1.500\n-2\n")

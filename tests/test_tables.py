@@ -112,6 +112,13 @@ def test_a_merge_replaces_all_rows_of_its_keys_and_removes_others(spark, warehou
     assert_rows(spark.read.parquet(table.path), [])
 
 
+def test_a_plain_table_is_not_taken_over_by_a_keyed_one(warehouse, table, rows):
+    table.replace(rows(("a", 1)))
+    with pytest.raises(FileExistsError):
+        warehouse.keyed("gold", "figures", "key").load(rows(("b", 2)))
+    assert_rows(table.read(), [("a", 1)])
+
+
 def test_a_bucket_lost_in_the_exchange_is_restored(spark, warehouse, rows, tmp_path, monkeypatch):
     table = warehouse.current("figures", "key")
     table.load(rows(("a", 1), ("a", 2)))
