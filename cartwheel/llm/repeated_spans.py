@@ -18,14 +18,14 @@ over all shards by a hash of the whole window.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -43,7 +43,7 @@ from cartwheel.llm.run_length_index import RunLengthIndex
 from cartwheel.llm.workers import ship_package
 
 _PARCEL = pa.schema(
-    {"to": pa.int64(), "sender": pa.int64(), "is_copies": pa.bool_(), "content": pa.binary()}
+    {"to": pa.int32(), "sender": pa.int64(), "is_copies": pa.bool_(), "content": pa.binary()}
 )
 _RESULT = pa.schema(
     {
@@ -350,17 +350,22 @@ def remove_repeated_spans(
     total_bytes = rows.agg(F.sum(F.length("text") + min_bytes)).first()[0] or 0
     count = max(math.ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
     search = _Search(min_bytes, count, common_from)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    blocks = blocks.repartition("block")
-
-    def in_blocks():
-        return blocks.toDF(*blocks.columns).groupBy("block")
-
-    parcel, result = from_arrow_schema(_PARCEL), from_arrow_schema(_RESULT)
-    anchors = in_blocks().applyInArrow(lambda rows: search.report_anchors(rows), parcel)
-    verdicts = anchors.groupBy("to").applyInArrow(lambda sent: search.judge_anchors(sent), parcel)
-    pieces = in_blocks().cogroup(verdicts.groupBy("to"))
-    pieces = pieces.applyInArrow(lambda rows, sent: search.send_pieces(rows, sent), parcel)
-    marks = pieces.groupBy("to").applyInArrow(lambda sent: search.match_pieces(sent), parcel)
-    marked = in_blocks().cogroup(marks.groupBy("to"))
-    return marked.applyInArrow(lambda rows, sent: search.cut_documents(rows, sent), result)
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int"))
+    tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def dealt(numbered: DataFrame, number: str) -> GroupedData:
+        """Groups dealt out in turn, since hashing so few would give some tasks twice the work."""
+        return numbered.repartitionById(tasks, number).toDF(*numbered.columns).groupBy(number)
+
+    def in_shards(step: Callable[[pa.Table], pa.Table], sent: DataFrame) -> DataFrame:
+        return dealt(sent, "to").applyInArrow(lambda parcels: step(parcels), sent.schema)
+
+    def in_blocks(step: Callable[..., pa.Table], sent: DataFrame, schema: pa.Schema) -> DataFrame:
+        both = dealt(blocks, "block").cogroup(dealt(sent, "to"))
+        return both.applyInArrow(lambda own, parcels: step(own, parcels), from_arrow_schema(schema))
+
+    anchors = dealt(blocks, "block").applyInArrow(
+        lambda own: search.report_anchors(own), from_arrow_schema(_PARCEL)
+    )
+    pieces = in_blocks(search.send_pieces, in_shards(search.judge_anchors, anchors), _PARCEL)
+    return in_blocks(search.cut_documents, in_shards(search.match_pieces, pieces), _RESULT)
