@@ -1,7 +1,7 @@
 """Removing long byte strings that an earlier document already has, with run-length indexes.
 
 No single index can hold a corpus, so it is divided by content. A *window* is a string of the least
-length to be removed, and its *anchor* is the least hash among its half-length substrings. Equal
+length to be removed, and its *anchor* is the hash of a substring that its content selects. Equal
 windows have equal anchors, and consecutive windows with one anchor form a short *piece*.
 
 1. Documents are dealt into blocks, and a census of the anchors finds those in several documents.
@@ -58,6 +58,7 @@ _VERDICT = np.dtype([("tag", "<u4"), ("common", "?")])
 # A piece that was held back, and the equal piece of the same block whose marks it takes over.
 _COPY = np.dtype([("offset", "<u4"), ("original", "<u4"), ("windows", "<u2"), ("whole", "?")])
 
+_SEED_BYTES = 7
 _BYTES_AT_ONCE = 2**16
 _PIECES_AT_ONCE = 2**12
 
@@ -113,7 +114,7 @@ class _Search:
     @property
     def reach(self) -> int:
         """The number of anchor positions in a window, which is also the most windows in a piece."""
-        return self.window // 2 + 1
+        return max((self.window - _SEED_BYTES + 1) // 2, 1)
 
     @property
     def piece_bytes(self) -> int:
@@ -132,15 +133,24 @@ class _Search:
         """A shard in the upper half, and in the lower a tag that tells hashes apart there."""
         return ((hashes >> 32) % self.shards << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
+    def _anchors(self, data: np.ndarray) -> np.ndarray:
+        """The anchor of every window, as a mod-minimizer (Groot Koerkamp and Pibiri, 2024).
+
+        It starts at the offset of the window's least short seed, modulo `reach`. Such an anchor is
+        longer than a plain minimizer that lasts for as many windows, so fewer are shared by chance.
+        """
+        seed = max(self.window - 2 * self.reach + 1, 1)
+        least = window_minima(gram_hashes(data, seed), self.window - seed + 1)
+        too_far = least - np.arange(len(least)) >= self.reach
+        return gram_hashes(data, self.window - self.reach + 1)[least - self.reach * too_far]
+
     def _locate_pieces(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Offset, number of windows and anchor address of the pieces that cover a block."""
         found, size = [], block.bounds[-1]
         last_window = np.where(block.doc_ids.is_valid(), block.bounds[1:] - 1 - self.window, -1)
         for start in range(0, size, _BYTES_AT_ONCE):
             stop = min(start + _BYTES_AT_ONCE, size)
-            stretch = block.data[start : stop + self.window - 1]
-            grams = gram_hashes(stretch, self.window - self.reach + 1)
-            anchors = grams[window_minima(grams, self.reach)]
+            anchors = self._anchors(block.data[start : stop + self.window - 1])
             heads = run_heads(anchors)
             heads[block.bounds[slice(*np.searchsorted(block.bounds, [start, stop]))] - start] = True
             firsts = start + np.flatnonzero(heads)
