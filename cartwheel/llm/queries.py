@@ -72,9 +72,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out quarter."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
     model = train_language_model(documents.where(~held_out))
-    return identify_languages(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted"
-    )
+    answers = identify_languages(documents, model).withColumn("held_out", held_out)
+    return in_few_files(answers.select("doc_id", "held_out", "lang_pred", "score", "accepted"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
