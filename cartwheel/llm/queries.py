@@ -80,9 +80,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of the held-out fifth."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
     model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_quality(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "score", "predicted"
-    )
+    scores = score_quality(documents, model).withColumn("held_out", held_out)
+    return in_few_files(scores.select("doc_id", "held_out", "score", "predicted"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
