@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import gram_hashes, ragged, run_heads, window_minima
-from cartwheel.llm.corpus import row_key, with_fields, without
+from cartwheel.llm.corpus import in_few_files, row_key, with_fields, without
 from cartwheel.llm.words import NOT_ALPHANUMERIC, Words
 from cartwheel.llm.workers import map_texts
 from cartwheel.workspace import materialize, materialize_measured
@@ -172,7 +172,8 @@ def find_contamination(
     )
     spans = np.unique(_span_for(np.array(seen["lengths"], np.int64), window)).tolist()
     bitmap = _bit_filter(item_prints, seen["count"])
-    prints = materialize(_document_prints(documents, window, spans, bitmap), "document-prints")
+    prints = _document_prints(documents, window, spans, bitmap)
+    prints = materialize(in_few_files(prints), "document-prints")
     found = prints.drop("prints").join(_extended_hits(prints, item_prints), "row_key", "left")
     positions = F.coalesce("positions", F.array())
     n_hit = F.size(positions).cast("long")
