@@ -56,7 +56,7 @@ def _in_any_case(dice: _Dice, value: Column) -> Column:
 def _values(dice: _Dice) -> dict[str, Column]:
     """Strings of each shape that a candidate can have."""
     groups = (dice.chain(_HEX, size, size) for size in (8, 4, 4, 4, 12))
-    digest = dice.either(_in_any_case(dice, dice.chain(_HEX, 20, 64)), F.concat_ws("-", *groups))
+    digest = dice.either(_in_any_case(dice, dice.chain(_HEX, 16, 64)), F.concat_ws("-", *groups))
     random = dice.either(
         dice.chain(_BASE62, 16, 64),
         dice.chain(_BASE62 + "+/_-", 20, 120),
@@ -70,6 +70,7 @@ def _values(dice: _Dice) -> dict[str, Column]:
         "random": random,
         "identifier": identifier,
         "long_word": long_word,
+        "letters": dice.chain(string.ascii_uppercase, 16, 24),
         "number": dice.chain(string.digits, 8, 24),
         "password": dice.either(
             dice.chain(_BASE62 + "0123456789!#$%*?", 8, 20),
@@ -116,10 +117,12 @@ def starter_findings(spark: SparkSession, per_kind: int = 300) -> DataFrame:
         ("digest", "secret_name", "after", "path"),
         ("random", "secret_name", "after", "path"),
         ("password", "secret_name", "after", "path"),
+        ("number", "secret_name", "after", "path"),
         ("password", "login", F.lit("@host/"), "path"),
         ("random", "other_name", "after", "settings_path"),
         (F.concat("issuer", "random"), "prose", "after", "path"),
         (F.concat("issuer", "random"), "harmless_name", "after", "path"),
+        (F.concat("issuer", "letters"), "prose", "after", "path"),
         (key_body, key_start, key_end, "path"),
     ]
     look_alikes = [
