@@ -107,7 +107,8 @@ def _text_encoder(definition: str) -> Callable[[list[bytes]], pa.ListArray]:
 
     cache, probe, [mark] = PieceCache(encode_words), _WORD_PROBE.encode(), encode([_WORD_MARK])
     drops_white_space = encode([probe]) == [list(chain.from_iterable(encode(probe.split())))]
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and drops_white_space and len(mark) == 1:
+    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if marks_word_ends and drops_white_space and len(mark) == 1:
         return word_by_word
     return lambda texts: pa.array(encode(texts), pa.list_(pa.int32()))
 
