@@ -32,6 +32,22 @@ from cartwheel.llm.workers import map_texts, ship_package
 # Contractions; runs of letters, digits or other signs with the space before them; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16.0. To tiktoken they are unassigned code points.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 _REMEMBERED_PAIRS = 2**18
 
 
@@ -134,10 +150,21 @@ def _token_bytes(vocabulary: Vocabulary) -> pa.BinaryArray:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
+def split_texts(texts: list[bytes], pattern: str) -> Iterator[list[str]]:
+    """The matches of ``pattern`` in each UTF-8 text, with the letters and digits of Unicode 16."""
+    splitter, strings = regex.compile(pattern), [text.decode(errors="replace") for text in texts]
+    newer = pc.match_substring_regex(pa.array(strings, pa.large_string()), _NEWER_CHARACTERS)
+    for string, has_newer in zip(strings, newer.to_pylist()):
+        if has_newer:
+            matches = splitter.finditer(regex.sub(_NEWER_CHARACTERS, _NEVER_ASSIGNED, string))
+            yield [string[match.start() : match.end()] for match in matches]
+        else:
+            yield splitter.findall(string)
+
+
 def encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of UTF-8 texts."""
-    split = regex.compile(vocabulary.pattern).findall
-    pieces = [pa.array(split(text.decode(errors="replace")), pa.binary()) for text in texts]
+    pieces = [pa.array(found, pa.binary()) for found in split_texts(texts, vocabulary.pattern)]
     joined = pa.chunked_array(pieces, pa.binary()).combine_chunks()
     return _piece_cache(vocabulary).encode(joined, bounds_of([len(found) for found in pieces]))
 

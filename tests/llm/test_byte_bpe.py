@@ -37,6 +37,20 @@ def test_any_text_is_encoded_like_the_library_and_decoded_back(vocabulary, libra
     ]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classed_as_the_library_does(kind):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    library = library_for({bytes([value]): value for value in range(256)}, kind)
+    [found] = byte_bpe.split_texts([text.encode()], kind)
+    assert set(found) ^ set(library.decode(library.encode_ordinary(text))) == set()
+
+
+def test_a_letter_unknown_to_the_library_takes_the_apostrophe_after_it(vocabulary, library):
+    texts = ["\U000323b0's", "plain's", "a\ua7ce'll 1\U00011de0'd"]
+    encoded = byte_bpe.encode_texts([text.encode() for text in texts], vocabulary)
+    assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 @settings(max_examples=500)
 @given(
     some.lists(some.text("ab", min_size=2, max_size=5), unique=True, min_size=4, max_size=25),
