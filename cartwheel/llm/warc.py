@@ -36,16 +36,19 @@ def read_warc(
     columns: Sequence[str] = tuple(RECORD_SCHEMA),
     where: Column | str = "true",
     partition_bytes: int = 2**25,
+    search_records: bool = False,
 ) -> DataFrame:
     """The given ``columns`` of those records in a file or folder that meet the condition ``where``.
 
     The condition is pushed into the reader, and payloads are decoded only if they are asked for.
     A missing header is null, a folder without archives has no rows, and a damaged archive fails the
-    read with its name.
+    read with its name. With ``search_records``, archives that other programs wrote are split among
+    tasks too; the read then fails if a cut falls into an archive that is nested in a payload.
     """
     register_warc(spark)
     schema = ", ".join(f"`{name}` {RECORD_SCHEMA.get(name, 'string')}" for name in columns)
-    reader = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes)
+    reader = spark.read.format("warc").schema(schema)
+    reader = reader.options(partitionBytes=partition_bytes, searchRecords=search_records)
     records = reader.load(Files(spark, path).qualified(path)).where(where)
     # Spark 4.1 applies the filters last pushed into a Python source to every use of it. No later
     # filter gets past this one, which is always true but counts as nondeterministic.

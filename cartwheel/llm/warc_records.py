@@ -12,6 +12,10 @@ from urllib.parse import quote
 _LONGEST_LINE = 2**20
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
+_RECORD_END = b"\r\n\r\n"
+_GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
+_SEARCH_BYTES, _PROBE_BYTES = 2**20, 2**12
 
 
 class DamagedArchive(ValueError):
@@ -31,7 +35,7 @@ def header_block(first_line: str, fields: Iterable[tuple[str, object]]) -> bytes
 def record_bytes(fields: Iterable[tuple[str, object]], block: bytes) -> bytes:
     """A whole record with the given header fields and content block."""
     head = header_block("WARC/1.1", [*fields, ("Content-Length", len(block))])
-    return b"".join([head, block, b"\r\n\r\n"])
+    return b"".join([head, block, _RECORD_END])
 
 
 class _Inflating(io.RawIOBase):
@@ -61,6 +65,32 @@ def inflating(source: BinaryIO) -> BinaryIO:
     return io.BufferedReader(_Inflating(source), buffer_size=512)
 
 
+def find_record(source: BinaryIO, start: int, end: int, compressed: bool) -> int:
+    """The first offset from ``start`` at which a record seems to begin, or else ``end``.
+
+    A payload that holds an archive itself can look the same.
+    """
+    for at in range(start, end, _SEARCH_BYTES):
+        origin = source.seek(max(at - len(_RECORD_END), 0))
+        data = source.read(_SEARCH_BYTES + 2 * _PROBE_BYTES)
+        for match in (_GZIP_MAGIC if compressed else _VERSION_LINE).finditer(data, at - origin):
+            if origin + match.start() >= min(at + _SEARCH_BYTES, end):
+                break
+            if _opens_record(data, match.start(), compressed):
+                return origin + match.start()
+    return end
+
+
+def _opens_record(data: bytes, at: int, compressed: bool) -> bool:
+    if not compressed:
+        return data.endswith(_RECORD_END, 0, at)
+    try:
+        head = zlib.decompressobj(wbits=31).decompress(data[at : at + _PROBE_BYTES], 16)
+    except zlib.error:
+        return False
+    return bool(_VERSION_LINE.match(head))
+
+
 class Record:
     """A record whose ``headers`` (by lower-case name) are read, and whose block is still unread."""
 

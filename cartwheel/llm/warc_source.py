@@ -7,11 +7,14 @@ header of its name (``page_id`` from ``Page-ID``), so any header can be filtered
 pushed filters with the loaded source, so load it once per condition, as `warc.read_warc` does.
 
 The writer leaves a list of record offsets beside each file. With it, a file is split among tasks
-and unwanted records are jumped over even when compressed. Record boundaries cannot be told from
-content, so a file without such a list is read by one task, from its start.
-
-Options: ``partitionBytes`` (read, default 128 MB), ``fileBytes`` (write, default 1 GB) and
-``compression`` (write, ``gzip`` or ``none``).
+and unwanted records are jumped over even when compressed. A file without such a list is read by one
+task, unless ``searchRecords`` is set. Each task then reads from the first apparent record in its
+range up to the first one after it. Since the file's start is a true boundary and each stretch must
+end with a whole record, a read that completes has proved all its cuts. A cut that falls into an
+archive nested in a payload fails the read.
+
+Options: ``partitionBytes`` (read, default 128 MB), ``searchRecords`` (read, default false),
+``fileBytes`` (write, default 1 GB) and ``compression`` (write, ``gzip`` or ``none``).
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import responses
 from itertools import chain
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +39,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartwheel.llm.arrays import portions
-from cartwheel.llm.warc_records import DamagedArchive, Record, header_block, inflating, record_bytes
+from cartwheel.llm.warc_records import (
+    DamagedArchive,
+    Record,
+    find_record,
+    header_block,
+    inflating,
+    record_bytes,
+)
 from cartwheel.llm.workers import file_system
 
 RECORD_SCHEMA = {
@@ -89,7 +100,8 @@ class WarcDataSource(api.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("partitionBytes", 2**27))
-        return WarcReader(self.options["path"], schema, partition_bytes)
+        search = self.options.get("searchRecords", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, partition_bytes, search)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         location, compression = self.options["path"], self.options.get("compression", "gzip")
@@ -147,12 +159,28 @@ class FileRange:
     path: str
     start: int
     end: int
+    file_bytes: int
     has_offsets: bool
 
+    @property
+    def compressed(self) -> bool:
+        return self.path.endswith(".gz")
+
+    @property
+    def is_searched(self) -> bool:
+        return not self.has_offsets and self.end - self.start < self.file_bytes
+
+    def stretch(self, source: BinaryIO) -> tuple[int, int]:
+        """The offset and length of the bytes that these records seem to take up."""
+        first = find_record(source, self.start, self.end, self.compressed) if self.start else 0
+        if first == self.end:
+            return first, 0
+        return first, find_record(source, self.end, self.file_bytes, self.compressed) - first
+
 
 class WarcReader(api.DataSourceReader):
-    def __init__(self, location: str, schema: StructType, partition_bytes: int):
-        self._location, self._partition_bytes = location, partition_bytes
+    def __init__(self, location: str, schema: StructType, partition_bytes: int, search: bool):
+        self._location, self._partition_bytes, self._search = location, partition_bytes, search
         self._schema = to_arrow_schema(schema)
         extra = {name: name.replace("_", "-") for name in schema.names if name not in RECORD_SCHEMA}
         self._headers = {name: header.lower() for name, header in {**_HEADER_OF, **extra}.items()}
@@ -169,10 +197,10 @@ class WarcReader(api.DataSourceReader):
         ranges = []
         for file, has_offsets in _archives(*file_system(self._location)):
             if self._passes({"file": file.path}):
-                step = self._partition_bytes if has_offsets else max(file.size, 1)
+                step = self._partition_bytes if has_offsets or self._search else max(file.size, 1)
                 ranges += [
-                    FileRange(file.path, start, min(start + step, file.size), has_offsets)
-                    for start in range(0, file.size, step)
+                    FileRange(file.path, at, min(at + step, file.size), file.size, has_offsets)
+                    for at in range(0, file.size, step)
                 ]
         packs = portions([part.end - part.start for part in ranges], self._partition_bytes)
         return [api.InputPartition(ranges[pack]) for pack in packs] or [api.InputPartition([])]
@@ -202,14 +230,15 @@ class WarcReader(api.DataSourceReader):
                     row["payload"] = record.read_rest()
                 yield {**row, "headers": record.headers}
         except (DamagedArchive, zlib.error) as error:
-            raise DamagedArchive(f"{part.path}: {error}") from error
+            advice = "; if a payload holds an archive, read without searching for records"
+            raise DamagedArchive(f"{part.path}: {error}{advice * part.is_searched}") from error
 
     def _passes(self, known: dict) -> bool:
         return all(_holds(test, known[name]) for name, test in self._conditions if name in known)
 
     def _records(self, part: FileRange) -> Iterator[Record]:
         files, _ = file_system(self._location)
-        decoded = inflating if part.path.endswith(".gz") else lambda stream: stream
+        decoded = inflating if part.compressed else lambda stream: stream
         with io.BufferedReader(files.open_input_file(part.path), 2**20) as source:
             if part.has_offsets:
                 with files.open_input_file(part.path + _OFFSETS_SUFFIX) as listing:
@@ -219,10 +248,13 @@ class WarcReader(api.DataSourceReader):
                     if (record := Record.next_in(decoded(source))) is None:
                         raise DamagedArchive(f"There is no record at byte {offset}")
                     yield record
-                if offsets.max(initial=-1) >= source.seek(0, io.SEEK_END):
+                if offsets.max(initial=-1) >= part.file_bytes:
                     raise DamagedArchive("The file ends before its last record")
             else:
-                stream = decoded(source)
+                own = source
+                if part.is_searched:
+                    own = io.BufferedReader(source.raw.get_stream(*part.stretch(source)), 2**20)
+                stream = decoded(own)
                 while record := Record.next_in(stream):
                     yield record
                     record.skip_rest()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.llm.warc import archive_pages, list_archived_pages, read_warc, write_warc
-from cartwheel.llm.warc_records import DamagedArchive, Record
+from cartwheel.llm.warc_records import DamagedArchive, Record, record_bytes
 from cartwheel.llm.warc_source import WarcReader
 from tests.llm.corpora import AWKWARD_TEXTS, prose, table_of, with_clashes
 from tests.support import assert_rows, plan_of, tuples
@@ -36,9 +36,11 @@ def measures(html: str | None) -> tuple[int, str]:
     return len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def read_directly(path, columns: str, *filters: api.Filter, partition_bytes: int = 2**20):
+def read_directly(
+    path, columns: str, *filters: api.Filter, partition_bytes: int = 2**20, search: bool = False
+):
     """The rows that the reader gives in each of its partitions."""
-    reader = WarcReader(str(path), StructType.fromDDL(columns), partition_bytes)
+    reader = WarcReader(str(path), StructType.fromDDL(columns), partition_bytes, search)
     assert reader.pushFilters(list(filters)) == []
     return [
         [tuple(row.values()) for batch in reader.read(partition) for row in batch.to_pylist()]
@@ -99,6 +101,43 @@ def test_foreign_archives_are_read(spark, tmp_path):
     ]
 
 
+def write_foreign(path, payloads: list[bytes]) -> None:
+    """An archive without offsets. Its gzip members leave the payloads visible to a search."""
+    records = [record_bytes([("WARC-Type", "resource")], payload) for payload in payloads]
+    if path.suffix == ".gz":
+        records = [gzip.compress(record, compresslevel=0) for record in records]
+    path.write_bytes(b"".join(records))
+
+
+@pytest.mark.parametrize("name", ["a.warc", "a.warc.gz"])
+@pytest.mark.parametrize("partition_bytes", [1, 97, 1_000])
+def test_foreign_archives_are_split_by_searching(spark, tmp_path, name, partition_bytes):
+    payloads = [b"", *(os.urandom(size) + b"\x1f\x8b\x08 WARC/1.0\r\n" for size in range(40))]
+    write_foreign(tmp_path / name, payloads)
+    parts = read_directly(tmp_path, "payload binary", partition_bytes=partition_bytes, search=True)
+    assert sum(map(bool, parts)) > 2
+    assert sum(parts, []) == [(payload,) for payload in payloads]
+
+
+def test_a_search_passes_over_long_records_and_files_of_one_member(spark, tmp_path):
+    payloads = [b"first", os.urandom(3 * 2**20), b"last"]
+    write_foreign(tmp_path / "a.warc", payloads)
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress((tmp_path / "a.warc").read_bytes()))
+    records = read_warc(spark, str(tmp_path), partition_bytes=2**20, search_records=True)
+    assert records.rdd.getNumPartitions() > 4
+    assert_rows(records.select("payload"), 2 * [(payload,) for payload in payloads])
+
+
+@pytest.mark.parametrize("name", ["a.warc", "a.warc.gz"])
+def test_a_cut_into_a_nested_archive_fails_the_read(spark, tmp_path, name):
+    write_foreign(tmp_path / name, [b"inner"] * 20)
+    nested = (tmp_path / name).read_bytes()
+    write_foreign(tmp_path / name, [nested])
+    assert read_directly(tmp_path, "payload binary", partition_bytes=500) == [[(nested,)]]
+    with pytest.raises(DamagedArchive, match="without searching"):
+        read_directly(tmp_path, "record_type string", partition_bytes=500, search=True)
+
+
 @pytest.mark.parametrize(
     ("condition", "kinds"),
     [
