@@ -51,6 +51,7 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4"
 
 _FRAME_TEXT_BYTES = 2**23
 _LIBRARY_CALL_BYTES = 2**16
+_OPENING_BYTES = 64
 _WORDS_PER_LINE = 64
 _WORD_MARK = b" \x01 "
 _WORD_PROBE = "Don't  stop:\t12 naïve,\r\n\v\fwords ! "
@@ -113,6 +114,18 @@ def _text_encoder(definition: str) -> Callable[[list[bytes]], pa.ListArray]:
     return lambda texts: pa.array(encode(texts), pa.list_(pa.int32()))
 
 
+def _in_storage_order(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and binary ``text`` in sorted ranges, which divide even the rows of a single id.
+
+    The range bounds hold only a text's opening and hash. Rows that are alike in all of that have no
+    order, and are told apart by the partition that they come from.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
+    order = [F.col("doc_id"), F.substring("text", 1, _OPENING_BYTES), F.xxhash64("text")]
+    ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    return ranges.drop("origin").sortWithinPartitions(*order)
+
+
 def _tokenise(tokenizer: TokenizerFile, batches: Iterator[pa.RecordBatch]):
     """One row per frame of a sorted partition: its document table, its ids and their counts."""
     encode, part = _text_encoder(tokenizer.definition), TaskContext.get().partitionId()
@@ -172,24 +185,20 @@ def write_tokens(documents: DataFrame, tokenizer: TokenizerFile, folder: str) ->
     """Tokenise every whole ``text``, end it with the end id, and store it in a new ``folder``.
 
     The folder must be one that all executors reach. Documents are stored by ascending ``doc_id``,
-    those without one first and those that share one in the order of their texts; repeated rows are
-    all stored. A null or empty text is just the end id, a long one gets a frame of its own, and no
-    documents give an empty index. Other columns are ignored. Equally frequent ids rank by value.
+    those without one first. Those that share one follow the first 64 bytes of their texts, then a
+    hash of the whole; repeated rows are all stored. A null or empty text is just the end id, a long
+    one gets a frame of its own, and no documents give an empty index. Other columns are ignored.
+    Equally frequent ids rank by value.
     """
     spark = documents.sparkSession
     ship_package(spark)
     files = Files(spark, folder)
     if files.find(folder, "*"):
         raise FileExistsError(f"{folder} is not empty")
-    rows = documents.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
-    frames = (
-        rows.repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(
-            partial(_tokenise, tokenizer),
-            """part long, number long, documents binary, ids binary,
-            used array<long>, counts array<long>""",
-        )
+    frames = _in_storage_order(documents).mapInArrow(
+        partial(_tokenise, tokenizer),
+        """part long, number long, documents binary, ids binary,
+        used array<long>, counts array<long>""",
     )
     # Ranks are known only when all text is tokenised; storing the ids saves doing that twice.
     frames = materialize(frames, "token-frames")

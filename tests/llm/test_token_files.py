@@ -47,6 +47,18 @@ def test_documents_come_back_in_order(spark, tmp_path, many_partitions, name):
     assert sum(file.stat().st_size for file in tmp_path.glob("tokens-*")) < 2 * counts.total()
 
 
+@pytest.mark.parametrize("text", ["'a copy'", "concat(repeat('same opening ', 9), id)"])
+def test_the_rows_of_one_id_are_divided_among_tasks(spark, tmp_path, many_partitions, text):
+    documents = spark.range(0, 800, 1, 8).selectExpr("7 AS doc_id", f"{text} AS text")
+    tokenizer = TokenizerFile.load(tokenizer_file("word_bpe_49k.json"), end_id=2)
+    write_tokens(documents, tokenizer, str(tmp_path))
+    sizes = [frame.size for frame in spark.read.parquet(str(tmp_path / "index")).collect()]
+    assert max(sizes) < sum(sizes) / 3
+    stored = sorted(read_tokens(spark, str(tmp_path)).collect())
+    starts = accumulate((len(row.token_ids) for row in stored[:-1]), initial=0)
+    assert (len(stored), [row.start for row in stored]) == (800, list(starts))
+
+
 def test_no_documents_give_an_empty_index(spark, tmp_path):
     tokenizer = TokenizerFile.load(tokenizer_file("word_bpe_49k.json"), end_id=2)
     write_tokens(documents_of(spark, []), tokenizer, str(tmp_path))
