@@ -38,9 +38,11 @@ from cartwheel.llm.arrays import (
     run_heads,
     window_minima,
 )
-from cartwheel.llm.corpus import text_of
+from cartwheel.llm.corpus import row_key, text_of, without
 from cartwheel.llm.run_length_index import RunLengthIndex
 from cartwheel.llm.workers import ship_package
+from cartwheel.skew.expansion import count_up
+from cartwheel.workspace import materialize_measured
 
 _PARCEL = pa.schema(
     {"to": pa.int32(), "sender": pa.int64(), "is_copies": pa.bool_(), "content": pa.binary()}
@@ -51,6 +53,7 @@ _RESULT = pa.schema(
         "n_bytes": pa.int64(),
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "kept": pa.binary(),
+        "times": pa.int64(),
     }
 )
 _ANCHOR = np.dtype([("tag", "<u4"), ("pieces", "<u4"), ("in_several", "?")])
@@ -93,6 +96,7 @@ class _Block:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = rows["text"].to_pylist()
         self.number, self.doc_ids = rows["block"][0].as_py(), rows["doc_id"].combine_chunks()
+        self.times = rows["times"].combine_chunks()
         self.bounds = bounds_of([len(text) + 1 for text in texts])
         self.data = np.frombuffer(b"\0".join([*texts, bytes(padding)]), np.uint8)
 
@@ -275,7 +279,7 @@ class _Search:
         origins = block.bounds[row]
         edges = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         spans = pa.ListArray.from_arrays(first_span, edges)
-        return pa.table([block.doc_ids, sizes, spans, kept], schema=_RESULT)
+        return pa.table([block.doc_ids, sizes, spans, kept, block.times], schema=_RESULT)
 
     def _spans(self, block: _Block, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the maximal runs of bytes that repeated windows cover."""
@@ -336,6 +340,24 @@ def _earlier_and_later(pieces: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndar
             yield order[batch], np.cumsum(run_heads(collections[batch])), is_later[batch]
 
 
+def _counted_rows(documents: DataFrame, padding: int) -> tuple[DataFrame, int, bool]:
+    """Each distinct ``doc_id`` and ``text`` with the ``times`` it occurs; their bytes; any repeats.
+
+    Rows are counted by a hash, so that only the texts of repeated ones are grouped.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
+    times, size = F.count(F.lit(1)).alias("times"), F.max(F.length("text") + padding).alias("size")
+    census, found = materialize_measured(
+        rows.groupBy(row_key()).agg(times, size), "rows", size=F.sum("size"), most=F.max("times")
+    )
+    if found["most"] in (None, 1):
+        return rows.withColumn("times", F.lit(1)), found["size"] or 0, False
+    keys = census.where(F.col("times") > 1)
+    repeated = rows.join(keys, row_key() == keys["row_key"], "left_semi")
+    single = without(rows, keys).withColumn("times", F.lit(1))
+    return single.union(repeated.groupBy("doc_id", "text").agg(times)), found["size"], True
+
+
 def remove_repeated_spans(
     documents: DataFrame, min_bytes: int = 50, block_bytes: int = 2**22, common_from: int = 1_024
 ) -> DataFrame:
@@ -347,7 +369,8 @@ def remove_repeated_spans(
 
     A null text is empty. Texts may have any length; a task's memory follows ``block_bytes`` or the
     longest text. Rows that share a ``doc_id`` remove nothing from each other, and a row without one
-    neither loses bytes nor causes a loss. Other columns are ignored.
+    neither loses bytes nor causes a loss. Rows alike in both id and text are searched as one and
+    get the same result, however many they are. Other columns are ignored.
 
     An anchor is very common from ``common_from`` pieces on. Neither that nor ``block_bytes``
     changes the result. The text is shuffled once, and that shuffle is read by three steps.
@@ -356,8 +379,7 @@ def remove_repeated_spans(
         raise ValueError("min_bytes must be between 1 and 65,535")
     spark = documents.sparkSession
     ship_package(spark)
-    rows = documents.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
-    total_bytes = rows.agg(F.sum(F.length("text") + min_bytes)).first()[0] or 0
+    rows, total_bytes, has_repeats = _counted_rows(documents, min_bytes)
     count = max(math.ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
     search = _Search(min_bytes, count, common_from)
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int"))
@@ -378,4 +400,7 @@ def remove_repeated_spans(
         lambda own: search.report_anchors(own), from_arrow_schema(_PARCEL)
     )
     pieces = in_blocks(search.send_pieces, in_shards(search.judge_anchors, anchors), _PARCEL)
-    return in_blocks(search.cut_documents, in_shards(search.match_pieces, pieces), _RESULT)
+    results = in_blocks(search.cut_documents, in_shards(search.match_pieces, pieces), _RESULT)
+    if has_repeats:
+        results = results.union(count_up(results, F.col("times") - 1, "repeat").drop("repeat"))
+    return results.drop("times")

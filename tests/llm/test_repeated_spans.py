@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
+from pyspark.sql import functions as F
 
-from cartwheel.llm.repeated_spans import remove_repeated_spans
+from cartwheel.llm.repeated_spans import _Search, remove_repeated_spans
 from cartwheel.llm.run_length_index import RunLengthIndex
 from tests.llm.corpora import awkward_rows, documents_of, prose, with_clashes
 from tests.support import assert_rows
@@ -85,6 +86,20 @@ def test_removal_equals_brute_force(spark, size, block_bytes, common_from):
     assert_rows(found.select(*columns), brute_force(rows, size))
 
 
+def test_a_row_repeated_very_often_is_searched_once(spark, monkeypatch):
+    text, cut = prose(1, 40), _Search.cut_documents
+
+    def cut_few(search, rows, parcels):
+        if len(rows) > 2:
+            raise ValueError("Repeated rows have met in one block")
+        return cut(search, rows, parcels)
+
+    monkeypatch.setattr(_Search, "cut_documents", cut_few)
+    documents = spark.range(30_001).select(F.sign("id").alias("doc_id"), F.lit(text).alias("text"))
+    found = remove_repeated_spans(documents).groupBy("doc_id", "kept").count()
+    assert_rows(found, [(0, text.encode(), 1), (1, b"", 30_000)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     assert_rows(remove_repeated_spans(documents_of(spark, rows)), [(1, 0, [], b"")] * len(rows))
