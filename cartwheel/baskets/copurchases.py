@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ class CoPurchases:
         )
         self.basket_count = extent["baskets"]
         self._max_paired_basket = max_paired_basket
+        self._recurring_pairs = cache(self._pair_recurring_products)
         self._ordinary, self._bulk = self.members.select("order_id", "product_id"), None
         if extent["bulk_baskets"]:
             bulk = materialize(self.sizes.where(is_bulk), "bulk-baskets")
@@ -132,24 +133,19 @@ class CoPurchases:
     @cached_property
     def _ordinary_pairs(self) -> DataFrame:
         """Both directions of the pairs in ordinary baskets, with their ``orders`` there."""
-        pairs = (
-            self._ordinary.groupBy("order_id")
-            .agg(F.collect_list("product_id").alias("basket"))
-            .withColumn("size", F.size("basket"))
-            .withColumn("product_id", F.explode("basket"))
-            .withColumn("partner_id", F.explode("basket"))
-            .where(F.col("product_id") != F.col("partner_id"))
-            .groupBy(*_PAIR)
-            .agg(
-                F.count(F.lit(1)).alias("orders"),
-                F.sum(_attention(F.col("size"))).alias("attention"),
-            )
-        )
-        return materialize(pairs, "ordinary-pairs")
+        return materialize(_pairs_in(self._ordinary), "ordinary-pairs")
+
+    def _pair_recurring_products(self, min_orders: int) -> DataFrame:
+        """The ordinary pairs, without products in too few baskets to share ``min_orders``."""
+        if min_orders <= 1:
+            return self._ordinary_pairs
+        recurring = self.baskets_per_product().where(F.col("baskets") >= min_orders)
+        members = lookup(self._ordinary, recurring, "product_id", "left_semi")
+        return materialize(_pairs_in(members).drop("attention"), "recurring-pairs")
 
     def _listed_pairs(self, min_orders: int) -> DataFrame:
         """Pairs that share an ordinary basket: all their ``pair_orders``, and the bulk ones."""
-        pairs = self._ordinary_pairs
+        pairs = self._recurring_pairs(min_orders)
         if self._bulk:
             pairs = self._bulk.with_shared_orders(pairs)
         else:
@@ -158,6 +154,22 @@ class CoPurchases:
         return pairs.select(*_PAIR, total, "bulk_orders").where(F.col("pair_orders") >= min_orders)
 
 
+def _pairs_in(members: DataFrame) -> DataFrame:
+    return (
+        members.groupBy("order_id")
+        .agg(F.collect_list("product_id").alias("basket"))
+        .withColumn("size", F.size("basket"))
+        .withColumn("product_id", F.explode("basket"))
+        .withColumn("partner_id", F.explode("basket"))
+        .where(F.col("product_id") != F.col("partner_id"))
+        .groupBy(*_PAIR)
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(_attention(F.col("size"))).alias("attention"),
+        )
+    )
+
+
 def _attention(size: Column) -> Column:
     """One basket shared among a product's companions; decimal, so that sums are repeatable."""
     return (1 / (size - 1)).cast("decimal(13,12)")

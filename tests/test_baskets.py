@@ -126,6 +126,17 @@ def test_two_orders_of_the_whole_catalogue_are_not_paired(spark):
     assert cross_selling_partners(purchases).count() == 500_000
 
 
+def test_products_bought_once_are_not_paired(spark, tmp_path, monkeypatch):
+    members = [(f"o{at // 100}", f"p{at:04d}") for at in range(1_000)]
+    members += [(order, product) for order in ("o0", "o1") for product in "ab"]
+    monkeypatch.setattr("cartwheel.workspace.shared_folder", lambda _: str(tmp_path))
+
+    purchases = CoPurchases(spark.createDataFrame(members, ["order_id", "product_id"]))
+    assert_rows(purchases.top_partners(2, 5), [("a", "b", 2, 1), ("b", "a", 2, 1)])
+    stored = tmp_path.rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < 2 * len(members)
+
+
 def test_overlapping_bulk_orders_are_compared_without_storing_pairs(spark, tmp_path, monkeypatch):
     holds = (np.arange(1, 2_048)[:, None] >> np.arange(11)) & 1
     members = [(f"o{order}", f"p{at:04d}") for at, order in np.argwhere(holds)]
