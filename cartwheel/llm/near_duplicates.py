@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import bounds_of, portions, ragged, run_heads
@@ -30,7 +30,7 @@ from cartwheel.llm.minhash import SIGNATURE_TYPE, MinHash
 from cartwheel.llm.workers import map_texts, whole_groups
 from cartwheel.skew.joins import lookup
 from cartwheel.solvers.components import connected_components
-from cartwheel.workspace import materialize
+from cartwheel.workspace import materialize, materialize_measured
 
 # A tile compares its left rows with its right rows, or the rows of one slice among themselves.
 _LEFT, _RIGHT, _BOTH = range(3)
@@ -187,8 +187,8 @@ def _components(
     members = materialize(_bucket_members(nodes, minhash), "buckets")
     meetings = materialize(_meetings(members), "meetings").withColumn("component", F.col("node"))
     needed = nodes.join(meetings.select("node").distinct(), "node")
-    contents = texts.join(needed.select("row_key", "node"), "row_key").dropDuplicates(["row_key"])
-    contents = materialize(_with_sketches(contents, minhash), "candidates")
+    contents = lookup(texts, needed.select("row_key", "node"), "row_key", "inner").drop("row_key")
+    contents = materialize(_with_sketches(contents.dropDuplicates(["node"]), minhash), "candidates")
 
     is_pivot = F.col("node") == F.col("meeting")
     with_pivots = meetings.withColumn("party", is_pivot.cast("long"))
@@ -236,14 +236,31 @@ def find_near_duplicates(
     )
 
 
+def _winners(groups: DataFrame) -> DataFrame:
+    """The ``row_key`` that stays of each group, and the number of ``copies`` that have this key."""
+    keys = groups.where("kept").groupBy("group", "row_key").agg(F.count("*").alias("copies"))
+    wordless = F.when(F.isnull("group"), F.col("row_key"))
+    first = F.min(F.struct("row_key", "copies")).alias("first")
+    return keys.groupBy("group", wordless).agg(first).select("first.*")
+
+
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each group, with its columns unchanged: the one with the smallest ``doc_id``.
 
     A tie goes to the text with the smaller hash. Of rows that repeat both id and text, one stays.
+    Only such repeats are grouped by their key, after each task has reduced its own to one, so they
+    may make up any share of the table.
     """
-    kept = find_near_duplicates(documents, minhash).where("kept")
-    wordless = F.when(F.col("n_shingles") == 0, F.col("row_key"))
-    key = scratch_name()
-    winners = kept.groupBy("group", wordless).agg(F.min("row_key").alias(key))
+    key, copies = scratch_name(), F.col("copies")
+    winners = _winners(find_near_duplicates(documents, minhash))
+    winners, seen = materialize_measured(winners, "winners", repeated=F.count_if(copies > 1))
     keyed = documents.withColumn(key, row_key())
-    return keyed.join(winners, key, "left_semi").dropDuplicates([key]).drop(key)
+
+    def rows_of(chosen: Column) -> DataFrame:
+        keys = winners.where(chosen).select(F.col("row_key").alias(key))
+        return lookup(keyed, keys, key, "left_semi")
+
+    rows = rows_of(copies == 1)
+    if seen["repeated"]:
+        rows = rows.union(rows_of(copies > 1).dropDuplicates([key]))
+    return rows.drop(key)

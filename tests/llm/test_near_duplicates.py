@@ -71,6 +71,24 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(kept, "doc_id") == [(3,), (8,), (10,), (11,), (12,)]
 
 
+def test_a_row_repeated_many_times_is_divided_among_tasks(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    rows = [(doc_id, prose(doc_id, 20)) for doc_id in range(20)] + [(20, prose(20, 400))] * 1_000
+    kept = drop_near_duplicates(documents_of(spark, rows).repartition(4))
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == sorted(set(rows))
+    kept.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    joins = [line for line in final_plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("skew=true" in line for line in joins)
+
+
 def test_no_documents_give_no_rows(spark):
     assert_rows(find_near_duplicates(documents_of(spark, [])), [])
 
