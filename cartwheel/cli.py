@@ -15,7 +15,6 @@ from cartwheel.catalog import PACKAGES, all_queries, queries_of
 from cartwheel.incremental.jobs import INCREMENTAL_JOBS, apply_changes
 from cartwheel.incremental.layers import IncrementalLayers
 from cartwheel.landing.jobs import load_delivery
-from cartwheel.landing.records import read_delivery
 from cartwheel.plans import layers
 from cartwheel.plans.compaction import compact_lines
 from cartwheel.plans.erasure import erase_inactive_buyers
@@ -135,7 +134,7 @@ def _update(options: Options) -> None:
     tables = IncrementalLayers(warehouse)
     if not tables.is_loaded():
         tables.load(_source(options))
-    tables.apply(read_delivery(warehouse.spark, options.delivery), options.batch)
+    tables.apply_folder(options.delivery, options.batch)
 
 
 def _stream(options: Options) -> None:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import ratio
 from cartwheel.incremental.folding import accumulate, add_unseen, is_due
-from cartwheel.landing.ingest import read_checked
-from cartwheel.landing.records import is_accepted, rejections
+from cartwheel.landing.ingest import check_values, read_checked
+from cartwheel.landing.records import is_accepted, rejections, split_delivered
 from cartwheel.operators.payments import summarize_payments
 from cartwheel.operators.reviews import weigh_by_reviews
 from cartwheel.operators.sales import SELLER_AND_PLACE, StoredSales, consolidate_sources
@@ -69,9 +69,17 @@ class IncrementalLayers:
 
     def apply(self, files: DataFrame, batch: str) -> None:
         """Carry the good records of ``files`` through all layers, and quarantine the others."""
+        self._apply(partial(read_checked, files), batch)
+
+    def apply_folder(self, folder: str, batch: str) -> None:
+        """Like `apply`, for files ``<folder>/<source>/*.csv`` of any size."""
+        spark = self._warehouse.spark
+        self._apply(lambda name: check_values(split_delivered(spark, folder, name), name), batch)
+
+    def _apply(self, records: Source, batch: str) -> None:
         if not all(is_due(batch, self._bronze[n], self._last_written) for n in DELIVERED_SOURCES):
             return
-        self._for_each(lambda name: self._land(files, name, batch), DELIVERED_SOURCES)
+        self._for_each(lambda name: self._land(records(name), name, batch), DELIVERED_SOURCES)
         orders = self._affected_orders(batch)
         source = self._rows_of(orders)
         silver = _silver_tables(source)
@@ -91,8 +99,7 @@ class IncrementalLayers:
     def _for_each(self, action: Callable[[str], None], names: Iterable[str]) -> None:
         concurrently(self._warehouse.spark, action, names)
 
-    def _land(self, files: DataFrame, name: str, batch: str) -> None:
-        records = read_checked(files, name)
+    def _land(self, records: DataFrame, name: str, batch: str) -> None:
         self._warehouse.quarantine(f"landed_{name}").append(_stamped(rejections(records)), batch)
         accepted = _stamped(records.where(is_accepted()).select(*SOURCES[name].names))
         # No stored row has this load time, so none is replaced.

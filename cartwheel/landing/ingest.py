@@ -68,10 +68,14 @@ def read_items(files: DataFrame) -> DataFrame:
     return read_checked(files, "order_items")
 
 
+def type_reviews(records: DataFrame) -> DataFrame:
+    """Add the review columns. The text is worth keeping, so a misspelled score or time is null."""
+    return _typed(records, "reviews", {**_READERS, INT: _matching(r"-?\d{1,9}", INT)})
+
+
 def read_reviews(files: DataFrame) -> DataFrame:
-    """Review records. The text is worth keeping, so a misspelled score or time becomes null."""
-    readers = {**_READERS, INT: _matching(r"-?\d{1,9}", INT)}
-    return _typed(_records_of(files, "reviews"), "reviews", readers)
+    """Review records, with the columns of `type_reviews`."""
+    return type_reviews(_records_of(files, "reviews"))
 
 
 def store_records(

@@ -23,9 +23,16 @@ def check_headers(files: DataFrame) -> DataFrame:
     ``duplicate_of`` is the first file of the same source that arrived with the same text. The
     texts are read once and compared by SHA-256, so they are never shuffled.
     """
+    text = F.col("csv_text")
+    outline = {"first_line": first_line(text), "digest": F.sha2(text, 256)}
+    return check_outlines(files.withColumns(outline))
+
+
+def check_outlines(files: DataFrame) -> DataFrame:
+    """`check_headers` for files that are given by their ``first_line`` and a ``digest``."""
     no_names = F.array().cast("array<string>")
     known = F.map_from_arrays(F.lit([*SOURCES]), F.lit([table.names for table in SOURCES.values()]))
-    names = F.transform(F.split(first_line(F.col("csv_text")), ","), strip_quotes)
+    names = F.transform(F.split("first_line", ","), strip_quotes)
     header, expected = F.col("header"), F.col("expected")
     status = (
         F.when(F.size(header) == 0, "empty")
@@ -43,7 +50,7 @@ def check_headers(files: DataFrame) -> DataFrame:
             _names_only_in(expected, header).alias("missing_columns"),
             _names_only_in(header, expected).alias("extra_columns"),
             "arrived_at",
-            F.sha2("csv_text", 256).alias("digest"),
+            "digest",
         ),
         "checked-files",
     )

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cartwheel.landing.ingest import read_items, read_reviews, store_records
-from cartwheel.landing.inspection import check_headers
-from cartwheel.landing.records import read_delivery
+from cartwheel.landing.ingest import check_values, store_records, type_reviews
+from cartwheel.landing.inspection import check_outlines
+from cartwheel.landing.records import outline_delivery, split_delivered
 from cartwheel.sources.warehouse import Warehouse
 
 
 def load_delivery(warehouse: Warehouse, folder: str, batch: str) -> DataFrame:
     """Check all files ``<folder>/<source>/*.csv``, and load those of order items and reviews.
 
-    The header checks are appended to ``quality/landed_headers``, and returned.
+    The header checks are appended to ``quality/landed_headers``, and returned. Files of any size
+    are read in parallel, so a broken one is quarantined by its name and one of its records.
     """
-    files = read_delivery(warehouse.spark, folder)
-    headers = check_headers(files)
+    spark = warehouse.spark
+    headers = check_outlines(outline_delivery(spark, folder))
     warehouse.table("quality", "landed_headers").append(headers, batch)
-    store_records(warehouse, "order_items", read_items(files), batch)
-    store_records(warehouse, "reviews", read_reviews(files), batch)
+    items, reviews = (split_delivered(spark, folder, name) for name in ("order_items", "reviews"))
+    store_records(warehouse, "order_items", check_values(items, "order_items"), batch)
+    store_records(warehouse, "reviews", type_reviews(reviews), batch)
     return headers

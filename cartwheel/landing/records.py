@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cartwheel.functions.csv_text import is_well_quoted, split_fields, split_records
 from cartwheel.skew.joins import lookup
-from cartwheel.sources.csv_records import read_records
+from cartwheel.sources.csv_records import outline_files, read_records
 from cartwheel.sources.files import Files
+from cartwheel.sources.schemas import LANDING_FILES
+from cartwheel.sources.tables import no_rows
 from cartwheel.workspace import materialize
 
 OK = "ok"
@@ -32,14 +34,28 @@ def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str)
     )
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of `read_landing_folder`, and one with empty text for each file of zero bytes."""
-    files = read_landing_folder(spark.read, folder)
+def outline_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_landing_folder` with a ``first_line`` and a ``digest`` for the text.
+
+    Files may have any size, zero bytes included. Those with the same bytes have the same digest.
+    """
+    path = f"{folder}/*/*.csv"
+    filled = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.unix_millis("modificationTime").alias("modified"),
+        "length",
+    )
     empty = Files(spark, folder).empty_files(folder, "*/*.csv")
-    listed = spark.createDataFrame(list(empty.items()), "path string, modified long")
-    names = (F.element_at(F.split("path", "/"), position) for position in (-1, -2))
-    arrived_at = F.timestamp_millis("modified").cast("timestamp_ntz")
-    return files.union(listed.select(*names, arrived_at, F.lit("")))
+    empty = spark.createDataFrame(list(empty.items()), "file string, modified long")
+    files = filled.unionByName(empty, allowMissingColumns=True)
+    return files.join(outline_files(spark, path), "file", "left").select(
+        F.element_at(F.split("file", "/"), -1).alias("file_name"),
+        F.element_at(F.split("file", "/"), -2).alias("source_name"),
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("arrived_at"),
+        "first_line",
+        # Lines do not show a byte order mark or a final line break, but the length does.
+        F.concat_ws("-", "length", "digest").alias("digest"),
+    )
 
 
 def _verdict() -> Column:
@@ -78,6 +94,13 @@ def split_large_files(spark: SparkSession, path: str, source: str) -> DataFrame:
     )
 
 
+def split_delivered(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """The rows of `split_large_files` for ``<folder>/<source>/*.csv``; none without such files."""
+    if not Files(spark, folder).has_match(f"{folder}/{source}", "*.csv"):
+        return split_files(no_rows(spark, LANDING_FILES))
+    return split_large_files(spark, f"{folder}/{source}/*.csv", source)
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """One row per record, with its ``raw_text``, its ``fields`` and the file's ``header``.
 

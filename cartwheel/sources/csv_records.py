@@ -21,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.csv_text import is_well_quoted
+from cartwheel.functions.csv_text import first_line, is_well_quoted
 from cartwheel.sources.tables import no_rows
+from cartwheel.workspace import materialize
 
 # Spark's monotonically increasing ids hold the partition above this many bits.
 _LINE_BITS = 33
@@ -63,6 +64,28 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ).where(text != "")
 
 
+def outline_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per ``file`` that has a line: its ``first_line`` that is not empty, and a ``digest`` of all.
+
+    Each line is hashed with its place in its block, so no task needs a whole file. Equal files are
+    cut alike within one call, and digests can only be compared within it.
+    """
+    lines, text, seeds = _lines(spark, path), F.col("text"), range(2)
+    filled = F.when(~text.isin("", "\r"), F.struct("block", "line", text))
+    blocks = lines.groupBy("file", "block").agg(
+        F.min("line").alias("first"), F.min(filled).alias("filled")
+    )
+    blocks = materialize(blocks, "blocks")
+    heading = first_line(F.concat(F.min("filled")["text"], F.lit("\n"))).alias("first_line")
+
+    hashed = lines.withColumn("text", F.array(*(F.xxhash64(F.lit(seed), text) for seed in seeds)))
+    place = F.col("line") - F.col("first")
+    halves = (F.hex(F.bit_xor(F.xxhash64(text[seed], "block", place))) for seed in seeds)
+    placed = hashed.join(blocks.drop("filled"), ["file", "block"])
+    digests = placed.groupBy("file").agg(F.concat_ws("-", *halves).alias("digest"))
+    return blocks.groupBy("file").agg(heading).join(digests, "file")
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines in file order; ``flips`` is 1 if a line leaves a quote open or closes one."""
     text = F.col("value")

@@ -37,6 +37,10 @@ class Files:
         """The sorted paths below ``folder`` that match a glob pattern."""
         return sorted(match.getPath().toString() for match in self._glob(folder, pattern))
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether `find` would give any path."""
+        return bool(self._glob(folder, pattern))
+
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ from decimal import Decimal
 
 from cartwheel.landing import queries
 from cartwheel.landing.ingest import read_items, store_records
+from cartwheel.landing.jobs import load_delivery
 from cartwheel.landing.records import split_files, split_large_files
 from cartwheel.sources.schemas import LANDING_FILES, ORDER_ITEMS, REVIEWS, SOURCES
 from cartwheel.streaming.queries import stream_landing_ingest
@@ -103,6 +105,40 @@ def test_large_files_are_judged_alike_wherever_their_blocks_end(spark, tmp_path,
     assert_rows(found, [(str(at), *row[::2]) for at, t in enumerate(texts) for row in judged(t)])
 
 
+def test_a_delivery_is_checked_and_loaded_block_by_block(warehouse, tmp_path, configure):
+    # Made-up files of several blocks each, in the order of their arrival.
+    header = ",".join(ORDER_ITEMS.names)
+    lines = [f'o{at:03},1,"p\r\n{"x" * 900}",s,,2.50,1.00\n' for at in range(100)]
+    body = "".join(lines)
+    delivery = {
+        "first": (f"{header}\n{body}", "ok", None),
+        "again": (f"{header}\n{body}", "ok", "first.csv"),
+        "swapped": ("".join([f"{header}\n", lines[1], lines[0], *lines[2:]]), "ok", None),
+        "unended": (f"{header}\n{body[:-1]}", "ok", None),
+        "marked": (f"\ufeff{header}\n{body}", "ok", None),
+        "late_header": ("\r\n" * 20_000 + f"{header}\r\n{body}", "ok", None),
+        "cut_off": (f'order_id\n{body}"o', "changed", None),
+        "only_mark": ("\ufeff", "empty", None),
+        "nothing": ("", "empty", None),
+        "nothing_again": ("", "empty", "nothing.csv"),
+    }
+    folder = tmp_path / "delivery" / "order_items"
+    folder.mkdir(parents=True)
+    for second, (name, (text, *_)) in enumerate(delivery.items(), 1):
+        (folder / f"{name}.csv").write_bytes(text.encode())
+        os.utime(folder / f"{name}.csv", (second, second))
+
+    configure({"spark.sql.files.maxPartitionBytes": "32k", "spark.sql.files.openCostInBytes": "0"})
+    headers = load_delivery(warehouse, str(folder.parent), "monday")
+    expected = [(f"{name}.csv", *outcome) for name, (_, *outcome) in delivery.items()]
+    assert_rows(headers.select("file_name", "header_status", "duplicate_of"), expected)
+    items = warehouse.bronze("landed_order_items").read().select("order_id", "product_id")
+    assert_rows(items, [(fields[0], fields[2]) for fields in parse(body)] * 6)
+    rejected = warehouse.quarantine("landed_order_items").read()
+    assert tuples(rejected, "file_name", "reason") == [("cut_off.csv", "broken_file")]
+    assert warehouse.bronze("landed_reviews").read().isEmpty()
+
+
 def test_reviews_are_loaded_whole(spark, on_all_data):
     def check(folder):
         expected = [
