@@ -13,12 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.models import categories, delivery, queries, review_text
+from cartwheel.models import themes as theme_model
 from cartwheel.models.regression import feature_vector, fit_probability, with_probability
 from cartwheel.models.themes import discover_themes
 from cartwheel.operators.sales import StoredSales
 from cartwheel.sources.schemas import PUBLISHED, REVIEWS
 from tests.odd_data import odd_tables, write_tables
-from tests.support import assert_rows, frame_of, keyed, records, select, tuples
+from tests.support import assert_rows, frame_of, keyed, plan_of, records, select, tuples
 
 BEFORE_CUTOFF = f"order_purchase_timestamp < '{queries.CUTOFF}'"
 
@@ -337,6 +338,34 @@ def test_planted_themes_come_apart_without_filler_in_their_labels(spark):
         assert sorted(found[kind]["top_terms"].split(", ")) == sorted(words)
 
 
+@pytest.fixture
+def worded_messages(spark):
+    # Made-up messages of two themes.
+    words = "if(id % 2 = 0, array('late', 'slow', 'shop'), array('torn', 'bent', 'shop')) AS words"
+    return spark.range(400).selectExpr("id AS message", words)
+
+
+def test_the_company_of_words_is_summed_without_a_broadcast(worded_messages, monkeypatch):
+    plans, store = [], theme_model.materialize
+
+    def recording(rows, label):
+        plans.append(plan_of(rows))
+        return store(rows, label)
+
+    monkeypatch.setattr(theme_model, "materialize", recording)
+    assert ("late",) in tuples(theme_model._word_profiles(worded_messages), "word")
+    assert plans and not any("Broadcast" in plan or "Join" in plan for plan in plans)
+
+
+def test_words_beyond_the_broadcast_keep_their_profiles(worded_messages, monkeypatch):
+    profiles = theme_model._word_profiles(worded_messages)
+    uses = worded_messages.select("message", F.explode("words").alias("word"))
+    monkeypatch.setattr(theme_model, "_BROADCAST_WORDS", 2)
+    found = theme_model._with_profiles(uses, profiles, profiles.count()).dropna(subset="profile")
+    columns = ("message", "word", "profile")
+    assert tuples(found, *columns) == tuples(uses.join(profiles, "word"), *columns)
+
+
 def test_a_slow_lane_is_predicted_as_slow_as_it_is(spark, tmp_path):
     history = spark.range(200).selectExpr(
         "'s' AS seller_id",
