@@ -8,6 +8,7 @@ from functools import cache, partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.ids import with_packed_ids
 from cartwheel.functions.money import ratio
 from cartwheel.incremental.folding import accumulate, add_unseen, is_due
 from cartwheel.landing.ingest import check_values, read_checked
@@ -127,23 +128,27 @@ def _stamped(rows: DataFrame) -> DataFrame:
 
 
 def _placed_orders(orders: DataFrame) -> DataFrame:
-    return orders.select("customer_id", "order_id").dropna().distinct()
+    placed = orders.select("customer_id", "order_id").dropna()
+    return with_packed_ids(lambda rows: rows.distinct(), placed)
 
 
 def _silver_tables(source: Source) -> dict[str, DataFrame]:
     return {
         "orders_consolidated": consolidate_sources(source, repeated_customers=True),
-        "payments_summary": summarize_payments(source("payments")),
+        "payments_summary": with_packed_ids(summarize_payments, source("payments")),
     }
 
 
 def _shares(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """What each order adds to each group of each ``summary``, as amounts that can be subtracted."""
 
+    def weigh(name: str, lines: DataFrame, reviews: DataFrame) -> DataFrame:
+        return weigh_by_reviews(StoredSales(lines), reviews, *_GROUPS[name])
+
     def share_in(name: str) -> DataFrame:
         revenue = F.col("revenue" if name == "product_summary" else "pair_revenue")
         group = [*map(F.col, _GROUPS[name]), *[F.lit(None).cast("string")] * 2]
-        return weigh_by_reviews(StoredSales(lines), reviews, *_GROUPS[name]).select(
+        return with_packed_ids(partial(weigh, name), lines, reviews).select(
             "order_id",
             F.lit(name).alias("summary"),
             *(column.alias(common) for column, common in zip(group, _GROUP)),

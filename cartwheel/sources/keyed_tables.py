@@ -1,8 +1,10 @@
 """Tables that change batch by batch, at the cost of the buckets that a batch touches.
 
-Rows lie in the folders ``bucket=<n>`` by a hash of their key, sorted by it. A batch stages the
-new content of its buckets, and then overwrites just those folders. If that is interrupted, it is
-done again from the staged rows. Only the last batch stays staged, so nothing piles up.
+Rows lie in the folders ``bucket=<n>`` by a hash of their key, in files sorted by it. A batch stages
+the rows that it adds or may replace. A bucket that loses none only gains a file. One that does is
+overwritten with its staged rows; its other rows are copied beforehand, without a shuffle, into
+files that are then moved in. If that is interrupted, it is finished from the staged rows and files.
+Only the last batch stays staged, so nothing piles up.
 """
 
 from __future__ import annotations
@@ -10,30 +12,51 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwheel.functions.ids import with_packed_ids
 from cartwheel.skew.joins import lookup
+from cartwheel.skew.sieve import sieve, with_keys
 from cartwheel.sources.files import Files
 from cartwheel.sources.schemas import require_schema
-from cartwheel.sources.tables import Table, TableNotFound, batch_name, no_rows, overwrite_partitions
+from cartwheel.sources.tables import (
+    Table,
+    TableNotFound,
+    batch_name,
+    no_rows,
+    overwrite_partitions,
+    table_writer,
+)
 from cartwheel.workspace import materialize_measured
 
 # What a batch did to a row of the buckets that it touched.
 ADDED, KEPT, REMOVED = "added", "kept", "removed"
 
+# Up to this many buckets, each task of a load writes to all of them, and no shuffle is needed.
+_MAX_DIRECT_BUCKETS = 32
+# A bucket is written anew if its files are tiny on average, or if it has many that are small.
+_TINY_FILE_BYTES, _SMALL_FILE_BYTES, _MAX_SMALL_FILES = 8 << 10, 1 << 20, 32
+
 
 @dataclass(frozen=True)
 class _LastBatch:
-    """The layout of a table, and which buckets its last batch ``touched`` and left ``filled``."""
+    """The layout of a table, and the buckets that its last batch ``touched``.
+
+    Of those, the ``filled`` are overwritten with staged rows, the ``extended`` keep their files,
+    and the others are emptied. Then all of them get the files that wait for them.
+    """
 
     label: str
     buckets: int
     touched: list[int]
     filled: list[int]
     schema: StructType
+    extended: Sequence[int] = ()
+    has_files: bool = False
 
 
 class KeyedTable:
@@ -48,6 +71,7 @@ class KeyedTable:
         self._buckets, self._run, self._batches = buckets, run, table.batches_path
         self._files = Files(self.spark, self.path)
         self._staged = Table(self.spark, self._batches, "staged")
+        self._waiting = f"{self._batches}/waiting"
 
     def exists(self) -> bool:
         """Whether the table has been loaded, or has taken a batch."""
@@ -68,8 +92,7 @@ class KeyedTable:
             raise TableNotFound(f"No table is stored at {self.path}")
         if self.has_batch(last.label):
             return self.spark.read.schema(last.schema).parquet(self.path).drop("bucket")
-        untouched = self._scan(set(range(last.buckets)) - set(last.touched), last.schema)
-        return untouched.union(self.read_batch(last.label, ADDED, KEPT))
+        return self._after(last, range(last.buckets))
 
     def meet(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``rows``, computed once, and the stored rows with their keys, read from their buckets.
@@ -78,9 +101,9 @@ class KeyedTable:
         """
         self._finish()
         last = self._last()
-        rows, seen = materialize_measured(rows, "batch", buckets=F.collect_set(self._bucket(last)))
+        rows, seen = materialize_measured(rows, "batch", **self._extent(last))
         stored = self._scan(seen["buckets"], last.schema if last else rows.schema)
-        return rows, lookup(stored, rows.select(self.key).distinct(), self.key, "left_semi")
+        return rows, with_keys(stored, rows.select(self.key).distinct(), seen["count"])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
@@ -88,17 +111,20 @@ class KeyedTable:
 
     def read_batch(self, batch: str, *fates: str) -> DataFrame:
         """The rows that the last batch added, or those of its buckets that had other ``fates``."""
-        if self.last_batch() != batch:
+        if (last := self._last()) is None or last.label != batch:
             raise TableNotFound(f"{batch} is not the last batch of {self.path}")
-        staged = self._staged.read().where(F.col("fate").isin(*fates or [ADDED]))
-        return staged.drop("fate")
+        if KEPT not in fates:
+            return self._staged_rows(*fates or [ADDED])
+        rows = self._after(last, last.touched)
+        rows = rows if ADDED in fates else rows.exceptAll(self._staged_rows(ADDED))
+        return rows.union(self._staged_rows(REMOVED)) if REMOVED in fates else rows
 
     def load(self, rows: DataFrame, label: str = "initial load") -> None:
         """Start the table afresh with ``rows``. An interrupted load must be repeated."""
         if self._files.find(self.path, "part-*"):
             raise FileExistsError(f"{self.path} holds a table that is not kept in buckets")
-        writer = self._arranged(rows, None).write.option("partitionOverwriteMode", "static")
-        writer.partitionBy("bucket").mode("overwrite").parquet(self.path)
+        arrange = self._sorted if self._buckets <= _MAX_DIRECT_BUCKETS else self._arranged
+        _write_buckets(arrange(rows, None), self.path)
         loaded = _LastBatch(label, self._buckets, [], [], rows.schema)
         self._complete(loaded)
         self._note(loaded)
@@ -125,34 +151,89 @@ class KeyedTable:
         changes = rows.withColumn("fate", F.when(gone, REMOVED).otherwise(ADDED))
         if isinstance(remove, DataFrame):
             changes = changes.unionByName(remove.select(*key), allowMissingColumns=True)
-        changes, seen = materialize_measured(changes, "changes", buckets=F.collect_set(bucket))
-        outdated = changes.select(*key, F.lit(REMOVED).alias("fate")).distinct()
-        stored = lookup(self._scan(seen["buckets"], rows.schema), outdated, key)
+        changes, seen = materialize_measured(changes, "changes", **self._extent(last))
+        tidy = set(filter(self._is_tidy, seen["buckets"]))
+        stored, keys = self._scan(set(seen["buckets"]) - tidy, rows.schema), changes.select(*key)
+        if tidy:
+            stored = stored.union(sieve(self._scan(tidy, rows.schema), keys, seen["count"])[0])
+        stored = lookup(stored, keys.distinct().withColumn("fate", F.lit(REMOVED)), key)
         staged = stored.fillna({"fate": KEPT}).unionByName(changes.where(fate == ADDED))
-        left = Observation()
-        filled = F.collect_set(F.when(fate != REMOVED, bucket)).alias("buckets")
-        self._staged.replace(staged.observe(left, filled), allow_schema_change=True)
-        buckets = last.buckets if last else self._buckets
-        self._note(_LastBatch(batch, buckets, seen["buckets"], left.get["buckets"], rows.schema))
+        fates = Observation()
+        found = (F.collect_set(F.when(fate == f, bucket)).alias(f) for f in (ADDED, KEPT, REMOVED))
+        self._staged.replace(staged.observe(fates, *found), allow_schema_change=True)
+
+        extended = tidy - set(fates.get[REMOVED])
+        filled = {*fates.get[ADDED], *fates.get[KEPT]} - extended
+        files = []
+        if extended:
+            added = self._staged_rows(ADDED).where(bucket.isin(extended))
+            files.append(self._arranged(added, last).drop("bucket"))
+        if tidy - extended:
+            _, unaffected = sieve(self._scan(tidy - extended, rows.schema), keys, seen["count"])
+            files.append(unaffected)
+        if files:
+            _write_buckets(self._sorted(reduce(DataFrame.union, files), last), self._waiting)
+        layout = (last.buckets if last else self._buckets, seen["buckets"], sorted(filled))
+        self._note(_LastBatch(batch, *layout, rows.schema, sorted(extended), bool(files)))
         self._finish()
 
     def _finish(self) -> None:
-        """Overwrite the buckets of the staged batch, unless that has been done."""
+        """Carry the staged batch into its buckets, unless that has been done."""
         last = self._last()
-        if last and not self.has_batch(last.label):
+        if not last or self.has_batch(last.label):
+            return
+        if not self._is_overwritten(last):
             if last.filled:
-                rows = self._arranged(self.read_batch(last.label, ADDED, KEPT), last)
+                rows = self._arranged(self._filling(last, last.filled), last)
                 overwrite_partitions(rows, "bucket", self.path)
-            self._complete(last)
+            for folder in self._existing(set(last.touched) - {*last.filled, *last.extended}):
+                self._empty(folder, last.schema)
+        if last.has_files:
+            self._files.make_folder(f"{self._waiting}/_overwritten")
+            for file in self._files.find(self._waiting, "bucket=*/part-*"):
+                self._files.move(file, "/".join([self.path, *file.split("/")[-2:]]))
+        self._complete(last)
 
     def _complete(self, last: _LastBatch) -> None:
-        """Write the buckets that have no rows left, and record the batch as written."""
-        folders = self._existing(set(last.touched) - set(last.filled))
+        """Record the batch as written."""
         # Even a table without rows gets a file, from which other readers learn its columns.
-        for folder in folders if self._files.any_file(self.path) else [f"{self.path}/bucket=0"]:
-            no_rows(self.spark, last.schema).write.mode("overwrite").parquet(folder)
+        if not self._files.any_file(self.path):
+            self._empty(f"{self.path}/bucket=0", last.schema)
         self._files.make_folder(f"{self._batches}/{batch_name(last.label)}")
 
+    def _empty(self, folder: str, schema: StructType) -> None:
+        no_rows(self.spark, schema).write.mode("overwrite").parquet(folder)
+
+    def _is_overwritten(self, last: _LastBatch) -> bool:
+        """Whether files may have been moved in, which another overwrite would lose."""
+        return last.has_files and self._files.is_folder(f"{self._waiting}/_overwritten")
+
+    def _after(self, last: _LastBatch, buckets: Iterable[int]) -> DataFrame:
+        """The rows of ``buckets``, which include the touched ones, as the batch leaves them."""
+        if self.has_batch(last.label):
+            return self._scan(buckets, last.schema)
+        due = set() if self._is_overwritten(last) else set(last.touched) - set(last.extended)
+        rows = self._scan(set(buckets) - due, last.schema).union(self._filling(last, due))
+        files = last.has_files and self._files.find(self._waiting, "bucket=*/part-*")
+        return rows.union(self.spark.read.schema(last.schema).parquet(*files)) if files else rows
+
+    def _staged_rows(self, *fates: str) -> DataFrame:
+        return self._staged.read().where(F.col("fate").isin(*fates)).drop("fate")
+
+    def _filling(self, last: _LastBatch, buckets: Iterable[int]) -> DataFrame:
+        return self._staged_rows(ADDED, KEPT).where(self._bucket(last).isin(list(buckets)))
+
+    def _is_tidy(self, bucket: int) -> bool:
+        """Whether a bucket has files, and these are large enough not to need merging."""
+        folder = f"{self.path}/bucket={bucket}"
+        files = len(self._files.find(folder, "part-*"))
+        size = files and self._files.size(folder)
+        allowed = min(size / _TINY_FILE_BYTES, _MAX_SMALL_FILES + size / _SMALL_FILE_BYTES)
+        return 0 < files <= allowed
+
+    def _extent(self, last: _LastBatch | None) -> dict[str, Column]:
+        return {"buckets": F.collect_set(self._bucket(last)), "count": F.count(F.lit(1))}
+
     def _last(self) -> _LastBatch | None:
         if not self._files.is_file(f"{self._batches}/last.json"):
             return None
@@ -168,9 +249,15 @@ class KeyedTable:
         # As text, a key finds its bucket whatever numeric type a batch gives it.
         return F.pmod(F.xxhash64(value.cast("string")), last.buckets if last else self._buckets)
 
+    def _sorted(self, rows: DataFrame, last: _LastBatch | None) -> DataFrame:
+        """A sorted file per bucket from each task, which keeps the rows that it has."""
+        rows = rows.withColumn("bucket", self._bucket(last))
+        return rows.sortWithinPartitions("bucket", self.key)
+
     def _arranged(self, rows: DataFrame, last: _LastBatch | None) -> DataFrame:
         """Few sorted files per bucket; adaptive execution splits a bucket with a hot key."""
-        rows = rows.withColumn("bucket", self._bucket(last)).hint("rebalance", "bucket")
+        rows = rows.withColumn("bucket", self._bucket(last))
+        rows = with_packed_ids(lambda packed: packed.hint("rebalance", "bucket"), rows)
         return rows.sortWithinPartitions("bucket", self.key)
 
     def _existing(self, buckets: Iterable[int]) -> list[str]:
@@ -180,3 +267,8 @@ class KeyedTable:
         if folders := self._existing(buckets):
             return self.spark.read.schema(schema).parquet(*folders)
         return no_rows(self.spark, schema)
+
+
+def _write_buckets(rows: DataFrame, folder: str) -> None:
+    writer = table_writer(rows).option("partitionOverwriteMode", "static")
+    writer.partitionBy("bucket").mode("overwrite").parquet(folder)

@@ -12,7 +12,7 @@ import hashlib
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +29,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Zstandard files, since Spark's default, Snappy, cannot shorten random ids."""
+    return rows.write.option("compression", "zstd")
+
+
 def overwrite_partitions(rows: DataFrame, column: str, folder: str) -> None:
     """Replace those subfolders ``<column>=<value>`` for which there are rows, and no others."""
-    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer = table_writer(rows).partitionBy(column).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(folder)
 
 

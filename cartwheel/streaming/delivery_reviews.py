@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import time_slot
 from cartwheel.incremental.folding import add_unseen
-from cartwheel.skew.joins import lookup
-from cartwheel.sources.keyed_tables import KEPT
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.streaming.runner import StreamJob
 
@@ -42,8 +40,7 @@ class DeliveryReviews(StreamJob):
     def apply(self, events: DataFrame, batch: str) -> None:
         """Match new deliveries with all reviews, and earlier deliveries with new reviews."""
         new = add_unseen(self._events, events, batch, events.drop("order_id").columns)
-        orders = new.select("order_id").distinct()
-        earlier = lookup(self._events.read_batch(batch, KEPT), orders, "order_id", "left_semi")
+        earlier = self._events.matching(new).exceptAll(new)
         fresh = self._match(new, earlier.union(new), "left")
         belated = self._match(earlier, new, "inner")
         waited = belated.withColumns(dict.fromkeys(_REVIEW, F.lit(None)))
