@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.ids import with_packed_ids
 from cartwheel.landing.ingest import check_values
 from cartwheel.landing.records import is_accepted, rejections, split_large_files
 from cartwheel.operators.payments import summarize_payments
@@ -116,7 +117,7 @@ def refresh_silver(warehouse: Warehouse, repeated_customers: bool = False) -> di
     source = bronze_source(warehouse)
     tables = {
         "orders_consolidated": consolidate_sources(source, repeated_customers),
-        "payments_summary": summarize_payments(source("payments")),
+        "payments_summary": with_packed_ids(summarize_payments, source("payments")),
     }
     return _store(warehouse, "silver", tables, tables.get)
 
@@ -129,5 +130,12 @@ def store_summaries(warehouse: Warehouse, sales: Sales, reviews: DataFrame) -> d
 
 def refresh_gold(warehouse: Warehouse) -> dict[str, int]:
     """Rebuild the three summaries. If an input is missing, none of them is touched."""
-    sales = StoredSales(warehouse.silver("orders_consolidated").read())
-    return store_summaries(warehouse, sales, bronze_source(warehouse)("reviews"))
+    inputs = warehouse.silver("orders_consolidated").read(), bronze_source(warehouse)("reviews")
+
+    def summarize(name: str) -> DataFrame:
+        return with_packed_ids(
+            lambda lines, reviews: standard_summaries(StoredSales(lines), reviews)[name], *inputs
+        )
+
+    tables = {name: summarize(name) for name in LAYER_TABLES["gold"]}
+    return _store(warehouse, "gold", tables, tables.get)
