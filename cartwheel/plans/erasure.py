@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import midnight
+from cartwheel.functions.ids import with_packed_ids
 from cartwheel.operators.orders import has_ids, parse_dates
 from cartwheel.operators.sales import describe
 from cartwheel.plans.layers import bronze_source, refresh_gold, refresh_silver
 from cartwheel.skew.joins import lookup
+from cartwheel.skew.sieve import without_keys
 from cartwheel.sources.raw import Source
 from cartwheel.sources.schemas import PURCHASED_AT
 from cartwheel.sources.warehouse import Warehouse
@@ -28,6 +31,10 @@ def find_expired(source: Source, cutoff: date) -> DataFrame:
     """
     orders = parse_dates(source("orders"))
     customers = source("customers").select("customer_id", "customer_unique_id")
+    return with_packed_ids(partial(_expired_ids, cutoff=cutoff), orders, customers)
+
+
+def _expired_ids(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     buyers = (
         describe(orders, customers, "customer_id", "inner")
         .groupBy("customer_unique_id")
@@ -60,10 +67,12 @@ def erase_inactive_buyers(warehouse: Warehouse, cutoff: date) -> None:
 
 
 def _erase(warehouse: Warehouse, ids: DataFrame) -> None:
+    counts = ids.agg(*(F.count(key).alias(key) for key in ids.columns)).first()
+
     def rewrite(name: str) -> None:
         rows = warehouse.bronze(name).read()
         for key in set(ids.columns).intersection(rows.columns):
-            rows = describe(rows, ids.select(key), key, "left_anti")
+            rows = without_keys(rows, ids.select(key).dropna(), counts[key])
         warehouse.bronze(name).replace(rows)
 
     concurrently(warehouse.spark, rewrite, _PERSONAL_TABLES)

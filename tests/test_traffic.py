@@ -72,3 +72,14 @@ def test_stored_ids_take_less_room_than_their_text(stored):
 
 def test_the_cleaned_layer_shuffles_packed_ids(stored, share_of_plain):
     assert share_of_plain(lambda: refresh_silver(stored)) < 0.85
+
+
+def test_erasure_does_not_shuffle_the_raw_rows_that_stay(spark, warehouse, monkeypatch):
+    refresh_bronze(warehouse, made_up_source(spark, ORDERS))
+    expired = warehouse.table("state", "expired")
+    expired.replace(erasure.find_expired(bronze_source(warehouse), date(2022, 7, 1)))
+    for later_layer in ("refresh_silver", "refresh_gold"):
+        monkeypatch.setattr(erasure, later_layer, lambda *_, **__: None)
+    assert shuffled_bytes(spark, lambda: erasure._erase(warehouse, expired.read())) < 150 * ORDERS
+    for name in ("orders", "customers", "order_items", "payments", "reviews"):
+        assert warehouse.bronze(name).read().count() == ORDERS * 7 // 8
