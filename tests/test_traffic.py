@@ -83,3 +83,7 @@ def test_erasure_does_not_shuffle_the_raw_rows_that_stay(spark, warehouse, monke
     assert shuffled_bytes(spark, lambda: erasure._erase(warehouse, expired.read())) < 150 * ORDERS
     for name in ("orders", "customers", "order_items", "payments", "reviews"):
         assert warehouse.bronze(name).read().count() == ORDERS * 7 // 8
+
+
+def test_a_batch_does_not_shuffle_the_lines_of_other_orders(cancel_a_few):
+    assert cancel_a_few(CurrentLines) < 24 * ORDERS
