@@ -86,9 +86,12 @@ def _convert(text: Column, field: T.StructField) -> Column:
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` in parallel to a new folder of CSV files, each with a header."""
-    rows.write.options(**_WRITING, header=True).csv(folder)
+def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write ``rows`` in parallel to a new folder of CSV files, each with a header.
+
+    `read_csv` also reads files with a ``compression`` such as 'gzip', each in one task.
+    """
+    rows.write.options(**_WRITING, header=True, compression=compression).csv(folder)
 
 
 def export_csv(rows: DataFrame, path: str, single_file: bool = True) -> None:

@@ -87,3 +87,10 @@ def test_erasure_does_not_shuffle_the_raw_rows_that_stay(spark, warehouse, monke
 
 def test_a_batch_does_not_shuffle_the_lines_of_other_orders(cancel_a_few):
     assert cancel_a_few(CurrentLines) < 24 * ORDERS
+
+
+def test_compressed_source_files_keep_their_records(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "concat('one, \"two\"', char(10), id) AS text")
+    write_csv(rows, str(tmp_path / "rows.csv"), "gzip")
+    assert list(tmp_path.glob("rows.csv/*.csv.gz"))
+    assert_rows(read_csv(spark, str(tmp_path / "rows.csv"), rows.schema), tuples(rows))
