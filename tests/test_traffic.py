@@ -94,3 +94,9 @@ def test_compressed_source_files_keep_their_records(spark, tmp_path):
     write_csv(rows, str(tmp_path / "rows.csv"), "gzip")
     assert list(tmp_path.glob("rows.csv/*.csv.gz"))
     assert_rows(read_csv(spark, str(tmp_path / "rows.csv"), rows.schema), tuples(rows))
+
+
+def test_the_gate_finds_violations_in_compressed_files(spark, tmp_path):
+    rows = spark.range(9).selectExpr("string(nullif(id, 5)) AS order_id", "id - 2 AS payment_value")
+    write_csv(rows, str(tmp_path / "rows.csv"), "gzip")
+    assert check_gate(read_csv(spark, str(tmp_path / "rows.csv"), rows.schema)).violations == 3
