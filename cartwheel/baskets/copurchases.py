@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.baskets.bulk import BulkBaskets, best_pairs
+from cartwheel.functions.ids import with_packed_ids
 from cartwheel.operators.sales import Sales
+from cartwheel.skew.expansion import spread
 from cartwheel.skew.joins import lookup
 from cartwheel.workspace import materialize, materialize_measured
 
 # Baskets with more distinct products are bulk. No line ever gives rise to more pairs than this.
 MAX_PAIRED_BASKET = 128
+# The pairs of a product with more partners are too many to be kept together in one task.
+_HUB_PARTNERS = 1 << 18
 
 _PAIR = ("product_id", "partner_id")
 
@@ -38,6 +42,7 @@ class CoPurchases:
         )
         self.basket_count = extent["baskets"]
         self._max_paired_basket = max_paired_basket
+        self._cached: list[DataFrame] = []
         self._recurring_pairs = cache(self._pair_recurring_products)
         self._ordinary, self._bulk = self.members.select("order_id", "product_id"), None
         if extent["bulk_baskets"]:
@@ -86,16 +91,23 @@ class CoPurchases:
         every iteration. The function takes rows of ``id`` and ``value``, and returns such rows,
         still to be summed. A bulk basket adds up its values once, and hands each member the total
         less its own.
+
+        The pairs are cached by ``id`` until `release`, so that a call shuffles only the values.
         """
         numbers = numbers.select("product_id", "id")
-        pairs = lookup(self._ordinary_pairs, numbers, "product_id")
-        pairs = lookup(pairs, numbers.toDF("partner_id", "receiver"), "partner_id")
-        pairs = materialize(pairs.select("id", "receiver", "orders"), "pairs")
+        pairs = with_packed_ids(_numbered, self._ordinary_pairs, numbers, ids=_PAIR)
+        pairs = materialize(pairs, "pairs")
+        hubs = pairs.groupBy("id").count().where(F.col("count") > _HUB_PARTNERS)
+        hubs, found = materialize_measured(hubs.select("id"), "hubs", hubs=F.count(F.lit(1)))
+        placed = spread(lookup(pairs, hubs, "id", "left_anti"), "id").sortWithinPartitions("id")
+        self._cached.append(placed.persist())
+        parts = [placed, lookup(pairs, hubs, "id", "left_semi")] if found["hubs"] else [placed]
         bulk = self._bulk and materialize(lookup(self._bulk.members, numbers, "product_id"), "bulk")
         value = F.col("value")
 
         def pass_on(values: DataFrame) -> DataFrame:
-            passed = pairs.join(values, "id").select("receiver", F.col("orders") * value)
+            met = reduce(DataFrame.union, (part.hint("merge").join(values, "id") for part in parts))
+            passed = met.select("receiver", F.col("orders") * value)
             if self._bulk:
                 members = bulk.join(values, "id")
                 totals = members.groupBy("order_id").agg(F.sum(value).alias("total"))
@@ -105,6 +117,11 @@ class CoPurchases:
 
         return pass_on
 
+    def release(self) -> None:
+        """Free what `neighbour_sum` has cached."""
+        while self._cached:
+            self._cached.pop().unpersist()
+
     def companions(self, min_share: float, lone_baskets: int) -> DataFrame:
         """Every pair in which the partner has at least ``min_share`` of the product's company.
 
@@ -154,7 +171,17 @@ class CoPurchases:
         return pairs.select(*_PAIR, total, "bulk_orders").where(F.col("pair_orders") >= min_orders)
 
 
+def _numbered(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+    pairs = lookup(pairs, numbers, "product_id")
+    pairs = lookup(pairs, numbers.toDF("partner_id", "receiver"), "partner_id")
+    return pairs.select("id", "receiver", "orders")
+
+
 def _pairs_in(members: DataFrame) -> DataFrame:
+    return with_packed_ids(_count_pairs, members, ids=["order_id", *_PAIR])
+
+
+def _count_pairs(members: DataFrame) -> DataFrame:
     return (
         members.groupBy("order_id")
         .agg(F.collect_list("product_id").alias("basket"))

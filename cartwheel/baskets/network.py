@@ -73,11 +73,15 @@ def score_centrality(
         "strengths",
     )
     target = 1 / damping - 1
-    solved = solve_system(
-        products.withColumns({"diagonal": F.col("strength") / damping, "target": F.lit(target)}),
-        purchases.neighbour_sum(products),
-        tolerance=target * max_relative_error,
-    )
+    equations = {"diagonal": F.col("strength") / damping, "target": F.lit(target)}
+    try:
+        solved = solve_system(
+            products.withColumns(equations),
+            purchases.neighbour_sum(products),
+            tolerance=target * max_relative_error,
+        )
+    finally:
+        purchases.release()
     scored = products.join(solved, "id")
     return scored.join(purchases.partner_counts(1), "product_id").select(
         "product_id",

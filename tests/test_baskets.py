@@ -15,7 +15,7 @@ from cartwheel.baskets import queries
 from cartwheel.baskets.copurchases import CoPurchases
 from cartwheel.baskets.network import cross_selling_partners, find_families
 from cartwheel.statements import statement
-from tests.support import assert_rows, select, tuples
+from tests.support import assert_rows, plan_of, select, tuples
 
 BULK_ABOVE = 6
 
@@ -107,6 +107,19 @@ def test_values_pass_through_bulk_baskets(spark, purchases, shared):
     assert_rows(passed.groupBy("id").sum("value"), expected.items())
 
 
+@pytest.mark.parametrize("hub_partners", [1, 1_000])
+def test_pairs_stay_in_place_between_passes(spark, monkeypatch, hub_partners):
+    monkeypatch.setattr("cartwheel.baskets.copurchases._HUB_PARTNERS", hub_partners)
+    members = [("o1", "hub"), ("o1", "a"), ("o2", "hub"), ("o2", "b")]
+    purchases = CoPurchases(spark.createDataFrame(members, ["order_id", "product_id"]))
+    given = spark.createDataFrame([("hub", 1), ("a", 2), ("b", 3)], ["product_id", "id"])
+    passed = purchases.neighbour_sum(given)(given.selectExpr("id", "id AS value"))
+    assert "InMemoryTableScan" in plan_of(passed)
+    assert_rows(passed.groupBy("id").sum("value"), [(1, 5), (2, 1), (3, 1)])
+    purchases.release()
+    assert "InMemoryTableScan" not in plan_of(passed.select("id"))
+
+
 @pytest.mark.parametrize("least", [0.1675, 0.0313])
 def test_companions_get_their_share_of_bulk_baskets(purchases, baskets, least):
     holding, shares = Counter(name for basket in baskets for name in basket), Counter()
