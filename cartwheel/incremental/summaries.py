@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.ids import with_packed_ids
 from cartwheel.functions.money import ratio
 from cartwheel.incremental.folding import accumulate, add_unseen, is_due
 from cartwheel.incremental.indexes import SourceIndex
@@ -13,7 +14,7 @@ from cartwheel.operators.reviews import pair_totals, reviews_per_order, weigh_by
 from cartwheel.operators.sales import SELLER_AND_PLACE, RawSales
 from cartwheel.operators.summaries import BUYER_AND_PLACE, customer_totals
 from cartwheel.skew.joins import lookup
-from cartwheel.sources.keyed_tables import ADDED, KEPT, REMOVED
+from cartwheel.sources.keyed_tables import ADDED, REMOVED
 from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.workspace import materialize
@@ -39,7 +40,7 @@ class CurrentCustomerSummary:
         """Store the summary as it stood before the first update."""
         self._orders.load(self._contributions(self._source))
         self._buyers.load(self._orders.read().select("order_id", "customer_unique_id"))
-        self.table.load(customer_totals(self._orders.read()))
+        self.table.load(with_packed_ids(customer_totals, self._orders.read()))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         """Recompute the former and new buyers of changed orders; emptied groups disappear."""
@@ -51,15 +52,21 @@ class CurrentCustomerSummary:
         self._orders.merge(orders, batch, self._buyers.read_batch(batch, REMOVED), ["order_id"])
 
         buyers = self._orders.read_batch(batch, ADDED, REMOVED).select(*BUYER_AND_PLACE).distinct()
-        present = self._orders.read_batch(batch, ADDED, KEPT)
+        present = self._orders.matching(buyers)
         totals = customer_totals(lookup(present, buyers, BUYER_AND_PLACE, "left_semi"))
         affected = buyers.withColumnRenamed("customer_unique_id", "customer_id")
         self.table.merge(totals, batch, affected, BUYER_AND_PLACE[1:])
 
     @staticmethod
     def _contributions(source: Source) -> DataFrame:
-        orders = weigh_by_reviews(RawSales(source), source("reviews"), *BUYER_AND_PLACE)
-        return orders.select("order_id", *BUYER_AND_PLACE, *_PAIR_TOTALS)
+        names = ("orders", "order_items", "customers", "reviews")
+
+        def weigh(*tables: DataFrame) -> DataFrame:
+            packed = dict(zip(names, tables))
+            orders = weigh_by_reviews(RawSales(packed.get), packed["reviews"], *BUYER_AND_PLACE)
+            return orders.select("order_id", *BUYER_AND_PLACE, *_PAIR_TOTALS)
+
+        return with_packed_ids(weigh, *map(source, names), ids=["order_id", "customer_unique_id"])
 
 
 class CurrentSellerSummary:

@@ -100,3 +100,7 @@ def test_the_gate_finds_violations_in_compressed_files(spark, tmp_path):
     rows = spark.range(9).selectExpr("string(nullif(id, 5)) AS order_id", "id - 2 AS payment_value")
     write_csv(rows, str(tmp_path / "rows.csv"), "gzip")
     assert check_gate(read_csv(spark, str(tmp_path / "rows.csv"), rows.schema)).violations == 3
+
+
+def test_a_batch_does_not_shuffle_the_orders_of_other_buyers(cancel_a_few):
+    assert cancel_a_few(CurrentCustomerSummary) < 24 * ORDERS
