@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import read_timestamp, time_slot
+from cartwheel.functions.ids import with_packed_ids
 from cartwheel.incremental.folding import add_unseen
 from cartwheel.incremental.indexes import SourceIndex
 from cartwheel.operators.sales import describe
@@ -50,6 +51,14 @@ def find_sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
 
 
+def _purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return (
+        describe(orders, customers, "customer_id", "inner")
+        .select(_BUYER, "order_id", read_timestamp(F.col(PURCHASED_AT)).alias("bought_at"))
+        .dropna(subset=["order_id", "bought_at"])
+    )
+
+
 class BuyerSessions(StreamJob):
     """The sessions of all buyers over a stream of raw orders of any status.
 
@@ -65,18 +74,18 @@ class BuyerSessions(StreamJob):
 
     def apply(self, orders: DataFrame, batch: str) -> None:
         """Record the purchases, and replace the sessions that they may change."""
-        purchases = (
-            describe(orders, self._index.matching("customers", orders), "customer_id", "inner")
-            .select(_BUYER, "order_id", read_timestamp(F.col(PURCHASED_AT)).alias("bought_at"))
-            .dropna(subset=["order_id", "bought_at"])
-        )
+        purchases = with_packed_ids(_purchases, orders, self._index.matching("customers", orders))
         new = add_unseen(self._purchases, purchases, batch, ["order_id", "bought_at"])
         starts = self._open_starts(new)
-        earliest = starts.groupBy(_BUYER).agg(F.min("session_start").alias("since"))
-        recent = lookup(self._purchases.read_batch(batch, ADDED, KEPT), earliest, _BUYER, "inner")
-        sessions = find_sessions(recent.where(F.col("bought_at") >= F.col("since")), self._gap)
+        present = self._purchases.read_batch(batch, ADDED, KEPT)
+        sessions = with_packed_ids(self._sessions_since, present, starts)
         self.table.merge(sessions, batch, remove=starts, subkey=["session_start"])
 
+    def _sessions_since(self, purchases: DataFrame, starts: DataFrame) -> DataFrame:
+        earliest = starts.groupBy(_BUYER).agg(F.min("session_start").alias("since"))
+        recent = lookup(purchases, earliest, _BUYER, "inner")
+        return find_sessions(recent.where(F.col("bought_at") >= F.col("since")), self._gap)
+
     def _open_starts(self, new: DataFrame) -> DataFrame:
         """Each buyer's first new purchase, and the start of their sessions not over by then."""
         firsts = new.groupBy(_BUYER).agg(F.min("bought_at").alias("session_start"))

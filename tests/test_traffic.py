@@ -104,3 +104,11 @@ def test_the_gate_finds_violations_in_compressed_files(spark, tmp_path):
 
 def test_a_batch_does_not_shuffle_the_orders_of_other_buyers(cancel_a_few):
     assert cancel_a_few(CurrentCustomerSummary) < 24 * ORDERS
+
+
+def test_sessions_shuffle_packed_ids(spark, stored, share_of_plain):
+    def first_batch():
+        source = bronze_source(stored)
+        BuyerSessions(Warehouse.scratch(spark), source).apply(source("orders"), "one")
+
+    assert share_of_plain(first_batch) < 0.9
