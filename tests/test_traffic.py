@@ -112,3 +112,7 @@ def test_sessions_shuffle_packed_ids(spark, stored, share_of_plain):
         BuyerSessions(Warehouse.scratch(spark), source).apply(source("orders"), "one")
 
     assert share_of_plain(first_batch) < 0.9
+
+
+def test_the_summaries_shuffle_packed_ids(stored, share_of_plain):
+    assert share_of_plain(lambda: refresh_gold(stored)) < 0.85
