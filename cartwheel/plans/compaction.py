@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import midnight, month_of
+from cartwheel.functions.ids import with_packed_ids
 from cartwheel.functions.money import line_revenue
 from cartwheel.sources.schemas import PURCHASED_AT
 from cartwheel.sources.tables import Table
@@ -36,9 +37,9 @@ def compact_lines(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> i
     def arrange(lines: DataFrame) -> DataFrame:
         lines = lines.withColumn(_MONTH, month_of(PURCHASED_AT))
         spread = F.xxhash64("order_id", "order_item_id", "product_id")
-        return lines.repartitionByRange(tasks, *order, spread).sortWithinPartitions(*order)
+        return lines.repartitionByRange(tasks, *order, spread)
 
-    return table.compact(arrange)
+    return table.compact(lambda rows: with_packed_ids(arrange, rows).sortWithinPartitions(*order))
 
 
 def read_purchases(

@@ -116,3 +116,7 @@ def test_sessions_shuffle_packed_ids(spark, stored, share_of_plain):
 
 def test_the_summaries_shuffle_packed_ids(stored, share_of_plain):
     assert share_of_plain(lambda: refresh_gold(stored)) < 0.85
+
+
+def test_compaction_shuffles_packed_ids(stored, share_of_plain):
+    assert share_of_plain(lambda: compact_lines(stored.silver("orders_consolidated"))) < 0.85
