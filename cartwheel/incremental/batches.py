@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import time_slot
 from cartwheel.sources.files import Files
+from cartwheel.sources.tables import table_writer
 from cartwheel.workspace import new_folder
 
 
@@ -21,6 +22,6 @@ def split_batches(rows: DataFrame, label: Column) -> dict[str, DataFrame]:
     """The rows of each ``label``, in the order of the labels as text, split in one pass."""
     spark = rows.sparkSession
     folder, reader = new_folder(spark, "batches"), spark.read.schema(rows.schema)
-    rows.withColumn("batch", label).write.partitionBy("batch").parquet(folder)
+    table_writer(rows.withColumn("batch", label)).partitionBy("batch").parquet(folder)
     found = Files(spark, folder).find(folder, "batch=*")
     return {path.rpartition("=")[2]: reader.parquet(path) for path in found}

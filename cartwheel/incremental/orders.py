@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cartwheel.incremental.folding import is_due
 from cartwheel.incremental.indexes import SourceIndex
 from cartwheel.incremental.updates import merge_updates, never_updated, sold_versions
-from cartwheel.operators.orders import deduplicate
+from cartwheel.operators.orders import deduplicate, deduplicate_in_place
 from cartwheel.operators.sales import consolidate
 from cartwheel.sources.raw import Source
 from cartwheel.sources.warehouse import Warehouse
@@ -41,15 +41,19 @@ class CurrentLines:
 
     def load(self) -> None:
         """Store the lines as they stood before the first update."""
-        orders = never_updated(deduplicate(self._source("orders")))
+        orders = never_updated(deduplicate_in_place(self._source("orders")))
         self.table.load(self._lines(orders, self._source))
 
-    def apply(self, updates: DataFrame, batch: str) -> None:
-        """Rebuild the lines of changed orders only; an order that is no longer sold loses them."""
+    def apply(self, updates: DataFrame, batch: str, *, defer: bool = False) -> None:
+        """Rebuild the lines of changed orders only; an order that is no longer sold loses them.
+
+        To catch up on several batches, ``defer`` each and then call ``table.settle()``.
+        """
         if is_due(batch, self._versions, self.table):
             changed = merge_updates(self._versions, updates, batch)
             lines = self._lines(changed, self._index.for_orders(changed))
-            self.table.merge(lines, batch, remove=changed)
+            store = self.table.defer if defer else self.table.merge
+            store(lines, batch, remove=changed)
 
     @staticmethod
     def _lines(orders: DataFrame, source: Source) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def consolidated_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     lines = CurrentLines(Warehouse.scratch(spark), raw.source)
     lines.load()
-    _month_by_month(lines.apply, raw.order_updates)
+    _month_by_month(partial(lines.apply, defer=True), raw.order_updates)
+    lines.table.settle()
     return lines.table.read().select(
         "order_id",
         "order_item_id",

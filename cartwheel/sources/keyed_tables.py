@@ -5,13 +5,16 @@ the rows that it adds or may replace. A bucket that loses none only gains a file
 overwritten with its staged rows; its other rows are copied beforehand, without a shuffle, into
 files that are then moved in. If that is interrupted, it is finished from the staged rows and files.
 Only the last batch stays staged, so nothing piles up.
+
+A large batch takes rows from every bucket, and so copies the whole table. Batches that follow each
+other closely can be deferred: each stores only its changes, and they share one such copy.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from cartwheel.functions.ids import with_packed_ids
 from cartwheel.skew.joins import lookup
-from cartwheel.skew.sieve import sieve, with_keys
+from cartwheel.skew.sieve import sieve, with_keys, without_keys
 from cartwheel.sources.files import Files
 from cartwheel.sources.schemas import require_schema
 from cartwheel.sources.tables import (
@@ -40,6 +43,8 @@ ADDED, KEPT, REMOVED = "added", "kept", "removed"
 _MAX_DIRECT_BUCKETS = 32
 # A bucket is written anew if its files are tiny on average, or if it has many that are small.
 _TINY_FILE_BYTES, _SMALL_FILE_BYTES, _MAX_SMALL_FILES = 8 << 10, 1 << 20, 32
+# Every read has to go through the deferred batches, so no more than these are left unsettled.
+_MAX_DEFERRED = 16
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,8 @@ class _LastBatch:
     """The layout of a table, and the buckets that its last batch ``touched``.
 
     Of those, the ``filled`` are overwritten with staged rows, the ``extended`` keep their files,
-    and the others are emptied. Then all of them get the files that wait for them.
+    and the others are emptied. Then all of them get the files that wait for them. The batches
+    ``deferred`` since then are listed by their labels, oldest first.
     """
 
     label: str
@@ -57,6 +63,7 @@ class _LastBatch:
     schema: StructType
     extended: Sequence[int] = ()
     has_files: bool = False
+    deferred: Sequence[str] = ()
 
 
 class KeyedTable:
@@ -68,7 +75,7 @@ class KeyedTable:
 
     def __init__(self, table: Table, key: str, buckets: int, run: int | None = None):
         self.spark, self.path, self.key = table.spark, table.path, key
-        self._buckets, self._run, self._batches = buckets, run, table.batches_path
+        self.buckets, self._run, self._batches = buckets, run, table.batches_path
         self._files = Files(self.spark, self.path)
         self._staged = Table(self.spark, self._batches, "staged")
         self._waiting = f"{self._batches}/waiting"
@@ -80,18 +87,24 @@ class KeyedTable:
     def last_batch(self) -> str | None:
         """The label of the latest batch or load."""
         last = self._last()
-        return last and last.label
+        return last and [last.label, *last.deferred][-1]
 
     def has_batch(self, batch: str) -> bool:
-        """Whether the batch with this label has been written in full."""
-        return self._files.is_folder(f"{self._batches}/{batch_name(batch)}")
+        """Whether the batch with this label has been written in full, merged or deferred."""
+        if self._files.is_folder(f"{self._batches}/{batch_name(batch)}"):
+            return True
+        return (last := self._last()) is not None and batch in last.deferred
 
     def read(self) -> DataFrame:
         """All rows, never with half a batch. The DataFrame is valid until the next batch."""
         if (last := self._last()) is None:
             raise TableNotFound(f"No table is stored at {self.path}")
         if self.has_batch(last.label):
-            return self.spark.read.schema(last.schema).parquet(self.path).drop("bucket")
+            rows = self.spark.read.schema(last.schema).parquet(self.path).drop("bucket")
+            if not last.deferred:
+                return rows
+            added, keys, count = self._deferred_changes(last)
+            return without_keys(rows, keys, count).union(added)
         return self._after(last, range(last.buckets))
 
     def meet(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +112,7 @@ class KeyedTable:
 
         A table that does not exist yet gives no rows, with the columns of ``rows``.
         """
-        self._finish()
+        self.settle()
         last = self._last()
         rows, seen = materialize_measured(rows, "batch", **self._extent(last))
         stored = self._scan(seen["buckets"], last.schema if last else rows.schema)
@@ -110,8 +123,11 @@ class KeyedTable:
         return self.meet(rows.select(self.key).distinct())[1]
 
     def read_batch(self, batch: str, *fates: str) -> DataFrame:
-        """The rows that the last batch added, or those of its buckets that had other ``fates``."""
-        if (last := self._last()) is None or last.label != batch:
+        """The rows that the last batch added, or those of its buckets that had other ``fates``.
+
+        Deferred batches must have been settled, and then count as one, under the last label.
+        """
+        if (last := self._last()) is None or last.label != batch or last.deferred:
             raise TableNotFound(f"{batch} is not the last batch of {self.path}")
         if KEPT not in fates:
             return self._staged_rows(*fates or [ADDED])
@@ -123,9 +139,9 @@ class KeyedTable:
         """Start the table afresh with ``rows``. An interrupted load must be repeated."""
         if self._files.find(self.path, "part-*"):
             raise FileExistsError(f"{self.path} holds a table that is not kept in buckets")
-        arrange = self._sorted if self._buckets <= _MAX_DIRECT_BUCKETS else self._arranged
+        arrange = self._sorted if self.buckets <= _MAX_DIRECT_BUCKETS else self._arranged
         _write_buckets(arrange(rows, None), self.path)
-        loaded = _LastBatch(label, self._buckets, [], [], rows.schema)
+        loaded = _LastBatch(label, self.buckets, [], [], rows.schema)
         self._complete(loaded)
         self._note(loaded)
 
@@ -141,9 +157,57 @@ class KeyedTable:
         ``remove`` names those that lose their stored rows without needing new ones: as a DataFrame,
         or as a condition on ``rows``. A ``batch`` label that has been written before is skipped.
         """
+        self.settle()
+        if not self.has_batch(batch):
+            self._merge(rows, batch, remove, subkey)
+
+    def defer(self, rows: DataFrame, batch: str, remove: DataFrame) -> None:
+        """Like `merge` by whole keys, but write only the changes, and leave the buckets for later.
+
+        `read` shows the batch at once. Readers of the plain files see it after `settle`.
+        """
         self._finish()
         if self.has_batch(batch):
             return
+        if (last := self._last()) is None:
+            raise TableNotFound(f"No table is stored at {self.path}")
+        require_schema(self.path, last.schema, rows.schema)
+        changes = rows.withColumn("fate", F.lit(ADDED))
+        changes = changes.unionByName(remove.select(self.key), allowMissingColumns=True)
+        table_writer(changes).mode("overwrite").parquet(self._deferred_path(len(last.deferred)))
+        self._note(replace(last, deferred=[*last.deferred, batch]))
+        if len(last.deferred) >= _MAX_DEFERRED:
+            self.settle()
+
+    def settle(self) -> None:
+        """Bring the buckets up to date: finish an interrupted batch, and merge deferred ones."""
+        self._finish()
+        if (last := self._last()) and last.deferred:
+            for batch in last.deferred[:-1]:
+                self._files.make_folder(f"{self._batches}/{batch_name(batch)}")
+            added, keys, _ = self._deferred_changes(last)
+            self._merge(added, last.deferred[-1], keys, ())
+
+    def _deferred_path(self, number: int) -> str:
+        return f"{self._batches}/deferred/{number}"
+
+    def _deferred_changes(self, last: _LastBatch) -> tuple[DataFrame, DataFrame, int]:
+        """The deferred rows that still hold, the changed keys, and the number of those."""
+        batches = (
+            self.spark.read.parquet(self._deferred_path(n)).withColumn("_batch", F.lit(n))
+            for n in range(len(last.deferred))
+        )
+        changes, numbers = reduce(DataFrame.union, batches), F.collect_set("_batch")
+        earlier = F.array_remove(numbers, F.max("_batch")).alias("_earlier")
+        keys = changes.groupBy(self.key).agg(earlier)
+        keys, seen = materialize_measured(keys, "keys", count=F.count(F.lit(1)))
+        outdated = keys.select(self.key, F.explode("_earlier").alias("_batch"))
+        added = without_keys(changes.where(F.col("fate") == ADDED), outdated, seen["count"])
+        return added.select(*last.schema.names), keys.select(self.key), seen["count"]
+
+    def _merge(
+        self, rows: DataFrame, batch: str, remove: DataFrame | Column | None, subkey: Sequence[str]
+    ) -> None:
         if last := self._last():
             require_schema(self.path, last.schema, rows.schema)
         key, bucket, fate = [self.key, *subkey], self._bucket(last), F.col("fate")
@@ -173,7 +237,7 @@ class KeyedTable:
             files.append(unaffected)
         if files:
             _write_buckets(self._sorted(reduce(DataFrame.union, files), last), self._waiting)
-        layout = (last.buckets if last else self._buckets, seen["buckets"], sorted(filled))
+        layout = (last.buckets if last else self.buckets, seen["buckets"], sorted(filled))
         self._note(_LastBatch(batch, *layout, rows.schema, sorted(extended), bool(files)))
         self._finish()
 
@@ -247,7 +311,7 @@ class KeyedTable:
     def _bucket(self, last: _LastBatch | None) -> Column:
         value = F.floor(F.col(self.key) / self._run) if self._run else F.col(self.key)
         # As text, a key finds its bucket whatever numeric type a batch gives it.
-        return F.pmod(F.xxhash64(value.cast("string")), last.buckets if last else self._buckets)
+        return F.pmod(F.xxhash64(value.cast("string")), last.buckets if last else self.buckets)
 
     def _sorted(self, rows: DataFrame, last: _LastBatch | None) -> DataFrame:
         """A sorted file per bucket from each task, which keeps the rows that it has."""

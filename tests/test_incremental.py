@@ -61,6 +61,22 @@ def test_overlapping_batches_in_reverse_order_survive_crashes(
     side_by_side(check)
 
 
+def test_deferred_batches_survive_crashes(spark, odd_dir):
+    raw, warehouse = RawTables(spark, odd_dir), CrashingWarehouse.scratch(spark)
+    lines = CurrentLines(warehouse, raw.source)
+    lines.load()
+    for batch in ("updated_at < '2024-03-11'", "updated_at >= '2024-02-06'"):
+        updates = raw.order_updates.where(batch)
+        warehouse.crash_after_every_write(lambda: lines.apply(updates, batch, defer=True))
+    columns, rows = run_sql(statement("updated_lines"), odd_dir)
+    assert_rows(lines.table.read().select(*columns), rows)
+    with pytest.raises(RuntimeError, match="crash"):
+        lines.table.settle()
+    assert_rows(lines.table.read().select(*columns), rows)
+    warehouse.crash_after_every_write(lines.table.settle)
+    assert_rows(spark.read.parquet(lines.table.path).select(*columns), rows)
+
+
 def test_reviews_count_once_however_often_their_batch_is_tried(spark, odd_dir):
     raw, warehouse = RawTables(spark, odd_dir), CrashingWarehouse.scratch(spark)
 

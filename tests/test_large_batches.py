@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.functions.ids import with_packed_ids
-from cartwheel.skew.sieve import sieve, with_keys, without_keys
+from cartwheel.skew.sieve import sieve, sieve_frequent, with_keys, without_keys
 from cartwheel.sources import keyed_tables
 from cartwheel.sources.files import Files
 from cartwheel.sources.keyed_tables import KEPT, REMOVED
@@ -86,6 +86,36 @@ def test_an_interrupted_batch_is_read_whole_and_finished(
     assert_rows(spark.read.parquet(table.path).drop("bucket"), expected)
 
 
+def test_deferred_batches_are_read_at_once_and_leave_the_buckets_until_settled(spark, table, rows):
+    files = set(Path(table.path).rglob("*"))
+    table.defer(rows(0, 200, 2).union(rows(0, 50, 2)), "one", remove=rows(100, 400, 0))
+    table.defer(rows(150, 300, 3), "two", remove=rows(100, 200, 0))
+    assert set(Path(table.path).rglob("*")) == files
+    assert table.last_batch() == "two"
+    spans = [(0, 50, 2), (0, 100, 2), (150, 300, 3), (400, STORED, 1)]
+    expected = [row for span in spans for row in tuples(rows(*span))]
+    assert_rows(table.read(), expected)
+    for _ in range(2):
+        table.defer(rows(0, 200, 9), "one", remove=rows(0, 0, 0))
+        table.settle()
+    assert_rows(spark.read.parquet(table.path).drop("bucket"), expected)
+
+
+def test_deferred_batches_are_settled_when_many_or_before_a_merge(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_MAX_DEFERRED", 1)
+    for value in (2, 3, 4):
+        table.defer(rows(0, 10, value), str(value), remove=rows(0, STORED, 0))
+    assert_rows(spark.read.parquet(table.path).drop("bucket"), tuples(rows(0, 10, 3)))
+    table.merge(rows(5, 10, 5), "5")
+    assert_rows(table.read(), tuples(rows(0, 5, 4).union(rows(5, 10, 5))))
+
+
+def test_all_rows_of_a_frequent_key_are_sieved_out(rows):
+    frequent, others = sieve_frequent(rows(0, STORED, 1).union(rows(0, 100, 2)), "order_id", 1)
+    assert_rows(frequent, tuples(rows(0, 100, 1).union(rows(0, 100, 2))))
+    assert_rows(others, tuples(rows(100, STORED, 1)))
+
+
 def test_the_sieve_loses_no_row_and_lets_few_pass_by_mistake(rows):
     stored, keys = rows(0, STORED, 1), rows(0, 3_000, 1).select("order_id")
     assert 3_000 <= sieve(stored, keys, 3_000)[0].count() < 3_000 + STORED / 20
@@ -99,3 +129,11 @@ def test_packed_ids_stay_apart_and_come_back_as_they_were(spark):
     rows = spark.createDataFrame([(value,) for value in ids * 2], "order_id string")
     counted = with_packed_ids(lambda packed: packed.groupBy("order_id").count(), rows)
     assert_rows(counted, [(value, 2) for value in ids])
+
+
+def test_ids_that_end_like_their_padding_stay_apart(spark):
+    # Made-up ids with the bytes that packing appends.
+    ids = ["\x02", "\x02\x02", "a\x02", "a\x02\x02", "a", "610202", "xy", "xy\x01", "0202", "0001"]
+    rows = spark.createDataFrame([(value,) for value in ids * 2], "order_id string")
+    counted = with_packed_ids(lambda packed: packed.groupBy("order_id").count(), rows)
+    assert_rows(counted, [(value, 2) for value in ids])

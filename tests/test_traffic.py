@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.functions import ids
+from cartwheel.incremental.indexes import SourceIndex
 from cartwheel.incremental.orders import CurrentLines
 from cartwheel.incremental.summaries import CurrentCustomerSummary
+from cartwheel.operators.orders import clean_orders
 from cartwheel.plans import erasure
 from cartwheel.plans.compaction import compact_lines
 from cartwheel.plans.layers import bronze_source, refresh_bronze, refresh_gold, refresh_silver
@@ -89,6 +91,22 @@ def test_a_batch_does_not_shuffle_the_lines_of_other_orders(cancel_a_few):
     assert cancel_a_few(CurrentLines) < 24 * ORDERS
 
 
+def test_a_batch_that_reaches_every_bucket_makes_no_copy_of_its_source(spark, stored, tmp_path):
+    source = bronze_source(stored)
+    wanted = source("customers").where("customer_id LIKE '0%'")
+    index = SourceIndex(Warehouse(spark, str(tmp_path), buckets=2), "job", source)
+    assert_rows(index.matching("customers", wanted), tuples(wanted))
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_orders_that_come_once_are_cleaned_without_being_shuffled(spark, stored):
+    orders, found = bronze_source(stored)("orders"), []
+    canceled = orders.where("order_id LIKE '00%'").withColumn("order_status", F.lit("canceled"))
+    clean = clean_orders(orders.union(canceled), in_place=True)
+    assert shuffled_bytes(spark, lambda: found.extend(tuples(clean))) < 20 * ORDERS
+    assert_rows(clean_orders(orders.union(canceled)), found)
+
+
 def test_compressed_source_files_keep_their_records(spark, tmp_path):
     rows = spark.range(100).selectExpr("id", "concat('one, \"two\"', char(10), id) AS text")
     write_csv(rows, str(tmp_path / "rows.csv"), "gzip")
