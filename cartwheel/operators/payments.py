@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.skew.sieve import sieve_frequent
+
 # The payment types that the marketplace offers. The data holds other spellings too.
 PAYMENT_METHODS = ("credit_card", "bank_slip", "debit_card", "voucher")
 
@@ -30,6 +32,18 @@ def summarize_payments(payments: DataFrame) -> DataFrame:
     return summarize_methods(totals_per_method(payments))
 
 
+def summarize_payments_in_place(payments: DataFrame) -> DataFrame:
+    """The rows of `summarize_payments`, without shuffling the orders that have a single payment."""
+    several, single = sieve_frequent(payments, "order_id", more_than=1)
+    whole = single.select(
+        "order_id",
+        F.col("payment_value").cast("double").alias("total_payment_value"),
+        F.isnotnull("payment_sequential").cast("bigint").alias("payment_count"),
+        F.array_compact(F.array("payment_type")).alias("payment_types"),
+    )
+    return summarize_payments(several).unionByName(whole)
+
+
 def totals_per_method(payments: DataFrame) -> DataFrame:
     """Per order and payment type: the figures of `paid_per_order`, and the type's ``uses``."""
     return payments.groupBy("order_id", "payment_type").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.ids import with_packed_ids
 from cartwheel.landing.ingest import check_values
 from cartwheel.landing.records import is_accepted, rejections, split_large_files
-from cartwheel.operators.payments import summarize_payments
+from cartwheel.operators.payments import summarize_payments_in_place
 from cartwheel.operators.sales import Sales, StoredSales, consolidate_sources
 from cartwheel.operators.summaries import standard_summaries
 from cartwheel.sources.csv_files import read_csv
@@ -117,7 +117,7 @@ def refresh_silver(warehouse: Warehouse, repeated_customers: bool = False) -> di
     source = bronze_source(warehouse)
     tables = {
         "orders_consolidated": consolidate_sources(source, repeated_customers),
-        "payments_summary": with_packed_ids(summarize_payments, source("payments")),
+        "payments_summary": with_packed_ids(summarize_payments_in_place, source("payments")),
     }
     return _store(warehouse, "silver", tables, tables.get)
 

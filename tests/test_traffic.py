@@ -12,6 +12,7 @@ from cartwheel.incremental.indexes import SourceIndex
 from cartwheel.incremental.orders import CurrentLines
 from cartwheel.incremental.summaries import CurrentCustomerSummary
 from cartwheel.operators.orders import clean_orders
+from cartwheel.operators.payments import summarize_payments, summarize_payments_in_place
 from cartwheel.plans import erasure
 from cartwheel.plans.compaction import compact_lines
 from cartwheel.plans.layers import bronze_source, refresh_bronze, refresh_gold, refresh_silver
@@ -107,6 +108,19 @@ def test_orders_that_come_once_are_cleaned_without_being_shuffled(spark, stored)
     assert_rows(clean_orders(orders.union(canceled)), found)
 
 
+def test_single_payments_are_rolled_up_without_being_shuffled(spark):
+    payments = spark.range(ORDERS + 100, numPartitions=2).selectExpr(
+        f"md5(string(nullif(id % {ORDERS}, 0))) AS order_id",
+        "int(nullif(id % 3, 0)) AS payment_sequential",
+        "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN 'voucher' ELSE 'bank_slip' END AS payment_type",
+        "CAST(nullif(id % 11, 0) / 10 AS decimal(12,2)) AS payment_value",
+    )
+    summary, found = summarize_payments_in_place(payments), []
+    assert shuffled_bytes(spark, lambda: found.extend(tuples(summary))) < 20 * ORDERS
+    assert_rows(summarize_payments(payments), found)
+    assert summary.dtypes == summarize_payments(payments).dtypes
+
+
 def test_compressed_source_files_keep_their_records(spark, tmp_path):
     rows = spark.range(100).selectExpr("id", "concat('one, \"two\"', char(10), id) AS text")
     write_csv(rows, str(tmp_path / "rows.csv"), "gzip")
