@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cartwheel.functions.ids import with_packed_ids
 from cartwheel.landing.ingest import check_values
 from cartwheel.landing.records import is_accepted, rejections, split_large_files
 from cartwheel.operators.payments import summarize_payments_in_place
-from cartwheel.operators.sales import Sales, StoredSales, consolidate_sources
+from cartwheel.operators.sales import LargeStoredSales, Sales, consolidate_sources
 from cartwheel.operators.summaries import standard_summaries
 from cartwheel.sources.csv_files import read_csv
 from cartwheel.sources.raw import Source
@@ -132,10 +133,10 @@ def refresh_gold(warehouse: Warehouse) -> dict[str, int]:
     """Rebuild the three summaries. If an input is missing, none of them is touched."""
     inputs = warehouse.silver("orders_consolidated").read(), bronze_source(warehouse)("reviews")
 
-    def summarize(name: str) -> DataFrame:
-        return with_packed_ids(
-            lambda lines, reviews: standard_summaries(StoredSales(lines), reviews)[name], *inputs
-        )
+    def summarize(name: str, lines: DataFrame, reviews: DataFrame) -> DataFrame:
+        return standard_summaries(LargeStoredSales(lines), reviews)[name]
 
-    tables = {name: summarize(name) for name in LAYER_TABLES["gold"]}
+    tables = {
+        name: with_packed_ids(partial(summarize, name), *inputs) for name in LAYER_TABLES["gold"]
+    }
     return _store(warehouse, "gold", tables, tables.get)

@@ -11,16 +11,22 @@ from cartwheel.functions import ids
 from cartwheel.incremental.indexes import SourceIndex
 from cartwheel.incremental.orders import CurrentLines
 from cartwheel.incremental.summaries import CurrentCustomerSummary
+from cartwheel.operators import sales
 from cartwheel.operators.orders import clean_orders
 from cartwheel.operators.payments import summarize_payments, summarize_payments_in_place
+from cartwheel.operators.reviews import weigh_by_reviews
+from cartwheel.operators.summaries import standard_summaries
 from cartwheel.plans import erasure
 from cartwheel.plans.compaction import compact_lines
 from cartwheel.plans.layers import bronze_source, refresh_bronze, refresh_gold, refresh_silver
 from cartwheel.quality.rules import check_gate
 from cartwheel.sources.csv_files import read_csv, write_csv
+from cartwheel.sources.raw import RawTables
 from cartwheel.sources.warehouse import Warehouse
+from cartwheel.statements import statement
 from cartwheel.streaming.sessions import BuyerSessions
-from tests.support import assert_rows, tuples
+from cartwheel.workspace import materialize
+from tests.support import assert_matches_sql, assert_rows, tuples
 from tests.traffic import NO_BROADCAST, made_up_source, shuffled_bytes
 
 ORDERS = 20_000
@@ -150,5 +156,24 @@ def test_the_summaries_shuffle_packed_ids(stored, share_of_plain):
     assert share_of_plain(lambda: refresh_gold(stored)) < 0.85
 
 
+def test_stored_lines_meet_their_reviews_in_one_shuffle(spark, stored):
+    lines, reviews = stored.silver("orders_consolidated").read(), stored.bronze("reviews").read()
+
+    def cost(kind) -> int:
+        weighed = weigh_by_reviews(kind(lines), reviews, "seller_id")
+        return shuffled_bytes(spark, weighed.write.format("noop").mode("overwrite").save)
+
+    assert cost(sales.LargeStoredSales) < 0.7 * cost(sales.StoredSales)
+
+
+def test_summaries_are_the_same_with_bulk_orders_set_apart(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(sales, "_BULK_LINES", 2)
+    raw = RawTables(spark, odd_dir)
+    lines = materialize(sales.consolidate_sources(raw.source), "lines")
+    assert {count > 2 for _, count in tuples(lines.groupBy("order_id").count())} == {True, False}
+    for name, summary in standard_summaries(sales.LargeStoredSales(lines), raw.reviews).items():
+        assert_matches_sql(summary, statement(name), odd_dir)
+
+
 def test_compaction_shuffles_packed_ids(stored, share_of_plain):
     assert share_of_plain(lambda: compact_lines(stored.silver("orders_consolidated"))) < 0.85
