incremental_refresh: stop rereading stored tables for each delivery

Symptom: Every delivery went through the stored raw tables several times, and searched and copied a table of per-order shares that has more rows than the item-level table.
Evidence: Per batch, orders were scanned five times and items four: once to find rows that an append cannot replace, then anew for each use of the affected rows. At sf0.01 the job read 548,787 rows in 385 scans and 564 stages.
Fix: A batch works from rows it has already fetched. New rows are merged without a search, the affected orders, items and reviews are fetched once with keys deduplicated once, and an order's former share comes from its replaced lines and earlier reviews, so the shares table is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5241 -> 3777 s, shuffle 7.66 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 22.94 -> 14.57 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 520 -> 503 MB; at 6 GB of input CPU 19216 -> 14745 s, shuffle 57.50 -> 49.15 GB, spill 0.44 -> 0.00 GB, read 134.61 -> 86.55 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 893 -> 591 MB; with hot keys, at 1 GB of input CPU 5340 -> 4198 s, shuffle 7.47 -> 6.49 GB, spill 0.37 -> 0.35 GB, read 22.58 -> 14.40 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1343 -> 1343 MB.

@@ -59,5 +59,6 @@ def add_unseen(
     if not table.has_batch(batch):
         key = [table.key, *subkey]
         rows, stored = table.meet(rows.distinct())
-        table.merge(lookup(rows, stored.select(*key), key, "left_anti"), batch, subkey=subkey)
+        unseen = lookup(rows, stored.select(*key), key, "left_anti")
+        table.merge(unseen, batch, subkey=subkey, all_new=True)
     return table.read_batch(batch)

@@ -18,6 +18,7 @@ from cartwheel.operators.reviews import weigh_by_reviews
 from cartwheel.operators.sales import SELLER_AND_PLACE, StoredSales, consolidate_sources
 from cartwheel.operators.summaries import BUYER_AND_PLACE
 from cartwheel.plans.layers import LAYER_TABLES
+from cartwheel.skew.sieve import without_keys
 from cartwheel.sources.keyed_tables import ADDED, REMOVED
 from cartwheel.sources.raw import Source
 from cartwheel.sources.schemas import DELIVERED_SOURCES, LOAD_TIME, PUBLISHED, SOURCE_KEYS, SOURCES
@@ -32,14 +33,16 @@ _GROUPS = {
 }
 _GROUP = ("entity", "city", "state")
 _COUNTS = ("unit_count", "freight_total", "freight_count", "pair_score_sum", "pair_score_count")
+# The raw tables whose affected rows several steps of a batch need.
+_REUSED = ("orders", "order_items", "reviews")
 
 
 class IncrementalLayers:
     """Bronze, silver and gold as keyed tables that always equal a rebuild from all of bronze.
 
-    A delivery reworks the orders that it mentions, directly or through their customer. What each
-    order adds to the summaries is remembered, so a group's totals move by the difference, and even
-    the largest seller or category is never summed up again.
+    A delivery reworks the orders that it mentions, directly or through their customer. A group's
+    totals move by the difference between what those orders add to it now and what they added
+    before, so even the largest seller or category is never summed up again.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -48,7 +51,6 @@ class IncrementalLayers:
         self._silver = {name: keyed("silver", name, "order_id") for name in LAYER_TABLES["silver"]}
         self._gold = {name: keyed("gold", name, PUBLISHED[name].names[0]) for name in _GROUPS}
         self._placed = warehouse.state("layers", "placed_orders", "customer_id")
-        self._shares = warehouse.state("layers", "shares", "order_id")
         self._totals = warehouse.state("layers", "totals", "entity")
         self._last_written = self._gold["seller_summary"]
 
@@ -63,8 +65,8 @@ class IncrementalLayers:
         silver = _silver_tables(lambda name: self._bronze[name].read().drop(LOAD_TIME))
         self._for_each(lambda name: self._silver[name].load(silver[name]), silver)
         lines = self._silver["orders_consolidated"].read()
-        self._shares.load(_shares(lines, self._bronze["reviews"].read()))
-        self._totals.load(_add_up(self._shares.read().withColumn("sign", F.lit(1))))
+        shares = _shares(lines, self._bronze["reviews"].read())
+        self._totals.load(_add_up(shares.withColumn("sign", F.lit(1))))
         for name, table in self._gold.items():
             table.load(_summary(name, self._totals.read()))
 
@@ -83,15 +85,9 @@ class IncrementalLayers:
         self._for_each(lambda name: self._land(records(name), name, batch), DELIVERED_SOURCES)
         orders = self._affected_orders(batch)
         source = self._rows_of(orders)
-        silver = _silver_tables(source)
+        silver = _silver_tables(lambda name: source(name).drop(LOAD_TIME))
         self._for_each(lambda name: self._silver[name].merge(silver[name], batch, orders), silver)
-        lines = self._silver["orders_consolidated"].read_batch(batch)
-        self._shares.merge(_shares(lines, source("reviews")), batch, remove=orders)
-        gained, lost = (
-            self._shares.read_batch(batch, fate).withColumn("sign", F.lit(sign))
-            for fate, sign in ((ADDED, 1), (REMOVED, -1))
-        )
-        differences = _add_up(gained.union(lost))
+        differences = self._differences(source("reviews"), batch)
         totals = accumulate(self._totals, differences, batch, ["summary", *_GROUP[1:]])
         for name, table in self._gold.items():
             emptied = F.col("total_orders") == 0
@@ -104,7 +100,7 @@ class IncrementalLayers:
         self._warehouse.quarantine(f"landed_{name}").append(_stamped(rejections(records)), batch)
         accepted = _stamped(records.where(is_accepted()).select(*SOURCES[name].names))
         # No stored row has this load time, so none is replaced.
-        self._bronze[name].merge(accepted, batch, subkey=[LOAD_TIME])
+        self._bronze[name].merge(accepted, batch, subkey=[LOAD_TIME], all_new=True)
 
     def _affected_orders(self, batch: str) -> DataFrame:
         new = {name: self._bronze[name].read_batch(batch) for name in DELIVERED_SOURCES}
@@ -118,10 +114,27 @@ class IncrementalLayers:
         def read(name: str) -> DataFrame:
             referring = {"customers": "orders", "products": "order_items", "sellers": "order_items"}
             keys = read(referring[name]) if name in referring else orders
-            return self._bronze[name].matching(keys).drop(LOAD_TIME)
+            rows = self._bronze[name].matching(keys)
+            if name == "reviews":
+                rows = rows.select("order_id", "review_score", LOAD_TIME)
+            return materialize(rows, f"affected-{name}") if name in _REUSED else rows
 
         return read
 
+    def _differences(self, reviews: DataFrame, batch: str) -> DataFrame:
+        """How the batch moves each group's totals, given all ``reviews`` of its orders.
+
+        Before it, those orders had the lines that it replaced and the reviews of earlier loads.
+        """
+        lines = self._silver["orders_consolidated"]
+        # All records of a source in one batch have the same load time.
+        load_time = self._bronze["reviews"].read_batch(batch).select(LOAD_TIME).distinct()
+        earlier_reviews = without_keys(reviews, load_time, count=1)
+        gained = _shares(lines.read_batch(batch, ADDED), reviews)
+        lost = _shares(lines.read_batch(batch, REMOVED), earlier_reviews)
+        signed = gained.withColumn("sign", F.lit(1)).union(lost.withColumn("sign", F.lit(-1)))
+        return _add_up(signed)
+
 
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.current_timestamp())

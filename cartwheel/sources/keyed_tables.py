@@ -107,20 +107,22 @@ class KeyedTable:
             return without_keys(rows, keys, count).union(added)
         return self._after(last, range(last.buckets))
 
-    def meet(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def meet(self, rows: DataFrame, *, unique: bool = False) -> tuple[DataFrame, DataFrame]:
         """``rows``, computed once, and the stored rows with their keys, read from their buckets.
 
-        A table that does not exist yet gives no rows, with the columns of ``rows``.
+        A table that does not exist yet gives no rows, with the columns of ``rows``. ``unique`` says
+        that no key comes twice in ``rows``, which saves a shuffle.
         """
         self.settle()
         last = self._last()
         rows, seen = materialize_measured(rows, "batch", **self._extent(last))
         stored = self._scan(seen["buckets"], last.schema if last else rows.schema)
-        return rows, with_keys(stored, rows.select(self.key).distinct(), seen["count"])
+        keys = rows.select(self.key)
+        return rows, with_keys(stored, keys if unique else keys.distinct(), seen["count"])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return self.meet(rows.select(self.key).distinct())[1]
+        return self.meet(rows.select(self.key).distinct(), unique=True)[1]
 
     def read_batch(self, batch: str, *fates: str) -> DataFrame:
         """The rows that the last batch added, or those of its buckets that had other ``fates``.
@@ -151,15 +153,20 @@ class KeyedTable:
         batch: str,
         remove: DataFrame | Column | None = None,
         subkey: Sequence[str] = (),
+        *,
+        all_new: bool = False,
     ) -> None:
         """Insert ``rows`` in place of all stored rows with the same key and ``subkey`` columns.
 
         ``remove`` names those that lose their stored rows without needing new ones: as a DataFrame,
         or as a condition on ``rows``. A ``batch`` label that has been written before is skipped.
+
+        With ``all_new`` the caller vouches that ``rows`` replace no stored row. Unless there is
+        something to ``remove``, the buckets are then not searched.
         """
         self.settle()
         if not self.has_batch(batch):
-            self._merge(rows, batch, remove, subkey)
+            self._merge(rows, batch, remove, subkey, only_adds=all_new and remove is None)
 
     def defer(self, rows: DataFrame, batch: str, remove: DataFrame) -> None:
         """Like `merge` by whole keys, but write only the changes, and leave the buckets for later.
@@ -206,7 +213,12 @@ class KeyedTable:
         return added.select(*last.schema.names), keys.select(self.key), seen["count"]
 
     def _merge(
-        self, rows: DataFrame, batch: str, remove: DataFrame | Column | None, subkey: Sequence[str]
+        self,
+        rows: DataFrame,
+        batch: str,
+        remove: DataFrame | Column | None,
+        subkey: Sequence[str],
+        only_adds: bool = False,
     ) -> None:
         if last := self._last():
             require_schema(self.path, last.schema, rows.schema)
@@ -218,10 +230,14 @@ class KeyedTable:
         changes, seen = materialize_measured(changes, "changes", **self._extent(last))
         tidy = set(filter(self._is_tidy, seen["buckets"]))
         stored, keys = self._scan(set(seen["buckets"]) - tidy, rows.schema), changes.select(*key)
-        if tidy:
-            stored = stored.union(sieve(self._scan(tidy, rows.schema), keys, seen["count"])[0])
-        stored = lookup(stored, keys.distinct().withColumn("fate", F.lit(REMOVED)), key)
-        staged = stored.fillna({"fate": KEPT}).unionByName(changes.where(fate == ADDED))
+        if only_adds:
+            stored = stored.withColumn("fate", F.lit(KEPT))
+        else:
+            if tidy:
+                stored = stored.union(sieve(self._scan(tidy, rows.schema), keys, seen["count"])[0])
+            replaced = keys.distinct().withColumn("fate", F.lit(REMOVED))
+            stored = lookup(stored, replaced, key).fillna({"fate": KEPT})
+        staged = stored.unionByName(changes.where(fate == ADDED))
         fates = Observation()
         found = (F.collect_set(F.when(fate == f, bucket)).alias(f) for f in (ADDED, KEPT, REMOVED))
         self._staged.replace(staged.observe(fates, *found), allow_schema_change=True)

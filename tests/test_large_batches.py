@@ -14,7 +14,7 @@ from cartwheel.sources.files import Files
 from cartwheel.sources.keyed_tables import KEPT, REMOVED
 from cartwheel.sources.warehouse import Warehouse
 from tests.support import assert_rows, tuples
-from tests.traffic import NO_BROADCAST, shuffled_bytes
+from tests.traffic import NO_BROADCAST, rows_read, shuffled_bytes
 
 STORED = 20_000
 
@@ -52,6 +52,15 @@ def test_new_keys_leave_the_stored_files_in_place(table, rows):
     assert_rows(table.read(), tuples(rows(0, STORED + 200, 1)))
 
 
+def test_rows_known_to_be_new_are_added_without_reading_the_stored_ones(spark, table, rows):
+    new = rows(STORED, STORED + 200, 1).union(rows(STORED, STORED + 50, 1))
+    assert 0 < rows_read(spark, lambda: table.merge(new, "one", all_new=True)) < STORED / 10
+    assert_rows(table.read_batch("one"), tuples(new))
+    table.merge(rows(0, 0, 0), "two", all_new=True)
+    table.merge(rows(0, 0, 0), "three", remove=rows(0, 10, 0), all_new=True)
+    assert_rows(table.read(), tuples(rows(10, STORED, 1).union(new)))
+
+
 def test_small_files_do_not_pile_up(table, rows, monkeypatch):
     monkeypatch.setattr(keyed_tables, "_MAX_SMALL_FILES", 2)
     for start in range(STORED, STORED + 150, 50):

@@ -17,6 +17,7 @@ from cartwheel.plans.layers import LAYER_TABLES
 from cartwheel.plans.queries import buyer_erasure, refresh_with_quarantine
 from cartwheel.plans.refresh import refresh_all
 from cartwheel.sources.schemas import DELIVERED_SOURCES, INT, LANDING_FILES, MONEY, SOURCES, TIME
+from cartwheel.sources.warehouse import Warehouse
 from cartwheel.statements import statement
 from tests.crashes import CrashingWarehouse
 from tests.odd_data import write_tables
@@ -30,6 +31,7 @@ from tests.support import (
     tuples,
 )
 from tests.test_landing import as_time, files_in, judged, spelled
+from tests.traffic import made_up_source, rows_read
 
 READERS = {
     INT: spelled(r"\d{1,9}", int),
@@ -140,6 +142,49 @@ def test_records_take_effect_when_their_match_arrives_despite_crashes(spark, ext
     assert tuples(warehouse.gold("customer_summary").read(), "customer_city") == [("alfa",)]
 
 
+def test_a_delivery_does_not_read_the_stored_tables_again_and_again(spark, tmp_path):
+    orders, warehouse = 20_000, Warehouse(spark, str(tmp_path), buckets=1)
+    source, layers = made_up_source(spark, orders), IncrementalLayers(warehouse)
+    layers.load(source)
+    # Made-up files that send the ids of each source's first row again.
+    rows = []
+    for name in DELIVERED_SOURCES:
+        ids = {k: v for k, v in source(name).first().asDict().items() if k.endswith("_id") and v}
+        rows.append({"source_name": name, "csv_text": f"{','.join(ids)}\n{','.join(ids.values())}"})
+    files = frame_of(spark, LANDING_FILES, *rows)
+    # One pass over each raw table; the rest finds and copies rows of the tables that change.
+    assert rows_read(spark, lambda: layers.apply(files, "one")) < 26 * orders
+    assert warehouse.silver("orders_consolidated").read().count() == orders + 1
+
+
+def test_what_odd_orders_added_before_a_delivery_is_taken_back_exactly(spark, extracts):
+    # Made-up files with repeated rows and missing ids, amounts and scores.
+    items = "order_id,order_item_id,seller_id,price,freight_value"
+    deliveries = [
+        {
+            "orders": "order_id,customer_id,order_status\no1,c1,shipped\no2,c2,shipped\n"
+            "o3,c1,shipped\no3,c1,shipped\n,c1,shipped",
+            "order_items": f"{items}\no1,1,s1,9,1\no1,1,s1,9,1\no2,1,s2,,1\no3,,,4,2\n,1,s1,7,7",
+            "customers": "customer_id,customer_unique_id\nc1,b1\nc2,",
+            "reviews": "order_id,review_score\no1,5\no1,5\no2,\n,3",
+        },
+        {
+            "orders": "order_id,customer_id,order_status\no2,c2,canceled",
+            "reviews": "order_id,review_score\no1,5\no1,\no2,4\no3,1\n,3",
+        },
+    ]
+    warehouse, tables = Warehouse.scratch(spark), {name: [] for name in SOURCES}
+    layers = IncrementalLayers(warehouse)
+    layers.load(source_of(spark))
+    for number, delivery in enumerate(deliveries):
+        rows = [{"source_name": name, "csv_text": text} for name, text in delivery.items()]
+        layers.apply(frame_of(spark, LANDING_FILES, *rows), str(number))
+        land([(None, *file) for file in delivery.items()], tables)
+    rebuilt = extracts(tables)
+    for name in LAYER_TABLES["gold"]:
+        assert_matches_sql(warehouse.gold(name).read(), statement(name), rebuilt)
+
+
 def test_erasure_leaves_what_a_rebuild_without_the_buyers_gives(spark, on_all_data, extracts):
     sql = """
         SELECT customer_id FROM raw_customers WHERE customer_unique_id IN (

@@ -1,7 +1,8 @@
-"""How many bytes Spark moves for a piece of work."""
+"""How many bytes Spark moves, and how many rows it reads, for a piece of work."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,21 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return total() - before
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the scans of ``work`` deliver."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def made_up_source(spark: SparkSession, orders: int) -> Callable[[str], DataFrame]:
     """Source tables made up for tests: delivered orders of one item, with hexadecimal ids."""
     ids = ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id", "review_id")
