@@ -23,7 +23,7 @@ from cartwheel.sources.csv_files import read_csv
 from cartwheel.sources.raw import Source
 from cartwheel.sources.schemas import LOAD_TIME, SOURCES
 from cartwheel.sources.warehouse import Warehouse
-from cartwheel.workspace import concurrently
+from cartwheel.workspace import concurrently, temporary_work
 
 LAYER_TABLES = {
     "bronze": tuple(SOURCES),
@@ -132,11 +132,15 @@ def store_summaries(warehouse: Warehouse, sales: Sales, reviews: DataFrame) -> d
 def refresh_gold(warehouse: Warehouse) -> dict[str, int]:
     """Rebuild the three summaries. If an input is missing, none of them is touched."""
     inputs = warehouse.silver("orders_consolidated").read(), bronze_source(warehouse)("reviews")
+    summaries: dict[str, DataFrame] = {}
 
     def summarize(name: str, lines: DataFrame, reviews: DataFrame) -> DataFrame:
-        return standard_summaries(LargeStoredSales(lines), reviews)[name]
-
-    tables = {
-        name: with_packed_ids(partial(summarize, name), *inputs) for name in LAYER_TABLES["gold"]
-    }
-    return _store(warehouse, "gold", tables, tables.get)
+        # All three are planned together, so that they share one search for bulk orders.
+        if not summaries:
+            summaries.update(standard_summaries(LargeStoredSales(lines), reviews))
+        return summaries[name]
+
+    with temporary_work():
+        names = LAYER_TABLES["gold"]
+        tables = {name: with_packed_ids(partial(summarize, name), *inputs) for name in names}
+        return _store(warehouse, "gold", tables, tables.get)

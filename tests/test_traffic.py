@@ -1,4 +1,4 @@
-"""What refreshes and batches cost in shuffled and written bytes."""
+"""What refreshes and batches cost in rows read and in shuffled and written bytes."""
 
 from __future__ import annotations
 
@@ -21,13 +21,14 @@ from cartwheel.plans.compaction import compact_lines
 from cartwheel.plans.layers import bronze_source, refresh_bronze, refresh_gold, refresh_silver
 from cartwheel.quality.rules import check_gate
 from cartwheel.sources.csv_files import read_csv, write_csv
+from cartwheel.sources.files import Files
 from cartwheel.sources.raw import RawTables
 from cartwheel.sources.warehouse import Warehouse
 from cartwheel.statements import statement
 from cartwheel.streaming.sessions import BuyerSessions
-from cartwheel.workspace import materialize
+from cartwheel.workspace import materialize, shared_folder
 from tests.support import assert_matches_sql, assert_rows, tuples
-from tests.traffic import NO_BROADCAST, made_up_source, shuffled_bytes
+from tests.traffic import NO_BROADCAST, made_up_source, rows_read, shuffled_bytes
 
 ORDERS = 20_000
 
@@ -160,8 +161,11 @@ def test_stored_lines_meet_their_reviews_in_one_shuffle(spark, stored):
     lines, reviews = stored.silver("orders_consolidated").read(), stored.bronze("reviews").read()
 
     def cost(kind) -> int:
-        weighed = weigh_by_reviews(kind(lines), reviews, "seller_id")
-        return shuffled_bytes(spark, weighed.write.format("noop").mode("overwrite").save)
+        def weigh() -> None:
+            weighed = weigh_by_reviews(kind(lines), reviews, "seller_id")
+            weighed.write.format("noop").mode("overwrite").save()
+
+        return shuffled_bytes(spark, weigh)
 
     assert cost(sales.LargeStoredSales) < 0.7 * cost(sales.StoredSales)
 
@@ -175,5 +179,26 @@ def test_summaries_are_the_same_with_bulk_orders_set_apart(spark, odd_dir, monke
         assert_matches_sql(summary, statement(name), odd_dir)
 
 
+@pytest.mark.parametrize(("bulk_lines", "most_passes"), [(0, 6), (ORDERS // 5, 8)])
+def test_the_summaries_share_one_search_for_bulk_orders(
+    spark, stored, warehouse, monkeypatch, bulk_lines, most_passes
+):
+    monkeypatch.setattr(sales, "_BULK_LINES", 100)
+    lines, reviews = stored.silver("orders_consolidated").read(), stored.bronze("reviews").read()
+    repeated = lines.limit(1).crossJoin(spark.range(bulk_lines)).drop("id")
+    nameless = lines.limit(2).withColumn("order_id", F.lit(None).cast("string"))
+    table = warehouse.silver("orders_consolidated")
+    line_count = table.replace(lines.union(repeated).union(nameless).fillna(1))
+    warehouse.bronze("reviews").replace(reviews.fillna(4))
+
+    # A pass reads all lines, or the reviews, of which there are at most as many.
+    assert rows_read(spark, lambda: refresh_gold(warehouse)) <= most_passes * line_count
+    plain = standard_summaries(sales.StoredSales(table.read()), warehouse.bronze("reviews").read())
+    for name, summary in plain.items():
+        assert_rows(warehouse.gold(name).read(), tuples(summary))
+    work = f"{shared_folder(spark)}/cartwheel"
+    assert not Files(spark, work).find(work, "bulk-orders-*/data")
+
+
 def test_compaction_shuffles_packed_ids(stored, share_of_plain):
     assert share_of_plain(lambda: compact_lines(stored.silver("orders_consolidated"))) < 0.85
