refresh_quality_gate: let the gate skip data without violations

Symptom: After each load the gate read every row of four stored raw tables, even if none broke a rule.
Evidence: It counted rows that the load had just counted, so its scan had no filter, and the payment rule hid its column in a coalesce, which Parquet cannot push down. At sf0.1 the three gated refreshes read 4,241,337 rows.
Fix: The gate takes the row count from the load and asks the stored tables only for violating rows, so Parquet statistics skip clean row groups. After a failed load it still counts everything.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2516 -> 1772 s, shuffle 3.37 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 10.33 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 365 -> 365 MB; at 6 GB of input CPU 10395 -> 7874 s, shuffle 22.67 -> 22.46 GB, spill 0.00 -> 0.00 GB, read 66.63 -> 62.00 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2217 -> 2033 s, shuffle 3.21 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 10.52 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -78,9 +78,12 @@ def _attempt(name: str, stage: Callable[[], dict[str, int]]) -> StageOutcome:
     return StageOutcome(status, seconds, records, error)
 
 
-def _check_raw_layer(warehouse: Warehouse) -> dict[str, GateResult]:
+def _check_raw_layer(warehouse: Warehouse, row_counts: dict[str, int]) -> dict[str, GateResult]:
+    def check(name: str) -> GateResult:
+        return check_gate(warehouse.bronze(name).read(), row_counts.get(name))
+
     stored = [name for name in GATED_TABLES if warehouse.bronze(name).exists()]
-    return concurrently(warehouse.spark, lambda n: check_gate(warehouse.bronze(n).read()), stored)
+    return concurrently(warehouse.spark, check, stored)
 
 
 def refresh_all(
@@ -97,7 +100,7 @@ def refresh_all(
     """
     started_at, started = datetime.now(timezone.utc), time.monotonic()
     stages = {"bronze": _attempt("bronze", lambda: refresh_bronze(warehouse, source))}
-    checks = _check_raw_layer(warehouse) if gate else {}
+    checks = _check_raw_layer(warehouse, stages["bronze"].records) if gate else {}
     if broken := [f"{name} breaks {check}" for name, check in checks.items() if check.violations]:
         blocked = StageOutcome(BLOCKED, 0.0, {}, "; ".join(broken))
         log.error("The quality gate blocks the refresh: %s", blocked.error)

@@ -54,7 +54,9 @@ class Unique:
 Rule = Holds | Unique
 
 ORDER_ID_PRESENT = Holds("order_id_null", "order_id IS NOT NULL")
-PAYMENT_NOT_NEGATIVE = Holds("payment_value_negative", "coalesce(payment_value, 0) >= 0")
+PAYMENT_NOT_NEGATIVE = Holds(
+    "payment_value_negative", "payment_value IS NULL OR payment_value >= 0"
+)
 
 RAW_RULES: dict[str, list[Rule]] = {
     "orders": [
@@ -75,7 +77,8 @@ RAW_RULES: dict[str, list[Rule]] = {
     "products": [Holds("category_null", "product_category_name IS NOT NULL")],
 }
 
-# Rules that block publishing, by the column whose presence makes them apply.
+# Rules that block publishing, by the column whose presence makes them apply. Their conditions are
+# never null, and compare bare columns, so that Parquet's statistics can rule out violations.
 HARD_RULES = {"order_id": ORDER_ID_PRESENT, "payment_value": PAYMENT_NOT_NEGATIVE}
 
 
@@ -132,14 +135,20 @@ class PublishBlocked(ValueError):
         self.result = result
 
 
-def check_gate(rows: DataFrame) -> GateResult:
-    """Check the hard rules that apply to the columns of ``rows``."""
+def check_gate(rows: DataFrame, row_count: int | None = None) -> GateResult:
+    """Check the hard rules that apply to the columns of ``rows``.
+
+    If their ``row_count`` is known, only violating rows are asked for. A Parquet scan then skips
+    the row groups and pages whose statistics show that they hold none.
+    """
     rules = [rule for column, rule in HARD_RULES.items() if column in rows.columns]
     every_rule = Holds("any", " AND ".join(["true", *(f"({rule.condition})" for rule in rules)]))
     counts = (rule.violations() for rule in (every_rule, *rules))
-    checked, violations, *per_rule = rows.agg(F.count(F.lit(1)), *counts).first()
+    if row_count is not None:
+        rows = rows.where(f"NOT ({every_rule.condition})")
+    counted, violations, *per_rule = rows.agg(F.count(F.lit(1)), *counts).first()
     broken = {rule.name: count for rule, count in zip(rules, per_rule) if count}
-    return GateResult(checked, violations, broken)
+    return GateResult(counted if row_count is None else row_count, violations, broken)
 
 
 def publish(table: Table, rows: DataFrame) -> int:

@@ -19,7 +19,8 @@ from cartwheel.operators.summaries import standard_summaries
 from cartwheel.plans import erasure
 from cartwheel.plans.compaction import compact_lines
 from cartwheel.plans.layers import bronze_source, refresh_bronze, refresh_gold, refresh_silver
-from cartwheel.quality.rules import check_gate
+from cartwheel.plans.refresh import BLOCKED, FAILED, refresh_all
+from cartwheel.quality.rules import GateResult, check_gate
 from cartwheel.sources.csv_files import read_csv, write_csv
 from cartwheel.sources.files import Files
 from cartwheel.sources.raw import RawTables
@@ -141,6 +142,33 @@ def test_the_gate_finds_violations_in_compressed_files(spark, tmp_path):
     assert check_gate(read_csv(spark, str(tmp_path / "rows.csv"), rows.schema)).violations == 3
 
 
+def test_the_gate_reads_only_where_a_violation_may_be(spark, warehouse):
+    # Made-up payments: sound, without a value, without an order, and twice breaking both rules.
+    odd = [("o1", 0), ("o1", None), (None, None), (None, -1), (None, -1)]
+    source = made_up_source(spark, ORDERS)
+    tables = {
+        "payments": spark.createDataFrame(odd, "order_id string, payment_value int"),
+        "reviews": source("reviews").limit(0),
+    }
+    runs = []
+
+    def delivery(name: str):
+        return tables[name] if name in tables else source(name)
+
+    loading = rows_read(spark, lambda: refresh_bronze(warehouse, delivery))
+    gated = rows_read(spark, lambda: runs.append(refresh_all(warehouse, delivery, gate=True)))
+    assert runs[0].gate == {
+        "orders": GateResult(ORDERS, 0, {}),
+        "order_items": GateResult(ORDERS, 0, {}),
+        "payments": GateResult(5, 3, {"order_id_null": 3, "payment_value_negative": 2}),
+        "reviews": GateResult(0, 0, {}),
+    }
+    unloaded = refresh_all(warehouse, {}.__getitem__, gate=True)
+    assert [stage.status for stage in unloaded.stages.values()] == [FAILED, BLOCKED, BLOCKED]
+    assert unloaded.gate == runs[0].gate
+    assert gated - loading < ORDERS / 10
+
+
 def test_a_batch_does_not_shuffle_the_orders_of_other_buyers(cancel_a_few):
     assert cancel_a_few(CurrentCustomerSummary) < 24 * ORDERS
 
